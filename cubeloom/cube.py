@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cubeloom.axes import (
     LINE,
+    MEASURE,
     MEMBER_AXES,
     NO_RESOURCE,
     OPEN_POSITIONS,
@@ -51,6 +52,10 @@ class Cube:
         """The same cube with some tables replaced, for instance by fresher facts."""
         return Cube(self.spark, lambda name: tables[name] if name in tables else self.table(name))
 
+    def with_measures(self, measures: DataFrame) -> "Cube":
+        """The same cube with only the rows of the measures named in a one-column table."""
+        return self.with_tables(cube_analyse=lookup(self.rows, measures, [MEASURE], "left_semi"))
+
     @property
     def rows(self) -> DataFrame:
         """The tall export as delivered: six coordinates and ``value_raw``."""
@@ -140,6 +145,15 @@ class Cube:
             facts = self.attach(facts, axis, table, "inner")
         return facts
 
+    def on_any_node(self, facts: DataFrame, axes: Sequence[str]) -> DataFrame:
+        """Keep the facts that are totals along at least one of the given axes."""
+        flags = [f"on_{axis}_node" for axis in axes]
+        for axis, flag in zip(axes, flags, strict=True):
+            parents = self.dimension(axis).where("parent <> ''")
+            nodes = parents.selectExpr(f"parent AS {axis}", f"true AS {flag}").distinct()
+            facts = self.attach(facts, axis, nodes)
+        return facts.where(" OR ".join(flags)).drop(*flags)
+
     def cells(self, *measures: str) -> DataFrame:
         """The cells of some measures, or of all, totals included: coordinates and ``value_num``."""
         return to_cells(addressed(self.rows, measures))

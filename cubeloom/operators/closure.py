@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cubeloom.operators.frames import union_all
 from cubeloom.operators.joins import lookup
-from cubeloom.sources.scratch import materialize, materialize_counting
+from cubeloom.sources.scratch import materialize
 
 _PAIR = ("dimension", "ancestor", "descendant")
 _EDGE_AS_PAIR = ("dimension", "parent AS ancestor", "child AS descendant")
@@ -71,10 +71,8 @@ def paths_from(roots: DataFrame, edges: DataFrame) -> DataFrame:
     while True:
         strides = paths.where("NOT is_rooted")
         longer = _chain(paths, strides, *joined, "head.is_rooted", where=is_simple)
-        paths, found = materialize_counting(
-            paths.where("is_rooted").unionByName(longer), strides="NOT is_rooted"
-        )
-        if not found["strides"]:
+        paths = materialize(paths.where("is_rooted").unionByName(longer))
+        if paths.where("NOT is_rooted").isEmpty():
             to_nodes = paths.drop("is_rooted")
             return to_nodes.unionByName(_chain(to_nodes, outer.selectExpr(*step), *joined))
 
@@ -115,11 +113,8 @@ def _shortest_paths(edges: DataFrame) -> DataFrame:
     paths, stride = edges.selectExpr(*_EDGE_AS_PAIR, "1 AS depth"), 1
     while True:
         longer = _chain(paths.where(f"depth = {stride}"), paths, _DEPTH)
-        stride *= 2
-        paths, found = materialize_counting(
-            _least_depth(paths.unionByName(longer)), unfinished=f"depth = {stride}"
-        )
-        if not found["unfinished"]:
+        paths, stride = materialize(_least_depth(paths.unionByName(longer))), stride * 2
+        if paths.where(f"depth = {stride}").isEmpty():
             return paths
 
 
@@ -138,17 +133,13 @@ def _weighted_paths(edges: DataFrame) -> DataFrame:
     while True:
         heads = paths.where(f"depth = {stride}")
         longer = _chain(heads, paths, _DEPTH, _FACTOR, visited, where=is_simple)
+        paths = materialize(_summed(paths.unionByName(longer), "depth", "visited"))
         stride *= 2
-        paths, found = materialize_counting(
-            _summed(paths.unionByName(longer), "depth", "visited"),
-            closed="ancestor = descendant",
-            unfinished=f"depth = {stride}",
-        )
-        if found["closed"]:
+        if paths.where(f"depth = {stride} OR ancestor = descendant").isEmpty():
+            return paths
+        if not _closed(paths).isEmpty():
             watched.append(_closed(paths))
             paths, stride = _first_steps(edges, watched), 1
-        elif not found["unfinished"]:
-            return paths
 
 
 def _first_steps(edges: DataFrame, watched: list[DataFrame]) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cubeloom.operators.joins import lookup
-from cubeloom.sources.scratch import materialize, materialize_counting
+from cubeloom.sources.scratch import materialize
 
 
 def connected_components(links: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -25,10 +25,8 @@ def connected_components(links: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         links.where("a <> b").selectExpr(*by, "greatest(a, b) AS a", "least(a, b) AS b").distinct()
     )
     while True:
-        links, found = materialize_counting(
-            _small_star(_large_star(links, by), by), moved="is_moved"
-        )
-        if not found["moved"]:
+        links = materialize(_small_star(_large_star(links, by), by))
+        if links.where("is_moved").isEmpty():
             return links.selectExpr(*by, "a AS node", "b AS component")
         links = links.drop("is_moved")
 

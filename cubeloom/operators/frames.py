@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from cubeloom.functions.periods import is_month
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of the frames, with columns matched by name."""
-    return reduce(DataFrame.unionByName, frames)
+def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """All rows of the frames, with columns matched by name; missing ones are null if allowed."""
+    return reduce(lambda first, second: first.unionByName(second, fill_missing), frames)
 
 
 def same_year(*keys: str) -> WindowSpec:

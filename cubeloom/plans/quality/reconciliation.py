@@ -1,107 +1,40 @@
 """Checking the totals of the export against their details."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cubeloom.axes import COORDINATES, MEASURE
 from cubeloom.cube import Cube, Source
-from cubeloom.functions.values import rounded, total
+from cubeloom.functions.values import rounded
 from cubeloom.operators import closure
 from cubeloom.operators.cells import addressed, to_cells
-from cubeloom.operators.consolidation import axis_factors
-from cubeloom.operators.joins import lookup
+from cubeloom.operators.totals import TOTALLED_AXES, sum_into
+from cubeloom.session import side_jobs
 from cubeloom.sources.scratch import materialize
 
-_TOTALLED_AXES = ("periode", "organisation", "ressource")
 _TOLERANCE = 0.005
 
 
 def totals_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Every stored total over periods, units or resources beside the weighted sum of its details.
 
-    A base cell has hundreds of combinations of ancestors, but an export holds only a few kinds of
-    total. Those kinds are found first, and each detail is sent to them alone.
+    A total that does not agree is stale, or some of its details were lost in the export.
     """
     cube = Cube.open(spark, source)
-    stored = materialize(_stored_totals(cube))
-    factors = closure.factors(cube.edges(*_TOTALLED_AXES))
-    routes = materialize(_routes(stored, factors))
-    totalled_measures = routes.select(MEASURE).distinct()
-    details = cube.with_tables(cube_analyse=cube.rows.join(totalled_measures, MEASURE, "left_semi"))
-    by_resource = _with_team_totals(details.base_cells(), cube, stored, factors)
-    contributions = lookup(
-        by_resource, routes, [MEASURE, "version_fpm", "periode", "organisation", "is_team"], "inner"
-    ).selectExpr(
-        "total_periode AS periode",
-        "version_fpm",
-        "imputation",
-        "total_organisation AS organisation",
-        "ressource",
-        MEASURE,
-        "value_num * factor AS detail",
+    totals = to_cells(addressed(cube.on_any_node(cube.rows, TOTALLED_AXES)))
+    stored, factors = side_jobs(
+        spark,
+        lambda: materialize(cube.on_leaves(totals, ["imputation"])),
+        lambda: closure.factors(cube.edges(*TOTALLED_AXES)),
     )
+    details = cube.with_measures(materialize(stored.select(MEASURE).distinct())).base_cells()
     return (
-        stored.unionByName(contributions, allowMissingColumns=True)
-        .groupBy(*COORDINATES)
-        .agg(F.expr("max(value_num) AS stored_value"), total("detail").alias("details"))
-        .where("stored_value IS NOT NULL")
-        .select(
-            *COORDINATES,
-            "stored_value",
-            rounded("details", 4).alias("recomputed_value"),
-            rounded("stored_value - details", 4).alias("difference"),
+        sum_into(stored, details.selectExpr(*COORDINATES, "value_num AS parts"), factors, ["parts"])
+        .withColumnRenamed("value_num", "stored_value")
+        .withColumns(
+            {
+                "recomputed_value": rounded("zeroifnull(parts)", 4),
+                "difference": rounded("stored_value - zeroifnull(parts)", 4),
+            }
         )
-        .selectExpr("*", f"abs(difference) < {_TOLERANCE}D AS agrees")
+        .selectExpr("* EXCEPT (parts)", f"abs(difference) < {_TOLERANCE}D AS agrees")
     )
-
-
-def _stored_totals(cube: Cube) -> DataFrame:
-    """The cells of leaf imputations that lie on a node of another axis, with ``is_team``."""
-    nodes = {
-        axis: cube.names(axis).where("is_node").selectExpr(axis, f"true AS on_{axis}_node")
-        for axis in _TOTALLED_AXES
-    }
-    rows = cube.rows
-    for axis in _TOTALLED_AXES:
-        rows = cube.attach(rows, axis, nodes[axis])
-    totals = to_cells(addressed(rows.where(" OR ".join(f"on_{axis}_node" for axis in nodes))))
-    flagged = cube.attach(cube.on_leaves(totals, ["imputation"]), "ressource", nodes["ressource"])
-    return flagged.selectExpr(*totals.columns, "on_ressource_node IS TRUE AS is_team")
-
-
-def _routes(stored: DataFrame, factors: DataFrame) -> DataFrame:
-    """From a detail's month and unit to the periods and organisations that hold totals of it."""
-    routes = stored.selectExpr(
-        MEASURE,
-        "version_fpm",
-        "is_team",
-        "periode AS total_periode",
-        "organisation AS total_organisation",
-        "1D AS factor",
-    ).distinct()
-    for axis in ("periode", "organisation"):
-        leaves = axis_factors(factors, axis).toDF(axis, f"total_{axis}", "step")
-        # A name with no leaves below it is a leaf itself and takes only its own details.
-        routes = (
-            lookup(routes, leaves, [f"total_{axis}"])
-            .withColumns(
-                {axis: F.coalesce(axis, f"total_{axis}"), "factor": F.expr("factor * nvl(step, 1)")}
-            )
-            .drop("step")
-        )
-    return routes
-
-
-def _with_team_totals(
-    cells: DataFrame, cube: Cube, stored: DataFrame, factors: DataFrame
-) -> DataFrame:
-    """The cells as they are, and again summed for each resource node that has stored totals."""
-    teams = stored.where("is_team").selectExpr("ressource AS node").distinct()
-    memberships = axis_factors(factors, "ressource").join(teams, "node", "left_semi")
-    others = [axis for axis in COORDINATES if axis != "ressource"]
-    team_totals = (
-        cube.attach(cells, "ressource", memberships, "inner")
-        .groupBy(*others, F.expr("node AS ressource"))
-        .agg(F.expr("sum(value_num * factor) AS value_num"), F.expr("true AS is_team"))
-    )
-    return team_totals.unionByName(cells.selectExpr(*COORDINATES, "value_num", "false AS is_team"))

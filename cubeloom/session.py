@@ -38,3 +38,8 @@ def in_parallel[T, R](spark: SparkSession, job: Callable[[T], R], items: Iterabl
     with ThreadPoolExecutor() as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in futures]
+
+
+def side_jobs[R](spark: SparkSession, *jobs: Callable[[], R]) -> list[R]:
+    """Run unrelated jobs at once and return their results in order."""
+    return in_parallel(spark, lambda job: job(), jobs)

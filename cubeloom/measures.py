@@ -3,6 +3,7 @@
 # Amounts in euros.
 PRODUCTION = "Production (€ HT)"
 REGIE_PRODUCTION = "Prod_val_regie"
+MARGIN = "Marge HT"
 REGIE_MARGIN = "Marge HT Régie"
 FIXED_PRICE_MARGIN = "Marge HT Forfait"
 FIXED_PRICE_PROGRESS = "Cumul_prod_val_forfait"

@@ -49,10 +49,8 @@ def measure_columns(measures: Mapping[str, str]) -> list[Column]:
 
 def member_counts(rows: DataFrame, axes: Sequence[str]) -> DataFrame:
     """``n_rows`` per ``axis`` and non-null ``member_name``. Each axis scans only its own column."""
-    return union_all(
-        rows.where(f"{axis} IS NOT NULL")
-        .groupBy(axis)
-        .count()
-        .selectExpr(f"{quoted(axis)} AS axis", f"{axis} AS member_name", "count AS n_rows")
-        for axis in axes
+    names = union_all(
+        rows.selectExpr(f"{quoted(axis)} AS axis", f"{axis} AS member_name") for axis in axes
     )
+    counts = names.groupBy("axis", "member_name").agg(F.expr("count(*) AS n_rows"))
+    return counts.where("member_name IS NOT NULL")

@@ -97,8 +97,8 @@ def _chain(heads: DataFrame, tails: DataFrame, *columns: str, where: str = "true
     )
 
 
-def _least_depth(paths: DataFrame) -> DataFrame:
-    return paths.groupBy(*_PAIR).agg(F.expr("min(depth) AS depth"))
+def _least_depth(paths: DataFrame, *aggregates: str) -> DataFrame:
+    return paths.groupBy(*_PAIR).agg(*map(F.expr, ("min(depth) AS depth", *aggregates)))
 
 
 def _summed(paths: DataFrame, *apart: str) -> DataFrame:
@@ -109,37 +109,46 @@ def _closed(paths: DataFrame) -> DataFrame:
     return paths.where("ancestor = descendant").selectExpr("dimension", "ancestor AS member")
 
 
+def _doubled(paths: DataFrame, *columns: str, where: str = "true") -> DataFrame:
+    """From all paths up to some length to all paths up to twice that length.
+
+    ``is_longest`` marks the paths of the full length. Only they are continued, so every longer
+    path is formed exactly once, and the walk is over when there are none.
+    """
+    longer = _chain(paths.where("is_longest"), paths, *columns, "tail.is_longest", where=where)
+    return paths.withColumn("is_longest", F.lit(False)).unionByName(longer)
+
+
 def _shortest_paths(edges: DataFrame) -> DataFrame:
-    paths, stride = edges.selectExpr(*_EDGE_AS_PAIR, "1 AS depth"), 1
+    paths = edges.selectExpr(*_EDGE_AS_PAIR, "1 AS depth", "true AS is_longest")
     while True:
-        longer = _chain(paths.where(f"depth = {stride}"), paths, _DEPTH)
-        paths, stride = materialize(_least_depth(paths.unionByName(longer))), stride * 2
-        if paths.where(f"depth = {stride}").isEmpty():
-            return paths
+        merged = _least_depth(_doubled(paths, _DEPTH), "bool_and(is_longest) AS is_longest")
+        paths = materialize(merged)
+        if paths.where("is_longest").isEmpty():
+            return paths.drop("is_longest")
 
 
 def _weighted_paths(edges: DataFrame) -> DataFrame:
     """The weights of all paths that repeat no name, added up as early as possible.
 
     Members with several parents make the number of paths grow exponentially, so paths with equal
-    ends and length are merged. Only a name on a cycle can be met twice, and only such names are
-    remembered along a path. They are not known beforehand: a path that returns to its start
-    reveals one, and the walk then begins again with that name watched.
+    ends are merged. Only a name on a cycle can be met twice, and only such names are remembered
+    along a path. They are not known beforehand: a path that returns to its start reveals one,
+    and the walk then begins again with that name watched.
     """
-    visited = "array_sort(array_union(head.visited, tail.visited)) AS visited"
+    visited = "sort_array(array_union(head.visited, tail.visited)) AS visited"
     is_simple = "NOT arrays_overlap(head.visited, array_remove(tail.visited, tail.ancestor))"
     watched: list[DataFrame] = []
-    paths, stride = _first_steps(edges, watched), 1
+    paths = _first_steps(edges, watched)
     while True:
-        heads = paths.where(f"depth = {stride}")
-        longer = _chain(heads, paths, _DEPTH, _FACTOR, visited, where=is_simple)
-        paths = materialize(_summed(paths.unionByName(longer), "depth", "visited"))
-        stride *= 2
-        if paths.where(f"depth = {stride} OR ancestor = descendant").isEmpty():
-            return paths
-        if not _closed(paths).isEmpty():
+        doubled = _doubled(paths, _FACTOR, visited, where=is_simple)
+        paths = materialize(_summed(doubled, "visited", "is_longest"))
+        has_cycle, goes_on = paths.selectExpr("any(ancestor = descendant)", "any(is_longest)").first()
+        if has_cycle:
             watched.append(_closed(paths))
-            paths, stride = _first_steps(edges, watched), 1
+            paths = _first_steps(edges, watched)
+        elif not goes_on:
+            return paths
 
 
 def _first_steps(edges: DataFrame, watched: list[DataFrame]) -> DataFrame:
@@ -150,5 +159,7 @@ def _first_steps(edges: DataFrame, watched: list[DataFrame]) -> DataFrame:
         for end in ("parent", "child"):
             marks = names.selectExpr("dimension", f"member AS {end}", f"member AS watched_{end}")
             edges = lookup(edges, marks, ["dimension", end])
-        visited = "array_sort(array_compact(array(watched_parent, watched_child)))"
-    return edges.selectExpr(*_EDGE_AS_PAIR, "1 AS depth", "weight AS factor", f"{visited} AS visited")
+        visited = "sort_array(array_compact(array(watched_parent, watched_child)))"
+    return edges.selectExpr(
+        *_EDGE_AS_PAIR, "weight AS factor", f"{visited} AS visited", "true AS is_longest"
+    )

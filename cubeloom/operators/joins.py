@@ -13,6 +13,8 @@ from cubeloom.functions.text import quoted
 
 # With this many values salted, no other value can hold more than half a percent of the rows.
 _HOT_VALUES = 200
+# Salts are hashed to partitions, so it takes several per partition to fill them evenly.
+_SALTS_PER_PARTITION = 8
 
 
 def lookup(
@@ -65,7 +67,7 @@ def _salt(
     The salt hashes the row, so a retried task sends each row to the same place. Doubles are left
     out of the hash because the last bits of a sum may differ between attempts.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     is_hot = f"{key} IS NULL OR {key} IN ({quoted(*hot) or 'NULL'})"
     stable = ", ".join(f"`{name}`" for name, kind in rows.dtypes if kind != "double")
     return (

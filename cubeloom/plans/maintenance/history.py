@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cubeloom.axes import COORDINATES
 from cubeloom.cube import Cube, Source
+from cubeloom.operators.cells import addressed, to_cells
 from cubeloom.operators.joins import lookup
 from cubeloom.operators.timeline import validity_spans
 from cubeloom.operators.writes import to_writes
@@ -24,8 +25,8 @@ def cell_history(spark: SparkSession, source: Source, target: str | None = None)
         .groupBy(*COORDINATES, F.expr("entered_at AS valid_from"))
         .agg(F.expr("max_by(value_num, update_id) AS value_num"))
     )
-    edited = entered.selectExpr(*COORDINATES).distinct()
-    exported = cube.cells().join(edited, list(COORDINATES), "left_semi")
-    opening = lookup(edited, exported, COORDINATES)
+    written = entered.selectExpr(*COORDINATES)
+    exported = to_cells(addressed(lookup(cube.rows, written, COORDINATES, "left_semi")))
+    opening = lookup(written.distinct(), exported, COORDINATES)
     states = entered.unionByName(opening, allowMissingColumns=True)
     return store(validity_spans(states, COORDINATES), target, "cell_history")

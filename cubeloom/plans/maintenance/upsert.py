@@ -6,6 +6,7 @@ from cubeloom.axes import COORDINATES
 from cubeloom.cube import Cube, Source
 from cubeloom.operators import writes
 from cubeloom.operators.cells import HAS_REAL_PERIOD
+from cubeloom.session import side_jobs
 from cubeloom.sources.schemas import LAYOUTS
 from cubeloom.sources.scratch import materialize, scratch_folder
 from cubeloom.sources.tables import KeyedTable, PartitionedTable
@@ -43,9 +44,11 @@ class StoredCube:
     def merge(self, updates: DataFrame) -> None:
         """Apply a batch of updates, rewriting only the versions that it touches."""
         rejected = updates.withColumn("reason", writes.rejection_reason())
-        self.quarantine.upsert(rejected.where("reason IS NOT NULL").distinct())
-
-        latest = materialize(writes.latest_writes(updates.where(HAS_REAL_PERIOD)))
+        latest, _ = side_jobs(
+            updates.sparkSession,
+            lambda: materialize(writes.latest_writes(updates.where(HAS_REAL_PERIOD))),
+            lambda: self.quarantine.upsert(rejected.where("reason IS NOT NULL").distinct()),
+        )
         versions = self.table.partitions_of(latest)
         merged = writes.apply_writes(self.table.read(versions), latest)
         self.table.replace_partitions(merged, versions)

@@ -13,7 +13,7 @@ from cubeloom.axes import MEMBER_AXES
 from cubeloom.cube import Cube, Source
 from cubeloom.functions.periods import month_index
 from cubeloom.functions.text import quoted
-from cubeloom.functions.values import total
+from cubeloom.functions.values import rounded, total
 from cubeloom.operators.joins import lookup
 from cubeloom.plans.models.fitting import classify, regress
 from cubeloom.sources.scratch import local_rows, materialize
@@ -61,11 +61,11 @@ def forecast_correction_model(
 
     place = ("periode", *MEMBER_AXES)
     outcome = cube.cells(measures.PRODUCTION).where(f"version_fpm = {quoted(outcome_version)}")
-    return lookup(corrected, outcome.selectExpr(*place, "value_num AS actual"), place).selectExpr(
+    return lookup(corrected, outcome.selectExpr(*place, "value_num AS actual"), place).select(
         *place,
-        "value_num AS forecast_eur",
-        "coalesce(actual, 0D) AS actual_eur",
-        "value_num * greatest(prediction, 0) AS predicted_eur",
+        F.expr("value_num AS forecast_eur"),
+        F.expr("coalesce(actual, 0D) AS actual_eur"),
+        rounded("value_num * greatest(prediction, 0)", 2).alias("predicted_eur"),
     )
 
 
@@ -136,7 +136,7 @@ def loss_risk_model(
     scored = classify(materialize(examples), running, list(signals))
     losses = _quarter_losses(cube, outcome_version, closed_month)
     return lookup(scored, losses, ["imputation"]).selectExpr(
-        "imputation", "planned_margin", "lost IS TRUE AS made_loss", "probability AS risk"
+        "imputation", "planned_margin", "lost IS TRUE AS made_loss", "round(probability, 6) AS risk"
     )
 
 

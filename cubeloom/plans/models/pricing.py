@@ -41,7 +41,7 @@ def day_rate_model(spark: SparkSession, source: Source, version: str = "FPM_2025
         "imputation",
         "known_rate",
         "held_out",
-        "exp(prediction + zeroifnull(premium)) AS predicted_rate",
+        "greatest(round(exp(prediction + zeroifnull(premium)), 2), 0.01D) AS predicted_rate",
     )
 
 

@@ -62,7 +62,7 @@ def _with_segments(shares: DataFrame, n_segments: int) -> DataFrame:
         .repartition(1)
         .sortWithinPartitions(*SHARES)
     )
-    if grid.isEmpty():
+    if grid.count() < 2:
         return shares.withColumn("segment", F.lit(0))
     points = assembler.transform(grid)
     starts = [KMeans(k=n_segments, seed=seed, weightCol="count", tol=0.005) for seed in _SEEDS]

@@ -45,15 +45,25 @@ def orphan_members(spark: SparkSession, source: Source) -> DataFrame:
     """
     cube = Cube.open(spark, source)
     listed = union_all(
-        cube.dimension(axis)
-        .where("child <> ''")
-        .selectExpr(f"{quoted(axis)} AS axis", "child AS member_name")
+        cube.dimension(axis).selectExpr(
+            f"{quoted(axis)} AS axis", "child AS member_name", "nullif(child, '') AS listed_as"
+        )
         for axis in COORDINATES
-    ).distinct()
-    spelling = spelling_key("member_name").alias("spelling")
-    suggestions = listed.groupBy("axis", spelling).agg(F.expr("min(member_name) AS suggestion"))
-    orphans = lookup(member_counts(cube.rows, COORDINATES), listed, _MEMBER, "left_anti")
-    return lookup(orphans.select("*", spelling), suggestions, ["axis", "spelling"]).drop("spelling")
+    )
+    names = materialize(
+        member_counts(cube.rows, COORDINATES)
+        .unionByName(listed, allowMissingColumns=True)
+        .groupBy(*_MEMBER)
+        .agg(F.expr("sum(n_rows) AS n_rows"), F.expr("count(listed_as) > 0 AS is_listed"))
+        .withColumn("spelling", spelling_key("member_name"))
+    )
+    suggestions = (
+        names.where("is_listed")
+        .groupBy("axis", "spelling")
+        .agg(F.expr("min(member_name) AS suggestion"))
+    )
+    orphans = lookup(names.where("NOT is_listed"), suggestions, ["axis", "spelling"])
+    return orphans.selectExpr(*_MEMBER, "n_rows", "suggestion")
 
 
 def duplicate_cells(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,22 +1,64 @@
 """Figures that are well formed but probably wrong."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cubeloom.axes import LINE
+from cubeloom import measures
+from cubeloom.axes import LINE, MEASURE
 from cubeloom.cube import Cube, Source
 from cubeloom.functions.periods import month_of_date
-from cubeloom.measures import BOOKED_DAYS, MONTHLY_RATE
+from cubeloom.functions.text import quoted
+from cubeloom.functions.values import rounded
 from cubeloom.operators.joins import lookup
 from cubeloom.operators.ranking import median_deviations
 from cubeloom.sources.scratch import materialize
 
+_IDENTITY_MEASURES = {
+    "margin": measures.MARGIN,
+    "regie_margin": measures.REGIE_MARGIN,
+    "fixed_price_margin": measures.FIXED_PRICE_MARGIN,
+    "billed": measures.REGIE_PRODUCTION,
+    "billed_days": measures.REGIE_DAYS,
+    "selling_rate": measures.MONTHLY_RATE,
+    "cost": measures.BOUGHT_COST,
+    "bought_days": measures.BOUGHT_DAYS,
+    "buying_rate": measures.MONTHLY_BUYING_RATE,
+}
+# Stored measures that follow from others of the same line. Null means "cannot be checked".
+_IDENTITIES = {
+    "margin": "coalesce(regie_margin + fixed_price_margin, regie_margin, fixed_price_margin)",
+    "billed": "billed_days * selling_rate",
+    "cost": "bought_days * buying_rate",
+}
+
+
+def broken_identities(spark: SparkSession, source: Source, tolerance: float = 1.0) -> DataFrame:
+    """The base cells that are more than ``tolerance`` euros from what their own line implies.
+
+    The margin is the sum of its two parts, and an amount billed or bought is days times that
+    month's rate. A break means that one of the cells was edited without the others.
+    """
+    checks = ", ".join(
+        f"{quoted(_IDENTITY_MEASURES[name])}, {name}, {formula}"
+        for name, formula in _IDENTITIES.items()
+    )
+    return (
+        Cube.open(spark, source)
+        .base_lines(_IDENTITY_MEASURES)
+        .selectExpr(
+            *LINE, f"stack({len(_IDENTITIES)}, {checks}) AS ({MEASURE}, stored_value, implied_value)"
+        )
+        .withColumn("difference", rounded("stored_value - implied_value", 2))
+        .where(F.abs("difference") > tolerance)
+    )
+
 
 def bookings_outside_dates(spark: SparkSession, source: Source) -> DataFrame:
     """Days booked in a month wholly outside the project's dates or the person's employment."""
     cube = Cube.open(spark, source)
     spans = {"imputation": "project", "ressource": "employment"}
     bookings = cube.base_cells(
-        BOOKED_DAYS, **{axis: _with_span(cube, axis, span) for axis, span in spans.items()}
+        measures.BOOKED_DAYS, **{axis: _with_span(cube, axis, span) for axis, span in spans.items()}
     )
     limits = ", ".join(
         f"'before_{span}', periode < {span}_first, {span}_start, "
@@ -52,13 +94,13 @@ def day_rate_outliers(spark: SparkSession, source: Source, deviations: float = 5
     cube = Cube.open(spark, source)
     peers = ["version_fpm", "poste"]
     rates = materialize(
-        cube.base_cells(MONTHLY_RATE, ressource=cube.persons("poste"))
+        cube.base_cells(measures.MONTHLY_RATE, ressource=cube.persons("poste"))
         .where("value_num > 0")
         .selectExpr(*LINE, "poste", "value_num AS tjm")
     )
     norms = median_deviations(rates, "tjm", peers).where("mad > 0")
     return (
         lookup(rates, norms, peers, "inner", nulls_match=True)
-        .where(f"abs(tjm - median) > double({float(deviations)}) * mad")
+        .where(F.expr("abs(tjm - median)") > F.col("mad") * deviations)
         .withColumnsRenamed({"median": "peer_median", "mad": "peer_mad"})
     )

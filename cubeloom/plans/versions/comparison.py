@@ -7,7 +7,7 @@ from cubeloom.axes import LINE, MEASURE, MEMBER_AXES
 from cubeloom.cube import Cube, Source
 from cubeloom.functions.periods import month_index, months_of_year
 from cubeloom.functions.values import rounded, total
-from cubeloom.measures import PRODUCTION, REGIE_DAYS, REGIE_PRODUCTION
+from cubeloom.measures import PRODUCED_DAYS, PRODUCTION, REGIE_DAYS, REGIE_PRODUCTION
 from cubeloom.operators.comparison import side_by_side, where_both_filled
 from cubeloom.operators.frames import each_month
 from cubeloom.operators.joins import lookup
@@ -150,6 +150,24 @@ def forecast_accuracy(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def closed_month_actuals(spark: SparkSession, source: Source) -> DataFrame:
+    """One time line of actual production: each month as the version that closed it recorded it.
+
+    Every version restates many months, so this is the way to follow production over several
+    years without counting a month twice.
+    """
+    cube = Cube.open(spark, source)
+    closings = _closings(cube.closing_versions()).toDF("periode", "version_fpm")
+    closed_rows = lookup(cube.rows, closings, ["version_fpm", "periode"], "left_semi")
+    figures = {"production_eur": PRODUCTION, "produced_days": PRODUCED_DAYS}
+    return (
+        cube.with_tables(cube_analyse=closed_rows)
+        .base_lines(figures)
+        .groupBy("periode", "version_fpm", "imputation", "organisation")
+        .agg(*(total(name, 2).alias(name) for name in figures))
+    )
+
+
 def period_over_period(spark: SparkSession, source: Source) -> DataFrame:
     """Each imputation's monthly production beside the month before and the year before.
 

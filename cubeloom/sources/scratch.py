@@ -12,8 +12,9 @@ from pyspark.sql.types import StructType
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, unused path under ``spark.checkpoint.dir``."""
-    return f"{_checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    """A new path under ``spark.checkpoint.dir``, in a folder that belongs to this application."""
+    application = f"cubeloom-{spark.sparkContext.applicationId}"
+    return f"{_checkpoint_root(spark).rstrip('/')}/{application}/{label}-{uuid.uuid4().hex}"
 
 
 def _checkpoint_root(spark: SparkSession) -> str:

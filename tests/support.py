@@ -1,6 +1,8 @@
 """Building small cubes and comparing results."""
 
+import contextlib
 import datetime
+import io
 from collections.abc import Iterable, Mapping
 from pathlib import Path
 from typing import Any
@@ -109,3 +111,10 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls first."""
     rows = (tuple(row) for row in frame.select(*columns or "*").collect())
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan; once the frame has been collected, the one that really ran."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()

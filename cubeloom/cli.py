@@ -51,7 +51,9 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in sorted(jobs.items()):
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command = commands.add_parser(
+            name, help=description.splitlines()[0], description=description
+        )
         command.add_argument("source", help="the folder of extracts")
         command.add_argument("--output", help="a new folder for the result, instead of showing it")
         parameters = inspect.signature(job).parameters

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from cubeloom.axes import (
     LINE,
-    MEASURE,
     MEMBER_AXES,
     NO_RESOURCE,
     OPEN_POSITIONS,
@@ -18,7 +17,7 @@ from cubeloom.axes import (
     dimension_name,
 )
 from cubeloom.functions.periods import is_month
-from cubeloom.functions.text import quoted
+from cubeloom.functions.text import is_one_of, quoted
 from cubeloom.operators import members
 from cubeloom.operators.cells import addressed, measure_columns, to_cells
 from cubeloom.operators.frames import union_all
@@ -52,10 +51,6 @@ class Cube:
         """The same cube with some tables replaced, for instance by fresher facts."""
         return Cube(self.spark, lambda name: tables[name] if name in tables else self.table(name))
 
-    def with_measures(self, measures: DataFrame) -> "Cube":
-        """The same cube with only the rows of the measures named in a one-column table."""
-        return self.with_tables(cube_analyse=lookup(self.rows, measures, [MEASURE], "left_semi"))
-
     @property
     def rows(self) -> DataFrame:
         """The tall export as delivered: six coordinates and ``value_raw``."""
@@ -179,14 +174,22 @@ class Cube:
         )
         return self._as_base(lines.where("has_cell").drop("has_cell"), chosen)
 
-    def filled_versions(self) -> DataFrame:
-        """The versions that hold at least one base cell."""
+    def empty_versions(self, suspects: DataFrame, *measures: str) -> list[str]:
+        """Which of the versions in a one-column table have no base cell of the measures, or at all.
+
+        The few names become a scan filter, so the files of all other versions are skipped.
+        """
+        names = [name for (name,) in suspects.dropna().distinct().collect()]
+        if not names:
+            return []
         series = (
-            self.monthly_rows()
+            self.monthly_rows(*measures)
+            .where(is_one_of("version_fpm", names))
             .groupBy(*SERIES)
             .agg(F.expr("bool_or(value_num IS NOT NULL) AS has_cell"))
         )
-        return self.on_leaves(series.where("has_cell")).select("version_fpm").distinct()
+        filled = self.on_leaves(series.where("has_cell")).select("version_fpm").distinct()
+        return sorted(set(names) - {name for (name,) in filled.collect()})
 
     def _as_base(self, monthly: DataFrame, chosen: Mapping[str, DataFrame]) -> DataFrame:
         return self.on_leaves(monthly, **chosen).selectExpr("*", "left(periode, 4) AS annee")

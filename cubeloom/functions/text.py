@@ -1,5 +1,7 @@
 """Text helpers."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,11 @@ def quoted(*texts: str) -> str:
     return ", ".join(f"'{text.translate(escapes)}'" for text in texts)
 
 
+def is_one_of(text: str, choices: Collection[str]) -> Column:
+    """Whether text is among the choices, of which there may be none or hundreds."""
+    return F.expr(f"{text} IN ({quoted(*choices)})" if choices else "false")
+
+
 def spelling_key(name: str) -> Column:
     """A key shared by names that differ only in outer spaces, Unicode form or case.
 

@@ -16,6 +16,8 @@ HAS_REAL_PERIOD = f"periode <> {quoted(TECHNICAL)}"
 COORDINATE_SCHEMA = ", ".join(f"{axis} string" for axis in COORDINATES)
 FACT_SCHEMA = f"{COORDINATE_SCHEMA}, value_raw string, value_num double"
 
+_LONGEST_FILTER = 1000
+
 
 def with_number(rows: DataFrame) -> DataFrame:
     """Add ``value_num``: the raw value as a number, or null if it is none."""
@@ -33,6 +35,12 @@ def addressed(rows: DataFrame, measures: Sequence[str] = ()) -> DataFrame:
     return with_number(rows.where(wanted + HAS_COORDINATES))
 
 
+def measures_to_scan(needed: DataFrame) -> list[str]:
+    """The measures in a one-column table, as a scan filter. If too many, none: all are scanned."""
+    names = [name for (name,) in needed.dropna().distinct().take(_LONGEST_FILTER + 1)]
+    return names if len(names) <= _LONGEST_FILTER else []
+
+
 def to_cells(rows: DataFrame) -> DataFrame:
     """One row per coordinates that hold a number. Of repeated rows the greatest number wins."""
     cells = rows.groupBy(*COORDINATES).agg(F.expr("max(value_num) AS value_num"))

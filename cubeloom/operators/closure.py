@@ -89,10 +89,10 @@ def _split(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _chain(heads: DataFrame, tails: DataFrame, *columns: str, where: str = "true") -> DataFrame:
     """Continue each ``head`` path with every ``tail`` path that starts where it ends."""
-    meet = F.expr(f"head.dimension = tail.dimension AND head.descendant = tail.ancestor AND {where}")
+    meet = "head.dimension = tail.dimension AND head.descendant = tail.ancestor"
     return (
         heads.alias("head")
-        .join(tails.alias("tail"), meet)
+        .join(tails.alias("tail"), F.expr(f"{meet} AND {where}"))
         .selectExpr("head.dimension", "head.ancestor", "tail.descendant", *columns)
     )
 
@@ -143,8 +143,8 @@ def _weighted_paths(edges: DataFrame) -> DataFrame:
     while True:
         doubled = _doubled(paths, _FACTOR, visited, where=is_simple)
         paths = materialize(_summed(doubled, "visited", "is_longest"))
-        has_cycle, goes_on = paths.selectExpr("any(ancestor = descendant)", "any(is_longest)").first()
-        if has_cycle:
+        loops, goes_on = paths.selectExpr("any(ancestor = descendant)", "any(is_longest)").first()
+        if loops:
             watched.append(_closed(paths))
             paths = _first_steps(edges, watched)
         elif not goes_on:

@@ -45,9 +45,3 @@ def side_by_side(
             )
         )
     )
-
-
-def where_both_filled(pairs: DataFrame, filled: DataFrame) -> DataFrame:
-    """Keep the pairs whose two versions occur in ``filled``, matching on all its columns."""
-    other = filled.withColumnRenamed("version_fpm", "other_version")
-    return pairs.join(filled, filled.columns, "left_semi").join(other, other.columns, "left_semi")

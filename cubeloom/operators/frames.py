@@ -14,6 +14,19 @@ def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFr
     return reduce(lambda first, second: first.unionByName(second, fill_missing), frames)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Hash rows over all shuffle partitions, before a step that multiplies them.
+
+    Adaptive execution sizes partitions by what they hold, not by what they will grow to.
+    """
+    return rows.repartition(shuffle_partitions(rows), *keys)
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that a shuffle starts with in the session of ``rows``."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def same_year(*keys: str) -> WindowSpec:
     """The periods of one series and year: a dozen rows, however large the table is."""
     return Window.partitionBy(*keys, "annee")

@@ -5,14 +5,18 @@ Nothing here forces a broadcast. Spark broadcasts a side whose estimated or meas
 """
 
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cubeloom.functions.text import quoted
+from cubeloom.operators.frames import shuffle_partitions
 
 # With this many values salted, no other value can hold more than half a percent of the rows.
 _HOT_VALUES = 200
+_INSPECTED_FILES = 500
 # Salts are hashed to partitions, so it takes several per partition to fill them evenly.
 _SALTS_PER_PARTITION = 8
 
@@ -54,7 +58,15 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def frequent_values(rows: DataFrame, column: str) -> list[str]:
-    """The most frequent values of a text column. They steer partitioning, never a result."""
+    """The most frequent values of a text column. They steer partitioning, never a result.
+
+    Of a table with very many files, a few hundred are enough to tell.
+    """
+    stride = len(rows.inputFiles()) // _INSPECTED_FILES
+    if stride > 1:
+        # Only rows that come straight from one table know their file.
+        with suppress(AnalysisException):
+            rows = rows.where(f"pmod(hash(_metadata.file_path), {stride}) = 0")
     counts = rows.where(f"{column} IS NOT NULL").groupBy(column).count()
     return [row[column] for row in counts.orderBy(F.desc("count"), column).take(_HOT_VALUES)]
 
@@ -67,7 +79,7 @@ def _salt(
     The salt hashes the row, so a retried task sends each row to the same place. Doubles are left
     out of the hash because the last bits of a sum may differ between attempts.
     """
-    salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = _SALTS_PER_PARTITION * shuffle_partitions(rows)
     is_hot = f"{key} IS NULL OR {key} IN ({quoted(*hot) or 'NULL'})"
     stable = ", ".join(f"`{name}`" for name, kind in rows.dtypes if kind != "double")
     return (

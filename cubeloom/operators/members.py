@@ -9,7 +9,9 @@ from cubeloom.functions.values import number
 from cubeloom.operators.joins import frequent_values, lookup
 
 
-def names(dimension: DataFrame, attributes: Sequence[str] = (), by: Sequence[str] = ()) -> DataFrame:
+def names(
+    dimension: DataFrame, attributes: Sequence[str] = (), by: Sequence[str] = ()
+) -> DataFrame:
     """One row per non-empty name that occurs as a child or as a parent.
 
     Columns: ``member``, ``is_listed`` (it is a child), ``is_node`` (it is a parent) and the

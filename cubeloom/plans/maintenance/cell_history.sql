@@ -5,11 +5,13 @@ WITH entered AS (
     GROUP BY ALL
 ),
 states AS (
-    SELECT *, [periode, version_fpm, imputation, organisation, ressource, indicateurs_analyse] AS cell
+    SELECT *, [periode, version_fpm, imputation, organisation, ressource, indicateurs_analyse]
+        AS cell
     FROM (
         FROM entered
         UNION ALL BY NAME
-        FROM (SELECT DISTINCT * EXCLUDE (valid_from, value_num) FROM entered) NATURAL LEFT JOIN cells
+        FROM (SELECT DISTINCT * EXCLUDE (valid_from, value_num) FROM entered)
+        NATURAL LEFT JOIN cells
     )
 ),
 changes AS (

@@ -11,7 +11,8 @@ accumulated AS (
         round(sum(new_value::DECIMAL(38, 9)) OVER so_far, 2)::DOUBLE AS new_ytd
     FROM merged
     WINDOW so_far AS (
-        PARTITION BY version_fpm, imputation, organisation, ressource, indicateurs_analyse, periode[:4]
+        PARTITION BY version_fpm, imputation, organisation, ressource, indicateurs_analyse,
+            periode[:4]
         ORDER BY periode
     )
 )

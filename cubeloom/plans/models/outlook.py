@@ -20,6 +20,7 @@ from cubeloom.sources.scratch import local_rows, materialize
 
 QUARTER = 3
 _IN_COMING_QUARTER = f"month - closing BETWEEN 1 AND {QUARTER}"
+_IN_CLOSED_QUARTER = f"closing - month BETWEEN 0 AND {QUARTER - 1}"
 _CELL = ("month", *MEMBER_AXES)
 
 
@@ -119,7 +120,7 @@ def loss_risk_model(
         .agg(
             F.expr(f"bool_or({_IN_COMING_QUARTER}) AS is_running"),
             total(f"if({_IN_COMING_QUARTER}, margin, NULL)", 2).alias("planned_margin"),
-            total(f"if(closing - month BETWEEN 0 AND {QUARTER - 1}, margin, NULL)", 2).alias("made"),
+            total(f"if({_IN_CLOSED_QUARTER}, margin, NULL)", 2).alias("made"),
             *(F.expr(f"{signal} AS {name}") for name, signal in signals.items()),
         )
     )

@@ -43,12 +43,13 @@ def workload_segments(
         imputation=cube.leaves("imputation", "forfait_regie"),
         ressource=cube.persons(),
     )
+    parts = [f"sum(if(kind = '{name}', days, 0)) / sum(days) AS {name}" for name in SHARES]
     shares = materialize(
         cells.where(f"version_fpm = {quoted(version)} AND value_num > 0")
         .where(f"periode BETWEEN {quoted(first_month)} AND {quoted(last_month)}")
         .selectExpr("ressource", "value_num AS days", f"{kind} AS kind")
         .groupBy("ressource")
-        .agg(*(F.expr(f"sum(if(kind = '{name}', days, 0)) / sum(days) AS {name}") for name in SHARES))
+        .agg(*map(F.expr, parts))
     )
     return _with_segments(shares, n_segments)
 

@@ -1,5 +1,6 @@
 WITH lines AS (
-    SELECT periode, version_fpm, imputation, organisation, ressource, map(list(measure), list(v)) AS c
+    SELECT periode, version_fpm, imputation, organisation, ressource,
+        map(list(measure), list(v)) AS c
     FROM base
     GROUP BY ALL
 )

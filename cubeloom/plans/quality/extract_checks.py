@@ -45,16 +45,16 @@ def orphan_members(spark: SparkSession, source: Source) -> DataFrame:
     """
     cube = Cube.open(spark, source)
     listed = union_all(
-        cube.dimension(axis).selectExpr(
-            f"{quoted(axis)} AS axis", "child AS member_name", "nullif(child, '') AS listed_as"
-        )
+        cube.dimension(axis)
+        .where("child <> ''")
+        .selectExpr(f"{quoted(axis)} AS axis", "child AS member_name", "true AS is_listed")
         for axis in COORDINATES
     )
     names = materialize(
         member_counts(cube.rows, COORDINATES)
         .unionByName(listed, allowMissingColumns=True)
         .groupBy(*_MEMBER)
-        .agg(F.expr("sum(n_rows) AS n_rows"), F.expr("count(listed_as) > 0 AS is_listed"))
+        .agg(F.expr("sum(n_rows) AS n_rows"), F.expr("count(is_listed) > 0 AS is_listed"))
         .withColumn("spelling", spelling_key("member_name"))
     )
     suggestions = (

@@ -46,7 +46,8 @@ def broken_identities(spark: SparkSession, source: Source, tolerance: float = 1.
         Cube.open(spark, source)
         .base_lines(_IDENTITY_MEASURES)
         .selectExpr(
-            *LINE, f"stack({len(_IDENTITIES)}, {checks}) AS ({MEASURE}, stored_value, implied_value)"
+            *LINE,
+            f"stack({len(_IDENTITIES)}, {checks}) AS ({MEASURE}, stored_value, implied_value)",
         )
         .withColumn("difference", rounded("stored_value - implied_value", 2))
         .where(F.abs("difference") > tolerance)

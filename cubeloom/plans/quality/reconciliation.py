@@ -6,7 +6,7 @@ from cubeloom.axes import COORDINATES, MEASURE
 from cubeloom.cube import Cube, Source
 from cubeloom.functions.values import rounded
 from cubeloom.operators import closure
-from cubeloom.operators.cells import addressed, to_cells
+from cubeloom.operators.cells import addressed, measures_to_scan, to_cells
 from cubeloom.operators.totals import TOTALLED_AXES, sum_into
 from cubeloom.session import side_jobs
 from cubeloom.sources.scratch import materialize
@@ -26,7 +26,7 @@ def totals_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
         lambda: materialize(cube.on_leaves(totals, ["imputation"])),
         lambda: closure.factors(cube.edges(*TOTALLED_AXES)),
     )
-    details = cube.with_measures(materialize(stored.select(MEASURE).distinct())).base_cells()
+    details = cube.base_cells(*measures_to_scan(stored.select(MEASURE)))
     return (
         sum_into(stored, details.selectExpr(*COORDINATES, "value_num AS parts"), factors, ["parts"])
         .withColumnRenamed("value_num", "stored_value")

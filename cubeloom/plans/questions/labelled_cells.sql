@@ -1,4 +1,6 @@
-WITH units AS (SELECT child, max(name) AS label FROM dim_organisation WHERE child <> '' GROUP BY ALL),
+WITH units AS (
+    SELECT child, max(name) AS label FROM dim_organisation WHERE child <> '' GROUP BY ALL
+),
 kinds AS (
     SELECT child, max(alias) AS label FROM dim_indicateurs_analyse WHERE child <> '' GROUP BY ALL
 )

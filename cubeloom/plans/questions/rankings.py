@@ -45,8 +45,8 @@ def regie_days_by_project(
         .selectExpr("child AS imputation", "name AS projet")
         .distinct()
     )
-    amounts = cube.attach(_slice(cube, REGIE_DAYS, version, periode), "imputation", projects, "inner")
-    return _league_table(cube.on_leaves(amounts), "projet", "jours_produits")
+    days = cube.attach(_slice(cube, REGIE_DAYS, version, periode), "imputation", projects, "inner")
+    return _league_table(cube.on_leaves(days), "projet", "jours_produits")
 
 
 def ytd_production_by_organisation(

@@ -11,7 +11,8 @@ marked AS (
     FROM bench
 ),
 numbered AS (
-    SELECT *, sum(starts_run::INT) OVER (PARTITION BY version_fpm, ressource ORDER BY periode) AS run
+    SELECT *, sum(starts_run::INT) OVER (PARTITION BY version_fpm, ressource ORDER BY periode)
+        AS run
     FROM marked
 )
 SELECT version_fpm, ressource, min(periode) AS first_month, max(periode) AS last_month,

@@ -3,7 +3,8 @@ WITH lines AS (
         sum(if(measure = 'Jours_imputés', v, 0)) AS booked,
         sum(if(measure = 'Jours produits (J/H)', v, 0)) AS produced,
         sum(if(measure = 'Prod_val_regie', v, 0)) AS billed,
-        sum(if(measure = if(forfait_regie = 'Forfait', 'Jours_imputés', 'Jours_produits_regie'), v, 0))
+        sum(if(measure = if(forfait_regie = 'Forfait', 'Jours_imputés', 'Jours_produits_regie'), v,
+            0))
             AS adjusted,
         coalesce(max(v) FILTER (measure = 'TJM Mensuel'), max(v) FILTER (measure = 'TJM Annuel'), 0)
             AS rate

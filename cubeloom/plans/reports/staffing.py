@@ -74,9 +74,15 @@ def team_utilisation(spark: SparkSession, source: Source) -> DataFrame:
 def person_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     """Each person's year: days booked, produced and adjusted, their worth and the implied rate."""
     cube = Cube.open(spark, source)
-    stored = ("jours_imputes", "jours_produits_regie", "prod_val_regie", "tjm_mensuel", "tjm_annuel")
     lines = cube.base_lines(
-        {"produced": measures.PRODUCED_DAYS} | {name: measures.WIDE_MEASURES[name] for name in stored},
+        {
+            "produced": measures.PRODUCED_DAYS,
+            "jours_imputes": measures.BOOKED_DAYS,
+            "jours_produits_regie": measures.REGIE_DAYS,
+            "prod_val_regie": measures.REGIE_PRODUCTION,
+            "tjm_mensuel": measures.MONTHLY_RATE,
+            "tjm_annuel": measures.ANNUAL_RATE,
+        },
         every_line=True,
         imputation=cube.leaves("imputation", "forfait_regie"),
         ressource=cube.persons(),
@@ -93,7 +99,9 @@ def person_scorecard(spark: SparkSession, source: Source) -> DataFrame:
             total("jours_produits_redresses").alias("adjusted_days"),
             total("worth").alias("theoretical_eur"),
         )
-        .withColumn("theoretical_rate", F.try_divide("theoretical_eur", rounded("adjusted_days", 2)))
+        .withColumn(
+            "theoretical_rate", F.try_divide("theoretical_eur", rounded("adjusted_days", 2))
+        )
     )
 
 
@@ -115,13 +123,14 @@ def absences_by_person(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def headcount_movements(spark: SparkSession, source: Source) -> DataFrame:
-    """Each unit's monthly headcount with joiners and leavers. Over time it is averaged, not added."""
+    """Each unit's monthly headcount with joiners and leavers, and its average since January."""
     cube = Cube.open(spark, source)
     persons = cube.persons("start_date", "end_date").select(
         "ressource",
         month_of_date("start_date").alias("joined"),
         month_of_date("end_date").alias("departed"),
     )
+    so_far = year_to_date("version_fpm", "organisation")
     return (
         cube.base_cells(measures.HEADCOUNT, ressource=persons)
         .where("value_num > 0")
@@ -134,7 +143,7 @@ def headcount_movements(spark: SparkSession, source: Source) -> DataFrame:
             F.expr("count_if(joined = periode) AS n_joiners"),
             F.expr("count_if(departed = periode) AS n_leavers"),
         )
-        .withColumn("average_fte_ytd", F.avg("fte").over(year_to_date("version_fpm", "organisation")))
+        .withColumn("average_fte_ytd", F.avg("fte").over(so_far))
         .drop("annee")
     )
 
@@ -195,7 +204,7 @@ def cross_unit_staffing(spark: SparkSession, source: Source) -> DataFrame:
         ressource=cube.persons(),
     )
     direction = "if(lender < borrower, 1, -1)"
-    both_ways = "PARTITION BY version_fpm, annee, least(lender, borrower), greatest(lender, borrower)"
+    both_ways = "PARTITION BY version_fpm, annee, sort_array(array(lender, borrower))"
     return (
         lines.where("organisation <> bu")
         .groupBy(*_YEAR, F.expr("organisation AS lender"), F.expr("bu AS borrower"))

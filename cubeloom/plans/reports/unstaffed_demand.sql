@@ -1,5 +1,6 @@
 WITH demand AS (
-    SELECT version_fpm, periode, poste, sum(v) AS open_days, count(DISTINCT ressource) AS n_positions
+    SELECT version_fpm, periode, poste, sum(v) AS open_days,
+        count(DISTINCT ressource) AS n_positions
     FROM base JOIN resources USING (ressource)
     WHERE measure = 'Jours produits (J/H)' AND v > 0 AND ressource IN (FROM open_positions)
     GROUP BY ALL

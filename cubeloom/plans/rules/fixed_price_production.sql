@@ -10,7 +10,8 @@ WITH RECURSIVE amounts AS (
 ),
 chain AS (
     SELECT version_fpm, printf('%s-%02d', left(currentmonth, 4), m) AS periode,
-        if(periode < currentmonth, 'past', if(periode = currentmonth, 'current', 'future')) AS basis,
+        if(periode < currentmonth, 'past', if(periode = currentmonth, 'current', 'future'))
+            AS basis,
         [version_fpm] AS seen, currentmonth, previousfpm
     FROM (SELECT *, unnest(range(1, 13)) AS m FROM closing_versions)
     UNION ALL

@@ -8,7 +8,8 @@ WITH spans AS (
 )
 SELECT ressource, periode,
     CASE
-        WHEN hired > last_day((periode || '-01')::DATE) OR departed < (periode || '-01')::DATE THEN NULL
+        WHEN hired > last_day((periode || '-01')::DATE) OR departed < (periode || '-01')::DATE
+            THEN NULL
         ELSE 1
     END AS taux_presence
 FROM spans

@@ -1,6 +1,7 @@
 WITH lines AS (
     SELECT version_fpm, periode, organisation, imputation, ressource,
-        bool_or(measure IN ('Jours produits (J/H)', 'Jours_imputés', 'Production (€ HT)')) AS counts,
+        bool_or(measure IN ('Jours produits (J/H)', 'Jours_imputés', 'Production (€ HT)'))
+            AS counts,
         sum(if(measure = 'Jours produits (J/H)', v, 0)) AS produced,
         sum(if(measure = 'Jours_imputés', v, 0)) AS booked,
         sum(if(measure = 'Production (€ HT)', v, 0)) AS production,

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from cubeloom.axes import LINE, MEASURE, MEMBER_AXES
 from cubeloom.cube import Cube, Source
 from cubeloom.functions.periods import month_index, months_of_year
+from cubeloom.functions.text import is_one_of
 from cubeloom.functions.values import rounded, total
 from cubeloom.measures import PRODUCED_DAYS, PRODUCTION, REGIE_DAYS, REGIE_PRODUCTION
-from cubeloom.operators.comparison import side_by_side, where_both_filled
+from cubeloom.operators.comparison import side_by_side
 from cubeloom.operators.frames import each_month
 from cubeloom.operators.joins import lookup
 from cubeloom.sources.scratch import materialize
@@ -19,8 +20,10 @@ _PLACE = ("periode", *MEMBER_AXES)
 def version_delta(spark: SparkSession, source: Source, measure: str = PRODUCTION) -> DataFrame:
     """Each base cell of a measure beside the same cell in the version's predecessor."""
     cube = Cube.open(spark, source)
-    cells = cube.base_cells(measure)
-    pairs = where_both_filled(_predecessors(cube), cells.select("version_fpm").distinct())
+    pairs = _predecessors(cube)
+    paired = pairs.selectExpr("explode(array(version_fpm, other_version))")
+    pairs = _without_versions(pairs, cube.empty_versions(paired, measure))
+    cells = side_by_side(cube.monthly_rows(measure), pairs, _PLACE, ["value_num"])
     change_type = """CASE
         WHEN value_num_other IS NULL THEN 'added'
         WHEN value_num_this IS NULL THEN 'removed'
@@ -28,7 +31,7 @@ def version_delta(spark: SparkSession, source: Source, measure: str = PRODUCTION
         ELSE 'changed'
     END"""
     return (
-        side_by_side(cells, pairs, _PLACE, ["value_num"])
+        cube.on_leaves(cells.where("coalesce(value_num_this, value_num_other) IS NOT NULL"))
         .withColumn("delta", rounded(_change("value_num"), 2))
         .selectExpr(
             *LINE,
@@ -49,9 +52,6 @@ def revision_bridge(spark: SparkSession, source: Source) -> DataFrame:
     """
     cube = Cube.open(spark, source)
     lines = cube.base_lines({"eur": REGIE_PRODUCTION, "days": REGIE_DAYS}).where("eur IS NOT NULL")
-    pairs = where_both_filled(
-        _predecessors(cube, "annee"), lines.select("version_fpm", "annee").distinct()
-    )
     change = "eur_this - eur_other"
     is_priced = "eur_this IS NOT NULL AND days_this <> 0 AND days_other <> 0"
     effects = {
@@ -64,11 +64,19 @@ def revision_bridge(spark: SparkSession, source: Source) -> DataFrame:
         "now_eur": "eur_this",
     }
     volume = f"if({is_priced}, try_divide((days_this - days_other) * eur_other, days_other), NULL)"
+    fewer_lines = (f"sum(n_{side}) OVER (PARTITION BY version_fpm)" for side in ("this", "other"))
     return (
-        side_by_side(lines, pairs, _PLACE, ["eur", "days"], scope=["annee"])
+        side_by_side(lines, _predecessors(cube, "annee"), _PLACE, ["eur", "days"], scope=["annee"])
         .selectExpr("*", f"{volume} AS volume")
         .groupBy("version_fpm", "organisation")
-        .agg(*(total(amount, 4).alias(name) for name, amount in effects.items()))
+        .agg(
+            *(total(amount, 4).alias(name) for name, amount in effects.items()),
+            F.expr("count(eur_this) AS n_this"),
+            F.expr("count(eur_other) AS n_other"),
+        )
+        .selectExpr("* EXCEPT (n_this, n_other)", f"least({', '.join(fewer_lines)}) > 0 AS is_pair")
+        .where("is_pair")
+        .drop("is_pair")
     )
 
 
@@ -76,12 +84,13 @@ def restated_months(spark: SparkSession, source: Source) -> DataFrame:
     """The cells that a Production version changed in months its predecessor had closed.
 
     The rows go straight into the comparison, which also settles repeats, and only the cells
-    that differ are then checked against the dimensions.
+    that differ are then checked against the dimensions. A version without any base cell restates
+    nothing; only a version that the comparison never met has to be searched for one.
     """
     cube = Cube.open(spark, source)
     closings = cube.members("version_fpm", "currentmonth").toDF("other_version", "closed_through")
     closed_months = materialize(
-        where_both_filled(_predecessors(cube, "annee", "type_version"), cube.filled_versions())
+        _predecessors(cube, "annee", "type_version")
         .where("type_version = 'Production'")
         .join(closings, "other_version")
         .withColumn("periode", F.explode(months_of_year("annee")))
@@ -90,9 +99,9 @@ def restated_months(spark: SparkSession, source: Source) -> DataFrame:
     differing = side_by_side(
         cube.monthly_rows(), closed_months, [*_PLACE, MEASURE], ["value_num"], scope=["periode"]
     ).where("NOT value_num_this <=> value_num_other")
-    return (
+    restated = materialize(
         cube.on_leaves(differing)
-        .groupBy("version_fpm", "periode", MEASURE)
+        .groupBy("version_fpm", "other_version", "periode", MEASURE)
         .agg(
             F.expr("count_if(value_num_other IS NULL) AS n_added"),
             F.expr("count_if(value_num_this IS NULL) AS n_removed"),
@@ -100,6 +109,15 @@ def restated_months(spark: SparkSession, source: Source) -> DataFrame:
             total(_change("value_num"), 2).alias("net_change"),
         )
     )
+    sides = "stack(2, version_fpm, n_added, other_version, n_removed) AS (side, n_alone)"
+    never_met = (
+        restated.selectExpr(sides, "n_changed")
+        .groupBy("side")
+        .agg(F.expr("sum(n_alone + n_changed) AS n_cells"))
+        .where("n_cells = 0")
+        .select("side")
+    )
+    return _without_versions(restated, cube.empty_versions(never_met)).drop("other_version")
 
 
 def simulation_gap(spark: SparkSession, source: Source) -> DataFrame:
@@ -200,10 +218,14 @@ def _change(value: str) -> str:
 
 
 def _predecessors(cube: Cube, *attributes: str) -> DataFrame:
-    versions = cube.members("version_fpm", "previousfpm", *attributes)
+    versions = cube.members("version_fpm", "previousfpm", *attributes).dropna(subset="previousfpm")
     return versions.withColumnRenamed("previousfpm", "other_version")
 
 
+def _without_versions(pairs: DataFrame, names: list[str]) -> DataFrame:
+    return pairs.where(~is_one_of("version_fpm", names) & ~is_one_of("other_version", names))
+
+
 def _closings(versions: DataFrame) -> DataFrame:
     """The Production version that closes each month, as ``other_version``."""
     return (

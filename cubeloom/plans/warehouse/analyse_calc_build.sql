@@ -28,7 +28,8 @@ WITH lines AS (
         cell['Montant Acheté (YTD)'] AS montant_achete_ytd,
         cell['Effectif mensuel'] AS effectif_mensuel,
         * EXCLUDE (
-            periode, version_fpm, imputation, organisation, ressource, has_measure, cell, jours_ouvres
+            periode, version_fpm, imputation, organisation, ressource, has_measure, cell,
+                jours_ouvres
         ),
         periode[:4] AS annee,
         periode[6:] AS mois,
@@ -36,7 +37,8 @@ WITH lines AS (
         list_sum([0, marge_ht_regie, marge_ht_forfait]) AS marge_ht,
         ifnull(tjm_mensuel, tjm_annuel) AS tjm,
         ifnull(tjm_mensuel_achete, tjm_annuel_achete) AS tjm_achete,
-        if(forfait_regie = 'Forfait', jours_imputes, jours_produits_regie) AS jours_produits_redresses
+        if(forfait_regie = 'Forfait', jours_imputes, jours_produits_regie)
+            AS jours_produits_redresses
     FROM wide_rows
 ),
 accumulated AS (

@@ -89,7 +89,8 @@ class GatedBuild:
         return compute_table(name, self._cube, self._warehouse.table)
 
     def _record(self, outcome: Outcome) -> Outcome:
-        self._status(outcome.table_name).replace(local_rows(self._spark, [outcome], _OUTCOME_SCHEMA))
+        row = local_rows(self._spark, [outcome], _OUTCOME_SCHEMA)
+        self._status(outcome.table_name).replace(row)
         return outcome
 
     def _status(self, name: str) -> StoredTable:

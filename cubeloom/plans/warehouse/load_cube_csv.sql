@@ -1,5 +1,6 @@
 WITH lines AS (
-    SELECT *, if(line_no = 1 AND starts_with(line_text, chr(65279)), line_text[2:], line_text) AS body
+    SELECT *, if(line_no = 1 AND starts_with(line_text, chr(65279)), line_text[2:], line_text)
+        AS body
     FROM cube_csv
 ),
 split AS (

@@ -51,7 +51,9 @@ def load_small_dimensions(
 
     def load(name: str) -> DataFrame:
         stored = warehouse.publish(name, compute_table(name, cube))
-        return stored.selectExpr(f"{quoted(name)} AS dimension", "parent", "child", "weight", "type")
+        return stored.selectExpr(
+            f"{quoted(name)} AS dimension", "parent", "child", "weight", "type"
+        )
 
     return union_all(in_parallel(spark, load, SMALL_DIMENSIONS))
 

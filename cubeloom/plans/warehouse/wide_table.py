@@ -73,7 +73,9 @@ def wide_table(facts: DataFrame, cube: Cube) -> DataFrame:
         "production_theorique": derived.theoretical_production(),
         "tjm_theorique": derived.theoretical_rate(),
         "taux_utilisation": F.expr("try_divide(jours_produits_et_absences, jours_ouvres)"),
-        "taux_utilisation_ytd": F.expr("try_divide(jours_produits_redresses_ytd, jours_ouvres_ytd)"),
+        "taux_utilisation_ytd": F.expr(
+            "try_divide(jours_produits_redresses_ytd, jours_ouvres_ytd)"
+        ),
     }
     return _with_running_totals(lines).withColumns(ratios).drop("jours_ouvres_ytd")
 

@@ -15,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     # Cube extracts compress to about five bytes a row, so a small split is already a lot of work.
     "spark.sql.files.maxPartitionBytes": "64m",
     "spark.sql.files.openCostInBytes": "256k",
+    # Nearly every cube row is a group of its own, so a small first-level hash map only misses.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # Recording the Python call site of every column triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

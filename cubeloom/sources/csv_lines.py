@@ -18,7 +18,6 @@ from cubeloom.sources.schemas import CUBE
 # quantifiers keep the match linear and off the stack on very long lines.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
 _WELL_FORMED = rf"^{_FIELD}(?:,{_FIELD}){{{len(CUBE.columns) - 1}}}\z"
-_BYTE_ORDER_MARK = "﻿"
 
 UNREADABLE = ("no_header", "malformed")
 
@@ -58,7 +57,7 @@ def _header_positions(lines: DataFrame) -> DataFrame:
     """For each usable file, the struct ``at`` with the field number of every cube column."""
     first_lines = (
         lines.where("line_no = 1")
-        .withColumn("header", F.regexp_replace("line_text", f"^{_BYTE_ORDER_MARK}", ""))
+        .withColumn("header", F.regexp_replace("line_text", "^\N{BYTE ORDER MARK}", ""))
         .withColumn("fields", _fields("header"))
     )
     positions = ", ".join(

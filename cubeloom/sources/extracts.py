@@ -58,10 +58,10 @@ def _read_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     rows = spark.read.csv(
         path, header=True, escape='"', multiLine=True, enforceSchema=False, mode="FAILFAST"
     )
-    fields = zip(_stored_names(name, rows.columns), LAYOUTS[name].schema(), strict=True)
-    return rows.select(
-        *(rows[f"`{stored}`"].try_cast(field.dataType).alias(field.name) for stored, field in fields)
-    )
+    layout = LAYOUTS[name]
+    fields = layout.schema(_stored_names(name, rows.columns))
+    typed = rows.select(*(rows[f"`{field.name}`"].try_cast(field.dataType) for field in fields))
+    return typed.toDF(*layout.columns)
 
 
 def _parquet_names(rows: DataFrame, path: str, name: str) -> list[str]:

@@ -44,7 +44,8 @@ edges AS (
     GROUP BY ALL
 ),
 walks AS (
-    SELECT dimension, member AS ancestor, member AS descendant, [member] AS trail, 1::DOUBLE AS weight
+    SELECT dimension, member AS ancestor, member AS descendant, [member] AS trail,
+        1::DOUBLE AS weight
     FROM (FROM listed UNION FROM nodes)
     UNION ALL
     SELECT w.dimension, w.ancestor, e.child, list_append(w.trail, e.child), w.weight * e.weight

@@ -15,9 +15,13 @@ def assert_maps(spark, function: Column, expected: dict, kind: str = "string") -
 
 
 def test_only_finite_decimal_literals_are_numbers(spark):
-    numbers = {"12": 12.0, " 12.5 ": 12.5, "1.25E+03": 1250.0, "+.5": 0.5, "3.": 3.0, "-1e-2": -0.01}
+    numbers = {
+        "12": 12.0, " 12.5 ": 12.5, "1.25E+03": 1250.0, "+.5": 0.5, "3.": 3.0, "-1e-2": -0.01
+    }
     # Made-up corrupt values.
-    junk = ["12,5", "12d", "1f", "NaN", "inf", "0x1p3", "1e999", "9" * 400, "1\n", "\t1", "1_0", "."]
+    junk = [
+        "12,5", "12d", "1f", "NaN", "inf", "0x1p3", "1e999", "9" * 400, "1\n", "\t1", "1_0", "."
+    ]
     assert_maps(spark, number("x"), numbers | dict.fromkeys([*junk, "", None]))
 
 
@@ -53,10 +57,14 @@ def test_only_calendar_dates_have_a_month(spark):
 
 
 def test_any_text_survives_quoting(spark):
-    texts = ["it's", "back\\slash\\", "${env:HOME}", "{0}", "line\nbreak", "\\u0041", "%_", "é😀", ""]
+    texts = [
+        "it's", "back\\slash\\", "${env:HOME}", "{0}", "line\nbreak", "\\u0041", "%_", "é😀", ""
+    ]
     assert spark.range(1).select(F.expr(f"array({quoted(*texts)})")).first()[0] == texts
 
 
 def test_spelling_ignores_case_spaces_and_unicode_form_but_not_accents(spark):
-    expected = {" CONGÉS ": "congés", "Conge\N{COMBINING ACUTE ACCENT}s": "congés", "Conges": "conges"}
+    expected = {
+        " CONGÉS ": "congés", "Conge\N{COMBINING ACUTE ACCENT}s": "congés", "Conges": "conges"
+    }
     assert_maps(spark, spelling_key("x"), expected | {None: None})

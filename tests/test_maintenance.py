@@ -25,7 +25,9 @@ def test_merging_in_batches_equals_merging_at_once(spark, unruly, tmp_path):
     assert_same_rows(stored.cells().toArrow(), run_sql(unruly, sql_definitions()["cube_upsert"]))
 
 
-def test_a_stopped_merge_is_invisible_and_a_rerun_completes_it(spark, extracts, tmp_path, monkeypatch):
+def test_a_stopped_merge_is_invisible_and_a_rerun_completes_it(
+    spark, extracts, tmp_path, monkeypatch
+):
     updates = [entry(1, 0, 5), entry(2, 1, "5,5"), entry(2, 1, "5,5"), entry(3, 2, 6, periode=None)]
     folder = extracts(cube_analyse=[cell(1)], cube_updates=updates)
     stored = StoredCube(spark, str(tmp_path))
@@ -39,7 +41,8 @@ def test_a_stopped_merge_is_invisible_and_a_rerun_completes_it(spark, extracts,
         cube_upsert(spark, folder, str(tmp_path))
     assert rows_of(stored.cells(), "value_num", "last_update_id") == [(1, None)]
 
-    assert rows_of(cube_upsert(spark, folder, str(tmp_path)), "value_num", "last_update_id") == [(5, 1)]
+    merged = cube_upsert(spark, folder, str(tmp_path))
+    assert rows_of(merged, "value_num", "last_update_id") == [(5, 1)]
     rejected = rows_of(stored.quarantine.read(), "update_id", "reason")
     assert rejected == [(2, "not_a_number"), (3, "null_coordinate")]
 

@@ -82,7 +82,9 @@ def test_day_rates_of_held_out_people(spark, folder):
     assert_columns_equal(result, folder, assignments)
     assert (result.predicted_rate > 0).all()
     unseen, median = result[result.held_out], result.known_rate[~result.held_out].median()
-    error, naive_error = ((unseen.known_rate - x).abs().mean() for x in (unseen.predicted_rate, median))
+    error, naive_error = (
+        (unseen.known_rate - x).abs().mean() for x in (unseen.predicted_rate, median)
+    )
     assert error <= 0.5 * naive_error
 
 
@@ -151,7 +153,9 @@ def test_recommendations_equal_the_best_of_all_pairs(spark, folder):
 def test_models_fall_back_when_there_is_nothing_to_learn_from(spark, extracts):
     stored = (measures.PRODUCTION, measures.PRODUCED_DAYS, measures.FIXED_PRICE_MARGIN)
     rows = [cell(8, measure, periode="2025-07") for measure in stored]
-    folder = extracts(cube_analyse=[*rows, cell(3, measures.BOOKED_DAYS, version_fpm="FPM_2025_09")])
+    folder = extracts(
+        cube_analyse=[*rows, cell(3, measures.BOOKED_DAYS, version_fpm="FPM_2025_09")]
+    )
     assert rows_of(forecast_correction_model(spark, folder), "predicted_eur") == [(8,)]
     assert rows_of(loss_risk_model(spark, folder), "risk") == [(0.5,)]
     assert rows_of(day_rate_model(spark, folder), "predicted_rate") == [(1,)]

@@ -18,7 +18,9 @@ def folder(extracts) -> str:
             for ressource in ("R1", "Surproduction", "Team")
         ],
         dim_version_fpm=[version("2025-05"), version("2025-06"), simulation],
-        dim_ressource=[member("R1", "Team", nom_complet="Someone"), member("Surproduction", "Team")],
+        dim_ressource=[
+            member("R1", "Team", nom_complet="Someone"), member("Surproduction", "Team")
+        ],
     )
 
 

@@ -55,7 +55,8 @@ def test_an_aggregation_on_the_key_does_not_stop_the_split_of_a_skewed_join(skew
 
 
 @pytest.mark.parametrize(
-    "name", ["analyse_calc_build", "person_scorecard", "load_cube_csv", "stream_closed_month_alerts"]
+    "name",
+    ["analyse_calc_build", "person_scorecard", "load_cube_csv", "stream_closed_month_alerts"],
 )
 def test_jobs_are_right_when_no_dimension_can_be_broadcast(spark, unruly, settings, name):
     settings(NO_BROADCAST)
@@ -69,7 +70,9 @@ def samples() -> list[tuple]:
     rng = random.Random(5)
     scales = [0, 1e-4, 1, 1, 1e3, 1e12]
     rows = [(rng.choice(["a", "b", None]), rng.randint(-40, 40) * rng.choice(scales)) for _ in range(500)]
-    return [*((group, float(value)) for group, value in rows), ("one", 3.0), ("two", 1.0), ("two", 2.0)]
+    return [
+        *((group, float(value)) for group, value in rows), ("one", 3.0), ("two", 1.0), ("two", 2.0)
+    ]
 
 
 def test_standings(spark, samples):

@@ -25,7 +25,9 @@ def test_source_headers_are_mapped_in_any_order(spark, tmp_path):
 
 
 def test_a_csv_extract_is_read_when_there_is_no_parquet(spark, tmp_path):
-    (tmp_path / "taux_tj.csv").write_text('tjm,poste,annee\n500,"Lead, ""senior""",2025\nn/a,B,2025\n')
+    (tmp_path / "taux_tj.csv").write_text(
+        'tjm,poste,annee\n500,"Lead, ""senior""",2025\nn/a,B,2025\n'
+    )
     rates = read_extract(spark, str(tmp_path), "taux_tj")
     assert rows_of(rates) == [("B", "2025", None), ('Lead, "senior"', "2025", 500.0)]
 
@@ -45,7 +47,9 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
         table.read()
     table.replace(spark.range(2))
     with pytest.raises(Exception, match="disk on fire"):
-        table.replace(spark.range(100).selectExpr("if(id < 99, id, raise_error('disk on fire')) AS id"))
+        table.replace(
+            spark.range(100).selectExpr("if(id < 99, id, raise_error('disk on fire')) AS id")
+        )
     assert rows_of(StoredTable(spark, str(tmp_path)).read()) == [(0,), (1,)]
 
     table.replace(table.read().selectExpr("id + 10 AS id"))
@@ -70,7 +74,9 @@ def test_partitions_are_replaced_emptied_or_left_alone(spark, tmp_path):
 def test_upserts_keep_the_newest_row_through_compaction(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], max_patches=1)
     assert rows_of(table.read()) == []
-    for batch in ([("a", 1), (None, 1), ("b", 1)], [(None, 2)], [("a", None)], [("c", 4), (None, 4)]):
+    for batch in (
+        [("a", 1), (None, 1), ("b", 1)], [(None, 2)], [("a", None)], [("c", 4), (None, 4)]
+    ):
         table.upsert(local_rows(spark, batch, PAIRS))
     assert rows_of(table.read()) == [(None, 4), ("a", None), ("b", 1), ("c", 4)]
     assert len(table.live_folders()) == 2

@@ -75,7 +75,9 @@ def test_a_second_export_replaces_the_first_but_never_its_own_input(spark, extra
 
 def test_unreadable_csv_lines_are_quarantined(spark, extracts, tmp_path):
     # Made-up lines, one with an unclosed quote.
-    texts = [",".join(CUBE.headers.values()), '2025-01,V,"P,1",U,R,M,7', '2025-01,"V,P,U,R,M,7', " "]
+    texts = [
+        ",".join(CUBE.headers.values()), '2025-01,V,"P,1",U,R,M,7', '2025-01,"V,P,U,R,M,7', " "
+    ]
     lines = [
         {"line_id": no, "file_name": "a.csv", "line_no": no, "line_text": text}
         for no, text in enumerate(texts, start=1)
@@ -126,7 +128,8 @@ def test_the_catalog_lists_every_stored_column(spark, warehouse, tmp_path):
         expected += [(name, no, *column, n_rows) for no, column in enumerate(table.dtypes, start=1)]
     assert rows_of(catalog_columns(spark, warehouse, str(tmp_path))) == sorted(expected)
     assert Counter(row[3] for row in expected) == {"string": 112, "double": 50}
-    assert "8. `value_num`: double" in (tmp_path / "schema=planning/table=analyse/columns.md").read_text()
+    page = tmp_path / "schema=planning/table=analyse/columns.md"
+    assert "8. `value_num`: double" in page.read_text()
     assert "- planning: 8 tables" in (tmp_path / "schemas.md").read_text()
 
 
@@ -148,7 +151,8 @@ def test_a_restart_rebuilds_only_what_failed(spark, extracts, tmp_path):
     )
     cube, warehouse = Cube.open(spark, folder), Warehouse(spark, "gated", str(tmp_path))
     first = {outcome.table_name: outcome.status for outcome in GatedBuild(cube, warehouse).run()}
-    assert first == dict.fromkeys(TABLES, "pass") | {"dim_ressource": "fail", "analyse_calc": "fail"}
+    failing = {"dim_ressource": "fail", "analyse_calc": "fail"}
+    assert first == dict.fromkeys(TABLES, "pass") | failing
 
     files = warehouse.table("analyse").inputFiles()
     another_process = GatedBuild(cube, Warehouse(spark, "gated", str(tmp_path)))

@@ -30,7 +30,9 @@ MEASURES = [
 ODD_VALUES = [None, "", "  ", "0", "-0", "0.004", " 7.5 ", "1.25E+02", "+.5", "3.", "12,5", "12d"]
 ODD_VALUES += ["NaN", "Infinity", "1e999", "0x1p3", "4\n", "\t4", "1_0", "٣", "n/a"]
 ODD_PERIODS = ["~", "2025-13", "2025/06", "2025-06\n", "2025-6", "2026-01", "2025-06_YTG"]
-DATES = ["", "", None, "2024-12-31", "2025-03-01", "2025-06-15", "2025-02-30", "15/06/2025", "2025-3-1"]
+DATES = [
+    "", "", None, "2024-12-31", "2025-03-01", "2025-06-15", "2025-02-30", "15/06/2025", "2025-3-1"
+]
 
 
 def unruly_tables(seed: int) -> dict[str, list[Record]]:
@@ -226,11 +228,13 @@ def _csv_lines(rng: random.Random, cube: list[Record]) -> list[Record]:
         columns = rng.sample(CUBE.columns, len(CUBE.columns))
         header = [CUBE.headers[column] for column in columns]
         header = {5: header[:-1], 6: [*header[:-1], header[0]], 7: columns}.get(file_no, header)
-        lines = [rng.choice(["", "﻿"]) + ",".join(map(field, header))]
+        lines = [rng.choice(["", "\N{BYTE ORDER MARK}"]) + ",".join(map(field, header))]
         for row in rng.sample(cube[-6000:], 60):
             row = row | {"ressource": 'a "quoted", name'} if rng.random() < 0.1 else row
             line = ",".join(field(row[column]) for column in columns)
-            broken = ["", "   ", f"{line},", line.partition(",")[2], f'"{line}', f'x"{line}', ",,,,,,"]
+            broken = [
+                "", "   ", f"{line},", line.partition(",")[2], f'"{line}', f'x"{line}', ",,,,,,"
+            ]
             lines.append(rng.choice([line] * 20 + broken + lines[:1]))
         rows += [
             {"file_name": f"{file_no}.csv", "line_no": line_no, "line_text": text}

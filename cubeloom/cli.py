@@ -1,6 +1,7 @@
 """The command line: one subcommand per job, with the job's parameters as options."""
 
 import argparse
+import dataclasses
 import inspect
 import sys
 import typing
@@ -42,7 +43,7 @@ def _run(spark: SparkSession, job: Job, options: dict) -> DataFrame:
         if Warehouse not in typing.get_args(job.__annotations__["source"]):
             source = built_cube(source)
     if "interval" in options:
-        options["pace"] = Pace(options.pop("files_per_batch"), options.pop("interval"))
+        options["pace"] = Pace(*(options.pop(field.name) for field in dataclasses.fields(Pace)))
     return job(spark, source, **options)
 
 
@@ -60,6 +61,7 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
         if "pace" in parameters:
             command.add_argument("--files-per-batch", type=int)
             command.add_argument("--interval", help='keep polling, for instance every "1 minute"')
+            command.add_argument("--redelivered-within", help='forget ids after, say, "30 days"')
         else:
             command.add_argument(
                 "--built", metavar="SCHEMA", help="the source is the location of this built schema"

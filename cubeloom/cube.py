@@ -24,8 +24,6 @@ from cubeloom.operators.frames import union_all
 from cubeloom.operators.joins import frequent_values, lookup
 from cubeloom.sources.extracts import read_extract
 
-type Source = str | Cube
-
 
 class Cube:
     """Lazy access to a cube export, its dimensions and the tables that go with them.
@@ -41,7 +39,7 @@ class Cube:
         self._hot_members = cache(lambda axis: frequent_values(self.rows, axis))
 
     @classmethod
-    def open(cls, spark: SparkSession, source: Source) -> "Cube":
+    def open(cls, spark: SparkSession, source: "Source") -> "Cube":
         """The cube whose extracts lie in the folder ``source``. A cube is returned as it is."""
         if isinstance(source, Cube):
             return source
@@ -195,5 +193,9 @@ class Cube:
         return self.on_leaves(monthly, **chosen).selectExpr("*", "left(periode, 4) AS annee")
 
 
+# What a job reads: a folder of extracts, or a cube that is already open.
+Source = str | Cube
+
+
 def _is_leaf(member: str) -> str:
     return f"NOT is_node AND {member} <> {quoted(TECHNICAL)}"

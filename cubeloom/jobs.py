@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from cubeloom import plans, streaming
 
-type Job = Callable[..., DataFrame]
+Job = Callable[..., DataFrame]
 
 
 def all_jobs() -> dict[str, Job]:

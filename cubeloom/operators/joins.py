@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cubeloom.functions.text import quoted
 from cubeloom.operators.frames import shuffle_partitions
+from cubeloom.sources.files import input_files
 
 # With this many values salted, no other value can hold more than half a percent of the rows.
 _HOT_VALUES = 200
@@ -62,7 +63,7 @@ def frequent_values(rows: DataFrame, column: str) -> list[str]:
 
     Of a table with very many files, a few hundred are enough to tell.
     """
-    stride = len(rows.inputFiles()) // _INSPECTED_FILES
+    stride = len(input_files(rows)) // _INSPECTED_FILES
     if stride > 1:
         # Only rows that come straight from one table know their file.
         with suppress(AnalysisException):

@@ -131,7 +131,7 @@ def _group_key(request: tuple[str, Aggregation]) -> str:
     name, (group_by, base_cells_only) = request
     if not set(group_by) <= set(_SLICE_AXES):
         raise ValueError(f"request {name!r} may only group by {_SLICE_AXES}")
-    keys = ", ".join(f"{axis if axis in group_by else "''"} AS by_{axis}" for axis in _SLICE_AXES)
+    keys = ", ".join(f"if({axis in group_by}, {axis}, NULL) AS by_{axis}" for axis in _SLICE_AXES)
     return f"struct({quoted(name)} AS request, {base_cells_only} AS base_cells_only, {keys})"
 
 

@@ -8,7 +8,7 @@ from cubeloom.cube import Cube, Source
 from cubeloom.functions.text import quoted
 from cubeloom.functions.values import is_void
 from cubeloom.operators.frames import union_all
-from cubeloom.sources.files import Files
+from cubeloom.sources.files import Files, input_files
 from cubeloom.sources.schemas import DIMENSIONS, LAYOUTS
 from cubeloom.sources.scratch import scratch_folder
 
@@ -49,7 +49,8 @@ def _write_extract(rows: DataFrame, target: str, name: str) -> DataFrame:
     files = Files(spark, target)
     path = f"{target}/{name}.parquet"
     if files.exists(path):
-        if set(rows.inputFiles()) & set(spark.read.schema(rows.schema).parquet(path).inputFiles()):
+        inputs = input_files(rows)
+        if inputs and files.holds(path, inputs[0]):
             raise ValueError(f"cannot export {name} over the extract that it is read from")
         earlier = f"{target}/_superseded/{name}-{uuid.uuid4().hex}"
         rows.write.parquet(f"{earlier}.incoming")

@@ -2,10 +2,14 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+R = TypeVar("R")
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -32,7 +36,7 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def in_parallel[T, R](spark: SparkSession, job: Callable[[T], R], items: Iterable[T]) -> list[R]:
+def in_parallel(spark: SparkSession, job: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Run ``job`` on all items at once, so that small jobs do not wait behind a large one.
 
     All jobs run to their end; the first failure is then raised.
@@ -42,6 +46,6 @@ def in_parallel[T, R](spark: SparkSession, job: Callable[[T], R], items: Iterabl
     return [future.result() for future in futures]
 
 
-def side_jobs[R](spark: SparkSession, *jobs: Callable[[], R]) -> list[R]:
+def side_jobs(spark: SparkSession, *jobs: Callable[[], R]) -> list[R]:
     """Run unrelated jobs at once and return their results in order."""
     return in_parallel(spark, lambda job: job(), jobs)

@@ -35,7 +35,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         hot_values=lambda: frequent_values(lines, "file_name"),
     ).withColumn("fields", _fields("line_text"))
     parsed = placed.withColumns(
-        {name: _unquoted(f"element_at(fields, at.{name})") for name in CUBE.columns}
+        {name: F.expr(_unquoted(f"element_at(fields, at.{name})")) for name in CUBE.columns}
     ).withColumn(
         "status",
         F.expr(
@@ -59,10 +59,10 @@ def _header_positions(lines: DataFrame) -> DataFrame:
         lines.where("line_no = 1")
         .withColumn("header", F.regexp_replace("line_text", "^\N{BYTE ORDER MARK}", ""))
         .withColumn("fields", _fields("header"))
+        .withColumn("names", F.expr(f"transform(fields, field -> {_unquoted('field')})"))
     )
     positions = ", ".join(
-        f"int(greatest(array_position(fields, {quoted(header)}),"
-        f" array_position(fields, {quoted(f'"{header}"')}))) AS {name}"
+        f"int(array_position(names, {quoted(header)})) AS {name}"
         for name, header in CUBE.headers.items()
     )
     return (
@@ -82,6 +82,6 @@ def _fields(line: str) -> Column:
     )
 
 
-def _unquoted(field: str) -> Column:
+def _unquoted(field: str) -> str:
     inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
-    return F.expr(f"""nullif(if(startswith({field}, '"'), {inner}, {field}), '')""")
+    return f"""nullif(if(startswith({field}, '"'), {inner}, {field}), '')"""

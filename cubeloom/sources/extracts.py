@@ -3,7 +3,7 @@
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from cubeloom.sources.files import Files
+from cubeloom.sources.files import Files, input_files
 from cubeloom.sources.schemas import LAYOUTS
 
 
@@ -66,7 +66,7 @@ def _read_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 def _parquet_names(rows: DataFrame, path: str, name: str) -> list[str]:
     """Spark reads an absent Parquet column as null, so the names are checked against a footer."""
-    files = rows.inputFiles()
+    files = input_files(rows)
     if not files:
         return LAYOUTS[name].columns
     return _stored_names(name, Files(rows.sparkSession, path).parquet_columns(files[0]))

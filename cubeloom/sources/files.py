@@ -3,7 +3,14 @@
 This is the only module that talks to Hadoop directly. Nothing in it deletes.
 """
 
-from pyspark.sql import SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def input_files(rows: DataFrame) -> Sequence[str]:
+    """Like ``rows.inputFiles()``, without copying what may be a million names into Python."""
+    return rows._jdf.inputFiles()
 
 
 class Files:
@@ -19,6 +26,11 @@ class Files:
         """Whether a file or folder exists."""
         return self._fs.exists(self._path(path))
 
+    def holds(self, path: str, file_uri: str) -> bool:
+        """Whether a file is ``path`` itself or lies somewhere inside it."""
+        location = self._fs.makeQualified(self._path(path)).toString()
+        return f"{self._from_uri(file_uri).toString()}/".startswith(f"{location}/")
+
     def names_in(self, folder: str) -> list[str]:
         """The sorted names directly inside a folder; none if it does not exist."""
         if not self.exists(folder):
@@ -46,7 +58,10 @@ class Files:
 
     def parquet_columns(self, file_uri: str) -> list[str]:
         """The column names in the footer of a Parquet file, read without starting a Spark job."""
-        file = self._path(getattr(self._jvm, "java.net.URI")(file_uri))
+        file = self._from_uri(file_uri)
         reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
         schema = reader.readFooter(self._conf, file).getFileMetaData().getSchema()
         return [schema.getFieldName(position) for position in range(schema.getFieldCount())]
+
+    def _from_uri(self, uri: str):
+        return self._path(getattr(self._jvm, "java.net.URI")(uri))

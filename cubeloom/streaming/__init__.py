@@ -3,6 +3,6 @@
 Each job keeps its tables and its checkpoint in a ``target`` folder. Called again with the same
 folder it resumes where it stopped and processes only the files that have landed since.
 
-The jobs use no watermark. An entry may be saved days after it was typed and delivered again at
-any time, and it must still count exactly once, so their state lives in RocksDB and is not expired.
+An entry may be saved days after it was typed and must still count, so no job has a watermark on
+event time. State lives in RocksDB.
 """

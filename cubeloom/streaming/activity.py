@@ -22,16 +22,15 @@ def stream_hourly_activity(
     """Count entries and clears per unit and hour typed; those saved over a day later apart."""
     job = StreamJob(spark, source, target, pace)
     is_late = F.expr(f"unix_micros(saved_at) - unix_micros(entered_at) > {LATE_AFTER_MICROS}")
+    entries = job.read("cube_updates").select(
+        "update_id",
+        "entered_at",
+        "organisation",
+        is_late.alias("is_late"),
+        is_void("value_raw").alias("clears"),
+    )
     counts = (
-        job.read("cube_updates")
-        .select(
-            "update_id",
-            "entered_at",
-            "organisation",
-            is_late.alias("is_late"),
-            is_void("value_raw").alias("clears"),
-        )
-        .dropDuplicates(["update_id"])
+        job.once_each(entries)
         .groupBy(F.window("entered_at", "1 hour"), "organisation")
         .agg(
             F.expr("count_if(NOT is_late) AS n_updates"),
@@ -54,17 +53,10 @@ def stream_edit_sessions(
     """
     job = StreamJob(spark, source, target, pace)
     keys = ["author", "slot", "imputation"]
+    entries = job.read("cube_updates").select("update_id", "entered_at", "author", "imputation")
     slots = (
-        job.read("cube_updates")
-        .where("author IS NOT NULL")
-        .selectExpr(
-            "update_id",
-            "entered_at",
-            "author",
-            "imputation",
-            f"floor(unix_micros(entered_at) / {SESSION_GAP_MICROS}) AS slot",
-        )
-        .dropDuplicates(["update_id"])
+        job.once_each(entries.where("author IS NOT NULL"))
+        .withColumn("slot", F.expr(f"floor(unix_micros(entered_at) / {SESSION_GAP_MICROS})"))
         .groupBy(*keys)
         .agg(
             F.expr("min(entered_at) AS first_entry"),
@@ -113,10 +105,9 @@ def stream_closed_month_alerts(
         lookup(monthly_writes, versions, ["version_fpm"], "inner")
         .where("periode < currentmonth")
         .select(*entry, months_back.alias("months_back"))
-        .dropDuplicates(["update_id"])
     )
     addressed = lookup(
-        backdated,
+        job.once_each(backdated),
         cube.members("imputation", "cdp"),
         ["imputation"],
         hot_values=lambda: frequent_values(cube.updates, "imputation"),

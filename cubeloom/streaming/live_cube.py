@@ -23,17 +23,12 @@ def stream_latest_cells(
 ) -> DataFrame:
     """Keep the table ``latest_cells`` at each edited cell's latest write; null once cleared."""
     job = StreamJob(spark, source, target, pace)
+    details = ("value_num", "update_id", "entered_at", "author")
     latest = (
-        to_writes(job.read("cube_updates"))
-        .selectExpr(*COORDINATES, "update_id", "entered_at", "author", "value_num")
-        .dropDuplicates(["update_id"])
+        job.once_each(to_writes(job.read("cube_updates")).selectExpr(*COORDINATES, *details))
         .groupBy(*COORDINATES)
         .agg(latest_write("value_num", "author"), F.expr("count(*) AS n_writes"))
-        .selectExpr(
-            *COORDINATES,
-            *(f"latest.{name}" for name in ("value_num", "update_id", "entered_at", "author")),
-            "n_writes",
-        )
+        .selectExpr(*COORDINATES, *(f"latest.{name}" for name in details), "n_writes")
     )
     return job.upsert("latest_cells", latest, list(COORDINATES))
 

@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cubeloom.sources.extracts import stream_extract
@@ -21,10 +22,14 @@ class Pace:
 
     By default it takes all that has landed in one batch and stops. ``files_per_batch`` makes the
     batches smaller. With an ``interval`` such as ``"1 minute"`` it keeps polling until stopped.
+
+    The ids of all entries are remembered to recognise redeliveries. If those are known to come
+    within some time, such as ``"30 days"``, ``redelivered_within`` lets older ids be forgotten.
     """
 
     files_per_batch: int | None = None
     interval: str | None = None
+    redelivered_within: str | None = None
 
 
 class StreamJob:
@@ -44,6 +49,18 @@ class StreamJob:
         """The rows of an extract as its files land."""
         return stream_extract(self.spark, self._source, extract, self._pace.files_per_batch)
 
+    def once_each(self, updates: DataFrame) -> DataFrame:
+        """Drop redelivered updates. Ids age by time of arrival, so no new entry is ever late."""
+        horizon = self._pace.redelivered_within
+        if horizon is None:
+            return updates.dropDuplicates(["update_id"])
+        return (
+            updates.withColumn("arrived_at", F.current_timestamp())
+            .withWatermark("arrived_at", horizon)
+            .dropDuplicatesWithinWatermark(["update_id"])
+            .drop("arrived_at")
+        )
+
     def append(self, **streams: DataFrame) -> list[DataFrame]:
         """Append each stream exactly once to the table of its name, and return the tables."""
         self.run(

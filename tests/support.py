@@ -1,8 +1,6 @@
 """Building small cubes and comparing results."""
 
-import contextlib
 import datetime
-import io
 from collections.abc import Iterable, Mapping
 from pathlib import Path
 from typing import Any
@@ -18,9 +16,9 @@ from cubeloom.definitions import with_terms
 from cubeloom.measures import PRODUCTION
 from cubeloom.sources.schemas import LAYOUTS
 
-type Record = dict[str, Any]
+Record = dict[str, Any]
 
-START = datetime.datetime(2025, 6, 2, 8, tzinfo=datetime.UTC)
+START = datetime.datetime(2025, 6, 2, 8, tzinfo=datetime.timezone.utc)
 
 
 def cell(value: Any, measure: str | None = PRODUCTION, **coordinates: str | None) -> Record:
@@ -50,7 +48,7 @@ def member(child: str | None, parent: str | None = "", weight: str = "1.0", **at
 
 def version(month: str, previous: str | None = None, **attributes: Any) -> Record:
     """The row of the Production version that closes ``month``."""
-    first_day = datetime.datetime.strptime(month, "%Y-%m").replace(tzinfo=datetime.UTC)
+    first_day = datetime.datetime.strptime(month, "%Y-%m").replace(tzinfo=datetime.timezone.utc)
     usual = {
         "currentmonth": month,
         "currentmonthvalue1": first_day.timestamp(),
@@ -115,6 +113,4 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
 
 def plan_of(frame: DataFrame) -> str:
     """The physical plan; once the frame has been collected, the one that really ran."""
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        frame.explain()
-    return printed.getvalue()
+    return frame._jdf.queryExecution().executedPlan().toString()

@@ -40,6 +40,17 @@ def test_salting_spreads_a_hot_key_and_keeps_the_result(skewed, settings):
     assert rows_of(joined) == rows_of(rows.join(table, "key", "left"), "id", "key", "label")
 
 
+def test_hot_values_are_found_from_some_of_many_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("cubeloom.operators.joins._INSPECTED_FILES", 20)
+    keys = spark.range(0, 160, numPartitions=40).selectExpr("if(id % 4 = 0, id, -1) || '' AS key")
+    keys.write.parquet(str(tmp_path / "keys"))
+    stored = spark.read.parquet(str(tmp_path / "keys"))
+    found = frequent_values(stored, "key")
+    assert found[0] == "-1"
+    without_files = stored.groupBy("key").agg(F.max("key"))
+    assert len(found) < len(frequent_values(without_files, "key")) == 41
+
+
 def test_an_aggregation_on_the_key_does_not_stop_the_split_of_a_skewed_join(skewed, settings):
     settings(
         NO_BROADCAST
@@ -69,7 +80,8 @@ def test_jobs_are_right_when_no_dimension_can_be_broadcast(spark, unruly, settin
 def samples() -> list[tuple]:
     rng = random.Random(5)
     scales = [0, 1e-4, 1, 1, 1e3, 1e12]
-    rows = [(rng.choice(["a", "b", None]), rng.randint(-40, 40) * rng.choice(scales)) for _ in range(500)]
+    groups = rng.choices(["a", "b", None], k=500)
+    rows = [(group, rng.randint(-40, 40) * rng.choice(scales)) for group in groups]
     return [
         *((group, float(value)) for group, value in rows), ("one", 3.0), ("two", 1.0), ("two", 2.0)
     ]

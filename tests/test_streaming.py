@@ -36,10 +36,12 @@ def test_a_stream_resumes_without_losing_or_doubling(spark, unruly_rows, tmp_pat
     assert_same_rows(result.toArrow(), run_sql(source, sql_definitions()[name]))
 
 
-def test_a_late_entry_joins_two_sessions(spark, extracts, tmp_path):
+@pytest.mark.parametrize("horizon", [None, "1 day"])
+def test_a_late_entry_joins_two_sessions(spark, extracts, tmp_path, horizon):
     source = extracts(cube_updates=[entry(1, 10, 1), entry(2, 70, 1), entry(3, 100.001, 1)])
     land(source, "cube_updates", [entry(4, 40, 1, imputation="P2"), entry(1, 10, 1)])
     settings_before = spark.conf.getAll
-    sessions = stream_edit_sessions(spark, source, str(tmp_path), Pace(files_per_batch=1))
+    pace = Pace(files_per_batch=1, redelivered_within=horizon)
+    sessions = stream_edit_sessions(spark, source, str(tmp_path), pace)
     assert rows_of(sessions, "n_updates", "n_imputations") == [(1, 1), (3, 2)]
     assert spark.conf.getAll == settings_before

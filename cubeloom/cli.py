@@ -7,6 +7,7 @@ import sys
 import typing
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cubeloom.jobs import Job, all_jobs
@@ -26,7 +27,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     job, output = jobs[options.pop("job")], options.pop("output")
     try:
         result = _run(SparkSession.getActiveSession() or build_session(), job, options)
-    except (ValueError, MissingTableError) as error:
+    except (ValueError, MissingTableError, AnalysisException) as error:
         print(f"cubeloom: {error}", file=sys.stderr)
         return 1
     if output:

@@ -21,7 +21,7 @@ _PREMIUM_PRIOR = 1
 def day_rate_model(spark: SparkSession, source: Source, version: str = "FPM_2025_06") -> DataFrame:
     """A day rate for every assignment of a person to an imputation, beside the known one.
 
-    Rates multiply: a regression on logarithms learns the factors of job title, unit and contract,
+    Rates multiply: a regression on logarithms learns the factors of job title, unit and billing,
     and what it leaves unexplained gives each client a premium or discount of its own.
     """
     assignments = materialize(_assignments(Cube.open(spark, source), version))

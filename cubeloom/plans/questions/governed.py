@@ -57,7 +57,8 @@ def governed_question(
     Totals and overproduction are left out. A request that would add up several measures, several
     versions or day rates is refused with a ``ValueError``.
     """
-    _refuse_unsound(measure, version, first_month, last_month, axis)
+    require_summable(measure, axis)
+    _require_one_range(version, first_month, last_month)
     cube = Cube.open(spark, source)
     version = version or default_version(cube, datetime.date.fromisoformat(str(as_of)))
     log.info("Summing %s in version %s", measure, version)
@@ -75,17 +76,19 @@ def governed_question(
     )
 
 
-def _refuse_unsound(
-    measure: str, version: str | None, first_month: str, last_month: str, axis: str
-) -> None:
+def require_summable(measure: str, axis: str) -> None:
+    """Raise a ``ValueError`` unless it makes sense to add the measure up along the axis."""
     if not isinstance(measure, str):
         raise ValueError("name exactly one measure: measures have different units")
     if measure in RATES:
         raise ValueError(f"{measure} is a rate and has no sum; divide production by days instead")
-    if not isinstance(version, str | None):
-        raise ValueError("name at most one version: each restates the same months")
     if axis not in MEMBER_AXES:
         raise ValueError(f"the axis must be one of {MEMBER_AXES}, not {axis!r}")
+
+
+def _require_one_range(version: str | None, first_month: str, last_month: str) -> None:
+    if not isinstance(version, str | None):
+        raise ValueError("name at most one version: each restates the same months")
     months = (first_month, last_month)
     if not all(re.fullmatch(MONTH_PATTERN, month) for month in months) or first_month > last_month:
         raise ValueError(f"{first_month!r} to {last_month!r} is no range of YYYY-MM months")

@@ -3,7 +3,9 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from cubeloom.axes import MEASURE
 from cubeloom.cube import Cube
 from cubeloom.operators.assertions import accepted_values, not_null
 from cubeloom.operators.cells import to_facts
@@ -32,7 +34,8 @@ def compute_table(
 ) -> DataFrame:
     """The rows of one table. The wide table gets its inputs from ``read_built``, if given."""
     if name == FACTS:
-        return to_facts(cube.rows)
+        # Analyses read a few measures of dozens. Kept together, the others are skipped unread.
+        return to_facts(cube.rows).sortWithinPartitions(F.hash(MEASURE))
     if name in DIMENSIONS:
         return with_member_type(cube.table(name))
     if read_built is None:

@@ -19,17 +19,20 @@ class Files:
     def __init__(self, spark: SparkSession, root: str):
         self._jvm = spark._jvm
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._java("org.apache.hadoop.fs.Path")
         self._fs = self._path(root).getFileSystem(self._conf)
 
     def exists(self, path: str) -> bool:
         """Whether a file or folder exists."""
         return self._fs.exists(self._path(path))
 
+    def absolute(self, path: str) -> str:
+        """The path with its scheme, independent of any working directory."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def holds(self, path: str, file_uri: str) -> bool:
         """Whether a file is ``path`` itself or lies somewhere inside it."""
-        location = self._fs.makeQualified(self._path(path)).toString()
-        return f"{self._from_uri(file_uri).toString()}/".startswith(f"{location}/")
+        return f"{self._from_uri(file_uri).toString()}/".startswith(f"{self.absolute(path)}/")
 
     def names_in(self, folder: str) -> list[str]:
         """The sorted names directly inside a folder; none if it does not exist."""
@@ -59,9 +62,12 @@ class Files:
     def parquet_columns(self, file_uri: str) -> list[str]:
         """The column names in the footer of a Parquet file, read without starting a Spark job."""
         file = self._from_uri(file_uri)
-        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        reader = self._java("org.apache.parquet.hadoop.ParquetFileReader")
         schema = reader.readFooter(self._conf, file).getFileMetaData().getSchema()
         return [schema.getFieldName(position) for position in range(schema.getFieldCount())]
 
     def _from_uri(self, uri: str):
-        return self._path(getattr(self._jvm, "java.net.URI")(uri))
+        return self._path(self._java("java.net.URI")(uri))
+
+    def _java(self, class_name: str):
+        return getattr(self._jvm, class_name)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from cubeloom.session import is_single_machine
 from cubeloom.sources.extracts import stream_extract
 from cubeloom.sources.scratch import scratch_folder
 from cubeloom.sources.tables import KeyedTable
@@ -111,6 +112,9 @@ def _state_settings(spark: SparkSession) -> Iterator[None]:
         f"{_STATE}.providerClass": _ROCKSDB,
         f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
     }
+    if is_single_machine(spark):
+        # Each partition opens a database of its own, and Spark's default is 200 of them.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, defaults[key])

@@ -1,6 +1,7 @@
 """Exporting, building, gating, querying and documenting the warehouse."""
 
 import json
+import os
 from collections import Counter
 from pathlib import Path
 
@@ -13,7 +14,7 @@ from cubeloom.plans.warehouse.build import data_tests, warehouse_build
 from cubeloom.plans.warehouse.documentation import catalog_columns, table_previews
 from cubeloom.plans.warehouse.export import cube_export
 from cubeloom.plans.warehouse.gates import GatedBuild
-from cubeloom.plans.warehouse.loading import load_cube, load_cube_csv
+from cubeloom.plans.warehouse.loading import load_cube, load_cube_csv, load_dim_ressource
 from cubeloom.plans.warehouse.tables import TABLES, built_cube
 from cubeloom.sources.extracts import ExtractError
 from cubeloom.sources.schemas import CUBE
@@ -51,11 +52,20 @@ def test_a_catalog_that_does_not_know_the_tables_finds_them_again(spark, warehou
 
 
 def test_a_load_replaces_the_table_that_sql_sees(spark, extracts, tmp_path):
+    relative_location = os.path.relpath(tmp_path)
     for value in (1, 2):
-        load_cube(spark, extracts(cube_analyse=[cell(value)]), "reloaded", str(tmp_path))
+        load_cube(spark, extracts(cube_analyse=[cell(value)]), "reloaded", relative_location)
         assert rows_of(spark.sql("SELECT value_num FROM reloaded.analyse")) == [(value,)]
 
 
+def test_another_table_of_the_same_name_is_not_taken_over(spark, extracts):
+    spark.sql("CREATE SCHEMA shared")
+    spark.range(3).write.saveAsTable("shared.dim_ressource")
+    with pytest.raises(ValueError, match="other columns"):
+        load_dim_ressource(spark, extracts(), "shared")
+    assert spark.table("shared.dim_ressource").count() == 3
+
+
 def test_nothing_is_written_if_an_extract_is_missing(spark, tmp_path):
     land(tmp_path / "in", "cube_analyse", [cell(1)])
     with pytest.raises(ExtractError, match="dim_periode"):
@@ -101,6 +111,18 @@ def test_adhoc_sql_pages_any_query(spark, warehouse):
     assert [(row.row_no, row.total_rows) for row in page] == [(1, len(whole)), (2, len(whole))]
 
 
+def test_adhoc_sql_can_walk_a_hierarchy(spark, warehouse):
+    statement = """
+        WITH RECURSIVE quarter(member) AS (
+            VALUES ('2025-Q2')
+            UNION ALL SELECT child FROM quarter JOIN dim_periode ON parent = member
+        )
+        SELECT DISTINCT member FROM quarter ORDER BY member
+    """
+    members = [row.member for row in adhoc_sql(spark, warehouse, statement).collect()]
+    assert members == ["2025-04", "2025-05", "2025-06", "2025-Q2"]
+
+
 @pytest.mark.parametrize(
     "statement",
     [

@@ -11,47 +11,55 @@ from cubeloom.sources.scratch import materialize
 _SLICE_SECONDS = 3600
 
 
-def validity_spans(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+def validity_spans(values: DataFrame, keys: Sequence[str], crowded: DataFrame) -> DataFrame:
     """Number the successive values of each key and say until when each one held.
 
     ``values`` has one row per key and ``valid_from``, with a ``value_num``; a null time comes
     before all others. A value equal to the one before it starts no new span. The result adds
     ``state_no`` (from 1) and ``valid_to`` (null for the last span).
 
-    A history is cut into slices of an hour. Changes are found within each slice, and the slices
-    are then stitched together through one summary row each.
+    ``crowded`` lists the keys with too many values for one task. Their histories are cut into
+    slices of an hour, which are then stitched together through one summary row each.
     """
-    slice_keys = [*keys, "slice"]
-    in_slice = f"OVER (PARTITION BY {', '.join(slice_keys)} ORDER BY valid_from)"
-    changes = materialize(
-        values.selectExpr("*", f"floor(unix_seconds(valid_from) / {_SLICE_SECONDS}) AS slice")
+    if crowded.isEmpty():
+        return _spans_within(values, keys)
+    slice_keys = [*keys, "is_crowded", "slice"]
+    hour = f"floor(unix_seconds(valid_from) / {_SLICE_SECONDS})"
+    marked = lookup(values, crowded.selectExpr(*keys, "true AS is_crowded"), keys, nulls_match=True)
+    sliced = marked.selectExpr("*", f"if(is_crowded, {hour}, NULL) AS slice")
+    spans = materialize(_spans_within(sliced, slice_keys))
+    in_slices = spans.where("is_crowded")
+    stitched = (
+        lookup(in_slices, _seams(in_slices, keys), [*keys, "slice"], "inner", nulls_match=True)
+        .where("state_no > n_carried")
         .selectExpr(
-            "*",
-            f"row_number() {in_slice} > 1 AND value_num <=> lag(value_num) {in_slice} AS repeats",
-        )
-        .where("NOT repeats")
-        .selectExpr(
-            *slice_keys,
+            *keys,
+            "int(n_before + state_no - n_carried) AS state_no",
             "value_num",
             "valid_from",
-            f"row_number() {in_slice} AS place",
-            f"lead(valid_from) {in_slice} AS next_in_slice",
+            "coalesce(valid_to, next_after_slice) AS valid_to",
         )
     )
+    return stitched.unionByName(spans.where("is_crowded IS NULL").drop("is_crowded", "slice"))
+
+
+def _spans_within(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    in_order = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY valid_from)"
+    repeats = f"row_number() {in_order} > 1 AND value_num <=> lag(value_num) {in_order}"
     return (
-        lookup(changes, _seams(changes, keys), slice_keys, "inner", nulls_match=True)
-        .where("place > n_carried")
+        values.selectExpr("*", f"{repeats} AS repeats")
+        .where("NOT repeats")
         .selectExpr(
             *keys,
-            "int(n_before + place - n_carried) AS state_no",
+            f"row_number() {in_order} AS state_no",
             "value_num",
             "valid_from",
-            "coalesce(next_in_slice, next_after_slice) AS valid_to",
+            f"lead(valid_from) {in_order} AS valid_to",
         )
     )
 
 
-def _seams(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _seams(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each slice in which a span starts, how it connects to the slices around it.
 
     ``n_carried`` is 1 if its first value only continues the span before it, else 0.
@@ -59,13 +67,13 @@ def _seams(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     across = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY slice NULLS FIRST)"
     is_carried = f"row_number() {across} > 1 AND opening <=> lag(closing) {across}"
     return (
-        changes.groupBy(*keys, "slice")
+        spans.groupBy(*keys, "slice")
         .agg(
             F.expr("count(*) AS n_values"),
-            F.expr("max(value_num) FILTER (WHERE place = 1) AS opening"),
-            F.expr("max(value_num) FILTER (WHERE next_in_slice IS NULL) AS closing"),
+            F.expr("max(value_num) FILTER (WHERE state_no = 1) AS opening"),
+            F.expr("max(value_num) FILTER (WHERE valid_to IS NULL) AS closing"),
             F.expr("min(valid_from) AS first_time"),
-            F.expr("min(next_in_slice) AS second_time"),
+            F.expr("min(valid_to) AS second_time"),
         )
         .selectExpr("*", f"int({is_carried}) AS n_carried")
         .selectExpr("*", "n_values - n_carried AS n_spans")

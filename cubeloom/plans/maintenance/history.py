@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from cubeloom.axes import COORDINATES
 from cubeloom.cube import Cube, Source
-from cubeloom.operators.cells import addressed, to_cells
+from cubeloom.operators.cells import with_number
+from cubeloom.operators.frames import union_all
 from cubeloom.operators.joins import lookup
 from cubeloom.operators.timeline import validity_spans
 from cubeloom.operators.writes import to_writes
@@ -13,11 +14,14 @@ from cubeloom.sources.scratch import materialize
 from cubeloom.sources.tables import store
 
 
-def cell_history(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def cell_history(
+    spark: SparkSession, source: Source, target: str | None = None, entries_per_task: int = 10_000
+) -> DataFrame:
     """Store each edited cell's successive values with the time span in which each one held.
 
     The first state is the exported value, null if the export has no such cell. Spans follow one
-    another without gap or overlap, and an entry that changes nothing starts none.
+    another without gap or overlap, and an entry that changes nothing starts none. A cell with
+    more than ``entries_per_task`` entries is spread over several tasks.
     """
     cube = Cube.open(spark, source)
     entered = materialize(
@@ -26,7 +30,12 @@ def cell_history(spark: SparkSession, source: Source, target: str | None = None)
         .agg(F.expr("max_by(value_num, update_id) AS value_num"))
     )
     written = entered.selectExpr(*COORDINATES)
-    exported = to_cells(addressed(lookup(cube.rows, written, COORDINATES, "left_semi")))
-    opening = lookup(written.distinct(), exported, COORDINATES)
-    states = entered.unionByName(opening, allowMissingColumns=True)
-    return store(validity_spans(states, COORDINATES), target, "cell_history")
+    exported = with_number(lookup(cube.rows, written, COORDINATES, "left_semi"))
+    opening = (
+        union_all([written, exported], fill_missing=True)
+        .groupBy(*COORDINATES)
+        .agg(F.expr("max(value_num) AS value_num"))
+    )
+    crowded = written.groupBy(*COORDINATES).count().where(F.col("count") > entries_per_task)
+    states = union_all([entered, opening], fill_missing=True)
+    return store(validity_spans(states, COORDINATES, materialize(crowded)), target, "cell_history")

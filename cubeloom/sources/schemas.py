@@ -54,6 +54,7 @@ def _dimension(attributes: dict[str, str], *doubles: str) -> Layout:
     return Layout(_HIERARCHY | attributes, dict.fromkeys(doubles, DoubleType()))
 
 
+# The cube's columns and their headers in the planning system's extract.
 CUBE = Layout(
     {
         "periode": "Période",
@@ -66,6 +67,7 @@ CUBE = Layout(
     }
 )
 
+# Each dimension's attributes and their headers, followed by the attributes that are numbers.
 DIMENSIONS = {
     "dim_periode": _dimension(
         {

@@ -5,7 +5,6 @@ Earlier folders are never modified, so a job may read a table while it replaces
 that are under way keep their files. A table has one writer at a time.
 """
 
-import hashlib
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from cubeloom.operators.frames import union_all
 from cubeloom.sources.files import Files
-from cubeloom.sources.scratch import scratch_folder
+from cubeloom.sources.scratch import local_rows, scratch_folder
 
 _MARKER = "_COMMITTED"
 _FULL = "full"
@@ -92,7 +91,7 @@ class StoredTable:
 class PartitionedTable(StoredTable):
     """A table with a folder per value of one column, of which some can be replaced together.
 
-    Folders are named by a digest of the value: Spark's own naming confuses null with empty text
+    Folders are named by a hash of the value: Spark's own naming confuses null with empty text
     and fails on very long values.
     """
 
@@ -106,7 +105,7 @@ class PartitionedTable(StoredTable):
         for folder in reversed(self.live_folders()):
             names = [name for name in self._files.names_in(folder) if name.startswith("part=")]
             newest |= {name: f"{folder}/{name}" for name in names}
-        wanted = newest if values is None else {self._partition(value) for value in values}
+        wanted = newest if values is None else self._folders_of(values)
         return self._scan([folder for name, folder in newest.items() if name in wanted])
 
     def partitions_of(self, rows: DataFrame) -> list[str | None]:
@@ -117,7 +116,7 @@ class PartitionedTable(StoredTable):
         """Make ``rows`` the content of the given partitions and leave the others untouched."""
         folder = self._write(rows, _PATCH)
         written = {name for name in self._files.names_in(folder) if name.startswith("part=")}
-        expected = {self._partition(value) for value in values}
+        expected = self._folders_of(values)
         if written - expected:
             raise ValueError(f"the rows hold other values of {self.column} than those to replace")
         for emptied in expected - written:
@@ -125,14 +124,11 @@ class PartitionedTable(StoredTable):
         self._commit(folder)
 
     def _save(self, rows: DataFrame, folder: str) -> None:
-        digest = F.expr(f"coalesce(md5({self.column}), 'null')")
-        rows.withColumn("part", digest).write.partitionBy("part").parquet(folder)
-
-    @staticmethod
-    def _partition(value: str | None) -> str:
-        if value is None:
-            return "part=null"
-        return f"part={hashlib.md5(value.encode(), usedforsecurity=False).hexdigest()}"
+        rows.withColumn("part", F.xxhash64(self.column)).write.partitionBy("part").parquet(folder)
+
+    def _folders_of(self, values: Iterable[str | None]) -> set[str]:
+        rows = local_rows(self.spark, [(value,) for value in values], "value string")
+        return {f"part={digest}" for (digest,) in rows.select(F.xxhash64("value")).collect()}
 
 
 class KeyedTable(StoredTable):

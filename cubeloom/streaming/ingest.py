@@ -17,7 +17,8 @@ def stream_cube_ingest(
 
     Sound rows go to ``facts``, rows with a missing coordinate or no number to ``quarantine`` with
     the reason, and rows without a real period to ``dropped``. The result counts all three as
-    they are stored.
+    they are stored. Each table has a file sink of its own, whose log is what makes the append
+    exactly once; reading a file again is cheaper than caching it for the three of them.
     """
     job = StreamJob(spark, source, target, pace)
     rows = job.read("cube_analyse")

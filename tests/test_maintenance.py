@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 
 from cubeloom import Cube
 from cubeloom.definitions import sql_definitions
+from cubeloom.plans.maintenance.history import cell_history
 from cubeloom.plans.maintenance.refresh import VersionedFacts, refresh_version
 from cubeloom.plans.maintenance.upsert import StoredCube, cube_upsert
 from cubeloom.plans.maintenance.year_to_date import RunningTotals
@@ -59,6 +60,11 @@ def test_refreshed_running_totals_equal_a_full_rebuild(spark, unruly, tmp_path):
     assert refreshed.refresh(cube.updates).isEmpty()
 
 
+def test_the_history_of_much_edited_cells_is_the_same_when_spread(spark, unruly):
+    history = cell_history(spark, unruly, entries_per_task=3)
+    assert_same_rows(history.toArrow(), run_sql(unruly, sql_definitions()["cell_history"]))
+
+
 def test_refreshing_a_version_rewrites_no_other(spark, extracts, tmp_path):
     others = [None, "", "V2", "v1"]
     facts = VersionedFacts(spark, str(tmp_path))

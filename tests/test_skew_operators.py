@@ -121,5 +121,6 @@ def test_spans_are_stitched_across_slices(spark):
         ends = [time for _, time in kept[1:]] + [None]
         expected += [(key, no + 1, *kept[no], end) for no, end in enumerate(ends)]
     values = local_rows(spark, rows, "key int, value_num double, valid_from timestamp")
-    found = validity_spans(values, ["key"]).orderBy("key", "state_no").toArrow().to_pylist()
+    spans = validity_spans(values, ["key"], crowded=spark.range(15).toDF("key"))
+    found = spans.orderBy("key", "state_no").toArrow().to_pylist()
     assert [tuple(row.values()) for row in found] == expected

@@ -15,8 +15,8 @@ def _matches(text: str, pattern: str) -> str:
 
 
 def is_month(period: str) -> Column:
-    """Whether a code is exactly ``YYYY-MM`` with a real month."""
-    return F.expr(_matches(period, MONTH_PATTERN))
+    """Whether a code is exactly ``YYYY-MM`` with a real month. Its length rules out most totals."""
+    return F.expr(f"octet_length({period}) = 7 AND {_matches(period, MONTH_PATTERN)}")
 
 
 def is_year(period: str) -> Column:

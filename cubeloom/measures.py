@@ -12,6 +12,7 @@ FIXED_PRICE_REMAINING = "Raf_prod_val_forfait"
 CONSUMED_VALUE = "Valorisation_jours_conso"
 BOUGHT_COST = "Valorisation Acheté"
 BOUGHT_COMMITTED = "Montant Acheté (Raf)"
+BOUGHT_COST_TO_DATE = "Montant Acheté (YTD)"
 BUDGET = "Budget (€ HT)"
 
 # Days.
@@ -22,6 +23,7 @@ CONSUMED_DAYS = "Jours_consommés"
 ABSENCE_DAYS = "Jours absences"
 USED_DAYS = "Jours Produits & Absences"
 BOUGHT_DAYS = "Jours Achetés"
+BOUGHT_DAYS_TO_DATE = "Jours Achetés (YTD)"
 FIXED_PRICE_PROGRESS_DAYS = "Cumul_prod_jh_forfait"
 FIXED_PRICE_BUDGET_DAYS = "Budget_jh_forfait"
 FIXED_PRICE_REMAINING_DAYS = "Raf_prod_jh_forfait"
@@ -36,6 +38,15 @@ RATES = (MONTHLY_RATE, ANNUAL_RATE, MONTHLY_BUYING_RATE, ANNUAL_BUYING_RATE)
 # Full-time equivalents.
 HEADCOUNT = "Effectif mensuel"
 
+# States at the end of a month. They add up over members, but not over months.
+LEVELS = (
+    HEADCOUNT,
+    FIXED_PRICE_PROGRESS,
+    FIXED_PRICE_PROGRESS_DAYS,
+    BOUGHT_COST_TO_DATE,
+    BOUGHT_DAYS_TO_DATE,
+)
+
 # The measure columns of the wide table, in table order, with the measure that each one holds.
 WIDE_MEASURES = {
     "prod_val_regie": REGIE_PRODUCTION,
@@ -47,7 +58,7 @@ WIDE_MEASURES = {
     "jours_vendus": "Jours Vendus",
     "jours_achetes": BOUGHT_DAYS,
     "jours_achetes_raf": "Jours Achetés (Raf)",
-    "jours_achetes_ytd": "Jours Achetés (YTD)",
+    "jours_achetes_ytd": BOUGHT_DAYS_TO_DATE,
     "tjm_annuel": ANNUAL_RATE,
     "tjm_mensuel": MONTHLY_RATE,
     "tjm_annuel_achete": ANNUAL_BUYING_RATE,
@@ -63,6 +74,6 @@ WIDE_MEASURES = {
     "valorisation_achete": BOUGHT_COST,
     "valorisation_vendu": "Valorisation Vendu",
     "montant_achete_raf": BOUGHT_COMMITTED,
-    "montant_achete_ytd": "Montant Acheté (YTD)",
+    "montant_achete_ytd": BOUGHT_COST_TO_DATE,
     "effectif_mensuel": HEADCOUNT,
 }

@@ -20,7 +20,9 @@ _LONGEST_FILTER = 1000
 
 
 def with_number(rows: DataFrame) -> DataFrame:
-    """Add ``value_num``: the raw value as a number, or null if it is none."""
+    """Add ``value_num``, the raw value as a number or null, unless the rows were loaded with it."""
+    if "value_num" in rows.columns:
+        return rows
     return rows.withColumn("value_num", number("value_raw"))
 
 

@@ -14,7 +14,7 @@ from cubeloom.cube import Cube, Source
 from cubeloom.functions.derived import IS_OVERPRODUCTION
 from cubeloom.functions.periods import MONTH_PATTERN, is_month
 from cubeloom.functions.text import quoted
-from cubeloom.measures import PRODUCTION, RATES
+from cubeloom.measures import LEVELS, PRODUCTION, RATES
 from cubeloom.operators.cells import HAS_REAL_PERIOD, addressed
 from cubeloom.operators.joins import lookup
 from cubeloom.plans.versions.selection import default_version
@@ -55,10 +55,12 @@ def governed_question(
 
     Without a ``version`` the one in force on the date ``as_of`` is used, and every row names it.
     Totals and overproduction are left out. A request that would add up several measures, several
-    versions or day rates is refused with a ``ValueError``.
+    versions, day rates, or a running total over several months is refused with a ``ValueError``.
     """
     require_summable(measure, axis)
     _require_one_range(version, first_month, last_month)
+    if measure in LEVELS and first_month != last_month:
+        raise ValueError(f"{measure} is a state at the end of a month; ask for a single month")
     cube = Cube.open(spark, source)
     version = version or default_version(cube, datetime.date.fromisoformat(str(as_of)))
     log.info("Summing %s in version %s", measure, version)

@@ -64,7 +64,8 @@ def revision_bridge(spark: SparkSession, source: Source) -> DataFrame:
         "now_eur": "eur_this",
     }
     volume = f"if({is_priced}, try_divide((days_this - days_other) * eur_other, days_other), NULL)"
-    fewer_lines = (f"sum(n_{side}) OVER (PARTITION BY version_fpm)" for side in ("this", "other"))
+    # A version is bridged only if both it and its predecessor have lines in some unit.
+    all_units = "OVER (PARTITION BY version_fpm)"
     return (
         side_by_side(lines, _predecessors(cube, "annee"), _PLACE, ["eur", "days"], scope=["annee"])
         .selectExpr("*", f"{volume} AS volume")
@@ -74,9 +75,9 @@ def revision_bridge(spark: SparkSession, source: Source) -> DataFrame:
             F.expr("count(eur_this) AS n_this"),
             F.expr("count(eur_other) AS n_other"),
         )
-        .selectExpr("* EXCEPT (n_this, n_other)", f"least({', '.join(fewer_lines)}) > 0 AS is_pair")
-        .where("is_pair")
-        .drop("is_pair")
+        .selectExpr("*", f"least(sum(n_this) {all_units}, sum(n_other) {all_units}) AS n_fewer")
+        .where("n_fewer > 0")
+        .drop("n_this", "n_other", "n_fewer")
     )
 
 

@@ -27,7 +27,7 @@ def cube_export(spark: SparkSession, source: Source, target: str | None = None)
     target = target or scratch_folder(spark, "export")
     summaries = []
     for step_no, name in enumerate(EXPORT_ORDER, start=1):
-        rows = cube.table(name)
+        rows = cube.table(name).selectExpr(*LAYOUTS[name].columns)
         kept = rows if name in DIMENSIONS else rows.where(~is_void("value_raw"))
         written = _write_extract(kept.toDF(*LAYOUTS[name].headers.values()), target, name)
         both = written.selectExpr("true AS is_written").union(rows.selectExpr("false"))

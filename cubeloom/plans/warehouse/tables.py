@@ -11,6 +11,7 @@ from cubeloom.operators.assertions import accepted_values, not_null
 from cubeloom.operators.cells import to_facts
 from cubeloom.operators.members import with_member_type
 from cubeloom.plans.warehouse.wide_table import wide_table
+from cubeloom.sources.extracts import ExtractError
 from cubeloom.sources.schemas import DIMENSIONS
 from cubeloom.sources.warehouse import Warehouse
 
@@ -46,6 +47,12 @@ def compute_table(
 
 def built_cube(warehouse: Warehouse) -> Cube:
     """The built tables as the ``source`` of an analysis, in place of the extracts."""
-    return Cube(
-        warehouse.spark, lambda name: warehouse.table(FACTS if name == "cube_analyse" else name)
-    )
+
+    def read(name: str) -> DataFrame:
+        if name == "cube_analyse":
+            return warehouse.table(FACTS)
+        if name in DIMENSIONS:
+            return warehouse.table(name).drop("type")
+        raise ExtractError(f"{name} is not part of the warehouse; run this job on the extracts")
+
+    return Cube(warehouse.spark, read)

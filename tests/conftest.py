@@ -47,6 +47,12 @@ def unruly(tmp_path_factory, unruly_rows) -> str:
     return write_extracts(tmp_path_factory.mktemp("unruly"), unruly_rows)
 
 
+@pytest.fixture(scope="module", params=["generated", "unruly"])
+def any_cube(request, test_data, unruly) -> str:
+    """The largest generated cube, and then the hostile one."""
+    return unruly if request.param == "unruly" else str(test_data / "sf0.1")
+
+
 @pytest.fixture
 def extracts(tmp_path_factory) -> Callable[..., str]:
     """Write extracts from rows. The dimensions default to listing the ordinary base cell."""

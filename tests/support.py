@@ -72,10 +72,12 @@ def write_extracts(folder: Path, tables: Mapping[str, Iterable[Record]]) -> str:
 
 
 def land(folder: Path | str, name: str, rows: Iterable[Record]) -> None:
-    """Add a file to an extract."""
+    """Add a file to an extract. It appears all at once, as a running stream requires."""
     extract = Path(folder) / f"{name}.parquet"
     extract.mkdir(parents=True, exist_ok=True)
-    pq.write_table(to_arrow(name, rows), extract / f"{len(list(extract.iterdir())):04d}.parquet")
+    hidden = extract / "_landing"
+    pq.write_table(to_arrow(name, rows), hidden)
+    hidden.rename(extract / f"{len(list(extract.iterdir())):04d}.parquet")
 
 
 def run_sql(folder: Path | str, statement: str) -> pa.Table:

@@ -1,4 +1,4 @@
-"""Sketches stay within their error bounds on the largest test data."""
+"""Sketches stay within their error bounds."""
 
 import bisect
 
@@ -10,11 +10,6 @@ from cubeloom.plans.estimates import sketches
 from tests.support import ask, rows_of
 
 
-@pytest.fixture(scope="module")
-def folder(test_data) -> str:
-    return str(test_data / "sf0.1")
-
-
 def beside(estimates: pd.DataFrame, exact: pd.DataFrame) -> pd.DataFrame:
     """Join on all shared columns, which must pair the rows one to one."""
     both = estimates.merge(exact, validate="one_to_one")
@@ -26,14 +21,15 @@ def assert_close(estimate: pd.Series, exact: pd.Series) -> None:
     assert ((estimate - exact).abs() <= (0.05 * exact).clip(lower=1)).all()
 
 
-def test_cube_cardinality(spark, folder):
+def test_cube_cardinality(spark, any_cube):
     exact = """
         SELECT version_fpm, indicateurs_analyse, count(*) AS n_rows,
             count(DISTINCT imputation) AS imputations, count(DISTINCT ressource) AS ressources,
             count(DISTINCT (imputation, organisation, ressource)) AS series
         FROM facts WHERE COLUMNS(* EXCLUDE (value_raw, value_num)) IS NOT NULL GROUP BY ALL
     """
-    both = beside(sketches.approx_cube_cardinality(spark, folder).toPandas(), ask(folder, exact))
+    estimates = sketches.approx_cube_cardinality(spark, any_cube)
+    both = beside(estimates.toPandas(), ask(any_cube, exact))
     for name in ("imputations", "ressources", "series"):
         assert_close(both[f"approx_{name}"], both[name])
 
@@ -59,25 +55,25 @@ def test_repeats_and_order_do_not_move_a_cardinality_beyond_the_exact_range(spar
     assert once[0] == pytest.approx((50_000, 20_000, 200_000), rel=0.05)
 
 
-def test_staff_reach(spark, folder):
+def test_staff_reach(spark, any_cube):
     exact = """
         SELECT version_fpm, annee, ancestor AS node, count(DISTINCT ressource) AS n_persons
         FROM base JOIN reach ON dimension = 'dim_imputation' AND descendant = imputation
         WHERE measure = 'Jours_imputés' AND v > 0 AND depth > 0 AND ressource IN (FROM persons)
         GROUP BY ALL
     """
-    both = beside(sketches.approx_staff_reach(spark, folder).toPandas(), ask(folder, exact))
+    both = beside(sketches.approx_staff_reach(spark, any_cube).toPandas(), ask(any_cube, exact))
     assert_close(both.approx_persons, both.n_persons)
 
 
-def test_rate_quantiles(spark, folder):
+def test_rate_quantiles(spark, any_cube):
     exact = """
         SELECT version_fpm, annee, poste, count(*) AS n_rates, list(v ORDER BY v) AS rates
         FROM base JOIN resources USING (ressource)
         WHERE measure = 'TJM Mensuel' AND v > 0 AND ressource IN (FROM persons)
         GROUP BY ALL
     """
-    both = beside(sketches.approx_rate_quantiles(spark, folder).toPandas(), ask(folder, exact))
+    both = beside(sketches.approx_rate_quantiles(spark, any_cube).toPandas(), ask(any_cube, exact))
     for row in both.itertuples():
         for quantile, value in ((0.1, row.p10), (0.5, row.p50), (0.9, row.p90)):
             first, last = bisect.bisect_left(row.rates, value) + 1, bisect.bisect(row.rates, value)

@@ -11,10 +11,47 @@ from cubeloom.plans.models.pricing import day_rate_model
 from cubeloom.plans.models.recommendations import staffing_recommendations
 from cubeloom.plans.models.segments import SHARES, workload_segments
 from cubeloom.session import in_parallel
-from tests.support import ask, cell, rows_of
+from tests.support import ask, cell, member, rows_of
 
 LATER_OR_SIMULATED = "version_fpm > 'FPM_2025_06'"
-COMING_QUARTER = "periode BETWEEN '2025-07' AND '2025-09'"
+
+# For each model, its rows and all columns but the learned one, which comes last.
+KNOWN_COLUMNS = {
+    forecast_correction_model: """
+        SELECT periode, imputation, organisation, ressource,
+            max(v) FILTER (version_fpm = 'FPM_2025_06') AS forecast_eur,
+            coalesce(max(v) FILTER (version_fpm = 'FPM_2025_09'), 0) AS actual_eur
+        FROM base WHERE measure = 'Production (€ HT)' AND periode BETWEEN '2025-07' AND '2025-09'
+        GROUP BY ALL HAVING forecast_eur IS NOT NULL
+    """,
+    loss_risk_model: """
+        SELECT imputation, round(sum(v) FILTER (version_fpm = 'FPM_2025_06'), 2) AS planned_margin,
+            round(sum(if(version_fpm = 'FPM_2025_09', v, 0)), 2) < 0 AS made_loss
+        FROM base WHERE measure = 'Marge HT Forfait' AND periode BETWEEN '2025-07' AND '2025-09'
+        GROUP BY ALL HAVING planned_margin IS NOT NULL
+    """,
+    day_rate_model: """
+        SELECT ressource, imputation,
+            median(v) FILTER (measure = 'TJM Mensuel' AND v > 0) AS known_rate,
+            ressource[-1] IN ('0', '5') AS held_out
+        FROM base WHERE version_fpm = 'FPM_2025_06' AND ressource IN (FROM persons)
+        GROUP BY ALL HAVING bool_or(measure = 'Jours produits (J/H)')
+    """,
+    workload_segments: """
+        SELECT ressource,
+            sum(if(kind = 'Régie', v, 0)) / sum(v) AS regie_share,
+            sum(if(kind = 'Forfait', v, 0)) / sum(v) AS forfait_share,
+            sum(if(kind IN ('Régie', 'Forfait', 'leave'), 0, v)) / sum(v) AS other_share,
+            sum(if(kind = 'leave', v, 0)) / sum(v) AS absence_share
+        FROM (
+            SELECT *, if(measure = 'Jours absences', 'leave', forfait_regie) AS kind
+            FROM base JOIN imputations USING (imputation)
+        )
+        WHERE version_fpm = 'FPM_2025_09' AND periode BETWEEN '2025-01' AND '2025-09' AND v > 0
+            AND measure IN ('Jours_imputés', 'Jours absences') AND ressource IN (FROM persons)
+        GROUP BY ALL
+    """,
+}
 
 
 @pytest.fixture(scope="module")
@@ -22,48 +59,44 @@ def folder(test_data) -> str:
     return str(test_data / "sf0.1")
 
 
-def blind_run(spark, model, folder: str, hidden: str, keys: list[str]) -> pd.DataFrame:
-    """The model's result, after checking that the ``hidden`` rows do not move its last column."""
+def in_order(result: pd.DataFrame) -> pd.DataFrame:
+    return result.sort_values(list(result.columns), ignore_index=True)
+
+
+def assert_complete(model, result: pd.DataFrame, folder: str) -> None:
+    expected = in_order(ask(folder, KNOWN_COLUMNS[model]))
+    assert len(expected) > 0
+    pd.testing.assert_frame_equal(in_order(result).iloc[:, :-1], expected)
+    assert np.isfinite(result.iloc[:, -1]).all()
+
+
+def blind_run(spark, model, folder: str, hidden: str) -> pd.DataFrame:
+    """The model's result, after checking that the ``hidden`` rows do not move what it learned."""
     cube = Cube.open(spark, folder)
     tampered = cube.rows.withColumn("value_raw", F.expr(f"if({hidden}, '77777', value_raw)"))
     honest, blind = in_parallel(
         spark,
-        lambda source: model(spark, source).toPandas().sort_values(keys, ignore_index=True),
+        lambda source: in_order(model(spark, source).toPandas()),
         [cube, cube.with_tables(cube_analyse=tampered)],
     )
-    assert np.isfinite(honest.iloc[:, -1]).all()
+    assert_complete(model, honest, folder)
     pd.testing.assert_series_equal(honest.iloc[:, -1], blind.iloc[:, -1], rtol=1e-9)
     return honest
 
 
-def assert_columns_equal(result: pd.DataFrame, folder: str, query: str) -> None:
-    expected = ask(folder, f"FROM ({query}) ORDER BY ALL")
-    pd.testing.assert_frame_equal(result[expected.columns], expected)
+@pytest.mark.parametrize("model", KNOWN_COLUMNS)
+def test_dirty_data_leaves_no_row_without_a_prediction(spark, unruly, model):
+    assert_complete(model, model(spark, unruly).toPandas(), unruly)
 
 
 def test_corrected_forecasts_are_closer_to_the_outcome(spark, folder):
-    keys = ["periode", "imputation", "organisation", "ressource"]
-    result = blind_run(spark, forecast_correction_model, folder, LATER_OR_SIMULATED, keys)
-    planned = f"""
-        SELECT {", ".join(keys)}, max(v) FILTER (version_fpm = 'FPM_2025_06') AS forecast_eur,
-            coalesce(max(v) FILTER (version_fpm = 'FPM_2025_09'), 0) AS actual_eur
-        FROM base WHERE measure = 'Production (€ HT)' AND {COMING_QUARTER}
-        GROUP BY ALL HAVING forecast_eur IS NOT NULL
-    """
-    assert_columns_equal(result, folder, planned)
+    result = blind_run(spark, forecast_correction_model, folder, LATER_OR_SIMULATED)
     before, after = (result[name] - result.actual_eur for name in ("forecast_eur", "predicted_eur"))
     assert np.linalg.norm(after) <= 0.8 * np.linalg.norm(before)
 
 
 def test_losses_get_higher_risks(spark, folder):
-    result = blind_run(spark, loss_risk_model, folder, LATER_OR_SIMULATED, ["imputation"])
-    running = f"""
-        SELECT imputation, round(sum(v) FILTER (version_fpm = 'FPM_2025_06'), 2) AS planned_margin,
-            round(sum(if(version_fpm = 'FPM_2025_09', v, 0)), 2) < 0 AS made_loss
-        FROM base WHERE measure = 'Marge HT Forfait' AND {COMING_QUARTER}
-        GROUP BY ALL HAVING planned_margin IS NOT NULL
-    """
-    assert_columns_equal(result, folder, running)
+    result = blind_run(spark, loss_risk_model, folder, LATER_OR_SIMULATED)
     assert result.risk.between(0, 1).all()
     losses, others = (result.risk[result.made_loss == lost].to_numpy() for lost in (True, False))
     assert np.greater.outer(losses, others).mean() >= 0.85
@@ -71,41 +104,18 @@ def test_losses_get_higher_risks(spark, folder):
 
 def test_day_rates_of_held_out_people(spark, folder):
     hidden = "ressource RLIKE '[05]$' OR ressource = 'Total Ressources' OR length(periode) <> 7"
-    result = blind_run(spark, day_rate_model, folder, hidden, ["ressource", "imputation"])
-    assignments = """
-        SELECT ressource, imputation,
-            median(v) FILTER (measure = 'TJM Mensuel' AND v > 0) AS known_rate,
-            ressource[-1] IN ('0', '5') AS held_out
-        FROM base WHERE version_fpm = 'FPM_2025_06' AND ressource IN (FROM persons)
-        GROUP BY ALL HAVING bool_or(measure = 'Jours produits (J/H)')
-    """
-    assert_columns_equal(result, folder, assignments)
+    result = blind_run(spark, day_rate_model, folder, hidden)
     assert (result.predicted_rate > 0).all()
     unseen, median = result[result.held_out], result.known_rate[~result.held_out].median()
-    error, naive_error = (
-        (unseen.known_rate - x).abs().mean() for x in (unseen.predicted_rate, median)
-    )
-    assert error <= 0.5 * naive_error
+    error = (unseen.known_rate - unseen.predicted_rate).abs().mean()
+    assert error <= 0.5 * (unseen.known_rate - median).abs().mean()
 
 
 def test_segments_explain_most_of_the_variance(spark, folder):
-    result = workload_segments(spark, folder).toPandas().sort_values("ressource", ignore_index=True)
-    shares = """
-        SELECT ressource,
-            sum(if(measure = 'Jours_imputés' AND forfait_regie = 'Régie', v, 0)) / sum(v)
-                AS regie_share,
-            sum(if(measure = 'Jours_imputés' AND forfait_regie = 'Forfait', v, 0)) / sum(v)
-                AS forfait_share,
-            sum(if(measure = 'Jours absences', v, 0)) / sum(v) AS absence_share
-        FROM base JOIN imputations USING (imputation)
-        WHERE version_fpm = 'FPM_2025_09' AND periode BETWEEN '2025-01' AND '2025-09' AND v > 0
-            AND measure IN ('Jours_imputés', 'Jours absences') AND ressource IN (FROM persons)
-        GROUP BY ALL
-    """
-    assert_columns_equal(result, folder, shares)
-    points = result[SHARES]
-    assert np.allclose(points.sum(axis=1), 1)
+    result = workload_segments(spark, folder).toPandas()
+    assert_complete(workload_segments, result, folder)
     assert set(result.segment) == {0, 1, 2, 3}
+    points = result[SHARES]
     within = np.square(points - points.groupby(result.segment).transform("mean")).to_numpy().sum()
     assert within <= 0.2 * np.square(points - points.mean()).to_numpy().sum()
 
@@ -150,12 +160,49 @@ def test_recommendations_equal_the_best_of_all_pairs(spark, folder):
     assert result[columns].to_numpy().tolist() == best[columns].to_numpy().tolist()
 
 
+def test_a_free_person_who_knows_the_client_is_proposed_first(spark, extracts):
+    titles = dict.fromkeys(["knows client", "busy", "stranger", "departed", "chosen"], "Analyst")
+    titles |= {"other title": "Architect", "no title": None}
+    work = [
+        ("knows client", "old", "2025-01", 5),
+        ("busy", "old", "2025-01", 5),
+        ("busy", "old", "2025-07", 20),
+        ("stranger", "old", "2025-01", "n/a"),
+        ("chosen", "old", "2025-01", 5),
+        ("chosen", "recent", "2025-05", 5),
+        ("other title", "old", "2025-01", 5),
+        ("vacancy", "new", "2025-07", 10),
+    ]
+    on_payroll = set(titles) - {"departed", "chosen"}
+    folder = extracts(
+        cube_analyse=[
+            *(
+                cell(days, measures.PRODUCED_DAYS, ressource=who, imputation=what, periode=when)
+                for who, what, when, days in work * 2
+            ),
+            *(cell(1, measures.HEADCOUNT, ressource=who, periode="2025-07") for who in on_payroll),
+            cell(1, measures.HEADCOUNT, ressource="departed"),
+        ],
+        dim_imputation=[
+            member("P1"), *(member(p, client_id="K") for p in ("old", "recent", "new"))
+        ],
+        dim_ressource=[
+            member("vacancy", "RessourcesFutures", poste="Analyst"),
+            *(member(name, poste=title) for name, title in titles.items()),
+        ],
+    )
+    proposals = staffing_recommendations(spark, folder, version="FPM_2025_06")
+    assert rows_of(proposals, "ranking", "ressource", "evidence") == [
+        (1, "knows client", "client"),
+        (2, "stranger", "title"),
+    ]
+
+
 def test_models_fall_back_when_there_is_nothing_to_learn_from(spark, extracts):
     stored = (measures.PRODUCTION, measures.PRODUCED_DAYS, measures.FIXED_PRICE_MARGIN)
     rows = [cell(8, measure, periode="2025-07") for measure in stored]
-    folder = extracts(
-        cube_analyse=[*rows, cell(3, measures.BOOKED_DAYS, version_fpm="FPM_2025_09")]
-    )
+    rows.append(cell(3, measures.BOOKED_DAYS, version_fpm="FPM_2025_09"))
+    folder = extracts(cube_analyse=rows)
     assert rows_of(forecast_correction_model(spark, folder), "predicted_eur") == [(8,)]
     assert rows_of(loss_risk_model(spark, folder), "risk") == [(0.5,)]
     assert rows_of(day_rate_model(spark, folder), "predicted_rate") == [(1,)]

@@ -1,6 +1,8 @@
 """Streams give the batch answer across stops, replays, redelivery and any arrival order."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -8,6 +10,7 @@ import pytest
 from cubeloom.definitions import sql_definitions
 from cubeloom.jobs import all_jobs
 from cubeloom.streaming.activity import stream_edit_sessions
+from cubeloom.streaming.live_cube import stream_latest_cells
 from cubeloom.streaming.runner import Pace
 from tests.support import assert_same_rows, entry, land, rows_of, run_sql, write_extracts
 
@@ -45,3 +48,19 @@ def test_a_late_entry_joins_two_sessions(spark, extracts, tmp_path, horizon):
     sessions = stream_edit_sessions(spark, source, str(tmp_path), pace)
     assert rows_of(sessions, "n_updates", "n_imputations") == [(1, 1), (3, 2)]
     assert spark.conf.getAll == settings_before
+
+
+def test_a_polling_stream_takes_files_as_they_land_until_it_is_stopped(spark, extracts, tmp_path):
+    source = extracts(cube_updates=[entry(1, 0, 1)])
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(stream_latest_cells, spark, source, str(tmp_path), Pace(None, "1 second"))
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            query.processAllAvailable()
+            land(source, "cube_updates", [entry(2, 1, 5)])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert rows_of(job.result(), "value_num", "n_writes") == [(5, 2)]

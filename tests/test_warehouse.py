@@ -23,9 +23,9 @@ from tests.support import assert_same_rows, cell, land, member, rows_of
 
 
 @pytest.fixture(scope="module")
-def exported(spark, test_data, tmp_path_factory) -> str:
+def exported(spark, unruly, tmp_path_factory) -> str:
     folder = str(tmp_path_factory.mktemp("export"))
-    cube_export(spark, str(test_data / "sf0.001"), folder)
+    cube_export(spark, unruly, folder)
     return folder
 
 

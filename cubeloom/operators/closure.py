@@ -17,6 +17,8 @@ _PAIR = ("dimension", "ancestor", "descendant")
 _EDGE_AS_PAIR = ("dimension", "parent AS ancestor", "child AS descendant")
 _DEPTH = "head.depth + tail.depth AS depth"
 _FACTOR = "head.factor * tail.factor AS factor"
+# Most hierarchies are done after two steps. A plan triples in size with each one.
+_STEPS_PER_WRITE = 2
 
 
 def descendants(edges: DataFrame) -> DataFrame:
@@ -122,8 +124,9 @@ def _doubled(paths: DataFrame, *columns: str, where: str = "true") -> DataFrame:
 def _shortest_paths(edges: DataFrame) -> DataFrame:
     paths = edges.selectExpr(*_EDGE_AS_PAIR, "1 AS depth", "true AS is_longest")
     while True:
-        merged = _least_depth(_doubled(paths, _DEPTH), "bool_and(is_longest) AS is_longest")
-        paths = materialize(merged)
+        for _ in range(_STEPS_PER_WRITE):
+            paths = _least_depth(_doubled(paths, _DEPTH), "bool_and(is_longest) AS is_longest")
+        paths = materialize(paths)
         if paths.where("is_longest").isEmpty():
             return paths.drop("is_longest")
 
@@ -141,8 +144,10 @@ def _weighted_paths(edges: DataFrame) -> DataFrame:
     watched: list[DataFrame] = []
     paths = _first_steps(edges, watched)
     while True:
-        doubled = _doubled(paths, _FACTOR, visited, where=is_simple)
-        paths = materialize(_summed(doubled, "visited", "is_longest"))
+        for _ in range(_STEPS_PER_WRITE):
+            doubled = _doubled(paths, _FACTOR, visited, where=is_simple)
+            paths = _summed(doubled, "visited", "is_longest")
+        paths = materialize(paths)
         loops, goes_on = paths.selectExpr("any(ancestor = descendant)", "any(is_longest)").first()
         if loops:
             watched.append(_closed(paths))

@@ -17,6 +17,7 @@ from cubeloom.sources.files import input_files
 
 # With this many values salted, no other value can hold more than half a percent of the rows.
 _HOT_VALUES = 200
+# How many files of a large table are read to find those values.
 _INSPECTED_FILES = 500
 # Salts are hashed to partitions, so it takes several per partition to fill them evenly.
 _SALTS_PER_PARTITION = 8

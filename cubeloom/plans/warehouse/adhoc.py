@@ -15,6 +15,13 @@ GROUP BY ALL
 ORDER BY n_rows DESC, version_fpm NULLS LAST, periode NULLS LAST, indicateurs_analyse NULLS LAST
 """
 
+# Statements written for other engines find today's period code with strftime, which Spark lacks.
+# This one knows %Y, %m and %d.
+_STRFTIME = """
+CREATE OR REPLACE TEMPORARY FUNCTION strftime(day DATE, pattern STRING) RETURNS STRING
+RETURN date_format(day, replace(replace(replace(pattern, '%Y', 'yyyy'), '%m', 'MM'), '%d', 'dd'))
+"""
+
 
 def adhoc_sql(
     spark: SparkSession,
@@ -43,6 +50,8 @@ def run_query(warehouse: Warehouse, statement: str) -> DataFrame:
         for name in tables_of(warehouse.spark, warehouse)
     )
     query = statement.strip().rstrip(";")
+    if "strftime" in query.lower():
+        warehouse.spark.sql(_STRFTIME)
     try:
         return warehouse.spark.sql(f"WITH {names} SELECT * FROM (\n{query}\n)")
     except ParseException as error:

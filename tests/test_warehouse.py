@@ -123,6 +123,12 @@ def test_adhoc_sql_can_walk_a_hierarchy(spark, warehouse):
     assert members == ["2025-04", "2025-05", "2025-06", "2025-Q2"]
 
 
+def test_adhoc_sql_can_format_a_date_as_a_period(spark, warehouse):
+    month = "strftime(DATE '2025-03-09', '%Y-%m')"
+    statement = f"SELECT max(child) FROM dim_periode WHERE child = {month}"
+    assert rows_of(adhoc_sql(spark, warehouse, statement)) == [(1, "2025-03", 1)]
+
+
 @pytest.mark.parametrize(
     "statement",
     [

@@ -151,7 +151,7 @@ def _weighted_paths(edges: DataFrame) -> DataFrame:
         loops, goes_on = paths.selectExpr("any(ancestor = descendant)", "any(is_longest)").first()
         if loops:
             watched.append(_closed(paths))
-            paths = _first_steps(edges, watched)
+            paths = materialize(_first_steps(edges, watched))
         elif not goes_on:
             return paths
 

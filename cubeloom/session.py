@@ -21,6 +21,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
     # Nearly every cube row is a group of its own, so a small first-level hash map only misses.
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    # Jobs share most of their stages, and one job alone can overflow the default of 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -11,9 +11,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Thai to Myanmar, and CJK: scripts without spaces, in which each character counts as a word.
-_UNSPACED = r"\x{0E00}-\x{109F}\x{2E80}-\x{9FFF}"
-_WORD = rf"[^\s{_UNSPACED}]+|\S"
+from cubeloom.llm.words import UNSPACED_SCRIPTS
+
+_WORD = rf"[^\s{UNSPACED_SCRIPTS}]+|\S"
 
 
 def fingerprint(docs: DataFrame, k: int = 5, s: int = 2) -> DataFrame:

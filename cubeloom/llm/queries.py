@@ -4,6 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cubeloom.llm import bpe
+from cubeloom.llm.decontamination import find_leaks
+from cubeloom.llm.jaccard_join import jaccard_components
+from cubeloom.llm.language_model import score_documents
+from cubeloom.llm.paragraph_dedup import remove_repeated_paragraphs
+from cubeloom.llm.quality import fit_quality_model, score_quality
+from cubeloom.llm.suffix_dedup import remove_repeated_bytes
 from cubeloom.llm.url_filter import judge_urls
 from cubeloom.sources.scratch import local_rows
 
@@ -16,12 +22,64 @@ URL_RULES = (
     ("block", "com", "/de/"),
 )
 
+# The labels of a fifth of the documents are kept from the classifier, to judge it by.
+_IS_HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``<name>.parquet`` of a corpus folder."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def trusted_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ids that are labelled as good and not held out."""
+    labels = read_table(spark, folder, "labels")
+    return labels.where(f"quality = 1 AND NOT ({_IS_HELD_OUT})").select("doc_id")
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Learn quality from the trusted documents and score every document."""
+    docs = read_table(spark, sf_dir, "documents")
+    scored = score_quality(docs, fit_quality_model(docs, trusted_documents(spark, sf_dir)))
+    return scored.selectExpr("doc_id", f"{_IS_HELD_OUT} AS held_out", "score", "predicted")
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to."""
+    return jaccard_components(read_table(spark, sf_dir, "documents"))
+
+
+def deduplicated_paragraphs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier one has, and what was cut."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    return remove_repeated_paragraphs(docs)
+
+
+def repeated_byte_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document repeats 50 bytes of an earlier one, and a checksum of the rest."""
+    docs = read_table(spark, sf_dir, "documents").selectExpr("doc_id", "nvl(text, '') AS text")
+    return remove_repeated_bytes(docs).selectExpr(
+        "doc_id",
+        "bigint(octet_length(text)) AS n_bytes",
+        "bigint(octet_length(text) - length(kept)) AS n_removed",
+        "bigint(size(removed_spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every document, whether it holds benchmark items, and which."""
+    docs, benchmark = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    return find_leaks(docs, benchmark).selectExpr(
+        "doc_id", "size(leaks) > 0 AS contaminated", "size(leaks) AS n_leaks", "leaks"
+    )
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score every document with a trigram model of all other documents."""
+    return score_documents(read_table(spark, sf_dir, "documents"))
+
+
 def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode and decode every document, and return its token count and checksums of both."""
     return bpe.decode(bpe.encode(read_table(spark, sf_dir, "documents"))).select(

@@ -9,6 +9,11 @@ import xxhash
 
 from cubeloom.llm.arrays import binary_array, flat_bytes, mix, offsets_of, owners, ranges
 
+# Thai to Myanmar, and CJK: scripts without spaces, in which each character counts as a word.
+UNSPACED_SCRIPTS = r"\x{0E00}-\x{109F}\x{2E80}-\x{9FFF}"
+
+_BLANKS = b" \t\n\v\f\r"
+
 
 @dataclass(frozen=True)
 class Words:
@@ -40,13 +45,9 @@ class Words:
 def split_words(texts: pa.Array | pa.ChunkedArray) -> Words:
     """Find the words of all texts. A null text has none."""
     data, text_offsets = flat_bytes(texts)
-    in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
-    joined = np.zeros(len(data) + 1, bool)
-    joined[1:-1] = in_word[1:] & in_word[:-1]
-    joined[text_offsets] = False
-    starts = np.flatnonzero(in_word & ~joined[:-1])
-    ends = np.flatnonzero(in_word & ~joined[1:]) + 1
-    coded = binary_array(data[in_word], offsets_of(ends - starts)).dictionary_encode()
+    starts, ends = word_bounds(data, text_offsets)
+    letters = np.frombuffer(data.tobytes().translate(None, _BLANKS), np.uint8)
+    coded = binary_array(letters, offsets_of(ends - starts)).dictionary_encode()
     return Words(
         data=data,
         text_offsets=text_offsets,
@@ -58,20 +59,21 @@ def split_words(texts: pa.Array | pa.ChunkedArray) -> Words:
     )
 
 
+def word_bounds(data: np.ndarray, text_offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes at which the words of texts that lie end to end start and end."""
+    in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+    joined = np.zeros(len(data) + 1, bool)
+    joined[1:-1] = in_word[1:] & in_word[:-1]
+    joined[text_offsets] = False
+    return np.flatnonzero(in_word & ~joined[:-1]), np.flatnonzero(in_word & ~joined[1:]) + 1
+
+
 def hash_strings(strings: pa.StringArray) -> np.ndarray:
     """A 64-bit hash of each string."""
     items = strings.view(pa.binary()).to_numpy(zero_copy_only=False)
     return np.fromiter(map(xxhash.xxh3_64_intdigest, items), np.uint64, len(items))
 
 
-def gram_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
-    """A hash of every ``width`` consecutive words. The caller skips those that span two texts."""
-    grams = hashes
-    for step in range(1, width):
-        grams = mix(grams[:-1]) + hashes[step:]
-    return grams
-
-
 def shingles(
     hashes: np.ndarray, starts: np.ndarray, lengths: np.ndarray, width: int
 ) -> tuple[np.ndarray, np.ndarray]:

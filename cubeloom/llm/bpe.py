@@ -10,7 +10,7 @@ import json
 import math
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 
@@ -33,6 +33,10 @@ from cubeloom.llm.arrays import (
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 # The English endings that byte-level tokenizers treat as words of their own.
 _CONTRACTION = re.compile(rb"'(?:s|t|re|ve|m|ll|d)")
+# The more text shares a trie, the more prefixes are walked only once.
+_BYTES_PER_TRIE = 16 << 20
+# Two token ids make one number in this base, which is odd so that such numbers hash well.
+_PAIR_BASE = 10_000_019
 
 
 def encode(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
@@ -47,7 +51,7 @@ def encode(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(vocabulary)
         for texts in batches:
-            yield from map(encoder.encode, text_portions(texts))
+            yield from encoder.encode(texts)
 
     return docs.withColumn("token_ids", token_ids(F.make_valid_utf8("text")))
 
@@ -181,6 +185,18 @@ def _character_classes() -> np.ndarray:
     return classes
 
 
+class _Memo(dict):
+    """The results of a function of one argument; all are forgotten when there are too many."""
+
+    def __init__(self, function: Callable):
+        self._function = function
+
+    def __missing__(self, key):
+        if len(self) >= 1 << 18:
+            self.clear()
+        return self.setdefault(key, self._function(key))
+
+
 class Encoder:
     """Encodes the texts of one task, remembering a bounded number of its earlier steps."""
 
@@ -191,16 +207,24 @@ class Encoder:
         }
         longest_first = sorted(vocabulary.specials, key=len, reverse=True)
         self._special = re.compile(b"|".join(map(re.escape, longest_first)) or rb"(?!)")
-        self._stay_apart = lru_cache(maxsize=1 << 17)(vocabulary.stay_apart)
-        self._extend = lru_cache(maxsize=1 << 16)(self._endings)
-
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The token ids of each text."""
+        self._stay_apart = _Memo(lambda pair: vocabulary.stay_apart(*divmod(pair, _PAIR_BASE)))
+        self._extensions = _Memo(self._endings)
+
+    def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
+        """The token ids of each text, for some texts at a time."""
+        for share in text_portions(texts, _BYTES_PER_TRIE):
+            words, first_words = zip(*map(self._words, text_portions(share, 1 << 20)), strict=True)
+            coded = pa.chunked_array(words).dictionary_encode().combine_chunks()
+            encodings, ids = self._encode_words(coded.dictionary), coded.indices
+            for offsets in first_words:
+                tokens, ids = encodings.take(ids[: offsets[-1]]), ids[offsets[-1] :]
+                yield list_array(tokens.values, tokens.offsets.to_numpy()[offsets])
+
+    def _words(self, texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
+        """The words of all texts, and the offsets of the texts among them."""
         data, offsets = flat_bytes(texts)
         edges = self._word_edges(data, offsets)
-        words = binary_array(data, edges).dictionary_encode()
-        tokens = self._encode_words(words.dictionary).take(words.indices)
-        return list_array(tokens.values, tokens.offsets.to_numpy()[np.searchsorted(edges, offsets)])
+        return binary_array(data, edges), np.searchsorted(edges, offsets)
 
     def _word_edges(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Cut texts into runs of letters, numbers, blanks or other signs, and special tokens."""
@@ -265,24 +289,25 @@ class Encoder:
         """
         height = depths.max(initial=0) + 1
         path, path_tokens, tails = [-1] * height, [-1] * height, [b""] * height
-        extend, stay_apart = self._extend, self._stay_apart
+        extensions, stay_apart = self._extensions, self._stay_apart
+        letters = memoryview(labels).cast("c")
         last_tokens, remainders = [], []
-        for node, (byte, depth) in enumerate(zip(labels.tolist(), depths.tolist(), strict=True)):
-            tails[depth], endings = extend(tails[depth - 1], byte)
+        for node, (byte, depth) in enumerate(zip(letters, depths.tolist(), strict=True)):
+            tails[depth], endings = extensions[tails[depth - 1] + byte]
             for token, size in endings:
-                if size == depth or size == 1 or stay_apart(path_tokens[depth - size], token):
+                start = depth - size
+                if not start or size == 1 or stay_apart[path_tokens[start] * _PAIR_BASE + token]:
                     break
             path[depth], path_tokens[depth] = node, token
             last_tokens.append(token)
-            remainders.append(path[depth - size])
+            remainders.append(path[start])
         return np.array(last_tokens, np.int32), np.array(remainders, int)
 
-    def _endings(self, tail: bytes, byte: int) -> tuple[bytes, list[tuple[int, int]]]:
-        """Append a byte to the longest ending of a prefix that could still grow into a token.
+    def _endings(self, tail: bytes) -> tuple[bytes, list[tuple[int, int]]]:
+        """The longest ending of some bytes that could still grow into a token.
 
-        Returns the new such ending, and the tokens it ends with and their sizes, longest first.
+        With it come the tokens that it ends with and their sizes, longest first.
         """
-        tail += bytes([byte])
         while tail not in self._token_starts:
             tail = tail[1:]
         tokens = self._vocabulary.reachable

@@ -9,7 +9,7 @@ trees, none larger than the token budget.
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
-from itertools import groupby
+from itertools import chain, groupby
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -242,7 +242,8 @@ def _tokenized(
     paths = [[(turn["role"], turn["text"]) for turn in row] for row in batch["turns"].to_pylist()]
     distinct = list(dict.fromkeys(turn for path in paths for turn in path))
     parts = [part for turn in distinct for part in template.render(*turn)]
-    encoded = [ids.values.to_numpy().tolist() for ids in encoder.encode(pa.array(parts))]
+    lists = chain.from_iterable(encoder.encode(pa.array(parts)))
+    encoded = [ids.values.to_numpy().tolist() for ids in lists]
     tokens = {turn: encoded[3 * at : 3 * at + 3] for at, turn in enumerate(distinct)}
     for conv_id, path in zip(batch["conv_id"].to_pylist(), paths, strict=True):
         yield conv_id, path, [tokens[turn] for turn in path]

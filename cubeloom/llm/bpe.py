@@ -34,7 +34,7 @@ _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 # The English endings that byte-level tokenizers treat as words of their own.
 _CONTRACTION = re.compile(rb"'(?:s|t|re|ve|m|ll|d)")
 # The more text shares a trie, the more prefixes are walked only once.
-_BYTES_PER_TRIE = 16 << 20
+_BYTES_PER_TRIE = 8 << 20
 # Two token ids make one number in this base, which is odd so that such numbers hash well.
 _PAIR_BASE = 10_000_019
 

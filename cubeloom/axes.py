@@ -10,6 +10,9 @@ SERIES = ("version_fpm", *MEMBER_AXES)
 LINE = ("periode", *SERIES)
 COORDINATES = (*LINE, MEASURE)
 
+# The coordinates in the order of stored cells: nearly every question fixes the first two.
+STORAGE_ORDER = ("version_fpm", MEASURE, *MEMBER_AXES, "periode")
+
 # The attribute that makes the codes of an axis readable.
 LABELS = {
     "version_fpm": "alias",
@@ -22,8 +25,9 @@ LABELS = {
 # Placeholder that the planning system adds to several dimensions.
 TECHNICAL = "~"
 
-# Imputations: the activity on which leave is booked, and the total of all work sold to clients.
+# Imputations: the activities that hold leave and headcount, and the total of all sold work.
 LEAVE = "Congés"
+STAFF = "Effectif"
 SOLD_WORK = "1"
 
 # Resources that are not people: fixed-price work that is nobody's, figures entered for a project

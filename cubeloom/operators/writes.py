@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 from cubeloom.axes import COORDINATES
 from cubeloom.functions.values import is_blank, number
 from cubeloom.operators.cells import COORDINATE_SCHEMA, HAS_COORDINATES
+from cubeloom.operators.joins import lookup
 
 # A cell together with the write that set it.
 CELL_SCHEMA = f"{COORDINATE_SCHEMA}, entered_at timestamp, update_id bigint, value_num double"
 
+_SAME_CELL = " AND ".join(f"stored.{axis} = new.{axis}" for axis in COORDINATES)
+
 
 def rejection_reason() -> Column:
     """Why an update is no write; null if it is one."""
@@ -52,6 +55,13 @@ def unwritten(cells: DataFrame) -> DataFrame:
     )
 
 
+def not_yet_applied(latest: DataFrame, cells: DataFrame) -> DataFrame:
+    """The latest writes that are newer than the write which their cell remembers, if any."""
+    is_known = "(stored.entered_at, stored.update_id) >= (new.entered_at, new.update_id)"
+    written = cells.where("update_id IS NOT NULL").alias("stored")
+    return latest.alias("new").join(written, F.expr(f"{_SAME_CELL} AND {is_known}"), "left_anti")
+
+
 def apply_writes(cells: DataFrame, latest: DataFrame) -> DataFrame:
     """Merge the latest writes into cells that remember which write set them.
 
@@ -59,10 +69,5 @@ def apply_writes(cells: DataFrame, latest: DataFrame) -> DataFrame:
     batch cannot bring it back. Two anti joins are used instead of a full outer join because they
     let Spark stream the cells past a small batch of writes without shuffling them.
     """
-    same_cell = " AND ".join(f"stored.{axis} = new.{axis}" for axis in COORDINATES)
-    stored_is_newer = """stored.update_id IS NOT NULL
-        AND (stored.entered_at, stored.update_id) > (new.entered_at, new.update_id)"""
-    stored, new = cells.alias("stored"), latest.alias("new")
-    kept = stored.join(new, F.expr(f"{same_cell} AND NOT ({stored_is_newer})"), "left_anti")
-    applied = new.join(stored, F.expr(f"{same_cell} AND {stored_is_newer}"), "left_anti")
-    return kept.unionByName(applied)
+    news = not_yet_applied(latest, cells)
+    return lookup(cells, news.selectExpr(*COORDINATES), COORDINATES, "left_anti").unionByName(news)

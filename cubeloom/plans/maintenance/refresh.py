@@ -10,10 +10,15 @@ from cubeloom.operators.cells import FACT_SCHEMA, to_facts
 from cubeloom.sources.tables import PartitionedTable
 
 
-def refresh_version(spark: SparkSession, source: Source, target: str, version: str) -> DataFrame:
-    """Replace one version of the fact table in ``target`` with its rows in the extracts."""
+def refresh_version(
+    spark: SparkSession, source: Source, target: str, version: str, allow_empty: bool = False
+) -> DataFrame:
+    """Replace one version of the fact table in ``target`` with its rows in the extracts.
+
+    Extracts without that version are refused, unless ``allow_empty`` asks to empty it.
+    """
     facts = VersionedFacts(spark, target)
-    facts.replace_version(version, Cube.open(spark, source).rows)
+    facts.replace_version(version, Cube.open(spark, source).rows, allow_empty)
     return facts.checksums(version)
 
 
@@ -27,9 +32,11 @@ class VersionedFacts:
         """Replace the whole table with the rows of an export."""
         self.table.replace(to_facts(export))
 
-    def replace_version(self, version: str, export: DataFrame) -> None:
+    def replace_version(self, version: str, export: DataFrame, allow_empty: bool = False) -> None:
         """Swap in the export's rows of one version. No file of another version is touched."""
         rows = to_facts(export.where(F.col("version_fpm") == version))
+        if not allow_empty and rows.isEmpty():
+            raise ValueError(f"the export has no row of {version}; allow_empty would empty it")
         self.table.replace_partitions(rows, [version])
 
     def checksums(self, replaced: str) -> DataFrame:

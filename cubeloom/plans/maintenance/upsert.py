@@ -2,38 +2,41 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cubeloom.axes import COORDINATES
+from cubeloom.axes import COORDINATES, STORAGE_ORDER
 from cubeloom.cube import Cube, Source
 from cubeloom.operators import writes
 from cubeloom.operators.cells import HAS_REAL_PERIOD
+from cubeloom.plans.maintenance.export_record import load_once
 from cubeloom.session import side_jobs
 from cubeloom.sources.schemas import LAYOUTS
 from cubeloom.sources.scratch import materialize, scratch_folder
-from cubeloom.sources.tables import KeyedTable, PartitionedTable
+from cubeloom.sources.tables import KeyedTable
 
 
-def cube_upsert(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def cube_upsert(
+    spark: SparkSession, source: Source, target: str | None = None, reload: bool = False
+) -> DataFrame:
     """Merge the entry log into the stored cube, which starts as the export; return its cells.
 
-    The latest entry of a cell sets, creates or removes it. Stored totals are not recomputed.
+    The latest entry of a cell sets, creates or removes it. Stored totals are not recomputed. An
+    export other than the one loaded is refused, unless ``reload`` asks to start over from it.
     """
-    cube = Cube.open(spark, source)
-    stored = StoredCube(spark, target or scratch_folder(spark, "cube"))
-    if not stored.table.exists():
-        stored.load(cube.cells())
+    cube, folder = Cube.open(spark, source), target or scratch_folder(spark, "cube")
+    stored = StoredCube(spark, folder)
+    load_once(cube.rows, folder, lambda: stored.load(cube.cells()), reload)
     stored.merge(cube.updates)
     return stored.cells()
 
 
 class StoredCube:
-    """Cells stored by version, each remembering the write that set it.
+    """Stored cells, each remembering the write that set it.
 
     That memory makes merges commute: entries may come in any order, in any number of batches and
     any number of times.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = PartitionedTable(spark, f"{folder}/cells", writes.CELL_SCHEMA, "version_fpm")
+        self.table = KeyedTable(spark, f"{folder}/cells", writes.CELL_SCHEMA, STORAGE_ORDER)
         rejected = LAYOUTS["cube_updates"].schema().add("reason", "string")
         self.quarantine = KeyedTable(spark, f"{folder}/rejected_updates", rejected, ["update_id"])
 
@@ -42,16 +45,17 @@ class StoredCube:
         self.table.replace(writes.unwritten(cells.where(HAS_REAL_PERIOD)))
 
     def merge(self, updates: DataFrame) -> None:
-        """Apply a batch of updates, rewriting only the versions that it touches."""
+        """Apply a batch of updates, writing only the cells that it changes."""
         rejected = updates.withColumn("reason", writes.rejection_reason())
         latest, _ = side_jobs(
             updates.sparkSession,
             lambda: materialize(writes.latest_writes(updates.where(HAS_REAL_PERIOD))),
             lambda: self.quarantine.upsert(rejected.where("reason IS NOT NULL").distinct()),
         )
-        versions = self.table.partitions_of(latest)
-        merged = writes.apply_writes(self.table.read(versions), latest)
-        self.table.replace_partitions(merged, versions)
+        stored = self.table.read_matching(latest.selectExpr(*COORDINATES))
+        news = materialize(writes.not_yet_applied(latest, stored))
+        if not news.isEmpty():
+            self.table.upsert(news)
 
     def cells(self) -> DataFrame:
         """The cells that hold a value, with ``last_update_id`` if an entry set it."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cubeloom.axes import COORDINATES, MEASURE, SERIES
+from cubeloom.axes import COORDINATES, MEASURE, MEMBER_AXES, SERIES
 from cubeloom.cube import Cube, Source
 from cubeloom.functions.periods import is_month
 from cubeloom.functions.values import rounded
@@ -11,30 +11,33 @@ from cubeloom.measures import BOOKED_DAYS, REGIE_DAYS, REGIE_PRODUCTION
 from cubeloom.operators import writes
 from cubeloom.operators.frames import year_to_date
 from cubeloom.operators.joins import lookup
+from cubeloom.plans.maintenance.export_record import load_once
 from cubeloom.sources.scratch import materialize, scratch_folder
-from cubeloom.sources.tables import PartitionedTable, store
+from cubeloom.sources.tables import KeyedTable, store
 
 ACCUMULATED_MEASURES = (REGIE_PRODUCTION, REGIE_DAYS, BOOKED_DAYS)
-_RUN = (*SERIES, MEASURE, "annee")
+_RUN = ("version_fpm", MEASURE, *MEMBER_AXES, "annee")
 
 
 def ytd_incremental_refresh(
-    spark: SparkSession, source: Source, target: str | None = None
+    spark: SparkSession, source: Source, target: str | None = None, reload: bool = False
 ) -> DataFrame:
-    """Bring the stored year-to-date table up to the entry log; return the rows that changed."""
-    cube = Cube.open(spark, source)
-    totals = RunningTotals(spark, target or scratch_folder(spark, "ytd"))
-    if not totals.table.exists():
-        totals.load(cube.cells())
+    """Bring the stored year-to-date table up to the entry log; return the rows that changed.
+
+    An export other than the one loaded is refused, unless ``reload`` asks to start over from it.
+    """
+    cube, folder = Cube.open(spark, source), target or scratch_folder(spark, "ytd")
+    totals = RunningTotals(spark, folder)
+    load_once(cube.rows, folder, lambda: totals.load(cube.cells()), reload)
     return totals.refresh(cube.updates)
 
 
 class RunningTotals:
-    """Monthly cells with ``ytd``, their series' total since January, stored by version."""
+    """Monthly cells with ``ytd``, their series' total since January."""
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = f"{writes.CELL_SCHEMA}, annee string, ytd double"
-        self.table = PartitionedTable(spark, f"{folder}/ytd", schema, "version_fpm")
+        self.table = KeyedTable(spark, f"{folder}/ytd", schema, (*_RUN, "periode"))
         self._folder = folder
 
     def load(self, cells: DataFrame) -> None:
@@ -42,19 +45,18 @@ class RunningTotals:
         self.table.replace(_accumulated(_in_scope(writes.unwritten(cells))))
 
     def refresh(self, updates: DataFrame) -> DataFrame:
-        """Recompute only the series and years that have writes.
+        """Recompute only the series and years that have writes, and store what differs.
 
         The changes are stored as ``ytd_changes`` before the table moves on, so a run that stops
         in between publishes the same changes again.
         """
         latest = materialize(_in_scope(writes.latest_writes(updates)))
-        versions = self.table.partitions_of(latest)
-        stored, touched = self.table.read(versions), latest.selectExpr(*_RUN)
-        before = lookup(stored, touched, _RUN, "left_semi")
-        after = materialize(_accumulated(writes.apply_writes(before.drop("ytd"), latest)))
-        changes = store(_changes(before, after), self._folder, "ytd_changes")
-        untouched = lookup(stored, touched, _RUN, "left_anti")
-        self.table.replace_partitions(untouched.unionByName(after), versions)
+        before = materialize(self.table.read_matching(latest.selectExpr(*_RUN)))
+        after = _accumulated(writes.apply_writes(before.drop("ytd"), latest))
+        altered = materialize(_altered(before, after))
+        changes = store(_changes(altered), self._folder, "ytd_changes")
+        if not altered.isEmpty():
+            self.table.upsert(altered.select(before.columns))
         return changes
 
     def cells(self) -> DataFrame:
@@ -74,12 +76,16 @@ def _accumulated(cells: DataFrame) -> DataFrame:
     return cells.withColumn("ytd", so_far).withColumn("ytd", unless_cleared)
 
 
-def _changes(before: DataFrame, after: DataFrame) -> DataFrame:
+def _altered(before: DataFrame, after: DataFrame) -> DataFrame:
     """Cleared cells stay in ``after`` with null figures, so it covers all cells of ``before``."""
-    old = before.selectExpr(*COORDINATES, "value_num AS old_value", "ytd AS old_ytd")
-    change_type = "nvl2(old_value, nvl2(value_num, 'update', 'delete'), 'insert') AS change_type"
+    old = before.selectExpr(*COORDINATES, "struct(value_num, ytd, update_id) AS old")
     return (
         lookup(after, old, COORDINATES)
-        .where("NOT (value_num <=> old_value AND ytd <=> old_ytd)")
-        .selectExpr(*COORDINATES, change_type, "value_num", "ytd")
+        .withColumn("is_visible", F.expr("NOT (value_num <=> old.value_num AND ytd <=> old.ytd)"))
+        .where("is_visible OR NOT update_id <=> old.update_id")
     )
+
+
+def _changes(altered: DataFrame) -> DataFrame:
+    kind = "nvl2(old.value_num, nvl2(value_num, 'update', 'delete'), 'insert') AS change_type"
+    return altered.where("is_visible").selectExpr(*COORDINATES, kind, "value_num", "ytd")

@@ -1,11 +1,23 @@
 """Reading the extracts of the planning system, as a batch or as a stream."""
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
+from cubeloom.functions.text import quoted
 from cubeloom.sources.files import Files, input_files
 from cubeloom.sources.schemas import LAYOUTS
 
+# Spark reads a column that a Parquet file lacks as null, unless it has a default. These defaults
+# lie beyond all real values, so they tell a missing column from an empty one.
+_ABSENT = {
+    "string": "'\U0010ffffabsent'",
+    "double": "1.797E308D",
+    "bigint": "9223372036854775806L",
+    "timestamp": "TIMESTAMP '9999-12-30 23:59:59.999998Z'",
+}
+
 
 class ExtractError(ValueError):
     """An extract is missing, or lacks a declared column."""
@@ -14,8 +26,9 @@ class ExtractError(ValueError):
 def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<name>.parquet``, or else ``<name>.csv``, with its declared types and plain names.
 
-    The extract may be one file or a folder of part files with the same columns. Its columns may
-    bear the source headers or the plain names, in any order; undeclared columns are ignored.
+    The extract may be one file or a folder of part files. Columns may bear the source headers or
+    the plain names, in any order, and Parquet files may differ in that. Undeclared columns are
+    ignored, and a file that lacks a declared one raises :class:`ExtractError`.
     """
     for suffix, read in (("parquet", _read_parquet), ("csv", _read_csv)):
         try:
@@ -31,24 +44,31 @@ def stream_extract(
 ) -> DataFrame:
     """Stream the Parquet files that land in ``<folder>/<name>.parquet``, under plain names.
 
-    The files present at the start decide between source headers and plain names.
+    Each file may use source headers or plain names. A file that lacks a column stops the stream
+    before its batch is committed, so it is read again once it has been mended.
     """
-    layout = LAYOUTS[name]
     path = f"{folder}/{name}.parquet"
     if not Files(spark, folder).exists(path):
         raise ExtractError(f"extract {name} is missing: no {name}.parquet in {folder}")
-    stored = _parquet_names(spark.read.schema(layout.schema()).parquet(path), path, name)
-    reader = spark.readStream.schema(layout.schema(stored))
+    spellings = _spellings(spark, name)
+    reader = spark.readStream.schema(_all_fields(spellings))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # Written as a glob, the path may name a single file as well as a folder.
-    return reader.parquet(f"{folder}/{{{name}.parquet}}").toDF(*layout.columns)
+    rows = reader.parquet(f"{folder}/{{{name}.parquet}}")
+    return rows.select(*(_whichever_is_stored(name, fields) for fields in spellings))
 
 
 def _read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
     layout = LAYOUTS[name]
     rows = spark.read.schema(layout.schema()).parquet(path)
-    stored = _parquet_names(rows, path, name)
+    files = input_files(rows)
+    if not files:
+        return rows
+    stored = _stored_names(name, Files(spark, path).parquet_columns(files[0]))
+    like_the_first = [[_with_default(field, field.name)] for field in layout.schema(stored)]
+    if len(files) > 1 and _file_without(spark, path, like_the_first):
+        return _read_mixed(spark, path, name)
     if stored == layout.columns:
         return rows
     return spark.read.schema(layout.schema(stored)).parquet(path).toDF(*layout.columns)
@@ -64,18 +84,60 @@ def _read_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     return typed.toDF(*layout.columns)
 
 
-def _parquet_names(rows: DataFrame, path: str, name: str) -> list[str]:
-    """Spark reads an absent Parquet column as null, so the names are checked against a footer."""
-    files = input_files(rows)
-    if not files:
-        return LAYOUTS[name].columns
-    return _stored_names(name, Files(rows.sparkSession, path).parquet_columns(files[0]))
+def _read_mixed(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read files that differ in their headers. Filters cannot reach the scan of such a folder."""
+    spellings = _spellings(spark, name)
+    if file := _file_without(spark, path, spellings):
+        found = Files(spark, path).parquet_columns(file)
+        raise ExtractError(f"{file} lacks the columns {_missing_headers(name, found)}")
+    rows = spark.read.schema(_all_fields(spellings)).parquet(path)
+    return rows.select(*(_whichever_is_stored(name, fields) for fields in spellings))
+
+
+def _file_without(spark: SparkSession, path: str, spellings: list[list[StructField]]) -> str | None:
+    """A file that has no spelling of some column. Statistics mostly clear the others unread."""
+    rows = spark.read.schema(_all_fields(spellings)).parquet(path)
+    lacks_one = " OR ".join(" AND ".join(map(_is_absent, fields)) for fields in spellings)
+    found = rows.where(lacks_one).select("_metadata.file_path").first()
+    return found and found.file_path
+
+
+def _spellings(spark: SparkSession, name: str) -> list[list[StructField]]:
+    """For each column its plain name and, if Spark can tell them apart, its source header."""
+    layout = LAYOUTS[name]
+    fold = str if spark.conf.get("spark.sql.caseSensitive") == "true" else str.lower
+    names = {
+        column: (column,) if fold(column) == fold(header) else (column, header)
+        for column, header in layout.headers.items()
+    }
+    return [[_with_default(field, text) for text in names[field.name]] for field in layout.schema()]
+
+
+def _with_default(field: StructField, spelling: str) -> StructField:
+    default = {"EXISTS_DEFAULT": _ABSENT[field.dataType.simpleString()]}
+    return StructField(spelling, field.dataType, metadata=default)
+
+
+def _all_fields(spellings: list[list[StructField]]) -> StructType:
+    return StructType([field for fields in spellings for field in fields])
+
+
+def _is_absent(field: StructField) -> str:
+    return f"`{field.name}` <=> {field.metadata['EXISTS_DEFAULT']}"
+
+
+def _whichever_is_stored(name: str, fields: list[StructField]) -> Column:
+    choices = " ".join(f"WHEN NOT {_is_absent(field)} THEN `{field.name}`" for field in fields)
+    complaint = quoted(f"a file of extract {name} lacks the column {fields[-1].name}")
+    return F.expr(f"CASE {choices} ELSE raise_error({complaint}) END").alias(fields[0].name)
 
 
 def _stored_names(name: str, found: list[str]) -> list[str]:
-    headers = LAYOUTS[name].headers
-    stored = [column if column in found else header for column, header in headers.items()]
-    missing = [header for header in stored if header not in found]
-    if missing:
+    if missing := _missing_headers(name, found):
         raise ExtractError(f"extract {name} lacks the columns {missing}; it has {found}")
-    return stored
+    return [plain if plain in found else header for plain, header in LAYOUTS[name].headers.items()]
+
+
+def _missing_headers(name: str, found: list[str]) -> list[str]:
+    headers = LAYOUTS[name].headers
+    return [header for plain, header in headers.items() if not {plain, header} & set(found)]

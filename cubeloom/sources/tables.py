@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cubeloom.operators.frames import union_all
+from cubeloom.operators.joins import lookup
 from cubeloom.sources.files import Files
 from cubeloom.sources.scratch import local_rows, scratch_folder
 
@@ -101,16 +102,14 @@ class PartitionedTable(StoredTable):
 
     def read(self, values: Iterable[str | None] | None = None) -> DataFrame:
         """The current rows; only those of the given partition values, if any are given."""
-        newest = {}
-        for folder in reversed(self.live_folders()):
-            names = [name for name in self._files.names_in(folder) if name.startswith("part=")]
-            newest |= {name: f"{folder}/{name}" for name in names}
+        newest = {name: folders[0] for name, folders in self._partition_folders().items()}
         wanted = newest if values is None else self._folders_of(values)
         return self._scan([folder for name, folder in newest.items() if name in wanted])
 
-    def partitions_of(self, rows: DataFrame) -> list[str | None]:
-        """The partition values that occur in some rows; there are as many as there are folders."""
-        return [value for (value,) in rows.select(self.column).distinct().collect()]
+    def superseded_folders(self) -> list[str]:
+        """Old writes and replaced partitions of live ones, which a retention job may delete."""
+        replaced = [old for _, *older in self._partition_folders().values() for old in older]
+        return sorted(super().superseded_folders() + replaced)
 
     def replace_partitions(self, rows: DataFrame, values: Iterable[str | None]) -> None:
         """Make ``rows`` the content of the given partitions and leave the others untouched."""
@@ -123,6 +122,15 @@ class PartitionedTable(StoredTable):
             self._files.make_folder(f"{folder}/{emptied}")
         self._commit(folder)
 
+    def _partition_folders(self) -> dict[str, list[str]]:
+        """The folders of each partition, newest first."""
+        found = {}
+        for folder in self.live_folders():
+            for name in self._files.names_in(folder):
+                if name.startswith("part="):
+                    found.setdefault(name, []).append(f"{folder}/{name}")
+        return found
+
     def _save(self, rows: DataFrame, folder: str) -> None:
         rows.withColumn("part", F.xxhash64(self.column)).write.partitionBy("part").parquet(folder)
 
@@ -135,7 +143,8 @@ class KeyedTable(StoredTable):
     """A table with one row per key, for frequent small upserts.
 
     An upsert writes only the changed rows, and readers take the newest row of each key. After
-    ``max_patches`` upserts the next one folds everything into a single folder again.
+    ``max_patches`` upserts the next one folds everything into a single folder again. Files are
+    sorted by the keys, so a filter on the first of them skips most of each file.
     """
 
     def __init__(
@@ -154,23 +163,49 @@ class KeyedTable(StoredTable):
         """Insert or overwrite rows, which must have distinct keys. Repeating it changes nothing."""
         live = self.live_folders()
         if len(live) > self.max_patches:
-            self.replace(self._newest([rows, *(self._scan([folder]) for folder in live)]))
+            self.replace(self._newest([rows, *self._layers()]))
         else:
             self._commit(self._write(rows, _PATCH))
 
     def read(self) -> DataFrame:
         """The newest row of each key."""
-        live = self.live_folders()
-        if len(live) <= 1:
-            return self._scan(live)
-        return self._newest([self._scan([folder]) for folder in live])
+        return self._newest(self._layers())
+
+    def read_matching(self, probes: DataFrame) -> DataFrame:
+        """The current rows that agree with any row of ``probes``, whose columns are some keys.
+
+        The range of each of those columns reaches the scan, so a small batch reads little.
+        ``probes`` is read several times, and its nulls match nothing.
+        """
+        names = probes.columns
+        bounds = probes.agg(*(F.array(F.min(name), F.max(name)) for name in names)).first()
+        layers = self._layers()
+        for name, (low, high) in zip(names, bounds, strict=True):
+            layers = [layer.where(F.col(name).between(low, high)) for layer in layers]
+        probes = probes.distinct()
+        return self._newest([lookup(layer, probes, names, "left_semi") for layer in layers])
+
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        rows.sortWithinPartitions(*self.keys).write.parquet(folder)
+
+    def _layers(self) -> list[DataFrame]:
+        return [self._scan([folder]) for folder in self.live_folders()] or [self._scan([])]
 
     def _newest(self, layers: list[DataFrame]) -> DataFrame:
-        aged = union_all(
-            layer.selectExpr(*self.keys, "struct(*) AS _row", f"{age} AS _age")
-            for age, layer in enumerate(layers)
-        )
-        return aged.groupBy(*self.keys).agg(F.expr("min_by(_row, _age) AS _row")).select("_row.*")
+        """The oldest layer is by far the largest, so it only streams past the others' keys."""
+        *patches, oldest = layers
+        if not patches:
+            return oldest
+        changed = patches[0]
+        if len(patches) > 1:
+            aged = union_all(
+                patch.selectExpr(*self.keys, "struct(*) AS _row", f"{age} AS _age")
+                for age, patch in enumerate(patches)
+            )
+            changed = aged.groupBy(*self.keys).agg(F.expr("min_by(_row, _age) AS _row"))
+            changed = changed.select("_row.*")
+        keys = union_all(patch.selectExpr(*self.keys) for patch in patches)
+        return lookup(oldest, keys, self.keys, "left_anti", nulls_match=True).unionByName(changed)
 
 
 def store(rows: DataFrame, target: str | None, name: str) -> DataFrame:

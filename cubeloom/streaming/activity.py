@@ -9,12 +9,20 @@ from cubeloom.functions.periods import is_month, month_index
 from cubeloom.functions.values import is_void
 from cubeloom.operators.joins import frequent_values, lookup
 from cubeloom.operators.writes import to_writes
+from cubeloom.sources.scratch import materialize
+from cubeloom.sources.tables import KeyedTable
 from cubeloom.streaming.runner import Pace, StreamJob
 
 _MINUTE = 60_000_000
 LATE_AFTER_MICROS = 24 * 60 * _MINUTE
 SESSION_GAP_MICROS = 30 * _MINUTE
 
+_SESSION_KEY = ("author", "session_start")
+_SESSION_SCHEMA = """
+    author string, session_start timestamp, session_end timestamp,
+    n_updates bigint, n_imputations bigint
+"""
+
 
 def stream_hourly_activity(
     spark: SparkSession, source: str, target: str | None = None, pace: Pace | None = None
@@ -50,6 +58,7 @@ def stream_edit_sessions(
     The stream keeps totals per author and half hour, within which no pause can be long enough,
     and sessions are chained from those slots. A late entry thus joins two sessions simply by
     filling a slot, and a bulk importer's entries are spread over tasks like everyone else's.
+    Every batch updates the stored sessions, which :func:`stored_sessions` reads at any time.
     """
     job = StreamJob(spark, source, target, pace)
     keys = ["author", "slot", "imputation"]
@@ -64,7 +73,34 @@ def stream_edit_sessions(
             F.expr("count(*) AS n_updates"),
         )
     )
-    return _chain_sessions(job.upsert("session_slots", slots, keys))
+    stored_slots = KeyedTable(spark, job.path("session_slots"), slots.schema, keys)
+    sessions = _session_table(spark, job.target)
+
+    def restate(changed: DataFrame, _: int) -> None:
+        changed = materialize(changed)
+        stored_slots.upsert(changed)
+        authors = changed.select("author")
+        now = _chain_sessions(stored_slots.read_matching(authors))
+        sessions.upsert(_differences(sessions.read_matching(authors), now))
+
+    job.run("session_slots", slots.writeStream.outputMode("update").foreachBatch(restate))
+    return stored_sessions(spark, job.target)
+
+
+def stored_sessions(spark: SparkSession, target: str) -> DataFrame:
+    """The sessions that :func:`stream_edit_sessions` has found so far, also while it runs."""
+    return _session_table(spark, target).read().where("session_end IS NOT NULL")
+
+
+def _session_table(spark: SparkSession, target: str) -> KeyedTable:
+    return KeyedTable(spark, f"{target}/sessions", _SESSION_SCHEMA, _SESSION_KEY)
+
+
+def _differences(before: DataFrame, now: DataFrame) -> DataFrame:
+    """The new and changed sessions, and an empty row for each that another one has absorbed."""
+    earlier = before.selectExpr(*_SESSION_KEY, "n_updates AS n_before")
+    both = now.join(earlier, list(_SESSION_KEY), "full")
+    return both.where("NOT n_updates <=> n_before").drop("n_before")
 
 
 def _chain_sessions(slots: DataFrame) -> DataFrame:
@@ -112,5 +148,4 @@ def stream_closed_month_alerts(
         ["imputation"],
         hot_values=lambda: frequent_values(cube.updates, "imputation"),
     )
-    [alerts] = job.append(alerts=addressed)
-    return alerts
+    return job.append("alerts", addressed)

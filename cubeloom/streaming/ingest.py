@@ -3,10 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cubeloom.functions.text import quoted
 from cubeloom.functions.values import total
-from cubeloom.operators.cells import HAS_COORDINATES, HAS_REAL_PERIOD, to_facts, with_number
-from cubeloom.operators.frames import union_all
+from cubeloom.operators.cells import HAS_COORDINATES, HAS_REAL_PERIOD, with_number
 from cubeloom.streaming.runner import Pace, StreamJob
 
 
@@ -15,27 +13,20 @@ def stream_cube_ingest(
 ) -> DataFrame:
     """Append landing cube files to the fact table exactly once, and account for every row.
 
-    Sound rows go to ``facts``, rows with a missing coordinate or no number to ``quarantine`` with
-    the reason, and rows without a real period to ``dropped``. The result counts all three as
-    they are stored. Each table has a file sink of its own, whose log is what makes the append
-    exactly once; reading a file again is cheaper than caching it for the three of them.
+    The table ``cube_rows`` has a folder per ``outcome``: the facts are ``loaded``, rows with a
+    missing coordinate or no number are ``quarantined`` with the reason, and rows without a real
+    period are ``dropped``. One sink commits all three together, so each file is read once. The
+    result counts them as they are stored.
     """
     job = StreamJob(spark, source, target, pace)
-    rows = job.read("cube_analyse")
     reason = f"""CASE
+        WHEN ({HAS_REAL_PERIOD}) IS NOT TRUE THEN 'no_period'
         WHEN NOT ({HAS_COORDINATES}) THEN 'null_coordinate'
         WHEN value_num IS NULL THEN 'not_a_number'
     END"""
-    facts = to_facts(rows).selectExpr("*", f"{reason} AS reason")
-    tables = job.append(
-        facts=facts.where("reason IS NULL").drop("reason"),
-        quarantine=facts.where("reason IS NOT NULL"),
-        dropped=with_number(rows.where(f"periode IS NULL OR NOT {HAS_REAL_PERIOD}")),
-    )
-    stored = union_all(
-        table.selectExpr("version_fpm", f"{quoted(outcome)} AS outcome", "value_num")
-        for outcome, table in zip(("loaded", "quarantined", "dropped"), tables, strict=True)
-    )
+    outcome = "nvl2(reason, if(reason = 'no_period', 'dropped', 'quarantined'), 'loaded')"
+    rows = with_number(job.read("cube_analyse")).withColumn("reason", F.expr(reason))
+    stored = job.append("cube_rows", rows.withColumn("outcome", F.expr(outcome)), "outcome")
     return stored.groupBy("version_fpm", "outcome").agg(
         F.expr("count(*) AS n_rows"), total("abs(value_num)").alias("checksum")
     )

@@ -11,10 +11,11 @@ from cubeloom.measures import PRODUCTION
 from cubeloom.operators.joins import lookup
 from cubeloom.operators.writes import latest_write, to_writes
 from cubeloom.sources.scratch import materialize
-from cubeloom.sources.tables import KeyedTable, PartitionedTable
+from cubeloom.sources.tables import KeyedTable
 from cubeloom.streaming.runner import Pace, StreamJob
 
 _UNIT_MONTH = ("version_fpm", "periode", "organisation")
+_CELL = (*_UNIT_MONTH, "imputation", "ressource")
 _LINE_SCHEMA = ", ".join(f"{axis} string" for axis in LINE)
 
 
@@ -52,7 +53,7 @@ def stream_live_totals(
         .selectExpr(*LINE, "coalesce(latest.value_num, 0D) AS live")
     )
     changes = latest.writeStream.outputMode("update")
-    job.run(live_totals=changes.foreachBatch(lambda changed, _: ledger.post(changed)))
+    job.run("live_totals", changes.foreachBatch(lambda changed, _: ledger.post(changed)))
     return ledger.totals.read().select(
         *_UNIT_MONTH,
         rounded("exported", 2).alias("exported_eur"),
@@ -62,15 +63,14 @@ def stream_live_totals(
 
 
 class _ProductionLedger:
-    """The exported cells, how far each edited cell is from its export, and the sums of both."""
+    """The exported cells, the edited ones with their exported value, and the sums of both."""
 
     def __init__(self, job: StreamJob, cube: Cube):
         self._cube = cube
-        self._exported = PartitionedTable(
-            job.spark, job.path("exported_cells"), f"{_LINE_SCHEMA}, exported double", "version_fpm"
-        )
+        columns = f"{_LINE_SCHEMA}, exported double"
+        self._exported = KeyedTable(job.spark, job.path("exported_cells"), columns, _CELL)
         self._edited = KeyedTable(
-            job.spark, job.path("edited_cells"), f"{_LINE_SCHEMA}, change double", LINE
+            job.spark, job.path("edited_cells"), f"{columns}, live double", _CELL
         )
         self.totals = KeyedTable(
             job.spark,
@@ -93,23 +93,25 @@ class _ProductionLedger:
         """Record cells with a new ``live`` value and restate the totals that they belong to.
 
         Totals are summed again from the edited cells rather than adjusted, so posting a batch
-        twice is harmless.
+        twice is harmless. Only the unit-months of the batch are read, and the export only for
+        cells that are edited for the first time.
         """
-        changed = materialize(self._cube.on_leaves(changed))
-        exported = self._exported.read(self._exported.partitions_of(changed))
-        before = lookup(exported, changed.selectExpr(*LINE), LINE, "left_semi")
-        self._edited.upsert(
-            lookup(changed, before, LINE).selectExpr(*LINE, "live - zeroifnull(exported) AS change")
-        )
+        changed = materialize(changed)
+        known = self._edited.read_matching(changed.selectExpr(*_CELL)).drop("live")
+        changed = materialize(lookup(self._cube.on_leaves(changed), known, _CELL))
+        first_edits = changed.where("exported IS NULL").drop("exported")
+        originals = self._exported.read_matching(first_edits.selectExpr(*_CELL))
+        first_edits = lookup(first_edits, originals, _CELL).fillna({"exported": 0.0})
+        edits = changed.where("exported IS NOT NULL").unionByName(first_edits)
+        self._edited.upsert(edits.selectExpr(*LINE, "exported", "live"))
 
-        touched = changed.selectExpr(*_UNIT_MONTH).distinct()
+        touched = changed.selectExpr(*_UNIT_MONTH)
         restated = (
-            self._edited.read()
-            .join(touched, list(_UNIT_MONTH), "left_semi")
+            self._edited.read_matching(touched)
             .groupBy(*_UNIT_MONTH)
-            .agg(F.expr("sum(change) AS change"), F.expr("count(*) AS n_edited_cells"))
+            .agg(F.expr("sum(live - exported) AS change"), F.expr("count(*) AS n_edited_cells"))
         )
-        opening = self.totals.read().selectExpr(*_UNIT_MONTH, "exported")
+        opening = self.totals.read_matching(touched).selectExpr(*_UNIT_MONTH, "exported")
         self.totals.upsert(
             lookup(restated, opening, _UNIT_MONTH).selectExpr(
                 *_UNIT_MONTH, "coalesce(exported, 0D) AS exported", "change", "n_edited_cells"

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from cubeloom.session import is_single_machine
 from cubeloom.sources.extracts import stream_extract
@@ -39,12 +39,12 @@ class StreamJob:
     def __init__(self, spark: SparkSession, source: str, target: str | None, pace: Pace | None):
         self.spark = spark
         self._source = str(source)
-        self._target = target or scratch_folder(spark, "stream")
+        self.target = target or scratch_folder(spark, "stream")
         self._pace = pace or Pace()
 
     def path(self, table: str) -> str:
         """Where one of the job's tables lies."""
-        return f"{self._target}/{table}"
+        return f"{self.target}/{table}"
 
     def read(self, extract: str) -> DataFrame:
         """The rows of an extract as its files land."""
@@ -62,16 +62,11 @@ class StreamJob:
             .drop("arrived_at")
         )
 
-    def append(self, **streams: DataFrame) -> list[DataFrame]:
-        """Append each stream exactly once to the table of its name, and return the tables."""
-        self.run(
-            **{
-                name: rows.writeStream.format("parquet").option("path", self.path(name))
-                for name, rows in streams.items()
-            }
-        )
-        read = self.spark.read
-        return [read.schema(rows.schema).parquet(self.path(name)) for name, rows in streams.items()]
+    def append(self, name: str, rows: DataFrame, *folders_by: str) -> DataFrame:
+        """Append a stream exactly once to a table, and return the table."""
+        sink = rows.writeStream.format("parquet").option("path", self.path(name))
+        self.run(name, sink.partitionBy(*folders_by))
+        return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def upsert(self, name: str, totals: DataFrame, keys: list[str]) -> DataFrame:
         """Keep a table equal to a streaming aggregation, and return the table.
@@ -81,25 +76,21 @@ class StreamJob:
         """
         table = KeyedTable(self.spark, self.path(name), totals.schema, keys)
         changes = totals.writeStream.outputMode("update")
-        self.run(**{name: changes.foreachBatch(lambda changed, _: table.upsert(changed))})
+        self.run(name, changes.foreachBatch(lambda changed, _: table.upsert(changed)))
         return table.read()
 
-    def run(self, **writers: DataStreamWriter) -> None:
-        """Run the named streams side by side until all have ended, or one has failed."""
+    def run(self, name: str, writer: DataStreamWriter) -> None:
+        """Run a stream, with the checkpoint of that name, until it ends or fails."""
         interval = self._pace.interval
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        running: list[StreamingQuery] = []
+        writer = writer.option("checkpointLocation", self.path(f"_checkpoints/{name}"))
+        with _state_settings(self.spark):
+            query = writer.trigger(**trigger).start()
         try:
-            with _state_settings(self.spark):
-                for name, writer in writers.items():
-                    checkpoint = self.path(f"_checkpoints/{name}")
-                    writer = writer.option("checkpointLocation", checkpoint).trigger(**trigger)
-                    running.append(writer.start())
-            while running:
-                running = [query for query in running if not query.awaitTermination(1)]
+            while not query.awaitTermination(1):
+                pass
         finally:
-            for query in running:
-                query.stop()
+            query.stop()
 
 
 @contextmanager

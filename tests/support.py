@@ -64,6 +64,16 @@ def to_arrow(name: str, rows: Iterable[Record]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(LAYOUTS[name].schema()))
 
 
+def under_headers(name: str, rows: Iterable[Record]) -> pa.Table:
+    """The same with the column names of the planning system."""
+    return to_arrow(name, rows).rename_columns(LAYOUTS[name].headers)
+
+
+def stored_rows(folder: Path | str) -> int:
+    """The number of rows in all Parquet files below a folder, live or not."""
+    return sum(pq.read_metadata(path).num_rows for path in Path(folder).rglob("*.parquet"))
+
+
 def write_extracts(folder: Path, tables: Mapping[str, Iterable[Record]]) -> str:
     """Write all input tables, empty unless given, each as a folder with one file."""
     for name in LAYOUTS:
@@ -71,12 +81,12 @@ def write_extracts(folder: Path, tables: Mapping[str, Iterable[Record]]) -> str:
     return str(folder)
 
 
-def land(folder: Path | str, name: str, rows: Iterable[Record]) -> None:
+def land(folder: Path | str, name: str, rows: Iterable[Record] | pa.Table) -> None:
     """Add a file to an extract. It appears all at once, as a running stream requires."""
     extract = Path(folder) / f"{name}.parquet"
     extract.mkdir(parents=True, exist_ok=True)
     hidden = extract / "_landing"
-    pq.write_table(to_arrow(name, rows), hidden)
+    pq.write_table(rows if isinstance(rows, pa.Table) else to_arrow(name, rows), hidden)
     hidden.rename(extract / f"{len(list(extract.iterdir())):04d}.parquet")
 
 

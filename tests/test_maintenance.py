@@ -3,14 +3,14 @@
 import pytest
 from pyspark.sql import DataFrame
 
-from cubeloom import Cube
+from cubeloom import Cube, measures
 from cubeloom.definitions import sql_definitions
 from cubeloom.plans.maintenance.history import cell_history
 from cubeloom.plans.maintenance.refresh import VersionedFacts, refresh_version
 from cubeloom.plans.maintenance.upsert import StoredCube, cube_upsert
-from cubeloom.plans.maintenance.year_to_date import RunningTotals
-from cubeloom.sources.tables import PartitionedTable
-from tests.support import assert_same_rows, cell, entry, rows_of, run_sql
+from cubeloom.plans.maintenance.year_to_date import RunningTotals, ytd_incremental_refresh
+from cubeloom.sources.tables import KeyedTable
+from tests.support import assert_same_rows, cell, entry, rows_of, run_sql, stored_rows
 
 
 def scrambled_batches(cube: Cube) -> list[DataFrame]:
@@ -34,11 +34,15 @@ def test_a_stopped_merge_is_invisible_and_a_rerun_completes_it(
     stored = StoredCube(spark, str(tmp_path))
     stored.load(Cube.open(spark, folder).cells())
 
-    def stop(*_):
-        raise InterruptedError
+    commit = KeyedTable._commit
+
+    def stop(table: KeyedTable, folder: str) -> None:
+        if folder.endswith("patch"):
+            raise InterruptedError
+        commit(table, folder)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(PartitionedTable, "_commit", stop)
+        patch.setattr(KeyedTable, "_commit", stop)
         cube_upsert(spark, folder, str(tmp_path))
     assert rows_of(stored.cells(), "value_num", "last_update_id") == [(1, None)]
 
@@ -83,3 +87,36 @@ def test_refreshing_a_version_rewrites_no_other(spark, extracts, tmp_path):
             ("v1", 1, 1, False),
         ]
     assert sorted(facts.table.read(others).inputFiles()) == files
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "n_written"), [(cube_upsert, "cells", 1), (ytd_incremental_refresh, "ytd", 2)]
+)
+def test_an_edit_writes_only_what_it_changes(spark, extracts, tmp_path, job, table, n_written):
+    cells = [
+        cell(1, measures.BOOKED_DAYS, periode=month, ressource=person)
+        for month in ("2025-02", "2025-03", "2025-04")
+        for person in ("R1", "R2")
+    ]
+    edit = entry(1, 0, 5, measure=measures.BOOKED_DAYS)
+    folder = extracts(cube_analyse=cells, cube_updates=[edit])
+    for _ in range(2):
+        job(spark, folder, str(tmp_path))
+        assert stored_rows(tmp_path / table) == len(cells) + n_written
+
+
+def test_another_export_is_refused_unless_a_reload_is_asked_for(spark, extracts, tmp_path):
+    cube_upsert(spark, extracts(cube_analyse=[cell(1)]), str(tmp_path))
+    newer = extracts(cube_analyse=[cell(22)])
+    with pytest.raises(ValueError, match="another export"):
+        cube_upsert(spark, newer, str(tmp_path))
+    assert rows_of(cube_upsert(spark, newer, str(tmp_path), reload=True), "value_num") == [(22,)]
+
+
+def test_a_version_is_emptied_only_on_request(spark, extracts, tmp_path):
+    refresh_version(spark, extracts(cube_analyse=[cell(1, version_fpm="V1")]), str(tmp_path), "V1")
+    wrong_folder = extracts(cube_analyse=[cell(2, version_fpm="V2")])
+    with pytest.raises(ValueError, match="no row of V1"):
+        refresh_version(spark, wrong_folder, str(tmp_path), "V1")
+    assert VersionedFacts(spark, str(tmp_path)).table.read().count() == 1
+    assert refresh_version(spark, wrong_folder, str(tmp_path), "V1", allow_empty=True).isEmpty()

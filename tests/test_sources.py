@@ -10,7 +10,7 @@ from cubeloom.sources.extracts import ExtractError, read_extract
 from cubeloom.sources.schemas import CUBE
 from cubeloom.sources.scratch import local_rows, scratch_folder
 from cubeloom.sources.tables import KeyedTable, MissingTableError, PartitionedTable, StoredTable
-from tests.support import cell, rows_of, to_arrow
+from tests.support import cell, land, plan_of, rows_of, stored_rows, to_arrow, under_headers
 
 PAIRS = "key string, n int"
 
@@ -41,6 +41,21 @@ def test_a_missing_extract_or_column_is_named(spark, tmp_path):
         read_extract(spark, str(tmp_path), "cube_analyse")
 
 
+def test_files_may_differ_in_their_headers_but_not_lack_a_column(spark, tmp_path):
+    for value in (1, None):
+        land(tmp_path, "cube_analyse", [cell(value)])
+    uniform = read_extract(spark, str(tmp_path), "cube_analyse").where("periode = '2025'")
+    assert "EqualTo(periode,2025)" in plan_of(uniform)
+
+    land(tmp_path, "cube_analyse", under_headers("cube_analyse", [cell(2), cell(3, periode=None)]))
+    mixed = rows_of(read_extract(spark, str(tmp_path), "cube_analyse"), "value_raw", "periode")
+    assert mixed == [(None, "2025-03"), ("1", "2025-03"), ("2", "2025-03"), ("3", None)]
+
+    land(tmp_path, "cube_analyse", to_arrow("cube_analyse", [cell(4)]).drop_columns("value_raw"))
+    with pytest.raises(ExtractError, match="#Value"):
+        read_extract(spark, str(tmp_path), "cube_analyse")
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     with pytest.raises(MissingTableError):
@@ -65,6 +80,7 @@ def test_partitions_are_replaced_emptied_or_left_alone(spark, tmp_path):
     table.replace_partitions(local_rows(spark, [("", 20), ("new", 6)], PAIRS), ["", "a", "new"])
     assert rows_of(table.read()) == [(None, 1), ("", 20), ("A", 4), ("new", 6), (long_key, 5)]
     assert rows_of(table.read([None, "a", long_key])) == [(None, 1), (long_key, 5)]
+    assert sum(map(stored_rows, table.superseded_folders())) == stored_rows(tmp_path) - 5
 
     with pytest.raises(ValueError, match="other values"):
         table.replace_partitions(local_rows(spark, [("A", 0)], PAIRS), ["new"])
@@ -80,6 +96,9 @@ def test_upserts_keep_the_newest_row_through_compaction(spark, tmp_path):
         table.upsert(local_rows(spark, batch, PAIRS))
     assert rows_of(table.read()) == [(None, 4), ("a", None), ("b", 1), ("c", 4)]
     assert len(table.live_folders()) == 2
+    probes = local_rows(spark, [("a",), ("c",), ("c",), ("d",), (None,)], "key string")
+    assert rows_of(table.read_matching(probes)) == [("a", None), ("c", 4)]
+    assert rows_of(table.read_matching(probes.limit(0))) == []
 
 
 def test_a_cluster_needs_a_shared_checkpoint_folder():

@@ -2,17 +2,31 @@
 
 import random
 import time
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from cubeloom.definitions import sql_definitions
 from cubeloom.jobs import all_jobs
-from cubeloom.streaming.activity import stream_edit_sessions
+from cubeloom.streaming.activity import stored_sessions, stream_edit_sessions
+from cubeloom.streaming.ingest import stream_cube_ingest
 from cubeloom.streaming.live_cube import stream_latest_cells
 from cubeloom.streaming.runner import Pace
-from tests.support import assert_same_rows, entry, land, rows_of, run_sql, write_extracts
+from tests.support import (
+    assert_same_rows,
+    cell,
+    entry,
+    land,
+    rows_of,
+    run_sql,
+    to_arrow,
+    under_headers,
+    write_extracts,
+)
 
 STREAMS = {name: job for name, job in all_jobs().items() if name.startswith("stream_")}
 
@@ -50,17 +64,46 @@ def test_a_late_entry_joins_two_sessions(spark, extracts, tmp_path, horizon):
     assert spark.conf.getAll == settings_before
 
 
-def test_a_polling_stream_takes_files_as_they_land_until_it_is_stopped(spark, extracts, tmp_path):
-    source = extracts(cube_updates=[entry(1, 0, 1)])
+@contextmanager
+def polling(spark, stream: Callable, source: str, target: Path) -> Iterator[tuple]:
+    """Keep a job polling; gives a function that waits for all landed files, and the job."""
     with ThreadPoolExecutor() as pool:
-        job = pool.submit(stream_latest_cells, spark, source, str(tmp_path), Pace(None, "1 second"))
+        job = pool.submit(stream, spark, source, str(target), Pace(None, "1 second"))
         while not (spark.streams.active or job.done()):
             time.sleep(0.1)
         [query] = spark.streams.active
         try:
-            query.processAllAvailable()
-            land(source, "cube_updates", [entry(2, 1, 5)])
-            query.processAllAvailable()
+            yield query.processAllAvailable, job
         finally:
             query.stop()
+
+
+def test_a_polling_stream_takes_files_as_they_land_until_it_is_stopped(spark, extracts, tmp_path):
+    source = extracts(cube_updates=[entry(1, 0, 1)])
+    with polling(spark, stream_latest_cells, source, tmp_path) as (catch_up, job):
+        catch_up()
+        land(source, "cube_updates", [entry(2, 1, 5)])
+        catch_up()
     assert rows_of(job.result(), "value_num", "n_writes") == [(5, 2)]
+
+
+def test_sessions_can_be_read_while_the_stream_polls(spark, extracts, tmp_path):
+    source = extracts(cube_updates=[entry(1, 0, 1), entry(2, 20, 1), entry(3, 90, 1)])
+    with polling(spark, stream_edit_sessions, source, tmp_path) as (catch_up, _):
+        catch_up()
+        assert rows_of(stored_sessions(spark, str(tmp_path)), "n_updates") == [(1,), (2,)]
+
+
+def test_ingest_from_an_empty_folder_takes_both_header_styles(spark, tmp_path):
+    source = tmp_path / "in"
+    (source / "cube_analyse.parquet").mkdir(parents=True)
+    with polling(spark, stream_cube_ingest, str(source), tmp_path / "out") as (catch_up, job):
+        land(source, "cube_analyse", under_headers("cube_analyse", [cell(2), cell(None)]))
+        land(source, "cube_analyse", [cell(3), cell(9, periode="~")])
+        catch_up()
+    counts = rows_of(job.result(), "outcome", "n_rows", "checksum")
+    assert counts == [("dropped", 1, 9), ("loaded", 2, 5), ("quarantined", 1, 0)]
+
+    land(source, "cube_analyse", to_arrow("cube_analyse", [cell(4)]).drop_columns("value_raw"))
+    with pytest.raises(StreamingQueryException, match="lacks the column #Value"):
+        stream_cube_ingest(spark, str(source), str(tmp_path / "out"))

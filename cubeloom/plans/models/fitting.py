@@ -1,34 +1,62 @@
 """Fitting a linear model on some rows and applying it to others."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Categories are hashed, so the size of a model does not depend on how many of them the data has.
-_HASHED_FEATURES = 512
+from cubeloom.sources.scratch import materialize
+
 _RIDGE = 0.01
+_REWEIGHTINGS = 2
 
 
 def regress(
-    examples: DataFrame, rows: DataFrame, features: Sequence[str], untrained: float
+    examples: DataFrame,
+    rows: DataFrame,
+    features: Sequence[str],
+    untrained: float,
+    huber: float | None = None,
 ) -> DataFrame:
-    """Add to ``rows`` the ``prediction`` of a ridge regression, fitted in one pass.
+    """Add to ``rows`` the ``prediction`` of a ridge regression.
 
-    ``examples`` has a ``label`` and a ``weight``. Text and boolean features are categories, and
-    a null feature is left out. Without examples the prediction is ``untrained``.
+    ``examples`` has a ``label`` and a ``weight``. Each value of a text or boolean feature, null
+    included, gets a coefficient of its own, and a null number is 0. With ``huber``, errors beyond
+    that size count in proportion instead of squared, so that no outlier has to be left out.
+    Without examples the prediction is ``untrained``.
     """
     if examples.isEmpty():
         return rows.withColumn("prediction", F.lit(untrained))
-    hasher = FeatureHasher(
-        inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES
-    )
-    regression = LinearRegression(solver="normal", regParam=_RIDGE, weightCol="weight")
-    model = regression.fit(hasher.transform(examples))
-    return model.transform(hasher.transform(rows)).drop("features")
+    encode = _one_hot_encoder(examples, features)
+    examples = materialize(encode(examples).select("features", "label", "weight"))
+    regression = LinearRegression(regParam=_RIDGE, weightCol="weight")
+    model = regression.fit(examples)
+    for _ in range(_REWEIGHTINGS if huber else 0):
+        damped = f"weight * {huber}D / greatest(abs(label - prediction), {huber}D) AS weight"
+        model = regression.fit(model.transform(examples).selectExpr("features", "label", damped))
+    return model.transform(encode(rows)).select(*rows.columns, "prediction")
+
+
+def _one_hot_encoder(
+    examples: DataFrame, features: Sequence[str]
+) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds the vector ``features``, with a slot per category of the examples."""
+    kinds = dict(examples.dtypes)
+    categories = [name for name in features if kinds[name] in ("string", "boolean")]
+    texts = {f"_{name}_text": F.expr(f"nvl('=' || string({name}), 'null')") for name in categories}
+    numbers = {f"_{name}_number": F.zeroifnull(name) for name in features if name not in categories}
+    indexes, slots = ([f"_{name}_{form}" for name in categories] for form in ("index", "slots"))
+    stages = [
+        StringIndexer(inputCols=list(texts), outputCols=indexes, handleInvalid="keep"),
+        OneHotEncoder(inputCols=indexes, outputCols=slots),
+        VectorAssembler(inputCols=[*slots, *numbers], outputCol="features"),
+    ]
+    encoder = Pipeline(stages=stages).fit(examples.withColumns(texts | numbers))
+    return lambda rows: encoder.transform(rows.withColumns(texts | numbers))
 
 
 def classify(examples: DataFrame, rows: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -12,8 +12,8 @@ from cubeloom.sources.scratch import materialize
 
 # A fifth of the people are kept out of training, so that the model can be judged on them.
 _IS_HELD_OUT = "right(ressource, 1) IN ('0', '5')"
-# A rate this many times above or below its job title's is a typing error and is not learned.
-_IMPLAUSIBLE_FACTOR = 2.5
+# A rate further off than this on the log scale may be a typing error, and is trusted less.
+_USUAL_ERROR = 0.25
 # A client's premium is trusted as if this many assignments without any had been seen as well.
 _PREMIUM_PRIOR = 1
 
@@ -22,19 +22,16 @@ def day_rate_model(spark: SparkSession, source: Source, version: str = "FPM_2025
     """A day rate for every assignment of a person to an imputation, beside the known one.
 
     Rates multiply: a regression on logarithms learns the factors of job title, unit and billing,
-    and what it leaves unexplained gives each client a premium or discount of its own.
+    and what it leaves unexplained gives each client a premium or discount of its own. Every known
+    rate that is not held out is learned from; a robust loss keeps typing errors from dominating.
     """
     assignments = materialize(_assignments(Cube.open(spark, source), version))
-    known = assignments.where("known_rate IS NOT NULL AND NOT held_out")
-    typical = known.groupBy("title").agg(F.expr("avg(ln(known_rate)) AS typical"))
-    is_plausible = f"abs(ln(known_rate) - typical) < ln({_IMPLAUSIBLE_FACTOR})"
-    rows = lookup(assignments, typical, ["title"], nulls_match=True).selectExpr(
-        "*", f"if(NOT held_out AND {is_plausible}, ln(known_rate), NULL) AS label", "1D AS weight"
-    )
+    rows = assignments.selectExpr("*", "if(held_out, NULL, ln(known_rate)) AS label", "1D AS weight")
     features = ["title", "organisation", "sous_traitant", "forfait_regie"]
-    fitted = regress(rows.where("label IS NOT NULL"), rows, features, untrained=0.0)
+    fitted = regress(rows.where("label IS NOT NULL"), rows, features, 0.0, huber=_USUAL_ERROR)
+    trust = f"nvl2(label, {_USUAL_ERROR}D / greatest(abs(label - prediction), {_USUAL_ERROR}D), 0)"
     premiums = fitted.groupBy("client_id").agg(
-        F.expr(f"sum(label - prediction) / (count(label) + {_PREMIUM_PRIOR}) AS premium")
+        F.expr(f"sum({trust} * (label - prediction)) / (sum({trust}) + {_PREMIUM_PRIOR}) AS premium")
     )
     return lookup(fitted, premiums, ["client_id"]).selectExpr(
         "ressource",

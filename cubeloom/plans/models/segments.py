@@ -25,11 +25,7 @@ def workload_segments(
     last_month: str = "2025-09",
     n_segments: int = 4,
 ) -> DataFrame:
-    """Cluster people by their shares of time and materials, fixed price, other work and leave.
-
-    The centres are learned on the shares rounded to a percent and weighted by head count. There
-    is a fixed number of such points, so the iterations cost the same for any size of staff.
-    """
+    """Cluster people by their shares of time and materials, fixed price, other work and leave."""
     cube = Cube.open(spark, source)
     kind = f"""CASE
         WHEN {MEASURE} = {quoted(ABSENCE_DAYS)} THEN 'absence_share'
@@ -50,25 +46,18 @@ def workload_segments(
         .selectExpr("ressource", "value_num AS days", f"{kind} AS kind")
         .groupBy("ressource")
         .agg(*map(F.expr, parts))
+        # In a fixed order, a seed picks the same starting centres in every run.
+        .sortWithinPartitions("ressource")
     )
     return _with_segments(shares, n_segments)
 
 
 def _with_segments(shares: DataFrame, n_segments: int) -> DataFrame:
     assembler = VectorAssembler(inputCols=SHARES, outputCol="features")
-    # The grid is sorted so that a seed picks the same starting centres in every run.
-    grid = materialize(
-        shares.groupBy(*(F.expr(f"round({name}, 2) AS {name}") for name in SHARES))
-        .count()
-        .repartition(1)
-        .sortWithinPartitions(*SHARES)
-    )
-    if grid.count() < 2:
+    if len(shares.take(2)) < 2:
         return shares.withColumn("segment", F.lit(0))
-    points = assembler.transform(grid)
-    starts = [KMeans(k=n_segments, seed=seed, weightCol="count", tol=0.005) for seed in _SEEDS]
+    points = assembler.transform(shares)
+    starts = [KMeans(k=n_segments, seed=seed, tol=0.005) for seed in _SEEDS]
     models = in_parallel(shares.sparkSession, lambda start: start.fit(points), starts)
     best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(assembler.transform(shares)).selectExpr(
-        *shares.columns, "prediction AS segment"
-    )
+    return best.transform(points).selectExpr(*shares.columns, "prediction AS segment")

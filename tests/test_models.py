@@ -207,3 +207,20 @@ def test_models_fall_back_when_there_is_nothing_to_learn_from(spark, extracts):
     assert rows_of(loss_risk_model(spark, folder), "risk") == [(0.5,)]
     assert rows_of(day_rate_model(spark, folder), "predicted_rate") == [(1,)]
     assert rows_of(workload_segments(spark, folder), "segment") == [(0,)]
+
+
+def test_one_title_with_very_different_rates_is_learned_in_full(spark, extracts):
+    rates = {"cheap": 150, "dear": 1200}
+    staff = {f"{unit}{no}": unit for unit in rates for no in range(12)}
+    folder = extracts(
+        cube_analyse=[
+            cell(value, measure, ressource=person, organisation=unit)
+            for person, unit in staff.items()
+            for measure, value in ((measures.PRODUCED_DAYS, 1), (measures.MONTHLY_RATE, rates[unit]))
+        ],
+        dim_ressource=[member(person, poste="Analyst") for person in staff],
+        dim_organisation=[member(unit) for unit in rates],
+    )
+    result = day_rate_model(spark, folder).toPandas()
+    assert len(result) == len(staff)
+    assert np.allclose(result.predicted_rate, result.known_rate, rtol=0.05)

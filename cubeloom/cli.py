@@ -2,6 +2,7 @@
 
 import argparse
 import dataclasses
+import datetime
 import inspect
 import sys
 import typing
@@ -9,15 +10,20 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cubeloom.cube import Cube
 from cubeloom.jobs import Job, all_jobs
-from cubeloom.plans.warehouse.tables import built_cube
+from cubeloom.plans import questions
+from cubeloom.plans.versions.selection import default_version
+from cubeloom.plans.warehouse.tables import FACTS, built_cube
 from cubeloom.session import build_session
 from cubeloom.sources.tables import MissingTableError
 from cubeloom.sources.warehouse import Warehouse
 from cubeloom.streaming.runner import Pace
 
 _SHOWN_ROWS = 100
+_DATED_OPTIONS = ("as_of", "version", "periode", "first_month", "last_month")
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -39,15 +45,40 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _run(spark: SparkSession, job: Job, options: dict) -> DataFrame:
     source, built = options.pop("source"), options.pop("built", None)
+    facts = options.pop("facts", FACTS)
     if built:
         source = Warehouse(spark, built, source)
         if Warehouse not in typing.get_args(job.__annotations__["source"]):
-            source = built_cube(source)
+            source = built_cube(source, facts)
+    if _is_question(job):
+        options |= _as_of_today(Cube.open(spark, source), job, options)
     if "interval" in options:
         options["pace"] = Pace(*(options.pop(field.name) for field in dataclasses.fields(Pace)))
     return job(spark, source, **options)
 
 
+def _is_question(job: Job) -> bool:
+    return job.__module__.startswith(questions.__name__)
+
+
+def _as_of_today(cube: Cube, job: Job, options: dict) -> dict:
+    """Values for the dated options that were left out: today's version, and its year."""
+    open_options = [name for name in _DATED_OPTIONS if options.get(name, "") is None]
+    if not open_options:
+        return {}
+    as_of = options.get("as_of") or datetime.date.today().isoformat()
+    version = options.get("version") or default_version(cube, datetime.date.fromisoformat(as_of))
+    if version is None:
+        raise ValueError(f"no Production version is in force on {as_of}; name a version")
+    closing = cube.closing_versions().where(F.col("version_fpm") == version).first()
+    month = closing.currentmonth if closing else as_of[:7]
+    year, period = month[:4], inspect.signature(job).parameters.get("periode")
+    period = f"{month}_YTD" if period and period.default.endswith("_YTD") else year
+    values = {"as_of": as_of, "version": version, "periode": period}
+    values |= {"first_month": f"{year}-01", "last_month": f"{year}-12"}
+    return {name: values[name] for name in open_options}
+
+
 def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cubeloom", description="Planning-cube jobs on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
@@ -67,16 +98,23 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
             command.add_argument(
                 "--built", metavar="SCHEMA", help="the source is the location of this built schema"
             )
+            command.add_argument(
+                "--facts", default=FACTS, help="the built table to read as the cube; default: analyse"
+            )
         for parameter in list(parameters.values())[2:]:
-            _add_option(command, parameter)
+            if _is_question(job) and parameter.name in _DATED_OPTIONS:
+                command.add_argument(_flag(parameter), help="default: by the version in force today")
+            else:
+                _add_option(command, parameter)
     return parser
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    """Offer a parameter that is text, a number or a list of texts; others keep their default."""
+    """Offer a parameter that is text, a number, a switch or a list; others keep their default."""
     shapes = {
         str: {},
         str | None: {},
+        bool: {"action": argparse.BooleanOptionalAction},
         int: {"type": int},
         float: {"type": float},
         Sequence[str]: {"nargs": "*"},
@@ -87,5 +125,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         presence = {"required": True}
     else:
         presence = {"default": parameter.default, "help": "default: %(default)s"}
-    flag = f"--{parameter.name.replace('_', '-')}"
-    command.add_argument(flag, **shapes[parameter.annotation], **presence)
+    command.add_argument(_flag(parameter), **shapes[parameter.annotation], **presence)
+
+
+def _flag(parameter: inspect.Parameter) -> str:
+    return f"--{parameter.name.replace('_', '-')}"

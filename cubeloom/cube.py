@@ -21,7 +21,7 @@ from cubeloom.functions.text import is_one_of, quoted
 from cubeloom.operators import members
 from cubeloom.operators.cells import addressed, measure_columns, to_cells
 from cubeloom.operators.frames import union_all
-from cubeloom.operators.joins import frequent_values, lookup
+from cubeloom.operators.joins import HotValues, frequent_values, lookup
 from cubeloom.sources.extracts import read_extract
 
 
@@ -123,7 +123,11 @@ class Cube:
 
     def attach(self, facts: DataFrame, axis: str, table: DataFrame, how: str = "left") -> DataFrame:
         """Join facts to a table keyed by one axis, spreading that axis's hot members."""
-        return lookup(facts, table, [axis], how, hot_values=partial(self._hot_members, axis))
+        return lookup(facts, table, [axis], how, hot_values=self.hot_members(axis))
+
+    def hot_members(self, axis: str) -> HotValues:
+        """A function that finds the members of an axis with most rows, at its first call."""
+        return partial(self._hot_members, axis)
 
     def on_leaves(
         self, facts: DataFrame, axes: Sequence[str] = MEMBER_AXES, **chosen: DataFrame

@@ -38,6 +38,23 @@ RATES = (MONTHLY_RATE, ANNUAL_RATE, MONTHLY_BUYING_RATE, ANNUAL_BUYING_RATE)
 # Full-time equivalents.
 HEADCOUNT = "Effectif mensuel"
 
+# Measures that the rules derive: ratios, running totals and the forecast for a whole year.
+DAY_RATE = "TJM"
+BUYING_RATE = "TJM Acheté"
+THEORETICAL_RATE = "TJM theorique"
+UTILISATION = "Taux dutilisation"
+PRESENCE = "Taux présence"
+DERIVED_RATIOS = (DAY_RATE, BUYING_RATE, THEORETICAL_RATE, UTILISATION, PRESENCE)
+PRODUCTION_TO_DATE = "Production € (YTD)"
+DAYS_TO_DATE = "Jours produits (YTD)"
+REGIE_PRODUCTION_TO_DATE = "Cumul_prod_val_regie"
+REGIE_DAYS_TO_DATE = "Cumul_prod_jh_regie"
+CONSUMED_DAYS_TO_DATE = "Jours consommés (YTD)"
+PRODUCTION_TO_GO = "Production (Raf année)"
+DAYS_TO_GO = "Jours produits (Raf année)"
+PRODUCTION_FORECAST = "Production (prev année)"
+DAYS_FORECAST = "Jours produits (prev année)"
+
 # States at the end of a month. They add up over members, but not over months.
 LEVELS = (
     HEADCOUNT,
@@ -45,7 +62,26 @@ LEVELS = (
     FIXED_PRICE_PROGRESS_DAYS,
     BOUGHT_COST_TO_DATE,
     BOUGHT_DAYS_TO_DATE,
+    PRODUCTION_TO_DATE,
+    DAYS_TO_DATE,
+    REGIE_PRODUCTION_TO_DATE,
+    REGIE_DAYS_TO_DATE,
+    CONSUMED_DAYS_TO_DATE,
+    PRODUCTION_TO_GO,
+    DAYS_TO_GO,
+    PRODUCTION_FORECAST,
+    DAYS_FORECAST,
+)
+
+# The levels that stand not on a month but on its year-to-date period, or on its year.
+ON_YEAR_TO_DATE = (
+    PRODUCTION_TO_DATE,
+    DAYS_TO_DATE,
+    REGIE_PRODUCTION_TO_DATE,
+    REGIE_DAYS_TO_DATE,
+    CONSUMED_DAYS_TO_DATE,
 )
+ON_YEAR = (PRODUCTION_FORECAST, DAYS_FORECAST)
 
 # The measure columns of the wide table, in table order, with the measure that each one holds.
 WIDE_MEASURES = {

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cubeloom.axes import COORDINATES, MEASURE, TECHNICAL
+from cubeloom.axes import COORDINATES, LINE, MEASURE, TECHNICAL
 from cubeloom.functions.text import quoted
 from cubeloom.functions.values import number
 from cubeloom.operators.frames import union_all
@@ -57,6 +57,13 @@ def measure_columns(measures: Mapping[str, str]) -> list[Column]:
     ]
 
 
+def as_cells(lines: DataFrame, measures: Mapping[str, str], *kept: str) -> DataFrame:
+    """The reverse of :func:`measure_columns`: a cell for each of these columns that is not null."""
+    pairs = ", ".join(f"{quoted(measure)}, {column}" for column, measure in measures.items())
+    stacked = f"stack({len(measures)}, {pairs}) AS ({MEASURE}, value_num)"
+    return lines.selectExpr(*LINE, stacked, *kept).where("value_num IS NOT NULL")
+
+
 def member_counts(rows: DataFrame, axes: Sequence[str]) -> DataFrame:
     """``n_rows`` per ``axis`` and non-null ``member_name``. Each axis scans only its own column."""
     names = union_all(

@@ -1,17 +1,17 @@
 """Walking hierarchies of any depth, with several parents per member and with cycles.
 
-All functions take edges (``dimension``, ``parent``, ``child``, ``weight``) and so handle several
+The functions take edges (``dimension``, ``parent``, ``child``, ``weight``) and so handle several
 hierarchies in one pass. Each step joins paths to paths and doubles the depth covered, so a
 hierarchy of depth *d* takes about log2(*d*) steps. Only the links between nodes take part in
 these steps; the far more numerous links to leaves are added once at the end.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cubeloom.operators.frames import union_all
 from cubeloom.operators.joins import lookup
-from cubeloom.sources.scratch import materialize
+from cubeloom.sources.scratch import local_rows, materialize
 
 _PAIR = ("dimension", "ancestor", "descendant")
 _EDGE_AS_PAIR = ("dimension", "parent AS ancestor", "child AS descendant")
@@ -19,6 +19,7 @@ _DEPTH = "head.depth + tail.depth AS depth"
 _FACTOR = "head.factor * tail.factor AS factor"
 # Most hierarchies are done after two steps. A plan triples in size with each one.
 _STEPS_PER_WRITE = 2
+_LEVELS_PER_WRITE = 6
 
 
 def descendants(edges: DataFrame) -> DataFrame:
@@ -36,16 +37,39 @@ def names_on_cycles(edges: DataFrame) -> DataFrame:
     return _closed(_shortest_paths(inner))
 
 
-def factors(edges: DataFrame) -> DataFrame:
+def subtree(edges: DataFrame, root: str) -> DataFrame:
+    """Each ``member`` that one name reaches, itself included. Only that subtree is walked."""
+    links = materialize(edges.selectExpr("parent AS member", "child"))
+    reached = local_rows(edges.sparkSession, [(root, True)], "member string, is_new boolean")
+    while True:
+        levels = [reached.where("is_new").select("member")]
+        for _ in range(_LEVELS_PER_WRITE):
+            below = links.join(levels[-1], "member", "left_semi")
+            levels.append(below.selectExpr("child AS member"))
+        known = union_all([reached.select("member"), *levels[1:-1]]).selectExpr("*", "false AS new")
+        marked = known.unionByName(levels[-1].selectExpr("*", "true AS new"))
+        reached = materialize(marked.groupBy("member").agg(F.expr("bool_and(new) AS is_new")))
+        if reached.where("is_new").isEmpty():
+            return reached.select("member")
+
+
+def factors(edges: DataFrame, also: Column | None = None) -> DataFrame:
     """With which ``factor`` each childless ``descendant`` counts in each ``ancestor``.
 
-    The factor adds up, over all paths that repeat no name, the product of their weights.
+    The factor adds up, over all paths that repeat no name, the product of their weights. ``also``
+    is a condition on the result's columns that admits nodes which hold figures of their own.
+    Those count in their ancestors as well, and once in themselves.
     """
     inner, outer = _split(edges)
     between_nodes = _summed(_weighted_paths(inner.where("parent <> child")))
     last_steps = outer.selectExpr(*_EDGE_AS_PAIR, "weight AS factor")
-    to_leaves = last_steps.unionByName(_chain(between_nodes, last_steps, _FACTOR))
-    return materialize(_summed(to_leaves))
+    paths = [last_steps, _chain(between_nodes, last_steps, _FACTOR)]
+    if also is not None:
+        nodes = inner.unionByName(outer).selectExpr(
+            "dimension", "parent AS ancestor", "parent AS descendant", "1D AS factor"
+        )
+        paths += [between_nodes.where(also), nodes.where(also).distinct()]
+    return materialize(_summed(union_all(paths)))
 
 
 def paths_from(roots: DataFrame, edges: DataFrame) -> DataFrame:

@@ -22,6 +22,8 @@ _INSPECTED_FILES = 500
 # Salts are hashed to partitions, so it takes several per partition to fill them evenly.
 _SALTS_PER_PARTITION = 8
 
+HotValues = Callable[[], Sequence[str]]
+
 
 def lookup(
     rows: DataFrame,
@@ -30,7 +32,7 @@ def lookup(
     how: str = "left",
     *,
     nulls_match: bool = False,
-    hot_values: Callable[[], Sequence[str]] | None = None,
+    hot_values: HotValues | None = None,
 ) -> DataFrame:
     """Equi-join ``rows`` to ``table``, keeping the columns of ``rows`` first and in order.
 

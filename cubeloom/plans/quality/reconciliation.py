@@ -5,9 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cubeloom.axes import COORDINATES, MEASURE
 from cubeloom.cube import Cube, Source
 from cubeloom.functions.values import rounded
-from cubeloom.operators import closure
 from cubeloom.operators.cells import addressed, measures_to_scan, to_cells
-from cubeloom.operators.totals import TOTALLED_AXES, sum_into
+from cubeloom.operators.totals import TOTALLED_AXES, base_factors, sum_into
 from cubeloom.session import side_jobs
 from cubeloom.sources.scratch import materialize
 
@@ -24,11 +23,12 @@ def totals_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     stored, factors = side_jobs(
         spark,
         lambda: materialize(cube.on_leaves(totals, ["imputation"])),
-        lambda: closure.factors(cube.edges(*TOTALLED_AXES)),
+        lambda: base_factors(cube.edges(*TOTALLED_AXES)),
     )
     details = cube.base_cells(*measures_to_scan(stored.select(MEASURE)))
+    details = details.selectExpr(*COORDINATES, "value_num AS parts")
     return (
-        sum_into(stored, details.selectExpr(*COORDINATES, "value_num AS parts"), factors, ["parts"])
+        sum_into(stored, details, factors, ["parts"], cube.hot_members("ressource"))
         .withColumnRenamed("value_num", "stored_value")
         .withColumns(
             {

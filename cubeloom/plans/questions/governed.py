@@ -6,7 +6,7 @@ import re
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cubeloom.axes import LABELS, MEASURE, MEMBER_AXES, TECHNICAL
@@ -14,7 +14,7 @@ from cubeloom.cube import Cube, Source
 from cubeloom.functions.derived import IS_OVERPRODUCTION
 from cubeloom.functions.periods import MONTH_PATTERN, is_month
 from cubeloom.functions.text import quoted
-from cubeloom.measures import LEVELS, PRODUCTION, RATES
+from cubeloom.measures import DERIVED_RATIOS, LEVELS, ON_YEAR, ON_YEAR_TO_DATE, PRODUCTION, RATES
 from cubeloom.operators.cells import HAS_REAL_PERIOD, addressed
 from cubeloom.operators.joins import lookup
 from cubeloom.plans.versions.selection import default_version
@@ -55,7 +55,8 @@ def governed_question(
 
     Without a ``version`` the one in force on the date ``as_of`` is used, and every row names it.
     Totals and overproduction are left out. A request that would add up several measures, several
-    versions, day rates, or a running total over several months is refused with a ``ValueError``.
+    versions, rates, or a running total over several months is refused with a ``ValueError``. A
+    derived running total or forecast is read from the month's year-to-date period or year.
     """
     require_summable(measure, axis)
     _require_one_range(version, first_month, last_month)
@@ -65,9 +66,9 @@ def governed_question(
     version = version or default_version(cube, datetime.date.fromisoformat(str(as_of)))
     log.info("Summing %s in version %s", measure, version)
 
-    cells = cube.base_cells(measure).where(
+    cells = cube.on_leaves(cube.cells(measure)).where(
         (F.col("version_fpm") == version)
-        & F.col("periode").between(first_month, last_month)
+        & _periods_of(measure, first_month, last_month)
         & ~F.expr(IS_OVERPRODUCTION)
     )
     totals = cells.groupBy(axis, "version_fpm").agg(
@@ -82,12 +83,20 @@ def require_summable(measure: str, axis: str) -> None:
     """Raise a ``ValueError`` unless it makes sense to add the measure up along the axis."""
     if not isinstance(measure, str):
         raise ValueError("name exactly one measure: measures have different units")
-    if measure in RATES:
-        raise ValueError(f"{measure} is a rate and has no sum; divide production by days instead")
+    if measure in (*RATES, *DERIVED_RATIOS):
+        raise ValueError(f"{measure} is a rate and has no sum; divide one sum by another instead")
     if axis not in MEMBER_AXES:
         raise ValueError(f"the axis must be one of {MEMBER_AXES}, not {axis!r}")
 
 
+def _periods_of(measure: str, first_month: str, last_month: str) -> Column:
+    if measure in ON_YEAR_TO_DATE:
+        return F.col("periode") == f"{last_month}_YTD"
+    if measure in ON_YEAR:
+        return F.col("periode") == last_month[:4]
+    return is_month("periode") & F.col("periode").between(first_month, last_month)
+
+
 def _require_one_range(version: str | None, first_month: str, last_month: str) -> None:
     if not isinstance(version, str | None):
         raise ValueError("name at most one version: each restates the same months")

@@ -1,5 +1,7 @@
 """Utilisation, rates, headcount and the movement of people between projects and units."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from cubeloom.functions.text import quoted
 from cubeloom.functions.values import rounded, total
 from cubeloom.operators.components import connected_components
 from cubeloom.operators.frames import year_to_date
-from cubeloom.operators.joins import lookup
+from cubeloom.operators.joins import frequent_values, lookup
 from cubeloom.sources.scratch import materialize
 
 _YEAR = ("version_fpm", "annee")
@@ -241,7 +243,9 @@ def staffing_components(spark: SparkSession, source: Source) -> DataFrame:
     pooled = lookup(persons, labels, [*_YEAR, "ressource"]).selectExpr(
         *_YEAR, "ressource", "coalesce(component, ressource) AS pool_id", "n_anchored"
     )
+    pooled = materialize(pooled)
     sizes = pooled.groupBy(*_YEAR, "pool_id").agg(
         F.expr("count(*) AS n_persons"), F.expr("sum(n_anchored) AS n_imputations")
     )
-    return lookup(pooled, sizes, [*_YEAR, "pool_id"], "inner").drop("n_anchored")
+    large = partial(frequent_values, pooled, "pool_id")
+    return lookup(pooled, sizes, ["pool_id", *_YEAR], "inner", hot_values=large).drop("n_anchored")

@@ -1,11 +1,14 @@
 """Free SQL over the built tables."""
 
+import re
+import uuid
+
 from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cubeloom.cube import Source
-from cubeloom.plans.warehouse.build import as_warehouse, tables_of
+from cubeloom.cube import Cube, Source
+from cubeloom.plans.warehouse.tables import TABLES, compute_table
 from cubeloom.sources.warehouse import Warehouse
 
 ROWS_PER_SLICE = """
@@ -16,11 +19,8 @@ ORDER BY n_rows DESC, version_fpm NULLS LAST, periode NULLS LAST, indicateurs_an
 """
 
 # Statements written for other engines find today's period code with strftime, which Spark lacks.
-# This one knows %Y, %m and %d.
-_STRFTIME = """
-CREATE OR REPLACE TEMPORARY FUNCTION strftime(day DATE, pattern STRING) RETURNS STRING
-RETURN date_format(day, replace(replace(replace(pattern, '%Y', 'yyyy'), '%m', 'MM'), '%d', 'dd'))
-"""
+# These are its directives, each with the pattern by which Spark formats that part of a date.
+_DIRECTIVES = {"Y": "yyyy", "y": "yy", "m": "MM", "-m": "M", "d": "dd", "-d": "d", "j": "DDD"}
 
 
 def adhoc_sql(
@@ -31,28 +31,69 @@ def adhoc_sql(
 ) -> DataFrame:
     """The first page of a query's result, numbered, with the row count of the whole result.
 
-    Given extracts instead of a warehouse, this builds the tables first.
+    The query runs once: each partition of its result passes on its first page and its count.
+    Given extracts instead of a warehouse, the tables that it names are computed as it runs.
     """
-    result = run_query(as_warehouse(spark, source), statement)
-    row_no = (F.monotonically_increasing_id() + 1).cast("int")
-    total_rows = result.selectExpr("count(*)").scalar()
-    page = result.limit(page_size).coalesce(1).select(row_no.alias("row_no"), "*")
-    return page.select("*", total_rows.alias("total_rows"))
+    result = run_query(spark, source, statement)
+    plain = result.toDF(*(f"column_{no}" for no in range(len(result.columns))))
+    numbered = plain.selectExpr("monotonically_increasing_id() AS place", "struct(*) AS fields")
+    # The lower 33 bits of the id count the rows of a partition.
+    heads = (
+        numbered.withColumn("place", F.expr(f"if(place % {1 << 33} < {page_size}, place, NULL)"))
+        .groupBy("place")
+        .agg(F.expr("collect_list(nvl2(place, fields, NULL)) AS kept"), F.expr("count(*) AS size"))
+    )
+    page = heads.selectExpr(
+        "row_number() OVER (ORDER BY place NULLS LAST) AS row_no",
+        "kept",
+        "sum(size) OVER () AS total_rows",
+    ).where(F.col("row_no") <= page_size)
+    shown = page.selectExpr("row_no", "inline(kept)", "total_rows")
+    return shown.toDF("row_no", *result.columns, "total_rows")
 
 
-def run_query(warehouse: Warehouse, statement: str) -> DataFrame:
-    """Run a query that names the eight tables, with or without their schema.
+def run_query(spark: SparkSession, source: Source | Warehouse, statement: str) -> DataFrame:
+    """Run a query that names the tables of a warehouse, with or without their schema.
 
     The statement runs as a subquery, where Spark accepts nothing that could change a table.
     """
-    names = ", ".join(
-        f"{name} AS (TABLE {warehouse.qualified(name)})"
-        for name in tables_of(warehouse.spark, warehouse)
-    )
     query = statement.strip().rstrip(";")
-    if "strftime" in query.lower():
-        warehouse.spark.sql(_STRFTIME)
+    words = set(re.findall(r"\w+", query.lower()))
+    if "strftime" in words:
+        _define_strftime(spark)
+    views = {}
     try:
-        return warehouse.spark.sql(f"WITH {names} SELECT * FROM (\n{query}\n)")
+        for name, rows in _named_tables(spark, source, words).items():
+            views[name] = f"{name}_{uuid.uuid4().hex}"
+            rows.createTempView(views[name])
+        names = ", ".join(f"{name} AS (TABLE {view})" for name, view in views.items())
+        return spark.sql(f"{names and f'WITH {names}'} SELECT * FROM (\n{query}\n)")
     except ParseException as error:
         raise ValueError(f"the statement is not a single read-only query: {error}") from error
+    finally:
+        for view in views.values():
+            spark.catalog.dropTempView(view)
+
+
+def _named_tables(
+    spark: SparkSession, source: Source | Warehouse, words: set[str]
+) -> dict[str, DataFrame]:
+    if not isinstance(source, Warehouse):
+        cube = Cube.open(spark, source)
+        return {name: compute_table(name, cube) for name in TABLES if name in words}
+    built = source.table_names()
+    # Of a warehouse without any table all are asked for, so that the first one says what to do.
+    wanted = sorted(words & {*TABLES, *built}) if built else TABLES
+    return {name: source.table(name) for name in wanted}
+
+
+def _define_strftime(spark: SparkSession) -> None:
+    """Each directive is replaced by its value, so all other text stays as it is."""
+    text = "replace(pattern, '%%', chr(0))"
+    for directive, part in _DIRECTIVES.items():
+        text = f"replace({text}, '%{directive}', date_format(day, '{part}'))"
+    complaint = "raise_error('strftime does not know a directive in ' || pattern)"
+    spark.sql(
+        f"""CREATE OR REPLACE TEMPORARY FUNCTION strftime(day DATE, pattern STRING) RETURNS STRING
+        RETURN if(contains({text}, '%'), {complaint}, replace({text}, chr(0), '%'))"""
+    )

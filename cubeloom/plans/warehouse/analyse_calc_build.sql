@@ -43,8 +43,11 @@ WITH lines AS (
 ),
 accumulated AS (
     SELECT *,
-        sum(COLUMNS('^(prod_val_regie|jours_(produits_(regie|redresses)|imputes|consommes))$'))
-            OVER so_far AS "\1_ytd",
+        sum(prod_val_regie) OVER so_far AS prod_val_regie_ytd,
+        sum(jours_produits_regie) OVER so_far AS jours_produits_regie_ytd,
+        sum(jours_imputes) OVER so_far AS jours_imputes_ytd,
+        sum(jours_consommes) OVER so_far AS jours_consommes_ytd,
+        sum(jours_produits_redresses) OVER so_far AS jours_produits_redresses_ytd,
         sum(marge_ht) OVER so_far AS marge_ht_ytd,
         sum(marge_ht_regie) OVER so_far AS marge_ht_regie_ytd,
         sum(jours_ouvres) OVER so_far AS capacity,

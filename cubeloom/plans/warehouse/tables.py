@@ -3,9 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from cubeloom.axes import MEASURE
 from cubeloom.cube import Cube
 from cubeloom.operators.assertions import accepted_values, not_null
 from cubeloom.operators.cells import to_facts
@@ -35,8 +33,7 @@ def compute_table(
 ) -> DataFrame:
     """The rows of one table. The wide table gets its inputs from ``read_built``, if given."""
     if name == FACTS:
-        # Analyses read a few measures of dozens. Kept together, the others are skipped unread.
-        return to_facts(cube.rows).sortWithinPartitions(F.hash(MEASURE))
+        return to_facts(cube.rows)
     if name in DIMENSIONS:
         return with_member_type(cube.table(name))
     if read_built is None:
@@ -45,12 +42,15 @@ def compute_table(
     return wide_table(inputs.pop(FACTS), cube.with_tables(**inputs))
 
 
-def built_cube(warehouse: Warehouse) -> Cube:
-    """The built tables as the ``source`` of an analysis, in place of the extracts."""
+def built_cube(warehouse: Warehouse, facts: str = FACTS) -> Cube:
+    """The built tables as the ``source`` of an analysis, in place of the extracts.
+
+    ``facts`` may name another tall table of the warehouse, such as ``analyse_recalculated``.
+    """
 
     def read(name: str) -> DataFrame:
         if name == "cube_analyse":
-            return warehouse.table(FACTS)
+            return warehouse.table(facts)
         if name in DIMENSIONS:
             return warehouse.table(name).drop("type")
         raise ExtractError(f"{name} is not part of the warehouse; run this job on the extracts")

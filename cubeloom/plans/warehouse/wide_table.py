@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cubeloom.axes import LINE, SERIES
+from cubeloom.axes import LINE, SERIES, dimension_name
 from cubeloom.cube import Cube, Source
 from cubeloom.functions import derived
+from cubeloom.functions.periods import is_month
 from cubeloom.measures import WIDE_MEASURES
 from cubeloom.operators.cells import measure_columns, to_facts
 from cubeloom.operators.frames import same_year
@@ -43,15 +44,22 @@ _ACCUMULATED = (
 )
 
 
-def analyse_calc_build(spark: SparkSession, source: Source) -> DataFrame:
+def analyse_calc_build(spark: SparkSession, source: Source, strict: bool = False) -> DataFrame:
     """The wide table of 64 columns that most analyses of a forecast start from.
 
     A row per period and series holds the 27 stored measures, the attributes of its imputation
     and version, rates, adjusted days, margin, theoretical production, utilisation and running
     totals since January.
+
+    By default every period code of seven characters passes, quarters too, and a member whose
+    dimension rows disagree repeats its lines. With ``strict`` there is one row per real month
+    and series, with the greatest value of each attribute.
     """
     cube = Cube.open(spark, source)
-    return wide_table(to_facts(cube.rows), cube)
+    facts = to_facts(cube.rows)
+    if strict:
+        facts, cube = facts.where(is_month("periode")), _with_one_row_per_member(cube)
+    return wide_table(facts, cube)
 
 
 def monthly_pivot(spark: SparkSession, source: Source) -> DataFrame:
@@ -103,6 +111,19 @@ def _with_attributes(lines: DataFrame, cube: Cube) -> DataFrame:
     return lookup(dated, working_days.where("jours_ouvres > 0"), ["periode"])
 
 
+def _with_one_row_per_member(cube: Cube) -> Cube:
+    joined = {
+        "imputation": _IMPUTATION_ATTRIBUTES.values(),
+        "version_fpm": _VERSION_ATTRIBUTES.values(),
+        "periode": ["jours_ouvres"],
+    }
+    tables = {
+        dimension_name(axis): cube.members(axis, *attributes).withColumnRenamed(axis, "child")
+        for axis, attributes in joined.items()
+    }
+    return cube.with_tables(**tables)
+
+
 def _variants(cube: Cube, axis: str, attributes: dict[str, str]) -> DataFrame:
     renamed = (f"{attribute} AS {column}" for column, attribute in attributes.items())
     return cube.dimension(axis).selectExpr(f"child AS {axis}", *renamed).distinct()

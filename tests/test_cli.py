@@ -1,10 +1,12 @@
 """The command line."""
 
+import datetime
+
 import pytest
 
 from cubeloom.cli import main
 from cubeloom.jobs import all_jobs
-from tests.support import cell, entry, rows_of
+from tests.support import cell, entry, rows_of, version
 
 
 def test_help_lists_every_job(capsys):
@@ -22,6 +24,15 @@ def test_options_reach_the_job(spark, extracts, tmp_path):
     assert rows_of(spark.read.parquet(output), "imputation", "total") == [("P1", 4)]
 
 
+def test_a_question_defaults_to_the_version_in_force_today(spark, extracts, tmp_path):
+    this_year = datetime.date.today().year
+    versions = [version(f"{year}-01") for year in range(this_year - 1, this_year + 2)]
+    cells = [cell(v["annee"], version_fpm=v["child"], periode=v["currentmonth"]) for v in versions]
+    folder, output = extracts(cube_analyse=cells, dim_version_fpm=versions), str(tmp_path / "answer")
+    assert main(["governed_question", folder, "--output", output]) == 0
+    assert rows_of(spark.read.parquet(output), "total") == [(this_year,)]
+
+
 @pytest.mark.usefixtures("spark")
 def test_a_stream_runs_and_shows_its_result(extracts, capsys):
     folder = extracts(cube_updates=[entry(1, 0, 123.5)])

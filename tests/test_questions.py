@@ -42,7 +42,10 @@ def test_one_version_is_chosen_and_named(spark, folder, options, expected):
     [
         ({"measure": [measures.PRODUCTION, measures.BUDGET]}, "one measure"),
         ({"measure": measures.MONTHLY_RATE}, "is a rate"),
+        ({"measure": measures.DAY_RATE}, "is a rate"),
+        ({"measure": measures.THEORETICAL_RATE}, "is a rate"),
         ({"measure": measures.HEADCOUNT}, "single month"),
+        ({"measure": measures.PRODUCTION_TO_DATE}, "single month"),
         ({"version": ("FPM_2025_05", "FPM_2025_06")}, "one version"),
         ({"axis": "version_fpm"}, "axis"),
         ({"first_month": "2025"}, "range"),

@@ -5,6 +5,7 @@ import os
 from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from cubeloom import Cube, Warehouse
@@ -19,7 +20,7 @@ from cubeloom.plans.warehouse.tables import TABLES, built_cube
 from cubeloom.sources.extracts import ExtractError
 from cubeloom.sources.schemas import CUBE
 from cubeloom.sources.tables import MissingTableError, StoredTable
-from tests.support import assert_same_rows, cell, land, member, rows_of
+from tests.support import assert_same_rows, cell, land, member, plan_of, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -128,6 +129,30 @@ def test_adhoc_sql_can_format_a_date_as_a_period(spark, warehouse):
     statement = f"SELECT max(child) FROM dim_periode WHERE child = {month}"
     assert rows_of(adhoc_sql(spark, warehouse, statement)) == [(1, "2025-03", 1)]
 
+    patterns = ("%y-%m", "%Y-%m_YTD", "FPM_%Y_%m", "%-d%%d")
+    statement = "SELECT " + ", ".join(f"strftime(DATE '2025-03-09', '{text}')" for text in patterns)
+    formatted = ("25-03", "2025-03_YTD", "FPM_2025_03", "9%d")
+    assert rows_of(adhoc_sql(spark, warehouse, statement)) == [(1, *formatted, 1)]
+    with pytest.raises(Exception, match="does not know a directive in %Q"):
+        adhoc_sql(spark, warehouse, "SELECT strftime(current_date, '%Q')").collect()
+
+
+def test_adhoc_sql_runs_its_statement_once_on_the_tables_it_names(spark, exported):
+    assert plan_of(adhoc_sql(spark, exported)).count("FileScan") == 1
+
+
+def test_a_filter_on_one_version_skips_the_row_groups_of_most_others(
+    spark, test_data, tmp_path, settings
+):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    warehouse_build(spark, str(test_data / "sf0.001"), "by_version", str(tmp_path))
+    for name in ("analyse", "analyse_calc"):
+        files = [pq.read_table(path) for path in (tmp_path / name).rglob("*.parquet")]
+        versions = [file["version_fpm"].drop_null().to_pylist() for file in files]
+        [holder] = [listed for listed in versions if "FPM_2025_06" in listed]
+        assert holder == sorted(holder)
+        assert len(holder) < sum(map(len, versions)) / 2
+
 
 @pytest.mark.parametrize(
     "statement",

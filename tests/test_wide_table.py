@@ -59,3 +59,18 @@ def test_only_conflicting_attributes_repeat_a_line(spark, extracts):
     )
     found = rows_of(analyse_calc_build(spark, folder), "imputation", "bu")
     assert found == [("agreed", "U1"), ("disputed", "A"), ("disputed", "B")]
+
+
+def test_the_strict_table_has_one_row_per_real_month(spark, extracts):
+    amounts = {"2025-01": 100, "2025-02": 100, "2025-Q1": 200, "2025-13": 1}
+    folder = extracts(
+        cube_analyse=[cell(x, measures.REGIE_PRODUCTION, periode=p) for p, x in amounts.items()],
+        dim_imputation=[member("P1", "A", name="First"), member("P1", "B", name="Second")],
+    )
+    usual, strict = (analyse_calc_build(spark, folder, strict) for strict in (False, True))
+    assert usual.count() == 2 * len(amounts)
+    assert strict.columns == usual.columns
+    assert rows_of(strict, "periode", "imputation_name", "prod_val_regie_ytd") == [
+        ("2025-01", "Second", 100),
+        ("2025-02", "Second", 200),
+    ]

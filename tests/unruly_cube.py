@@ -71,7 +71,8 @@ def _periods(rng: random.Random) -> list[Record]:
         }
         parents = [quarter, f"{year}-06_YTD"] if number <= 6 else [quarter]
         rows += [member(quarter, year), *(member(month, p, **attributes) for p in parents)]
-    return [*rows, member("2025-04", "2025-Q2", jours_ouvres=18.0)]
+    days = [member("2025-03-14", "2025-03"), member("2025-05-02", "2025-05", "2")]
+    return [*rows, *days, member("2025-04", "2025-Q2", jours_ouvres=18.0)]
 
 
 def _versions() -> list[Record]:

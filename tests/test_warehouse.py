@@ -121,7 +121,7 @@ def test_adhoc_sql_can_walk_a_hierarchy(spark, warehouse):
         SELECT DISTINCT member FROM quarter ORDER BY member
     """
     members = [row.member for row in adhoc_sql(spark, warehouse, statement).collect()]
-    assert members == ["2025-04", "2025-05", "2025-06", "2025-Q2"]
+    assert members == ["2025-04", "2025-05", "2025-05-02", "2025-06", "2025-Q2"]
 
 
 def test_adhoc_sql_can_format_a_date_as_a_period(spark, warehouse):

@@ -16,10 +16,21 @@ from pyspark.sql import functions as F
 
 from cubeloom.llm.arrays import list_array, offsets_of
 from cubeloom.llm.counting import CountsOf, in_blocks, with_corpus_counts
-from cubeloom.llm.linking import distinct_sets, set_digests, similar_components
+from cubeloom.llm.linking import (
+    SKETCH_TYPE,
+    distinct_sets,
+    set_digests,
+    set_sketches,
+    similar_components,
+)
 from cubeloom.llm.shuffles import salted_lookup, settle
 from cubeloom.llm.words import shingles, split_words
 
+_PROFILE_COLUMNS = f"""
+    doc_id long, digest binary, size long, n_prefix long, typicality float,
+    tokens array<long>, sketch {SKETCH_TYPE}
+"""
+
 
 def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     """Each document's ``doc_id``, ``n_shingles`` and ``component_id``.
@@ -40,7 +51,7 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 75) -> Da
 
     profiles = settle(_profiles(docs, width, percent))
     sets = settle(
-        distinct_sets(profiles.where("n_prefix > 0"), "size", "n_prefix", "typicality", "tokens")
+        distinct_sets(profiles.where("n_prefix > 0"))
         .withColumn("id", F.col("first_doc"))
         .withColumn("keys", F.expr("slice(tokens, 1, int(n_prefix))"))
         .withColumn("traits", F.expr("struct(size, bigint(size(tokens)) AS n_shared)"))
@@ -73,6 +84,7 @@ def _profiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
         n_prefix = np.maximum(n_shared - least_overlap + 1, 0)
         kept = np.flatnonzero(is_shared & (n_prefix > 0)[rows])
         kept = kept[np.lexsort((tokens[kept], total[kept], rows[kept]))]
+        n_kept = n_shared * (n_prefix > 0)
         commonness = np.bincount(rows[kept], np.log(total[kept]), len(block))
         return pa.table(
             {
@@ -81,11 +93,9 @@ def _profiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 "size": size,
                 "n_prefix": n_prefix,
                 "typicality": (commonness / np.maximum(size, 1)).astype(np.float32),
-                "tokens": list_array(tokens[kept].view(int), offsets_of(n_shared * (n_prefix > 0))),
+                "tokens": list_array(tokens[kept].view(int), offsets_of(n_kept)),
+                "sketch": set_sketches(tokens[kept], n_kept),
             }
         )
 
-    columns = (
-        "doc_id long, digest binary, size long, n_prefix long, typicality float, tokens array<long>"
-    )
-    return with_corpus_counts(in_blocks(docs), keys_of, profile, columns)
+    return with_corpus_counts(in_blocks(docs), keys_of, profile, _PROFILE_COLUMNS)

@@ -16,15 +16,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cubeloom.llm.arrays import binary_array, mix, offsets_of
+from cubeloom.llm.arrays import binary_array, mix, offsets_of, owners, struct_array
 from cubeloom.llm.shuffles import salt, salted_lookup, settle
 from cubeloom.operators.components import connected_components
 from cubeloom.operators.joins import lookup
 
 # Lists are expanded in full once that takes no more pairs than this for each set on them.
-_AFFORDABLE_PAIRS = 32
+_AFFORDABLE_PAIRS = 256
 # A long list is cut into tiles of about this many entries, which different tasks work on.
 _TILE = 256
+_SKETCH_WORDS = 8
+_ENTRY = ("id", "component", "traits", "position")
+
+SKETCH_TYPE = f"struct<{', '.join(f'word{no}: long' for no in range(_SKETCH_WORDS))}>"
 
 MayLink = Callable[[Column, Column], Column]
 
@@ -36,9 +40,17 @@ def set_digests(tokens: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return binary_array(np.column_stack(sums).view(np.uint8), 16 * np.arange(len(offsets)))
 
 
-def distinct_sets(items: DataFrame, *columns: str) -> DataFrame:
-    """One row per ``digest``, with the ``columns`` that it determines and its ``first_doc``."""
-    kept = (F.any_value(name).alias(name) for name in columns)
+def set_sketches(tokens: np.ndarray, sizes: np.ndarray) -> pa.StructArray:
+    """For each set of distinct tokens, a bitmap in which every token has flipped one bit."""
+    words = np.zeros((_SKETCH_WORDS, len(sizes)), np.uint64)
+    places = (tokens >> 6) % _SKETCH_WORDS, owners(sizes)
+    np.bitwise_xor.at(words, places, np.uint64(1) << (tokens & 63))
+    return struct_array(**{f"word{no}": word.view(int) for no, word in enumerate(words)})
+
+
+def distinct_sets(items: DataFrame) -> DataFrame:
+    """One row per ``digest``, with its ``first_doc`` and the other columns, which it determines."""
+    kept = (F.any_value(name).alias(name) for name in items.drop("digest", "doc_id").columns)
     return items.groupBy("digest").agg(F.min("doc_id").alias("first_doc"), *kept)
 
 
@@ -47,7 +59,7 @@ def similar_components(sets: DataFrame, may_link: MayLink, percent: int) -> Data
 
     ``sets`` is read several times and has these further columns:
 
-    * ``size`` and ``tokens``; tokens that no other set has may be left out;
+    * ``size``, ``tokens`` and their ``sketch``; tokens that no other set has may be left out;
     * ``keys``, the lists that it is on, and ``traits``, what ``may_link`` needs to know;
     * ``group``: sets with equal keys and traits may share one, and are then listed once;
     * ``typicality``: the most typical set of a list is its first pivot.
@@ -55,117 +67,112 @@ def similar_components(sets: DataFrame, may_link: MayLink, percent: int) -> Data
     ``may_link`` takes two entries of one list, each with ``traits`` and the key's ``position``.
     For similar sets it must hold on at least one of the lists that they share.
     """
-    members = _link_to_pivots(sets, may_link, percent)
-    by_cell, entries = members.select("cell", "id"), _entries(_cells(members))
-    pairs_before = math.inf
+    links = _verified(_first_pairs(sets, may_link), sets, percent)
+    members = sets.selectExpr("id", "digest", "first_doc", "keys", "traits", "id AS component")
+    members = settle(_relabelled(members, connected_components(links)))
+    entries, pairs_before = _entries(members.drop("digest", "first_doc")), math.inf
     for attempt in count():
         lists = settle(_open_lists(entries))
         n_sets, n_pairs = lists.agg(F.sum("n_sets"), F.sum("n_pairs")).first()
         if not n_sets:
             break
-        entries = salted_lookup(entries, lists.select("key", "major", "tiles"), "key", "leader")
-        entries = settle(entries)
+        entries = settle(salted_lookup(entries, lists.drop("n_pairs"), "key", "id"))
         is_last = n_pairs <= _AFFORDABLE_PAIRS * n_sets or n_pairs > pairs_before / 2
         if is_last:
-            pairs = _crossing_pairs(entries, by_cell, may_link)
+            pairs = _crossing_pairs(entries, sets, may_link, percent)
         else:
-            pairs = _pivot_pairs(entries, F.xxhash64("key", "leader", F.lit(attempt)), may_link)
-        links = _verified(pairs, by_cell, sets, percent)
-        merges = connected_components(links.selectExpr("a_component AS a", "component AS b"))
+            pairs = _pivot_pairs(entries, F.xxhash64("key", "id", F.lit(attempt)), may_link)
+        links = _verified(pairs, sets, percent).selectExpr("a_component AS a", "b_component AS b")
+        merges = connected_components(links)
         members = _relabelled(members, merges)
         if is_last:
             break
-        entries, pairs_before = _relabelled(entries.drop("major", "tiles"), merges), n_pairs
-    return members.select("id", "digest", "first_doc", "component")
+        entries, pairs_before = _relabelled(entries.drop("major", "n_sets"), merges), n_pairs
+    return members.drop("keys", "traits")
 
 
-def _link_to_pivots(sets: DataFrame, may_link: MayLink, percent: int) -> DataFrame:
-    """Compare each set with the most typical set of its group and of each of its lists.
+def _first_pairs(sets: DataFrame, may_link: MayLink) -> DataFrame:
+    """Pair each group with the pivots of its lists and with itself, and expand it to its sets.
 
-    Adds the ``component`` so found and the ``cell``, the part of a group within one component.
+    A group goes by the id of its most typical set.
     """
-    members = sets.drop("tokens")
-    groups = members.withColumns({"cell": F.col("group"), "component": F.col("group")})
-    cells = _cells(groups)
-    across = _pivot_pairs(_entries(cells), -F.col("typicality"), may_link).select("a", "cell")
-    within = cells.where("n_sets > 1").selectExpr("leader AS a", "cell")
-    links = _verified(across.union(within), groups.select("cell", "id"), sets, percent)
-    members = _relabelled(members.withColumn("component", F.col("id")), connected_components(links))
-    return settle(members.withColumn("cell", F.xxhash64("group", "component")))
-
-
-def _cells(members: DataFrame) -> DataFrame:
     best = F.max(F.struct("typicality", "id"))
-    return members.groupBy("cell", "component", "keys", "traits").agg(
-        best["id"].alias("leader"),
-        best["typicality"].alias("typicality"),
-        F.count("*").alias("n_sets"),
+    groups = sets.groupBy(F.col("group").alias("component"), "keys", "traits").agg(
+        *(best[name].alias(name) for name in ("id", "typicality")), F.expr("count(*) AS n_sets")
     )
+    across = _pivot_pairs(_entries(groups.drop("n_sets")), F.col("typicality"), may_link)
+    within = groups.where("n_sets > 1").select("id", "component")
+    group_pairs = across.selectExpr("a", "b_component AS group").union(within)
+    pairs = lookup(group_pairs, sets.selectExpr("group", "id AS b"), ["group"], "inner")
+    return pairs.where("a <> b").drop("group")
 
 
-def _entries(cells: DataFrame) -> DataFrame:
-    return cells.select("*", F.posexplode("keys").alias("position", "key")).drop("keys")
+def _entries(sets: DataFrame) -> DataFrame:
+    return sets.select("*", F.posexplode("keys").alias("position", "key")).drop("keys")
 
 
 def _pivot_pairs(entries: DataFrame, rank: Column, may_link: MayLink) -> DataFrame:
-    """Pair each ``cell`` of a list with the set ``a`` that ranks first in the cell's share of it.
-
-    Lists are salted into shares, and the firsts of all shares meet in a share of their own.
-    """
-    entry = F.struct(rank.alias("rank"), "leader", "component", "traits", "position")
-    share = Window.partitionBy("key", "share")
-    return (
-        entries.withColumn("share", salt(entries, "leader"))
-        .withColumn("pivot", F.min(entry).over(share))
-        .withColumn("share", F.expr("if(pivot.leader = leader, -1, share)"))
-        .withColumn("pivot", F.min("pivot").over(share))
-        .where("pivot.component <> component")
-        .where(may_link(F.col("pivot"), F.struct("traits", "position")))
-        .selectExpr("pivot.leader AS a", "pivot.component AS a_component", "cell", "component")
-        .distinct()
+    """Pair the entry that ranks highest on each list with the entries of other components."""
+    pivots = entries.groupBy("key").agg(
+        F.max(F.struct(rank.alias("rank"), *_ENTRY)).alias("x"), F.expr("count(*) AS length")
     )
+    met = salted_lookup(entries, pivots.where("length > 1"), "key", "id")
+    met = met.select("x", F.struct(*_ENTRY).alias("y")).where("x.component <> y.component")
+    return _distinct_pairs(met, may_link)
 
 
 def _open_lists(entries: DataFrame) -> DataFrame:
     """The lists that span several components, each with the ``major`` one of them."""
     return (
         entries.groupBy("key", "component")
-        .agg(F.expr("sum(n_sets) AS size"), F.expr("count(*) AS n_entries"))
+        .agg(F.expr("count(*) AS size"))
         .groupBy("key")
         .agg(
             F.expr("max_by(component, size) AS major"),
             F.expr("sum(size) AS n_sets"),
             F.expr("double(sum(size) - max(size)) * sum(size) AS n_pairs"),
-            F.expr(f"ceil(sum(n_entries) / {_TILE}) AS tiles"),
         )
         .where("n_pairs > 0")
     )
 
 
-def _crossing_pairs(entries: DataFrame, by_cell: DataFrame, may_link: MayLink) -> DataFrame:
-    """Pair each set ``a`` outside a list's major component with the cells of other components."""
-    entry = F.struct("cell", "component", "traits", "position")
+def _crossing_pairs(
+    entries: DataFrame, sets: DataFrame, may_link: MayLink, percent: int
+) -> DataFrame:
+    """Pair each set outside a list's major component with the sets of other components.
+
+    Each bit in which two sketches differ stands for a token that only one of the sets has. That
+    rules out most pairs within the join, and never a similar one.
+    """
+    sketches = sets.selectExpr("id", "size", "size - size(tokens) AS n_own", "sketch")
+    entries = lookup(entries, sketches, ["id"], "inner")
+    entry, tiles = F.struct(*_ENTRY, "size", "n_own", "sketch"), f"ceil(n_sets / {_TILE})"
     minor = entries.where("component <> major").select(
-        "key", F.expr("explode(sequence(0, tiles - 1)) AS tile"), entry.alias("minor")
+        "key", F.expr(f"explode(sequence(0, {tiles} - 1)) AS tile"), entry.alias("x")
     )
-    everyone = entries.withColumn("tile", F.pmod("cell", "tiles"))
-    cells = (
+    everyone = entries.select(
+        "key", F.expr(f"pmod(xxhash64(id), {tiles}) AS tile"), entry.alias("y"), "major"
+    )
+    bits = (f"bit_count(x.sketch.word{no} ^ y.sketch.word{no})" for no in range(_SKETCH_WORDS))
+    least_difference = " + ".join(["x.n_own", "y.n_own", *bits])
+    met = (
         lookup(minor, everyone, ["key", "tile"], "inner")
-        .where("component = major OR minor.component < component")
-        .where(may_link(F.col("minor"), entry))
-        .selectExpr("minor.cell AS a_cell", "minor.component AS a_component", "cell", "component")
-        .distinct()
+        .where("y.component = major OR x.component < y.component")
+        .where(f"{100 + percent} * ({least_difference}) <= {100 - percent} * (x.size + y.size)")
     )
-    return lookup(cells, by_cell.toDF("a_cell", "a"), ["a_cell"], "inner").drop("a_cell")
+    return _distinct_pairs(met, may_link)
+
+
+def _distinct_pairs(met: DataFrame, may_link: MayLink) -> DataFrame:
+    columns = ("x.id AS a", "x.component AS a_component", "y.id AS b", "y.component AS b_component")
+    return met.where(may_link(F.col("x"), F.col("y"))).selectExpr(*columns).distinct()
 
 
-def _verified(pairs: DataFrame, by_cell: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Expand each pair's ``cell`` into its sets ``b``, and keep those that are similar to ``a``."""
-    pairs = lookup(pairs, by_cell.toDF("cell", "b"), ["cell"], "inner")
-    pairs = settle(pairs.where("a <> b").drop("cell"))
-    contents = F.struct("size", "tokens")
-    pairs = salted_lookup(pairs, sets.select("id", contents).toDF("a", "x"), "a", "b")
-    pairs = lookup(pairs, sets.select("id", contents).toDF("b", "y"), ["b"], "inner")
+def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose sets ``a`` and ``b`` are similar."""
+    contents = sets.select("id", F.struct("size", "tokens"))
+    pairs = salted_lookup(settle(pairs), contents.toDF("a", "x"), "a", "b")
+    pairs = lookup(pairs, contents.toDF("b", "y"), ["b"], "inner")
     overlap = "bigint(size(array_intersect(x.tokens, y.tokens)))"
     return pairs.where(f"{100 + percent} * {overlap} >= {percent} * (x.size + y.size)")
 

@@ -30,13 +30,19 @@ from cubeloom.llm.arrays import (
     struct_array,
 )
 from cubeloom.llm.counting import CountsOf, in_blocks, with_corpus_counts
-from cubeloom.llm.linking import distinct_sets, set_digests, similar_components
+from cubeloom.llm.linking import (
+    SKETCH_TYPE,
+    distinct_sets,
+    set_digests,
+    set_sketches,
+    similar_components,
+)
 from cubeloom.llm.shuffles import salted_lookup, settle
 from cubeloom.llm.words import Words, shingles, split_words, word_bounds
 
-_PARAGRAPH_COLUMNS = """
+_PARAGRAPH_COLUMNS = f"""
     doc_id long, start long, end long, digest binary, size long, typicality float,
-    tokens array<long>, keys array<long>, traits struct<size: long, n_own: long, sketch: long>
+    tokens array<long>, sketch {SKETCH_TYPE}, keys array<long>
 """
 
 
@@ -181,33 +187,32 @@ class _Signer:
         for row, multiplier in enumerate(multipliers):
             band = row // self.rows_per_band
             keys[band] = mix(keys[band] + np.minimum.reduceat(tokens * multiplier, first))
-        sketch = np.bitwise_xor.reduceat(is_shared.astype(np.uint64) << (tokens >> 58), first)
-        n_own = size - np.diff(shared_offsets)
         return {
             "digest": set_digests(tokens, size),
             "size": size,
             "typicality": (np.add.reduceat(np.log1p(frequency), first) / size).astype(np.float32),
             "tokens": list_array(tokens[is_shared].view(int), shared_offsets),
+            "sketch": set_sketches(tokens[is_shared], np.diff(shared_offsets)),
             "keys": list_array(keys.T.ravel().view(int), self.bands * np.arange(len(offsets))),
-            "traits": struct_array(size=size, n_own=n_own, sketch=sketch.view(int)),
         }
 
 
 def _repeats(docs: DataFrame, signer: _Signer) -> DataFrame:
     """The paragraphs whose component reaches a document with a smaller id."""
+    percent = signer.percent
 
     def may_link(first: Column, second: Column) -> Column:
-        """Each bit in which two sketches differ stands for a shingle that only one set has."""
-        x, y, percent = first.traits, second.traits, signer.percent
-        least_difference = x.n_own + y.n_own + F.bit_count(x.sketch.bitwiseXOR(y.sketch))
-        return (100 + percent) * least_difference <= (100 - percent) * (x.size + y.size)
+        """Both sets must have enough shingles that are not their document's own."""
+        shared = F.least(first.traits.n_shared, second.traits.n_shared).cast("long")
+        return (100 + percent) * shared >= percent * (first.traits.size + second.traits.size)
 
     paragraphs = settle(
         with_corpus_counts(in_blocks(docs), signer.keys_of, signer.paragraphs, _PARAGRAPH_COLUMNS)
     )
-    sets = distinct_sets(paragraphs, "size", "typicality", "tokens", "keys", "traits")
-    sets = settle(sets.withColumn("id", F.monotonically_increasing_id()))
-    members = similar_components(sets.withColumn("group", F.col("id")), may_link, signer.percent)
+    sets = distinct_sets(paragraphs.drop("start", "end")).selectExpr(
+        "*", "monotonically_increasing_id() AS id", "struct(size, size(tokens) AS n_shared) AS traits"
+    )
+    members = similar_components(settle(sets).withColumn("group", F.col("id")), may_link, percent)
     keepers = members.groupBy("component").agg(F.min("first_doc").alias("keeper"))
     keepers = salted_lookup(members, keepers, "component", "id").select("digest", "keeper")
     places = paragraphs.select("doc_id", "start", "end", "digest")

@@ -1,8 +1,11 @@
 """Operators that prepare text corpora for training language models.
 
 Nothing else in the library imports this package. Unless an operator says otherwise, it takes
-documents with a unique, non-null integer ``doc_id`` and a ``text``, reads a null text as empty,
-returns no rows for an empty table, and replaces input columns that bear the name of its results.
+documents with an integer ``doc_id`` and a ``text``, reads a null text as empty, returns no rows
+for an empty table, and replaces input columns that bear the name of its results.
+
+A ``doc_id`` names one text. Repeated rows stay repeated and get the same result. A row without an
+id is no document: operators that compare documents leave it out of the comparison.
 """
 
 import sys

@@ -63,7 +63,7 @@ CountsOf = Callable[[np.ndarray, np.ndarray], Counts]
 
 def in_blocks(docs: DataFrame, counted: Column | None = None) -> Blocks:
     """Deal documents evenly into blocks. Only those for which ``counted`` holds add to counts."""
-    rows = docs.select(
+    rows = docs.where("doc_id IS NOT NULL").select(
         F.col("doc_id").cast("long"),
         F.nvl("text", F.lit("")).alias("text"),
         (F.lit(True) if counted is None else counted.eqNullSafe(True)).alias("is_counted"),

@@ -39,7 +39,8 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 75) -> Da
     distinct shingles of ``width`` words, as 64-bit hashes; a shorter text is one shingle. Two
     documents link if the intersection of their sets is at least ``percent`` of the union, ties
     included. The component is the least ``doc_id`` that links reach. A text that is null or has
-    no words has an empty set and links with nothing. Other columns are ignored.
+    no words has an empty set and links with nothing. A repeated row is returned as often as it
+    comes, and one without an id not at all. Other columns are ignored.
     """
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("the width must be at least 1 and the percent in (0, 100]")

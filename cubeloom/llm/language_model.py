@@ -35,8 +35,8 @@ def score_documents(
 
     Returns ``doc_id``, ``n_words``, ``log10_score``, ``perplexity`` and ``matches``: how many
     words were matched by an n-gram of no, one, two and more words. A text that is null or has no
-    words scores 0 and has a null perplexity. Other columns are ignored. ``passes`` trades time
-    for local disk and changes no result.
+    words scores 0 and has a null perplexity. A repeated row counts as a copy; rows without an id
+    and other columns are ignored. ``passes`` trades time for local disk and changes no result.
     """
     if order < 1 or not 0 < backoff <= 1:
         raise ValueError("the order must be at least 1 and the backoff in (0, 1]")

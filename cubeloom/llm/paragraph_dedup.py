@@ -59,7 +59,8 @@ def remove_repeated_paragraphs(
 
     Adds ``removed_spans``, half-open ranges of the original text's words, and
     ``n_removed_words``. Every row and all other columns are kept. A text without repeats, null
-    and empty included, is unchanged, and so are repeats within a single document.
+    and empty included, is unchanged, and so are repeats within a single document and rows
+    without an id. Rows with the same id are one document and lose the same spans.
     """
     if not 1 < width <= min_words or not 0 < percent <= 100:
         raise ValueError("the width must be from 2 to min_words and the percent in (0, 100]")
@@ -210,7 +211,9 @@ def _repeats(docs: DataFrame, signer: _Signer) -> DataFrame:
         with_corpus_counts(in_blocks(docs), signer.keys_of, signer.paragraphs, _PARAGRAPH_COLUMNS)
     )
     sets = distinct_sets(paragraphs.drop("start", "end")).selectExpr(
-        "*", "monotonically_increasing_id() AS id", "struct(size, size(tokens) AS n_shared) AS traits"
+        "*",
+        "monotonically_increasing_id() AS id",
+        "struct(size, size(tokens) AS n_shared) AS traits",
     )
     members = similar_components(settle(sets).withColumn("group", F.col("id")), may_link, percent)
     keepers = members.groupBy("component").agg(F.min("first_doc").alias("keeper"))
@@ -224,20 +227,23 @@ def _cut(texts: pa.Array, repeats: pa.ListArray, shortest: int) -> pa.StructArra
     data, offsets = flat_bytes(texts)
     remains, spans = [None] * len(texts), [[] for _ in range(len(texts))]
     for row in np.flatnonzero(np.diff(offsets)):
+        text = data[offsets[row] : offsets[row + 1]]
+        starts, ends = word_bounds(text, np.array([0, len(text)]))
         first, last = merged_spans(*repeats[row].values.flatten().to_numpy().reshape(-1, 2).T)
-        merged = zip(first.tolist(), last.tolist(), strict=True)
+        merged = zip(first.tolist(), last.clip(max=len(starts)).tolist(), strict=True)
         spans[row] = [(start, end) for start, end in merged if end - start >= shortest]
         if spans[row]:
-            remains[row] = _without_words(data[offsets[row] : offsets[row + 1]], spans[row])
+            remains[row] = _without_words(text, starts, ends, spans[row])
     span_type = pa.struct({"start": pa.int64(), "end": pa.int64()})
     return struct_array(
         text=pa.array(remains, pa.binary()), spans=pa.array(spans, pa.list_(span_type))
     )
 
 
-def _without_words(text: np.ndarray, spans: list[tuple[int, int]]) -> bytes:
+def _without_words(
+    text: np.ndarray, starts: np.ndarray, ends: np.ndarray, spans: list[tuple[int, int]]
+) -> bytes:
     """Drop each span with the blanks on one side of it, so that no two lines become one."""
-    starts, ends = word_bounds(text, np.array([0, len(text)]))
     next_start, previous_end = np.append(starts, len(text)), np.insert(ends, 0, 0)
     is_kept = np.ones(len(text), bool)
     for first, last in spans:

@@ -1,6 +1,6 @@
 """Keeping the shuffles of corpus jobs even and short-lived."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cubeloom.operators.frames import shuffle_partitions
@@ -23,19 +23,14 @@ def settle(rows: DataFrame) -> DataFrame:
         conf.set(_RELEASE_SHUFFLES, before)
 
 
-def salt(rows: DataFrame, *columns: str) -> Column:
-    """One of as many values as there are shuffle partitions; the same when a task is retried."""
-    return F.pmod(F.xxhash64(*columns), F.lit(shuffle_partitions(rows)))
-
-
 def salted_lookup(
     rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner"
 ) -> DataFrame:
     """Join ``rows``, in which any key may be hot, to a table with one row per key.
 
     Every key is salted, and a table row is repeated only for the salts that occur with its key.
-    ``rows`` is read twice.
+    The salt hashes ``spread_by``, so a retried task repeats it. ``rows`` is read twice.
     """
-    rows = rows.withColumn("_salt", salt(rows, spread_by))
+    rows = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows))))
     repeated = rows.select(key, "_salt").distinct().join(table, key)
     return rows.join(repeated, [key, "_salt"], how).drop("_salt")

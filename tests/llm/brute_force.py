@@ -55,9 +55,9 @@ def repeated_bytes(texts: Texts, length: int = 50) -> list[tuple]:
             if window in seen:
                 removed[at : at + length] = b"\1" * length
         seen.update(windows)
-        stretches = [list(at) for gone, at in groupby(range(len(data)), removed.__getitem__) if gone]
+        cuts = [list(at) for gone, at in groupby(range(len(data)), removed.__getitem__) if gone]
         kept = bytes(byte for byte, gone in zip(data, removed, strict=True) if not gone)
-        results.append((doc_id, kept, [(at[0], at[-1] + 1) for at in stretches]))
+        results.append((doc_id, kept, [(at[0], at[-1] + 1) for at in cuts]))
     return results
 
 
@@ -95,6 +95,7 @@ def substring_distance(pattern: Sequence, text: Sequence) -> int:
     for symbol in text:
         before, column = column, [0]
         for row, wanted in enumerate(pattern):
-            column.append(min(before[row] + (symbol != wanted), before[row + 1] + 1, column[-1] + 1))
+            replaced = before[row] + (symbol != wanted)
+            column.append(min(replaced, before[row + 1] + 1, column[-1] + 1))
         best = min(best, column[-1])
     return best

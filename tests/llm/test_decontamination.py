@@ -47,7 +47,7 @@ def test_edited_items_are_found_up_to_the_budget(spark, rng, bytes_per_pass):
 def test_odd_rows(spark, rng):
     question = "Which river flows through the old town of Évora?"
     unspaced = "".join(map(chr, range(0x4E00, 0x4E14)))
-    items = [(1, question), (1, question), (None, unspaced), (3, None), (4, ""), (5, "one"), (6, "?")]
+    items = [(1, question), (1, question), (None, unspaced), *enumerate([None, "", "one", "?"], 3)]
     benchmark = local_rows(spark, items, ITEM_COLUMNS)
     leaking = {
         -1: (f"{prose(rng, 50_000)} -- {question.upper().replace(' ', ', ')}", [(1, 0)]),
@@ -58,7 +58,7 @@ def test_odd_rows(spark, rng):
     cases = leaking | {no: (text, []) for no, text in enumerate(ODD_TEXTS)}
     docs = documents(spark, {no: text for no, (text, _) in cases.items()}, "leaks", "item_id")
     found = find_leaks(docs.coalesce(1), benchmark)
-    assert dict(rows_of(found, "doc_id", "leaks")) == {no: leaks for no, (_, leaks) in cases.items()}
+    assert rows_of(found, "doc_id", "leaks") == [(no, cases[no][1]) for no in sorted(cases)]
     assert "Exchange" not in plan_of(found)
     assert find_leaks(docs, benchmark.limit(0)).where("size(leaks) = 0").count() == len(cases)
     assert find_leaks(docs.limit(0), benchmark).isEmpty()

@@ -20,7 +20,7 @@ def test_anchors_are_the_kmers_whose_least_smer_is_at_an_edge(spark, rng, k, s):
     text = rng.choices(words(rng, 6), k=300)
     smers = [(text[at : at + s],) for at in range(len(text) - s + 1)]
     hashed = "xxhash64(transform(smer, word -> xxhash64(word)))"
-    inner = [h for (h,) in local_rows(spark, smers, "smer array<string>").selectExpr(hashed).collect()]
+    inner = local_rows(spark, smers, "smer array<string>").selectExpr(hashed).collect()
     windows = [inner[at : at + k - s + 1] for at in range(len(text) - k + 1)]
     expected = [at for at, window in enumerate(windows) if min(window) in (window[0], window[-1])]
 

@@ -9,7 +9,7 @@ from tests.llm.corpus import edited, prose
 from tests.support import rows_of
 
 
-def write_corpus(folder, texts: list[str | None], good_ids: range, items: list[str]) -> str:
+def write_corpus(folder, texts: list[str | None], good: range, items: list[str]) -> str:
     n_docs = len(texts)
     tables = {
         "documents": {
@@ -20,7 +20,7 @@ def write_corpus(folder, texts: list[str | None], good_ids: range, items: list[s
             "n_chars": pa.array([len(text or "") for text in texts], pa.int64()),
             "score": pa.repeat("extra", n_docs),
         },
-        "labels": {"doc_id": pa.array(good_ids, pa.int64()), "quality": pa.repeat(1, len(good_ids))},
+        "labels": {"doc_id": pa.array(good, pa.int64()), "quality": pa.repeat(1, len(good))},
         "benchmark": {"item_id": pa.repeat(1, len(items)), "text": pa.array(items, pa.string())},
     }
     for name, columns in tables.items():

@@ -22,7 +22,8 @@ def test_held_out_accuracy(spark, test_data):
     for doc_id, row in scored.items():
         assert row.held_out == (zlib.crc32(str(doc_id).encode()) % 5 == 0)
         assert 0 <= row.score <= 1 and row.predicted == (row.score >= 0.3)
-    unseen = [row for row in generated(test_data, "labels", "sf0.1") if scored[row["doc_id"]].held_out]
+    labels = generated(test_data, "labels", "sf0.1")
+    unseen = [row for row in labels if scored[row["doc_id"]].held_out]
     for quality in (0, 1):
         verdicts = [scored[row["doc_id"]].predicted for row in unseen if row["quality"] == quality]
         assert verdicts.count(quality) >= 0.95 * len(verdicts)

@@ -26,9 +26,12 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least ``doc_id`` of each group of similar documents, and all without words."""
+    """Keep the least ``doc_id`` of each group of similar documents, and a repeated row once.
+
+    Documents without words or without an id are in no group, and stay.
+    """
     copies = jaccard_components(docs).where("component_id <> doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*DOCUMENT_COLUMNS)
+    return docs.join(copies, "doc_id", "left_anti").select(*DOCUMENT_COLUMNS).distinct()
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -99,11 +99,11 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
                 "--built", metavar="SCHEMA", help="the source is the location of this built schema"
             )
             command.add_argument(
-                "--facts", default=FACTS, help="the built table to read as the cube; default: analyse"
+                "--facts", default=FACTS, help="with --built, the tall table to read as the cube"
             )
         for parameter in list(parameters.values())[2:]:
             if _is_question(job) and parameter.name in _DATED_OPTIONS:
-                command.add_argument(_flag(parameter), help="default: by the version in force today")
+                command.add_argument(_flag(parameter), help="default: by today's version")
             else:
                 _add_option(command, parameter)
     return parser

@@ -26,13 +26,13 @@ def day_rate_model(spark: SparkSession, source: Source, version: str = "FPM_2025
     rate that is not held out is learned from; a robust loss keeps typing errors from dominating.
     """
     assignments = materialize(_assignments(Cube.open(spark, source), version))
-    rows = assignments.selectExpr("*", "if(held_out, NULL, ln(known_rate)) AS label", "1D AS weight")
+    label = "if(held_out, NULL, ln(known_rate)) AS label"
+    rows = assignments.selectExpr("*", label, "1D AS weight")
     features = ["title", "organisation", "sous_traitant", "forfait_regie"]
     fitted = regress(rows.where("label IS NOT NULL"), rows, features, 0.0, huber=_USUAL_ERROR)
     trust = f"nvl2(label, {_USUAL_ERROR}D / greatest(abs(label - prediction), {_USUAL_ERROR}D), 0)"
-    premiums = fitted.groupBy("client_id").agg(
-        F.expr(f"sum({trust} * (label - prediction)) / (sum({trust}) + {_PREMIUM_PRIOR}) AS premium")
-    )
+    premium = f"sum({trust} * (label - prediction)) / (sum({trust}) + {_PREMIUM_PRIOR})"
+    premiums = fitted.groupBy("client_id").agg(F.expr(premium).alias("premium"))
     return lookup(fitted, premiums, ["client_id"]).selectExpr(
         "ressource",
         "imputation",

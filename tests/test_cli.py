@@ -28,7 +28,8 @@ def test_a_question_defaults_to_the_version_in_force_today(spark, extracts, tmp_
     this_year = datetime.date.today().year
     versions = [version(f"{year}-01") for year in range(this_year - 1, this_year + 2)]
     cells = [cell(v["annee"], version_fpm=v["child"], periode=v["currentmonth"]) for v in versions]
-    folder, output = extracts(cube_analyse=cells, dim_version_fpm=versions), str(tmp_path / "answer")
+    folder = extracts(cube_analyse=cells, dim_version_fpm=versions)
+    output = str(tmp_path / "answer")
     assert main(["governed_question", folder, "--output", output]) == 0
     assert rows_of(spark.read.parquet(output), "total") == [(this_year,)]
 

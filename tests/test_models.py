@@ -214,9 +214,9 @@ def test_one_title_with_very_different_rates_is_learned_in_full(spark, extracts)
     staff = {f"{unit}{no}": unit for unit in rates for no in range(12)}
     folder = extracts(
         cube_analyse=[
-            cell(value, measure, ressource=person, organisation=unit)
+            cell(rates[unit], measure, ressource=person, organisation=unit)
             for person, unit in staff.items()
-            for measure, value in ((measures.PRODUCED_DAYS, 1), (measures.MONTHLY_RATE, rates[unit]))
+            for measure in (measures.PRODUCED_DAYS, measures.MONTHLY_RATE)
         ],
         dim_ressource=[member(person, poste="Analyst") for person in staff],
         dim_organisation=[member(unit) for unit in rates],

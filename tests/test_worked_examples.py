@@ -75,7 +75,10 @@ def test_finance_reports(spark, extracts):
     project = {"is_projet": "1", "bu": "U1"}
     folder = extracts(
         cube_analyse=[
-            *(cell(500), cell(200, periode="2025-04"), cell(400, m.BUDGET), cell(70, m.REGIE_MARGIN)),
+            cell(500),
+            cell(200, periode="2025-04"),
+            cell(400, m.BUDGET),
+            cell(70, m.REGIE_MARGIN),
             *(cell(x, measure, imputation="lot", ressource="ext") for measure, x in on_lot.items()),
         ],
         dim_imputation=[

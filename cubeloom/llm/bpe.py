@@ -177,11 +177,14 @@ def _byte_alphabet() -> dict[int, int]:
 @lru_cache(maxsize=1)
 def _character_classes() -> np.ndarray:
     """The class of every code point, in the Unicode version of the ``tokenizers`` library."""
-    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
     classes = np.full(0x110000, _OTHER, np.uint8)
-    for kind, others in ((_LETTER, r"\P{L}+"), (_NUMBER, r"\P{N}+"), (_SPACE, r"\S+")):
-        members = normalizers.Replace(Regex(others), "").normalize_str(everything)
-        classes[np.frombuffer(members.encode("utf-32-le"), "<u4")] = kind
+    is_character = np.ones(len(classes), bool)
+    is_character[0xD800:0xE000] = False
+    for points in np.array_split(np.flatnonzero(is_character).astype("<u4"), 64):
+        characters = points.tobytes().decode("utf-32-le")
+        for kind, others in ((_LETTER, r"\P{L}+"), (_NUMBER, r"\P{N}+"), (_SPACE, r"\S+")):
+            members = normalizers.Replace(Regex(others), "").normalize_str(characters)
+            classes[np.frombuffer(members.encode("utf-32-le"), "<u4")] = kind
     return classes
 
 

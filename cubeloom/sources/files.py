@@ -1,6 +1,6 @@
 """File operations that DataFrames do not offer, on any file system that Spark can reach.
 
-This is the only module that talks to Hadoop directly. Nothing in it deletes.
+This is the only module that talks to Hadoop directly.
 """
 
 from collections.abc import Sequence
@@ -51,6 +51,10 @@ class Files:
         if self._fs.exists(target) or not self._fs.rename(self._path(source), target):
             raise OSError(f"cannot move {source} to {destination}")
 
+    def delete(self, folder: str) -> None:
+        """Delete a folder and its contents. Only for scratch folders that this run created."""
+        self._fs.delete(self._path(folder), True)
+
     def write_text(self, path: str, text: str) -> None:
         """Write a small UTF-8 file."""
         stream = self._fs.create(self._path(path))

@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextvars import ContextVar
 from functools import cache
 from typing import Any
 
@@ -12,6 +13,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cubeloom.session import is_single_machine
+from cubeloom.sources.files import Files
+
+_own_steps: ContextVar[list[str]] = ContextVar("own_steps")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -43,9 +47,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "stage")
     rows.write.parquet(folder)
+    _own_steps.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def without_steps(job: Callable[[], DataFrame]) -> DataFrame:
+    """Run a job that ends by materializing its result, and delete the steps that led to it.
+
+    Only folders that :func:`materialize` created during this call, in this thread, are deleted.
+    """
+    folders: list[str] = []
+    token = _own_steps.set(folders)
+    try:
+        result = job()
+    finally:
+        _own_steps.reset(token)
+    for folder in folders[:-1]:
+        Files(result.sparkSession, folder).delete(folder)
+    _own_steps.get([]).extend(folders[-1:])
+    return result
+
+
 def local_rows(spark: SparkSession, rows: Sequence[Sequence[Any]], ddl: str) -> DataFrame:
     """A few Python rows as a DataFrame that is evaluated without Python workers."""
     schema = StructType.fromDDL(ddl)

@@ -2,13 +2,14 @@
 
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 
 from cubeloom.sources.extracts import ExtractError, read_extract
 from cubeloom.sources.schemas import CUBE
-from cubeloom.sources.scratch import local_rows, scratch_folder
+from cubeloom.sources.scratch import local_rows, materialize, scratch_folder, without_steps
 from cubeloom.sources.tables import KeyedTable, MissingTableError, PartitionedTable, StoredTable
 from tests.support import cell, land, plan_of, rows_of, stored_rows, to_arrow, under_headers
 
@@ -101,6 +102,19 @@ def test_upserts_keep_the_newest_row_through_compaction(spark, tmp_path):
     assert rows_of(table.read_matching(probes.limit(0))) == []
 
 
+def test_a_job_deletes_its_own_steps_and_nothing_else(spark):
+    frames = [materialize(spark.range(3))]
+
+    def job():
+        for _ in range(2):
+            frames.append(materialize(frames[-1].selectExpr("id + 1 AS id")))
+        return frames[-1]
+
+    assert rows_of(without_steps(job)) == [(2,), (3,), (4,)]
+    files = [Path(urlparse(frame.inputFiles()[0]).path) for frame in frames]
+    assert [file.exists() for file in files] == [True, False, True]
+
+
 def test_a_cluster_needs_a_shared_checkpoint_folder():
     cluster = Mock()
     cluster.sparkContext.master = "yarn"

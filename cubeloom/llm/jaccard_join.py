@@ -25,6 +25,7 @@ from cubeloom.llm.linking import (
 )
 from cubeloom.llm.shuffles import salted_lookup, settle
 from cubeloom.llm.words import shingles, split_words
+from cubeloom.sources.scratch import without_steps
 
 _PROFILE_COLUMNS = f"""
     doc_id long, digest binary, size long, n_prefix long, typicality float,
@@ -44,7 +45,10 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 75) -> Da
     """
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("the width must be at least 1 and the percent in (0, 100]")
+    return without_steps(lambda: settle(_components(docs, width, percent)))
 
+
+def _components(docs: DataFrame, width: int, percent: int) -> DataFrame:
     def may_link(first: Column, second: Column) -> Column:
         """From their first common shingle on, both sets must have enough shingles left."""
         left = F.least(*(entry.traits.n_shared - entry.position for entry in (first, second)))

@@ -39,6 +39,7 @@ from cubeloom.llm.linking import (
 )
 from cubeloom.llm.shuffles import salted_lookup, settle
 from cubeloom.llm.words import Words, shingles, split_words, word_bounds
+from cubeloom.sources.scratch import without_steps
 
 _PARAGRAPH_COLUMNS = f"""
     doc_id long, start long, end long, digest binary, size long, typicality float,
@@ -65,14 +66,15 @@ def remove_repeated_paragraphs(
     if not 1 < width <= min_words or not 0 < percent <= 100:
         raise ValueError("the width must be from 2 to min_words and the percent in (0, 100]")
     signer = _Signer(min_words, width, percent, *tune_bands(percent / 100, recall))
-    spans = _repeats(docs, signer).groupBy("doc_id")
-    spans = settle(spans.agg(F.collect_list(F.array("start", "end")).alias("removed_spans")))
+    spans = without_steps(lambda: settle(_repeats(docs, signer)))
     shortest = math.ceil(min_words * percent / 100)
 
     @F.arrow_udf("text binary, spans array<struct<start: long, end: long>>")
     def cut(texts: pa.Array, repeats: pa.Array) -> pa.Array:
         return _cut(texts, repeats, shortest)
 
+    # Otherwise a later filter on the result makes Spark cut every text twice.
+    cut = cut.asNondeterministic()
     affected_text = F.when(F.col("removed_spans").isNotNull(), F.col("text"))
     kept = docs.drop("removed_spans", "n_removed_words")
     return (
@@ -199,7 +201,7 @@ class _Signer:
 
 
 def _repeats(docs: DataFrame, signer: _Signer) -> DataFrame:
-    """The paragraphs whose component reaches a document with a smaller id."""
+    """For each document, its paragraphs whose component reaches a document with a smaller id."""
     percent = signer.percent
 
     def may_link(first: Column, second: Column) -> Column:
@@ -219,7 +221,12 @@ def _repeats(docs: DataFrame, signer: _Signer) -> DataFrame:
     keepers = members.groupBy("component").agg(F.min("first_doc").alias("keeper"))
     keepers = salted_lookup(members, keepers, "component", "id").select("digest", "keeper")
     places = paragraphs.select("doc_id", "start", "end", "digest")
-    return salted_lookup(places, keepers, "digest", "doc_id").where("keeper < doc_id")
+    return (
+        salted_lookup(places, keepers, "digest", "doc_id")
+        .where("keeper < doc_id")
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.array("start", "end")).alias("removed_spans"))
+    )
 
 
 def _cut(texts: pa.Array, repeats: pa.ListArray, shortest: int) -> pa.StructArray:

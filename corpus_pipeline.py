@@ -15,6 +15,7 @@ from cubeloom.llm.paragraph_dedup import remove_repeated_paragraphs
 from cubeloom.llm.quality import fit_quality_model, score_quality
 from cubeloom.llm.queries import read_table, trusted_documents
 from cubeloom.llm.shuffles import settle
+from cubeloom.sources.scratch import without_steps
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -67,7 +68,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``, each to the stored Parquet result of the one before."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
-    return docs
+
+    def all_stages() -> DataFrame:
+        docs = read_table(spark, sf_dir, "documents")
+        for _, stage in STAGES:
+            docs = settle(stage(spark, docs, sf_dir))
+        return docs
+
+    return without_steps(all_stages)

@@ -6,7 +6,8 @@ substrings, and consecutive windows with one anchor form a segment. Segments who
 other document has cannot hold a repeat and stay where they are. The others are shuffled by
 anchor; the segments of an anchor get a suffix array, in which equal windows are neighbours.
 
-Hashes only decide where bytes go. What is removed is decided by comparing the bytes.
+Anchors only decide where bytes go; what is removed is decided by comparing the bytes. Of equal
+texts, and of equal segments, one is searched on behalf of all.
 """
 
 from dataclasses import dataclass
@@ -34,7 +35,7 @@ from cubeloom.llm.arrays import (
     struct_array,
 )
 from cubeloom.llm.counting import CountsOf, in_blocks, with_corpus_counts
-from cubeloom.llm.shuffles import settle
+from cubeloom.llm.shuffles import salted_lookup, settle
 from cubeloom.llm.suffix_array import suffix_arrays
 
 _SEGMENT_COLUMNS = "doc_id long, start int, end int, anchor long, bytes binary, shard int"
@@ -60,12 +61,16 @@ def remove_repeated_bytes(
     """
     if length < 8:
         raise ValueError("the length must be at least 8 bytes")
-    blocks = in_blocks(docs)
+    copies = settle(_whole_copies(docs, length))
+    # A row without text tells a block to skip a copy, which spares the texts a second shuffle.
+    notices = copies.selectExpr("doc_id", "'' AS text", "false AS is_text")
+    blocks = in_blocks(notices.union(docs.selectExpr("doc_id", "text", "true")), F.col("is_text"))
     search = _Search(length, blocks.count, hot_anchor, segments_per_array)
     spans = settle(
         with_corpus_counts(blocks, search.anchors, search.shared_segments, _SEGMENT_COLUMNS)
         .groupBy("shard")
         .applyInArrow(lambda shard: search.repeats(shard), "doc_id long, start int, end int")
+        .unionByName(copies)
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("start", "end")).alias("removed_spans"))
     )
@@ -82,6 +87,20 @@ def remove_repeated_bytes(
     )
 
 
+def _whole_copies(docs: DataFrame, length: int) -> DataFrame:
+    """The spans of the texts that an earlier document has in full; only that one is searched."""
+    texts = docs.selectExpr("doc_id", "octet_length(text) AS end", "unhex(sha2(text, 256)) AS digest")
+    texts = settle(texts.where(F.col("end") >= length))
+    firsts = texts.groupBy("digest").agg(F.expr("min(doc_id) AS first"), F.expr("count(*) AS n"))
+    copies = salted_lookup(texts, firsts.where("n > 1"), "digest", "doc_id").where("first < doc_id")
+    return copies.selectExpr("doc_id", "0 AS start", "end")
+
+
+def _searched_bytes(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    is_copy = pc.is_in(block["doc_id"], block["doc_id"].filter(pc.invert(block["is_counted"])))
+    return flat_bytes(pc.if_else(is_copy, "", block["text"]))
+
+
 @dataclass(frozen=True)
 class _Search:
     """The steps that run in tasks. A segment without bytes is known to be repeated throughout."""
@@ -93,11 +112,11 @@ class _Search:
 
     def anchors(self, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """The anchor and the row of every segment of a block."""
-        return self._segments(*flat_bytes(block["text"]))[:2]
+        return self._segments(*_searched_bytes(block))[:2]
 
     def shared_segments(self, block: pa.Table, counts_of: CountsOf) -> pa.Table:
         """The segments whose anchor another document has too, each addressed to a shard."""
-        data, offsets = flat_bytes(block["text"])
+        data, offsets = _searched_bytes(block)
         anchors, rows, starts, sizes = self._segments(data, offsets)
         counts = counts_of(anchors, rows)
         shared = np.flatnonzero(counts.elsewhere)

@@ -53,7 +53,8 @@ def remove_repeated_bytes(
     Adds ``kept``, the remaining bytes, which may cut a character in two, and ``removed_spans``,
     the maximal half-open ranges that went. Every row and all other columns are kept. Of equal
     texts only the first stays, unless they are shorter than ``length``; a null text is empty,
-    and repeats within one document stay.
+    and repeats within one document stay. Rows with the same id are one document and lose the
+    same spans, and a row without an id loses nothing.
 
     The last two parameters change no result. An anchor with more than ``hot_anchor`` segments
     would overload a task, and one with more than ``segments_per_array`` different segments makes
@@ -89,7 +90,8 @@ def remove_repeated_bytes(
 
 def _whole_copies(docs: DataFrame, length: int) -> DataFrame:
     """The spans of the texts that an earlier document has in full; only that one is searched."""
-    texts = docs.selectExpr("doc_id", "octet_length(text) AS end", "unhex(sha2(text, 256)) AS digest")
+    digest = F.unhex(F.sha2("text", 256)).alias("digest")
+    texts = docs.select("doc_id", F.octet_length("text").alias("end"), digest)
     texts = settle(texts.where(F.col("end") >= length))
     firsts = texts.groupBy("digest").agg(F.expr("min(doc_id) AS first"), F.expr("count(*) AS n"))
     copies = salted_lookup(texts, firsts.where("n > 1"), "digest", "doc_id").where("first < doc_id")
@@ -200,7 +202,8 @@ class _Search:
         """The spans of the windows whose first document is not their own."""
         holders = segments.group_by("anchor", use_threads=False).aggregate([("doc_id", "min_max")])
         is_shared = pc.not_equal(*holders["doc_id_min_max"].combine_chunks().flatten())
-        segments = segments.filter(pc.is_in(segments["anchor"], holders["anchor"].filter(is_shared)))
+        shared_anchors = holders["anchor"].filter(is_shared)
+        segments = segments.filter(pc.is_in(segments["anchor"], shared_anchors))
         segments = segments.sort_by([("anchor", "ascending"), ("doc_id", "ascending")])
 
         # Equal segments enter the suffix array once, on behalf of their first document.
@@ -302,6 +305,7 @@ def _cut(texts: pa.Array, repeats: pa.ListArray) -> pa.StructArray:
     rows = owners(repeats.value_lengths().fill_null(0).to_numpy())
     spans = _merged(_span_table(rows, *(edge.to_numpy() for edge in repeats.flatten().flatten())))
     rows, starts, ends = (column.to_numpy().astype(int) for column in spans.columns)
+    starts, ends = (np.minimum(edge, np.diff(offsets)[rows]) for edge in (starts, ends))
     edges = np.column_stack((starts, ends)) + offsets[rows, None]
     stretches = np.diff(edges.ravel(), prepend=0, append=len(data))
     is_kept = (np.arange(len(stretches)) % 2 == 0).repeat(stretches)

@@ -27,6 +27,8 @@ from cubeloom.llm.text_signals import SIGNALS, text_signals
 _SIZE = len(SIGNALS) + 1
 # The step lengths that one pass over the data tries side by side.
 _STEPS = (0.0, 0.25, 1.0, 3.0)
+# A ranking that fits the noise of few trusted documents makes the prior come out too low.
+_SHRINKAGE = 16
 _RATIO_BINS = np.linspace(-1, 3, 401)
 
 
@@ -64,7 +66,8 @@ def fit_quality_model(
     variances = np.diag(np.diag(corpus_moments) - corpus_moments[-1] ** 2 + 1e-6)
 
     # Least squares gives the ratio of trusted to corpus density, which ranks and starts the search.
-    ratio = np.linalg.solve(corpus_moments + variances / math.sqrt(sizes[0]), trusted_moments[-1])
+    shrinkage = _SHRINKAGE / math.sqrt(sizes[0]) * variances
+    ratio = np.linalg.solve(corpus_moments + shrinkage, trusted_moments[-1])
     prior = _estimate_prior(examples, ratio) if prior is None else prior
     start = 4 * (prior * ratio - np.eye(_SIZE)[-1] / 2)
     *weights, bias = _minimise(examples, sizes, prior, start, ridge * variances, max_passes)

@@ -31,6 +31,8 @@ _SYMBOLS = "#$%&*+<=>@[\\]^_`{|}~"
 # Shares are taken of this many words more than a text has, so that a few words prove little.
 _DAMPING_WORDS = 4
 _PHRASE_WORDS = 4
+# Repeated words are counted within stretches this long, or length alone would look repetitive.
+_STRETCH_WORDS = 128
 
 
 def text_signals(texts: pa.Array) -> np.ndarray:
@@ -45,7 +47,9 @@ def text_signals(texts: pa.Array) -> np.ndarray:
     found["line_starts"] = np.bincount(rows[np.setdiff1d(breaks, words.offsets)], minlength=n_texts)
     is_doubled = (hashes[1:] == hashes[:-1]) & (rows[1:] == rows[:-1])
     found["doubled_words"] = np.bincount(rows[1:][is_doubled], minlength=n_texts)
-    found["repeated_words"], found["commonest_word"] = _repeats(hashes, rows, n_texts)
+    stretches = (np.arange(len(rows)) - words.offsets[rows]).view(np.uint64) // _STRETCH_WORDS
+    found["repeated_words"], _ = _repeats(hashes + (stretches << 40), rows, n_texts)
+    _, found["commonest_word"] = _repeats(hashes, rows, n_texts)
     phrases = shingles(hashes, words.offsets[:-1], words.counts, _PHRASE_WORDS)
     found["repeated_phrases"], _ = _repeats(*phrases, n_texts)
     found["brevity"] = np.full(n_texts, _DAMPING_WORDS)

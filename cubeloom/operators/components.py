@@ -8,7 +8,7 @@ collected, so a hub costs no more than any other node.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cubeloom.operators.joins import lookup
@@ -33,18 +33,30 @@ def connected_components(links: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def _large_star(links: DataFrame, by: Sequence[str]) -> DataFrame:
     """Hand each node's greater neighbours to its least neighbour. Links have ``a`` above ``b``."""
-    lowest = links.groupBy(*by, F.expr("a AS b")).agg(F.expr("min(b) AS lowest"))
-    return lookup(links, lowest, [*by, "b"]).selectExpr(
+    return _with_lowest(links, by, "b", "left").selectExpr(
         *by, "a", "coalesce(lowest, b) AS b", "lowest IS NOT NULL AS is_moved"
     )
 
 
 def _small_star(links: DataFrame, by: Sequence[str]) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
-    lowest = links.groupBy(*by, "a").agg(F.expr("min(b) AS lowest"))
     return (
-        lookup(links, lowest, [*by, "a"], "inner")
+        _with_lowest(links, by, "a", "inner")
         .groupBy(*by, F.expr("if(b = lowest, a, b) AS a"), "lowest")
         .agg(F.expr("bool_or(is_moved OR b <> lowest) AS is_moved"))
         .withColumnRenamed("lowest", "b")
     )
+
+
+def _with_lowest(links: DataFrame, by: Sequence[str], end: str, how: str) -> DataFrame:
+    """Add ``lowest``, the least lesser neighbour of one end of each link.
+
+    The join is on a struct so that it does not inherit the partitioning of the aggregation.
+    Only then can adaptive execution split the links of a hub over several tasks.
+    """
+
+    def place(node: str) -> Column:
+        return F.struct(*by, F.col(node).alias("node")).alias("place")
+
+    lowest = links.groupBy(*by, "a").agg(F.expr("min(b) AS lowest")).select(place("a"), "lowest")
+    return lookup(links.select("*", place(end)), lowest, ["place"], how).drop("place")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cubeloom.definitions import sql_definitions
 from cubeloom.jobs import all_jobs
+from cubeloom.operators.components import _small_star
 from cubeloom.operators.joins import frequent_values, lookup
 from cubeloom.operators.ranking import median_deviations, standings
 from cubeloom.operators.timeline import validity_spans
@@ -65,6 +66,21 @@ def test_an_aggregation_on_the_key_does_not_stop_the_split_of_a_skewed_join(skew
     assert "skew=true" in plan_of(sums)
 
 
+def test_the_links_of_a_hub_are_split_over_tasks(spark, settings):
+    settings(
+        NO_BROADCAST
+        | {
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        }
+    )
+    mostly_one_node = "60000 + if(id % 6 = 0, id, 0) AS a"
+    links = spark.range(0, 60_000, numPartitions=8).selectExpr(mostly_one_node, "id AS b")
+    step = _small_star(links.withColumn("is_moved", F.lit(False)), [])
+    assert len(step.collect()) == 60_000
+    assert "skew=true" in plan_of(step)
+
+
 @pytest.mark.parametrize(
     "name",
     ["analyse_calc_build", "person_scorecard", "load_cube_csv", "stream_closed_month_alerts"],

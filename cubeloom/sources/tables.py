@@ -5,7 +5,9 @@ Earlier folders are never modified, so a job may read a table while it replaces
 that are under way keep their files. A table has one writer at a time.
 """
 
+import operator
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,7 @@ from cubeloom.sources.scratch import local_rows, scratch_folder
 _MARKER = "_COMMITTED"
 _FULL = "full"
 _PATCH = "patch"
+_FEW_PROBES = 500
 
 
 class MissingTableError(LookupError):
@@ -174,14 +177,16 @@ class KeyedTable(StoredTable):
     def read_matching(self, probes: DataFrame) -> DataFrame:
         """The current rows that agree with any row of ``probes``, whose columns are some keys.
 
-        The range of each of those columns reaches the scan, so a small batch reads little.
-        ``probes`` is read several times, and its nulls match nothing.
+        The values of a few probes reach the scan as filters, and of many their ranges, so a small
+        batch reads little. ``probes`` is read several times, and its nulls match nothing.
         """
-        names = probes.columns
-        bounds = probes.agg(*(F.array(F.min(name), F.max(name)) for name in names)).first()
-        layers = self._layers()
-        for name, (low, high) in zip(names, bounds, strict=True):
-            layers = [layer.where(F.col(name).between(low, high)) for layer in layers]
+        names, few = probes.columns, probes.take(_FEW_PROBES + 1)
+        if len(few) <= _FEW_PROBES:
+            filters = [F.col(name).isin(list({row[name] for row in few})) for name in names]
+        else:
+            bounds = probes.agg(*(F.array(F.min(name), F.max(name)) for name in names)).first()
+            filters = [F.col(name).between(*ends) for name, ends in zip(names, bounds, strict=True)]
+        layers = (layer.where(reduce(operator.and_, filters)) for layer in self._layers())
         probes = probes.distinct()
         return self._newest([lookup(layer, probes, names, "left_semi") for layer in layers])
 

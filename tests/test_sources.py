@@ -102,6 +102,16 @@ def test_upserts_keep_the_newest_row_through_compaction(spark, tmp_path):
     assert rows_of(table.read_matching(probes.limit(0))) == []
 
 
+@pytest.mark.parametrize(("n_probes", "pushed"), [(2, "In(n, "), (600, "LessThanOrEqual(n,1198)")])
+def test_the_keys_of_a_batch_reach_the_scan(spark, tmp_path, settings, n_probes, pushed):
+    settings({"spark.sql.maxMetadataStringLength": "5000"})
+    table = KeyedTable(spark, str(tmp_path), "n long", ["n"])
+    table.replace(spark.range(5000).toDF("n"))
+    matching = table.read_matching(spark.range(0, 2 * n_probes, 2).toDF("n"))
+    assert matching.count() == n_probes
+    assert pushed in plan_of(matching)
+
+
 def test_a_job_deletes_its_own_steps_and_nothing_else(spark):
     frames = [materialize(spark.range(3))]
 

@@ -34,7 +34,7 @@ def adhoc_sql(
     The query runs once: each partition of its result passes on its first page and its count.
     Given extracts instead of a warehouse, the tables that it names are computed as it runs.
     """
-    result = run_query(spark, source, statement)
+    result = _run_query(spark, source, statement)
     plain = result.toDF(*(f"column_{no}" for no in range(len(result.columns))))
     numbered = plain.selectExpr("monotonically_increasing_id() AS place", "struct(*) AS fields")
     # The lower 33 bits of the id count the rows of a partition.
@@ -52,7 +52,7 @@ def adhoc_sql(
     return shown.toDF("row_no", *result.columns, "total_rows")
 
 
-def run_query(spark: SparkSession, source: Source | Warehouse, statement: str) -> DataFrame:
+def _run_query(spark: SparkSession, source: Source | Warehouse, statement: str) -> DataFrame:
     """Run a query that names the tables of a warehouse, with or without their schema.
 
     The statement runs as a subquery, where Spark accepts nothing that could change a table.

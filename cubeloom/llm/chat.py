@@ -9,8 +9,9 @@ trees, none larger than the token budget.
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
-from itertools import chain, groupby
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cubeloom.llm.arrays import portions
+from cubeloom.llm.arrays import flat_bytes, portions
 from cubeloom.llm.bpe import Encoder, load_vocabulary
 
 # The template: what stands before and after the text of each role, and of any other role.
@@ -107,33 +108,19 @@ def read_conversations(trees: DataFrame, tokenizer_file: str | None = None) -> D
     the loss mask, both without escapes.
     """
     vocabulary = load_vocabulary(tokenizer_file)
-    template, pieces = Template(map(bytes.decode, vocabulary.specials)), vocabulary.pieces
+    template = Template(special.decode() for special in vocabulary.specials)
+    pieces = pa.array(vocabulary.pieces, pa.binary())
     schema = to_arrow_schema(StructType.fromDDL(CONVERSATION_COLUMNS))
 
-    def read(tree: dict, conv_id: int, node: int) -> dict:
-        spans = tree["nodes"][node]["attends"]
-        seen = (at for span in spans for at in range(span["start"], span["end"]))
-        stretches = [
-            (has_loss, b"".join([pieces[tree["token_ids"][at]] for at in stretch]).decode())
-            for has_loss, stretch in groupby(seen, tree["loss_mask"].__getitem__)
-        ]
-        formatted = "".join(text for _, text in stretches)
-        return {
-            "conv_id": conv_id,
-            "formatted": formatted,
-            "turns": template.parse(formatted),
-            "loss_texts": [template.unescape(text) for has_loss, text in stretches if has_loss],
-        }
-
     def conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             tokens, members = (
                 pc.list_value_length(batch[name]).to_numpy().astype(int)
                 for name in ("token_ids", "conversations")
             )
-            for portion in portions(tokens * members, 1 << 18):
-                rows = batch[portion].to_pylist()
-                found = [read(tree, **end) for tree in rows for end in tree["conversations"]]
+            for portion in portions(tokens * members, 1 << 19):
+                some = batch[portion].to_struct_array()
+                found = [row for tree in some for row in _read_tree(tree, template, pieces)]
                 yield pa.RecordBatch.from_pylist(found, schema)
 
     needed = trees.select("token_ids", "loss_mask", "nodes", "conversations")
@@ -151,12 +138,14 @@ class Template:
         marks = [mark for pair in MARKS.values() for mark in pair]
         controls = [*marks, ROLE_START, TEXT_START, TEXT_END, *special_tokens]
         self._control = re.compile(f"({'|'.join(map(re.escape, controls))})")
-        codes = sorted({str(ord(control[0])) for control in [*controls, "&"]})
-        self._escaped = re.compile(f"&#({'|'.join(codes)});")
+        self._initials = sorted({control[0] for control in [*controls, "&"]})
+        self._escaped = re.compile(f"&#({'|'.join(str(ord(first)) for first in self._initials)});")
         self._unsafe = re.compile(f"(?={self._control.pattern}|{self._escaped.pattern}).", re.S)
 
     def escape(self, text: str) -> str:
         """The text without any control string."""
+        if not any(initial in text for initial in self._initials):
+            return text
         return self._unsafe.sub(lambda found: f"&#{ord(found[0])};", text)
 
     def unescape(self, text: str) -> str:
@@ -185,9 +174,8 @@ class Template:
 class _Tree:
     """A prefix tree that grows in depth-first order, with the path to its newest node."""
 
-    token_ids: list[int] = field(default_factory=list)
-    position_ids: list[int] = field(default_factory=list)
-    loss_mask: list[bool] = field(default_factory=list)
+    size: int = 0
+    columns: list[tuple[np.ndarray, ...]] = field(default_factory=list)
     nodes: list[tuple[int, int, list[tuple[int, int]]]] = field(default_factory=list)
     conversations: list[tuple[int, int]] = field(default_factory=list)
     path: list[tuple[Turn, int]] = field(default_factory=list)
@@ -197,11 +185,11 @@ class _Tree:
     ) -> bool:
         """Whether the tree is empty, or shares a turn with the conversation and can hold it."""
         shared = self._shared(turns)
-        added = sum(len(part) for turn in tokens[shared:] for part in turn)
+        added = sum(len(token_ids) for token_ids, _ in tokens[shared:])
         return not self.conversations or (
             shared > 0
             and len(self.conversations) < max_conversations
-            and (not added or len(self.token_ids) + added <= max_tokens)
+            and (not added or self.size + added <= max_tokens)
         )
 
     def add(self, conv_id: int, turns: Sequence[Turn], tokens: Sequence) -> None:
@@ -214,21 +202,25 @@ class _Tree:
 
     def as_row(self) -> dict:
         """The tree, named after its least conversation."""
-        return vars(self) | {"tree_id": min(self.conversations)[0]}
+        tokens = map(np.concatenate, zip(*self.columns, strict=True))
+        return {
+            "tree_id": min(self.conversations)[0],
+            **dict(zip(("token_ids", "position_ids", "loss_mask"), tokens, strict=True)),
+            "nodes": self.nodes,
+            "conversations": self.conversations,
+        }
 
     def _shared(self, turns: Sequence[Turn]) -> int:
         depth = min(len(turns), len(self.path))
         return next((at for at in range(depth) if turns[at] != self.path[at][0]), depth)
 
-    def _add_node(self, turn: Turn, opening: list, text: list, closing: list) -> None:
+    def _add_node(self, turn: Turn, token_ids: np.ndarray, loss_mask: np.ndarray) -> None:
         attends = list(self.nodes[self.path[-1][1]][2]) if self.path else []
         position = sum(end - start for start, end in attends)
-        start = len(self.token_ids)
-        self.token_ids += opening + text + closing
-        end = len(self.token_ids)
-        self.position_ids += range(position, position + end - start)
-        is_answer = turn[0] == "assistant"
-        self.loss_mask += [False] * len(opening) + [is_answer] * len(text) + [False] * len(closing)
+        position_ids = np.arange(position, position + len(token_ids), dtype=np.int32)
+        self.columns.append((token_ids, position_ids, loss_mask))
+        start = self.size
+        self.size = end = start + len(token_ids)
         follows_parent = attends and attends[-1][1] == start
         attends.append((attends.pop()[0] if follows_parent else start, end))
         self.path.append((turn, len(self.nodes)))
@@ -238,12 +230,42 @@ class _Tree:
 def _tokenized(
     batch: pa.RecordBatch, template: Template, encoder: Encoder
 ) -> Iterator[tuple[int, list[Turn], list]]:
-    """Each conversation's id, its turns, and the tokens of the three parts of every turn."""
+    """Each conversation's id, its turns, and the token ids and loss mask of every turn."""
     paths = [[(turn["role"], turn["text"]) for turn in row] for row in batch["turns"].to_pylist()]
     distinct = list(dict.fromkeys(turn for path in paths for turn in path))
-    parts = [part for turn in distinct for part in template.render(*turn)]
-    lists = chain.from_iterable(encoder.encode(pa.array(parts)))
-    encoded = [ids.values.to_numpy().tolist() for ids in lists]
-    tokens = {turn: encoded[3 * at : 3 * at + 3] for at, turn in enumerate(distinct)}
+    parts = pa.array([part for turn in distinct for part in template.render(*turn)])
+    encoded = pa.concat_arrays(encoder.encode(parts))
+    ids, offsets = encoded.values.to_numpy(), encoded.offsets.to_numpy()
+    has_loss = [flag for role, _ in distinct for flag in (False, role == "assistant", False)]
+    mask = np.repeat(has_loss, np.diff(offsets))
+    tokens = {
+        turn: (ids[start:end], mask[start:end])
+        for turn, (start, end) in zip(distinct, pairwise(offsets[::3].tolist()), strict=True)
+    }
     for conv_id, path in zip(batch["conv_id"].to_pylist(), paths, strict=True):
         yield conv_id, path, [tokens[turn] for turn in path]
+
+
+def _read_tree(tree: pa.StructScalar, template: Template, pieces: pa.Array) -> Iterator[dict]:
+    """The conversations of one tree. Its tokens are decoded once for all of them."""
+    data, offsets = flat_bytes(pieces.take(tree["token_ids"].values))
+    changes = np.diff(np.asarray(tree["loss_mask"].values), prepend=False, append=False)
+    loss_spans = changes.nonzero()[0].reshape(-1, 2)
+
+    def text(start: int, end: int) -> str:
+        return data[offsets[start] : offsets[end]].tobytes().decode()
+
+    for member in tree["conversations"].as_py():
+        attends = tree["nodes"][member["node"]]["attends"].as_py()
+        spans = [(span["start"], span["end"]) for span in attends]
+        formatted = "".join(text(*span) for span in spans)
+        yield {
+            "conv_id": member["conv_id"],
+            "formatted": formatted,
+            "turns": template.parse(formatted),
+            "loss_texts": [
+                template.unescape(text(*span))
+                for first, last in loss_spans[:, 0].searchsorted(spans)
+                for span in loss_spans[first:last]
+            ],
+        }

@@ -6,13 +6,14 @@ its states. Each task puts the distinct words of a portion of text into a trie,
 states depth first and reads every word's tokens back along its path. Nothing is shuffled.
 """
 
+import gc
 import json
 import math
 import os
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,7 @@ _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 # The English endings that byte-level tokenizers treat as words of their own.
 _CONTRACTION = re.compile(rb"'(?:s|t|re|ve|m|ll|d)")
 # The more text shares a trie, the more prefixes are walked only once.
-_BYTES_PER_TRIE = 8 << 20
+_BYTES_PER_TRIE = 3 << 20
 # Two token ids make one number in this base, which is odd so that such numbers hash well.
 _PAIR_BASE = 10_000_019
 
@@ -204,14 +205,16 @@ class Encoder:
     """Encodes the texts of one task, remembering a bounded number of its earlier steps."""
 
     def __init__(self, vocabulary: Vocabulary):
+        # Workers are reused, and the vocabularies of earlier tasks linger in reference cycles.
+        gc.collect()
         self._vocabulary = vocabulary
-        self._token_starts = {
+        token_starts = {
             piece[:end] for piece in vocabulary.reachable for end in range(1, len(piece) + 1)
         }
         longest_first = sorted(vocabulary.specials, key=len, reverse=True)
         self._special = re.compile(b"|".join(map(re.escape, longest_first)) or rb"(?!)")
         self._stay_apart = _Memo(lambda pair: vocabulary.stay_apart(*divmod(pair, _PAIR_BASE)))
-        self._extensions = _Memo(self._endings)
+        self._extensions = _Memo(partial(_endings, vocabulary.reachable, token_starts))
 
     def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
         """The token ids of each text, for some texts at a time."""
@@ -222,6 +225,7 @@ class Encoder:
             for offsets in first_words:
                 tokens, ids = encodings.take(ids[: offsets[-1]]), ids[offsets[-1] :]
                 yield list_array(tokens.values, tokens.offsets.to_numpy()[offsets])
+            pa.default_memory_pool().release_unused()
 
     def _words(self, texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
         """The words of all texts, and the offsets of the texts among them."""
@@ -306,16 +310,18 @@ class Encoder:
             remainders.append(path[start])
         return np.array(last_tokens, np.int32), np.array(remainders, int)
 
-    def _endings(self, tail: bytes) -> tuple[bytes, list[tuple[int, int]]]:
-        """The longest ending of some bytes that could still grow into a token.
 
-        With it come the tokens that it ends with and their sizes, longest first.
-        """
-        while tail not in self._token_starts:
-            tail = tail[1:]
-        tokens = self._vocabulary.reachable
-        endings = (tail[start:] for start in range(len(tail)))
-        return tail, [(tokens[ending], len(ending)) for ending in endings if ending in tokens]
+def _endings(
+    tokens: dict[bytes, int], token_starts: set[bytes], tail: bytes
+) -> tuple[bytes, list[tuple[int, int]]]:
+    """The longest ending of some bytes that could still grow into a token.
+
+    With it come the tokens that it ends with and their sizes, longest first.
+    """
+    while tail not in token_starts:
+        tail = tail[1:]
+    endings = (tail[start:] for start in range(len(tail)))
+    return tail, [(tokens[ending], len(ending)) for ending in endings if ending in tokens]
 
 
 def build_trie(words: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

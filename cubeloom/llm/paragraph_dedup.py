@@ -10,7 +10,6 @@ cut where a long run of shared shingles starts or ends, and their parts take par
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,6 +23,7 @@ from cubeloom.llm.arrays import (
     merged_spans,
     mix,
     offsets_of,
+    portions,
     ranges,
     runs,
     sliding_min,
@@ -45,6 +45,8 @@ _PARAGRAPH_COLUMNS = f"""
     doc_id long, start long, end long, digest binary, size long, typicality float,
     tokens array<long>, sketch {SKETCH_TYPE}, keys array<long>
 """
+# Nested passages can add up to many times their block, so this many words are signed at a time.
+_PORTION_WORDS = 1 << 20
 
 
 def remove_repeated_paragraphs(
@@ -128,6 +130,22 @@ class _Signer:
         frequency[starts_shingle] = counts.total * (counts.elsewhere > 0)
 
         start, end = self._candidates(words, frequency)
+        signed = [
+            self._linkable(block, words, hashes, frequency, start[portion], end[portion])
+            for portion in list(portions(end - start, _PORTION_WORDS)) or [slice(0)]
+        ]
+        return pa.concat_tables(signed)
+
+    def _linkable(
+        self,
+        block: pa.Table,
+        words: Words,
+        hashes: np.ndarray,
+        frequency: np.ndarray,
+        start: np.ndarray,
+        end: np.ndarray,
+    ) -> pa.Table:
+        """Sign those candidates that have enough shared shingles to reach the threshold."""
         tokens, paragraph = shingles(hashes, start, end - start, self.width)
         frequency = frequency[ranges(start, np.bincount(paragraph))]
         # A paragraph shorter than a shingle was not counted, so it has to pass for shared.
@@ -157,29 +175,34 @@ class _Signer:
         breaks = np.searchsorted(words.starts, np.flatnonzero(words.data == 0x0A))
         edges = np.union1d(breaks, words.offsets)
         shares_any = np.diff(offsets_of(frequency > 0)[edges]) > 0
-        lines = [np.flatnonzero((np.diff(edges) >= self.min_words) & shares_any)]
-        spans = []
-        for start, end in self._passages(frequency):
-            first = np.searchsorted(edges, start, "right") - 1
-            n_lines = np.searchsorted(edges, end) - first
-            lines.append(ranges(first, n_lines))
-            start = np.maximum(start.repeat(n_lines), edges[lines[-1]])
-            spans.append(start << 32 | np.minimum(end.repeat(n_lines), edges[lines[-1] + 1]))
-        spans += [edges[line] << 32 | edges[line + 1] for line in lines]
+        long_lines = np.flatnonzero((np.diff(edges) >= self.min_words) & shares_any)
+        start, end = self._passages(frequency)
+        first, last = np.searchsorted(edges, start, "right") - 1, np.searchsorted(edges, end) - 1
+        low, high = merged_spans(first, last + 1)
+        lines = np.append(long_lines, ranges(low, high - low))
+        spans = [
+            edges[lines] << 32 | edges[lines + 1],
+            start << 32 | np.minimum(end, edges[first + 1]),
+            np.maximum(start, edges[last]) << 32 | end,
+        ]
         return np.divmod(np.unique(np.concatenate(spans)), 1 << 32)
 
-    def _passages(self, frequency: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _passages(self, frequency: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The long runs of shared shingles, and within them the runs of ever more common ones.
 
-        The inner runs find a passage in a document that is itself repeated as a whole.
+        The inner runs find a passage in a document that is itself repeated as a whole. One more
+        holder is enough to set it apart, so each run is split at its own least count.
         """
         least = sliding_min(frequency, self.min_words - self.width + 1)
-        windows, level = np.flatnonzero(least), 2
+        windows = np.flatnonzero(least)
+        starts, ends = [windows[:0]], [windows[:0]]
         while len(windows):
             first, lengths = runs(windows - np.arange(len(windows)))
-            yield windows[first], windows[first] + lengths - 1 + self.min_words
-            level += level // 2
-            windows = windows[least[windows] >= level]
+            starts.append(windows[first])
+            ends.append(windows[first] + lengths - 1 + self.min_words)
+            counts = least[windows]
+            windows = windows[counts > np.minimum.reduceat(counts, first).repeat(lengths)]
+        return np.concatenate(starts), np.concatenate(ends)
 
     def _signed(self, tokens: np.ndarray, frequency: np.ndarray, size: np.ndarray) -> dict:
         """The columns that describe sets of distinct tokens, with one key per band."""

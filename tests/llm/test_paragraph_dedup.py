@@ -27,6 +27,16 @@ def planted_cases() -> dict[str, list[tuple[str | None, str | None]]]:
     def untouched(*texts: str | None) -> list[tuple]:
         return [(text, text) for text in texts]
 
+    def among_copies(n_copies: int) -> list[tuple[str, str]]:
+        first, later = hosts([prose(rng, 60)] * 2, " ")
+        return [first, *[(first[0], "")] * (n_copies - 1), later]
+
+    def edited_before_copies() -> list[tuple[str, str]]:
+        """The first copy repeats no 50 words; only its inner run is like the earlier line."""
+        head, tail = prose(rng, 30), prose(rng, 30)
+        _, copy, later = hosts([f"{head} new {tail}"] * 3, " ")
+        return [*untouched(f"{head} old {tail}"), copy, *[(copy[0], "")] * 3, later]
+
     paragraph, footer, twice, long_line = prose(rng, 120), prose(rng, 30), own(), prose(rng, 40_000)
     short_lines, poem = ("\n".join(prose(rng, 3) for _ in range(30)) for _ in range(2))
     (host, _), later = hosts([prose(rng, 60)] * 2, " ")
@@ -42,6 +52,8 @@ def planted_cases() -> dict[str, list[tuple[str | None, str | None]]]:
         "loosely alike": untouched(*(f"{half} {prose(rng, 40)}" for _ in range(2))),
         "within one document": untouched(f"{twice}\n{twice}"),
         "odd texts": untouched(*ODD_TEXTS),
+        **{f"inside {n_copies} copies": among_copies(n_copies) for n_copies in (4, 7, 1000)},
+        "edited inside copies": edited_before_copies(),
     }
 
 

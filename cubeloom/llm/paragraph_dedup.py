@@ -7,6 +7,10 @@ Corpus-wide shingle counts prepare this in two ways. A paragraph with too many s
 other document has cannot reach the threshold, and is not signed. And a passage that was pasted
 into the middle of a paragraph would be drowned by the words around it, so paragraphs are also
 cut where a long run of shared shingles starts or ends, and their parts take part as well.
+
+Two copies of a passage need not be cut alike: their lines may break elsewhere, and the words
+beside them may be shared with other documents. So verbatim repeats are also found without regard
+to paragraphs, by hashing every window of words in those runs and finding its first document.
 """
 
 import math
@@ -14,7 +18,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cubeloom.llm.arrays import (
@@ -23,6 +28,7 @@ from cubeloom.llm.arrays import (
     merged_spans,
     mix,
     offsets_of,
+    owners,
     portions,
     ranges,
     runs,
@@ -41,9 +47,10 @@ from cubeloom.llm.shuffles import salted_lookup, settle
 from cubeloom.llm.words import Words, shingles, split_words, word_bounds
 from cubeloom.sources.scratch import without_steps
 
+# A row is a signed paragraph, or else a shared run with only its place and ``windows``.
 _PARAGRAPH_COLUMNS = f"""
     doc_id long, start long, end long, digest binary, size long, typicality float,
-    tokens array<long>, sketch {SKETCH_TYPE}, keys array<long>
+    tokens array<long>, sketch {SKETCH_TYPE}, keys array<long>, windows array<long>
 """
 # Nested passages can add up to many times their block, so this many words are signed at a time.
 _PORTION_WORDS = 1 << 20
@@ -60,6 +67,9 @@ def remove_repeated_paragraphs(
     is found with probability ``recall``, and equal paragraphs always. Neighbouring repeats go
     together, provided that they add up to ``percent`` of ``min_words``.
 
+    Any ``min_words`` words in a row that such a document also has in a row are always cut,
+    wherever the lines break and whatever surrounds them. They are compared by a 64-bit hash.
+
     Adds ``removed_spans``, half-open ranges of the original text's words, and
     ``n_removed_words``. Every row and all other columns are kept. A text without repeats, null
     and empty included, is unchanged, and so are repeats within a single document and rows
@@ -120,7 +130,7 @@ class _Signer:
         return shingles(words.hashes(), words.offsets[:-1], self._lengths(words), self.width)
 
     def paragraphs(self, block: pa.Table, counts_of: CountsOf) -> pa.Table:
-        """The paragraphs, and parts of them, that share enough shingles with other documents."""
+        """The paragraphs and parts that share enough with other documents, and the shared runs."""
         words = split_words(block["text"])
         hashes, lengths = words.hashes(), self._lengths(words)
         counts = counts_of(*shingles(hashes, words.offsets[:-1], lengths, self.width))
@@ -134,7 +144,23 @@ class _Signer:
             self._linkable(block, words, hashes, frequency, start[portion], end[portion])
             for portion in list(portions(end - start, _PORTION_WORDS)) or [slice(0)]
         ]
-        return pa.concat_tables(signed)
+        shared = self._shared_runs(block, words, hashes, frequency)
+        return pa.concat_tables([*signed, shared], promote_options="default")
+
+    def _shared_runs(
+        self, block: pa.Table, words: Words, hashes: np.ndarray, frequency: np.ndarray
+    ) -> pa.Table:
+        """The long runs of shared shingles, with a hash of every ``min_words`` words in a row."""
+        at = np.flatnonzero(sliding_min(frequency > 0, self.min_words - self.width + 1))
+        first, n_windows = runs(at - np.arange(len(at)))
+        start, length = at[first], n_windows - 1 + self.min_words
+        windows, _ = shingles(hashes, start, length, self.min_words)
+        return pa.table(
+            {
+                **_places(block, words, start, start + length),
+                "windows": list_array(windows.view(int), offsets_of(n_windows)),
+            }
+        )
 
     def _linkable(
         self,
@@ -156,13 +182,9 @@ class _Signer:
         can_link = 100 * n_shared >= self.percent * size
         distinct = distinct[can_link[paragraph[distinct]]]
 
-        start, end = start[can_link], end[can_link]
-        row = np.searchsorted(words.offsets, start, "right") - 1
         return pa.table(
             {
-                "doc_id": block["doc_id"].take(row),
-                "start": start - words.offsets[row],
-                "end": end - words.offsets[row],
+                **_places(block, words, start[can_link], end[can_link]),
                 **self._signed(tokens[distinct], frequency[distinct], size[can_link]),
             }
         )
@@ -223,18 +245,71 @@ class _Signer:
         }
 
 
+def _places(block: pa.Table, words: Words, start: np.ndarray, end: np.ndarray) -> dict:
+    """The columns that say where stretches of a block's words lie in their documents."""
+    row = np.searchsorted(words.offsets, start, "right") - 1
+    return {
+        "doc_id": block["doc_id"].take(row),
+        "start": start - words.offsets[row],
+        "end": end - words.offsets[row],
+    }
+
+
 def _repeats(docs: DataFrame, signer: _Signer) -> DataFrame:
-    """For each document, its paragraphs whose component reaches a document with a smaller id."""
-    percent = signer.percent
+    """For each document, the spans that one with a smaller id has, nearly or word for word."""
+    blocks = in_blocks(docs)
+    rows = settle(with_corpus_counts(blocks, signer.keys_of, signer.paragraphs, _PARAGRAPH_COLUMNS))
+    shared_runs = rows.where("size IS NULL").select("doc_id", "start", "windows")
+    verbatim = settle(_verbatim_repeats(shared_runs, signer.min_words, blocks.count))
+    similar = _similar_repeats(rows.where("size IS NOT NULL").drop("windows"), signer.percent)
+    return (
+        similar.unionByName(verbatim)
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.array("start", "end")).alias("removed_spans"))
+    )
+
+
+def _verbatim_repeats(shared_runs: DataFrame, min_words: int, n_blocks: int) -> DataFrame:
+    """The stretches of windows that a document with a smaller id has.
+
+    Only a window's first document is told so, and all others cut it. A window is thus never joined
+    to its holders, and costs each task one row however common it is.
+    """
+
+    def repeated(held: pa.Table, firsts: pa.Table) -> pa.Table:
+        n_windows = pc.list_value_length(held["windows"]).to_numpy()
+        run, at = owners(n_windows), ranges(held["start"].to_numpy(), n_windows)
+        found = pc.index_in(pc.list_flatten(held["windows"]), firsts["window"].combine_chunks())
+        is_later = pc.not_equal(firsts["doc_id"].take(found), held["doc_id"].take(run))
+        later = np.flatnonzero(is_later.fill_null(True).to_numpy())
+        first, lengths = runs(run[later], later - np.arange(len(later)))
+        start = at[later[first]]
+        return pa.table(
+            {
+                "doc_id": held["doc_id"].take(run[later[first]]),
+                "start": start,
+                "end": start + lengths - 1 + min_words,
+            }
+        )
+
+    def by_block(rows: DataFrame) -> GroupedData:
+        block = F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks))
+        return rows.withColumn("block", block).groupBy("block")
+
+    windows = shared_runs.select("doc_id", F.explode("windows").alias("window"))
+    first_docs = windows.groupBy("window").agg(F.min("doc_id").alias("doc_id"))
+    together = by_block(shared_runs).cogroup(by_block(first_docs))
+    return together.applyInArrow(repeated, "doc_id long, start long, end long")
+
+
+def _similar_repeats(paragraphs: DataFrame, percent: int) -> DataFrame:
+    """The paragraphs whose component reaches a document with a smaller id."""
 
     def may_link(first: Column, second: Column) -> Column:
         """Both sets must have enough shingles that are not their document's own."""
         shared = F.least(first.traits.n_shared, second.traits.n_shared).cast("long")
         return (100 + percent) * shared >= percent * (first.traits.size + second.traits.size)
 
-    paragraphs = settle(
-        with_corpus_counts(in_blocks(docs), signer.keys_of, signer.paragraphs, _PARAGRAPH_COLUMNS)
-    )
     sets = distinct_sets(paragraphs.drop("start", "end")).selectExpr(
         "*",
         "monotonically_increasing_id() AS id",
@@ -247,8 +322,7 @@ def _repeats(docs: DataFrame, signer: _Signer) -> DataFrame:
     return (
         salted_lookup(places, keepers, "digest", "doc_id")
         .where("keeper < doc_id")
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.array("start", "end")).alias("removed_spans"))
+        .select("doc_id", "start", "end")
     )
 
 

@@ -61,6 +61,18 @@ def repeated_bytes(texts: Texts, length: int = 50) -> list[tuple]:
     return results
 
 
+def repeated_words(texts: Texts, length: int = 50) -> dict[int, set[int]]:
+    """The positions of each document's words that lie in a window of an earlier document."""
+    seen, results = set(), {}
+    for doc_id in sorted(texts):
+        words = words_of(texts[doc_id])
+        windows = [tuple(words[at : at + length]) for at in range(len(words) - length + 1)]
+        starts = (at for at, window in enumerate(windows) if window in seen)
+        results[doc_id] = {at for start in starts for at in range(start, start + length)}
+        seen.update(windows)
+    return results
+
+
 def backoff_scores(
     texts: Texts, order: int = 3, backoff: float = 0.4, counted: Iterable[int] | None = None
 ) -> dict[int, float]:

@@ -5,8 +5,8 @@ import random
 import pytest
 
 from cubeloom.llm.paragraph_dedup import remove_repeated_paragraphs, tune_bands
-from tests.llm.brute_force import shingle_set
-from tests.llm.corpus import ODD_TEXTS, documents, edited, prose
+from tests.llm.brute_force import repeated_words, shingle_set
+from tests.llm.corpus import ODD_TEXTS, documents, edited, generated_texts, numbered, prose, words
 from tests.support import rows_of
 
 
@@ -37,6 +37,22 @@ def planted_cases() -> dict[str, list[tuple[str | None, str | None]]]:
         _, copy, later = hosts([f"{head} new {tail}"] * 3, " ")
         return [*untouched(f"{head} old {tail}"), copy, *[(copy[0], "")] * 3, later]
 
+    def overlapping_excerpts() -> list[tuple[str, str]]:
+        source, before, after = words(rng, 180), own(), own()
+        head, overlap, tail = (" ".join(source[at : at + 60]) for at in (0, 60, 120))
+        second = (f"{before} {overlap} {tail} {after}", f"{before} {tail} {after}")
+        return [*untouched(f"{own()} {head} {overlap} {own()}"), second, (" ".join(source), "")]
+
+    def shared_neighbours() -> list[tuple[str, str]]:
+        """Two other documents lengthen the passage's run, to the left here and the right there."""
+        passage, left, right, before = words(rng, 60), prose(rng, 35), prose(rng, 35), own()
+        whole, head, tail = " ".join(passage), " ".join(passage[:5]), " ".join(passage[-5:])
+        earlier = (f"{own()} {left} {head}", f"{own()} {tail} {right}", f"{own()} {left} {whole}")
+        return [*untouched(*earlier), (f"{before} {whole} {right}", f"{before} {right}")]
+
+    def broken_at(passage: list[str], *places: int) -> list[str]:
+        return [f"{' '.join(passage[:at])}\n{' '.join(passage[at:])}" for at in places]
+
     paragraph, footer, twice, long_line = prose(rng, 120), prose(rng, 30), own(), prose(rng, 40_000)
     short_lines, poem = ("\n".join(prose(rng, 3) for _ in range(30)) for _ in range(2))
     (host, _), later = hosts([prose(rng, 60)] * 2, " ")
@@ -54,6 +70,10 @@ def planted_cases() -> dict[str, list[tuple[str | None, str | None]]]:
         "odd texts": untouched(*ODD_TEXTS),
         **{f"inside {n_copies} copies": among_copies(n_copies) for n_copies in (4, 7, 1000)},
         "edited inside copies": edited_before_copies(),
+        "overlapping excerpts": overlapping_excerpts(),
+        "shared neighbours": shared_neighbours(),
+        "other line breaks": hosts(broken_at(words(rng, 50), 15, 35), " "),
+        "one word too short": untouched(*(text for text, _ in hosts([prose(rng, 49)] * 2, " "))),
     }
 
 
@@ -80,6 +100,26 @@ def test_planted_case(results, name):
         assert row.digest == "extra"
 
 
+def removed_words(spark, texts: dict[int, str | None]) -> dict[int, set[int]]:
+    rows = remove_repeated_paragraphs(documents(spark, texts)).collect()
+    return {row.doc_id: {at for span in row.removed_spans for at in range(*span)} for row in rows}
+
+
+def test_no_window_of_an_earlier_document_survives(spark, rng, test_data):
+    source = words(rng, 6000)
+
+    def excerpt() -> str:
+        at = rng.randrange(len(source))
+        quoted = source[at : at + rng.randint(30, 150)]
+        return "".join(word + rng.choice(" " * 30 + "\n") for word in quoted)
+
+    quoting = [f"{excerpt()}{prose(rng, rng.randint(0, 20))} {excerpt()}" for _ in range(100)]
+    texts = numbered(rng, [*quoting, *generated_texts(test_data).values()])
+    removed, repeated = removed_words(spark, texts), repeated_words(texts)
+    assert any(repeated.values())
+    assert [doc_id for doc_id in texts if repeated[doc_id] - removed[doc_id]] == []
+
+
 def test_recall_just_above_the_threshold_and_none_just_below(spark, rng):
     """Banding may miss a pair by chance, so recall is measured over many; precision is exact."""
     originals = [prose(rng, 120) for _ in range(1500)]

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cubeloom.axes import COORDINATES, STORAGE_ORDER
+from cubeloom.axes import COORDINATES, SERIES, STORAGE_ORDER
 from cubeloom.cube import Cube, Source
 from cubeloom.operators import writes
 from cubeloom.operators.cells import HAS_REAL_PERIOD
@@ -36,7 +36,9 @@ class StoredCube:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = KeyedTable(spark, f"{folder}/cells", writes.CELL_SCHEMA, STORAGE_ORDER)
+        self.table = KeyedTable(
+            spark, f"{folder}/cells", writes.CELL_SCHEMA, STORAGE_ORDER, series=SERIES
+        )
         rejected = LAYOUTS["cube_updates"].schema().add("reason", "string")
         self.quarantine = KeyedTable(spark, f"{folder}/rejected_updates", rejected, ["update_id"])
 

@@ -1,10 +1,13 @@
 """What keeps the disk and the memory of large runs small, shown on small cubes."""
 
+import re
+
 from cubeloom import measures
+from cubeloom.definitions import sql_definitions
 from cubeloom.jobs import all_jobs
 from cubeloom.session import RELEASE_SHUFFLES
 from cubeloom.sources.tables import StoredTable
-from tests.support import cell, member, rows_of, version
+from tests.support import assert_same_rows, cell, member, plan_of, rows_of, run_sql, version
 
 JOBS = all_jobs()
 
@@ -32,3 +35,11 @@ def test_a_recalculation_in_passes_gives_the_same_cells(spark, extracts, monkeyp
     monkeypatch.setattr(StoredTable, "_save", watch)
     assert rows_of(JOBS["full_rule_recalculation"](spark, folder, cells_per_pass=1)) == at_once
     assert parts == [{"visible": False, "released": "true"}] * 3
+
+
+def test_a_large_merge_is_read_back_in_one_shuffle_by_series(spark, unruly, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    merged = JOBS["cube_upsert"](spark, unruly)
+    [keys] = re.findall(r"Exchange hashpartitioning\((.*?)\)", plan_of(merged))
+    assert "ressource" in keys and "periode" not in keys
+    assert_same_rows(merged.toArrow(), run_sql(unruly, sql_definitions()["cube_upsert"]))

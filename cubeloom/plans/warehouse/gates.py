@@ -7,10 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cubeloom.cube import Cube, Source
 from cubeloom.operators.assertions import offending_rows, offends_any
-from cubeloom.plans.warehouse.tables import LOADED_TABLES, TESTS, WIDE, WIDE_INPUTS, compute_table
+from cubeloom.plans.warehouse.tables import (
+    FACTS,
+    LOADED_TABLES,
+    TESTS,
+    WIDE,
+    WIDE_INPUTS,
+    compute_table,
+)
 from cubeloom.session import in_parallel
 from cubeloom.sources.files import Files
-from cubeloom.sources.scratch import local_rows
+from cubeloom.sources.scratch import local_rows, materialize
 from cubeloom.sources.tables import StoredTable, store
 from cubeloom.sources.warehouse import Warehouse
 
@@ -72,8 +79,12 @@ class GatedBuild:
         return {outcome.table_name: outcome for outcome in outcomes}
 
     def _write_and_test(self, name: str) -> Outcome:
-        stored = self._warehouse.publish(name, self._compute(name))
-        n_rows, n_bad = stored.selectExpr("count(*)", f"count_if{offends_any(TESTS[name])}").first()
+        is_bad = offends_any(TESTS[name])
+        # Facts that the restart has to write again are not worth a shuffle.
+        will_stay = name != FACTS or compute_table(name, self._cube).where(is_bad).isEmpty()
+        rows = self._compute(name, by_version=will_stay)
+        stored = self._warehouse.publish(name, rows, regroup=False)
+        n_rows, n_bad = stored.selectExpr("count(*)", f"count_if{is_bad}").first()
         return self._record(Outcome(name, "fail" if n_bad else "pass", n_rows, n_bad))
 
     def _keep_or_rebuild(self, name: str) -> Outcome:
@@ -81,12 +92,14 @@ class GatedBuild:
         if earlier and earlier.status in _SOUND:
             return Outcome(name, "kept", earlier.n_rows, 0)
         rows, tests = self._compute(name), TESTS[name]
+        if name == WIDE:
+            rows = materialize(rows)
         bad = store(offending_rows(rows, tests), self.quarantine_folder, name)
-        good = self._warehouse.publish(name, rows.where(f"NOT {offends_any(tests)}"))
+        good = self._warehouse.publish(name, rows.where(f"NOT {offends_any(tests)}"), regroup=False)
         return self._record(Outcome(name, "rebuilt", good.count(), bad.count()))
 
-    def _compute(self, name: str) -> DataFrame:
-        return compute_table(name, self._cube, self._warehouse.table)
+    def _compute(self, name: str, by_version: bool = True) -> DataFrame:
+        return compute_table(name, self._cube, self._warehouse.table, by_version)
 
     def _record(self, outcome: Outcome) -> Outcome:
         row = local_rows(self._spark, [outcome], _OUTCOME_SCHEMA)

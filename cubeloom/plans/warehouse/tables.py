@@ -11,7 +11,7 @@ from cubeloom.operators.members import with_member_type
 from cubeloom.plans.warehouse.wide_table import wide_table
 from cubeloom.sources.extracts import ExtractError
 from cubeloom.sources.schemas import DIMENSIONS
-from cubeloom.sources.warehouse import Warehouse
+from cubeloom.sources.warehouse import Warehouse, clustered
 
 FACTS = "analyse"
 WIDE = "analyse_calc"
@@ -29,17 +29,24 @@ TESTS = {
 
 
 def compute_table(
-    name: str, cube: Cube, read_built: Callable[[str], DataFrame] | None = None
+    name: str,
+    cube: Cube,
+    read_built: Callable[[str], DataFrame] | None = None,
+    by_version: bool = False,
 ) -> DataFrame:
-    """The rows of one table. The wide table gets its inputs from ``read_built``, if given."""
+    """The rows of one table. The wide table gets its inputs from ``read_built``, if given.
+
+    With ``by_version`` the rows need no regrouping to be stored: each version's are brought
+    together early, before computed columns widen them.
+    """
     if name == FACTS:
-        return to_facts(cube.rows)
+        return to_facts(clustered(cube.rows) if by_version else cube.rows)
     if name in DIMENSIONS:
         return with_member_type(cube.table(name))
     if read_built is None:
-        return wide_table(to_facts(cube.rows), cube)
+        return wide_table(to_facts(cube.rows), cube, by_version)
     inputs = {table: read_built(table) for table in WIDE_INPUTS}
-    return wide_table(inputs.pop(FACTS), cube.with_tables(**inputs))
+    return wide_table(inputs.pop(FACTS), cube.with_tables(**inputs), by_version)
 
 
 def built_cube(warehouse: Warehouse, facts: str = FACTS) -> Cube:

@@ -9,8 +9,8 @@ from cubeloom.functions import derived
 from cubeloom.functions.periods import is_month
 from cubeloom.measures import WIDE_MEASURES
 from cubeloom.operators.cells import measure_columns, to_facts
-from cubeloom.operators.frames import same_year
-from cubeloom.operators.joins import lookup
+from cubeloom.operators.frames import TASK_BYTES, same_year, scanned_bytes, task_count
+from cubeloom.operators.joins import fits_broadcast, lookup
 
 # Attributes joined into the table: the column there, and the column in the dimension.
 _IMPUTATION_ATTRIBUTES = {
@@ -67,9 +67,12 @@ def monthly_pivot(spark: SparkSession, source: Source) -> DataFrame:
     return pivot_measures(to_facts(Cube.open(spark, source).rows))
 
 
-def wide_table(facts: DataFrame, cube: Cube) -> DataFrame:
-    """Build the wide table from the tall fact table and the dimensions of ``cube``."""
-    lines = _with_attributes(pivot_measures(facts), cube).withColumns(
+def wide_table(facts: DataFrame, cube: Cube, by_version: bool = False) -> DataFrame:
+    """Build the wide table from the tall fact table and the dimensions of ``cube``.
+
+    With ``by_version`` each version's rows come out together, ready to be stored.
+    """
+    lines = _with_attributes(pivot_measures(facts), cube, by_version).withColumns(
         {
             "marge_ht": derived.gross_margin(),
             "tjm": derived.selling_rate(),
@@ -97,20 +100,34 @@ def pivot_measures(facts: DataFrame) -> DataFrame:
     return facts.where("length(periode) = 7").groupBy(*LINE).agg(*measure_columns(WIDE_MEASURES))
 
 
-def _with_attributes(lines: DataFrame, cube: Cube) -> DataFrame:
+def _with_attributes(lines: DataFrame, cube: Cube, by_version: bool) -> DataFrame:
     """Join every distinct set of attributes of a member.
 
     A member whose rows disagree thus repeats its lines, once per variant, instead of one variant
     being chosen silently. ``attribute_conflicts`` lists such members.
+
+    Attributes are most of a row, so the series meet before all joins that need no shuffle.
     """
     imputations = _variants(cube, "imputation", _IMPUTATION_ATTRIBUTES)
     versions = _variants(cube, "version_fpm", _VERSION_ATTRIBUTES)
     working_days = _variants(cube, "periode", {"jours_ouvres": "jours_ouvres"})
-    lines = lookup(cube.attach(lines, "imputation", imputations), versions, ["version_fpm"])
+    if fits_broadcast(imputations):
+        lines = cube.attach(_in_series(lines, by_version), "imputation", imputations)
+    else:
+        lines = _in_series(cube.attach(lines, "imputation", imputations), by_version)
+    lines = lookup(lines, versions, ["version_fpm"])
     dated = lines.selectExpr("*", "left(periode, 4) AS annee", "right(periode, 2) AS mois")
     return lookup(dated, working_days.where("jours_ouvres > 0"), ["periode"])
 
 
+def _in_series(lines: DataFrame, by_version: bool) -> DataFrame:
+    """Bring each series into one task. Versions are split only if a task could not hold all."""
+    if not by_version:
+        return lines.repartition(task_count(lines), *SERIES)
+    keys = SERIES if scanned_bytes(lines) > TASK_BYTES else ["version_fpm"]
+    return lines.repartitionByRange(task_count(lines), *keys)
+
+
 def _with_one_row_per_member(cube: Cube) -> Cube:
     joined = {
         "imputation": _IMPUTATION_ATTRIBUTES.values(),

@@ -1,6 +1,9 @@
 """What keeps the disk and the memory of large runs small, shown on small cubes."""
 
 import re
+from collections.abc import Callable
+
+import pytest
 
 from cubeloom import measures
 from cubeloom.definitions import sql_definitions
@@ -12,6 +15,31 @@ from tests.support import assert_same_rows, cell, member, plan_of, rows_of, run_
 JOBS = all_jobs()
 
 
+@pytest.fixture
+def plans_run(spark, unruly, settings) -> Callable[[str], list[str]]:
+    """Run a job and give the final physical plans of all its queries, writes included."""
+    settings({"spark.sql.ui.explainMode": "simple", "spark.sql.debug.maxToStringFields": "200"})
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def newest_first():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        queries = store.executionsList().reverseIterator()
+        while queries.hasNext():
+            yield queries.next()
+
+    def run(name: str) -> list[str]:
+        spark.range(1).collect()
+        start, plans = next(newest_first()).executionId(), []
+        JOBS[name](spark, unruly).collect()
+        for query in newest_first():
+            if query.executionId() <= start:
+                break
+            plans.append(query.physicalPlanDescription().partition("== Initial Plan ==")[0])
+        return plans
+
+    return run
+
+
 def test_a_recalculation_in_passes_gives_the_same_cells(spark, extracts, monkeypatch):
     folder = extracts(
         cube_analyse=[
@@ -43,3 +71,10 @@ def test_a_large_merge_is_read_back_in_one_shuffle_by_series(spark, unruly, sett
     [keys] = re.findall(r"Exchange hashpartitioning\((.*?)\)", plan_of(merged))
     assert "ressource" in keys and "periode" not in keys
     assert_same_rows(merged.toArrow(), run_sql(unruly, sql_definitions()["cube_upsert"]))
+
+
+def test_a_gated_build_regroups_the_facts_and_computes_the_wide_table_once(plans_run):
+    plans = plans_run("gated_build")
+    assert sum("Window [" in plan for plan in plans) == 1
+    facts = [plan for plan in plans if re.search(r"Command \S*warehouse-\w+/analyse/", plan)]
+    assert sorted("Exchange" in plan for plan in facts) == [False, True]

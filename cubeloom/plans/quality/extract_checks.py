@@ -1,14 +1,14 @@
 """Faults in the form of an extract, found before it is loaded."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cubeloom.axes import COORDINATES, MEASURE, dimension_name
+from cubeloom.axes import COORDINATES, MEASURE, SERIES, dimension_name
 from cubeloom.cube import Cube, Source
 from cubeloom.functions.periods import grain
 from cubeloom.functions.text import quoted, spelling_key
 from cubeloom.operators.cells import HAS_COORDINATES, member_counts, with_number
-from cubeloom.operators.frames import union_all
+from cubeloom.operators.frames import spread_by_size, union_all
 from cubeloom.operators.joins import lookup
 from cubeloom.sources.schemas import DIMENSIONS
 from cubeloom.sources.scratch import materialize
@@ -69,12 +69,14 @@ def orphan_members(spark: SparkSession, source: Source) -> DataFrame:
 def duplicate_cells(spark: SparkSession, source: Source) -> DataFrame:
     """The coordinates that were exported more than once, and whether their numbers conflict.
 
-    A first pass only counts. Values are parsed and compared for the few repeated cells alone.
+    One shuffle brings the rows of each series together. They are first only counted; values are
+    parsed and compared for the repeated cells alone.
     """
-    rows = Cube.open(spark, source).rows
-    repeated = materialize(rows.groupBy(*COORDINATES).count().where("count > 1").drop("count"))
+    rows = spread_by_size(Cube.open(spark, source).rows, *SERIES)
+    # A sort is quickest if its first key has many values.
+    same_cell = Window.partitionBy(*reversed(SERIES), "periode", MEASURE)
     return (
-        with_number(lookup(rows, repeated, COORDINATES, "left_semi", nulls_match=True))
+        with_number(rows.withColumn("copies", F.count("*").over(same_cell)).where("copies > 1"))
         .groupBy(*COORDINATES)
         .agg(
             F.expr("count(*) AS n_rows"),

@@ -40,6 +40,14 @@ def plans_run(spark, unruly, settings) -> Callable[[str], list[str]]:
     return run
 
 
+def assert_shuffled_before_grouping(plan: str) -> None:
+    """No task that scans the cube holds its rows in an aggregation or a sort."""
+    above_scan, found, _ = plan.partition("FileScan parquet [periode#")
+    _, shuffled, same_task = above_scan.rpartition("Exchange hashpartitioning")
+    assert found and shuffled
+    assert not re.search(r"Aggregate|Sort ", same_task)
+
+
 def test_a_recalculation_in_passes_gives_the_same_cells(spark, extracts, monkeypatch):
     folder = extracts(
         cube_analyse=[
@@ -78,3 +86,9 @@ def test_a_gated_build_regroups_the_facts_and_computes_the_wide_table_once(plans
     assert sum("Window [" in plan for plan in plans) == 1
     facts = [plan for plan in plans if re.search(r"Command \S*warehouse-\w+/analyse/", plan)]
     assert sorted("Exchange" in plan for plan in facts) == [False, True]
+
+
+def test_duplicates_are_found_in_one_shuffle_that_precedes_all_grouping(plans_run):
+    [plan] = [plan for plan in plans_run("duplicate_cells") if "Aggregate" in plan]
+    assert plan.count("Exchange") == 1
+    assert_shuffled_before_grouping(plan)

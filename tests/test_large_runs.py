@@ -1,13 +1,15 @@
 """What keeps the disk and the memory of large runs small, shown on small cubes."""
 
 import re
+import uuid
 from collections.abc import Callable
 
 import pytest
 
-from cubeloom import measures
+from cubeloom import Cube, measures
 from cubeloom.definitions import sql_definitions
 from cubeloom.jobs import all_jobs
+from cubeloom.plans.maintenance.refresh import VersionedFacts
 from cubeloom.session import RELEASE_SHUFFLES
 from cubeloom.sources.tables import StoredTable
 from tests.support import assert_same_rows, cell, member, plan_of, rows_of, run_sql, version
@@ -40,6 +42,24 @@ def plans_run(spark, unruly, settings) -> Callable[[str], list[str]]:
     return run
 
 
+def memory_of_writes(spark, job: Callable[[], object]) -> list[int]:
+    """Run a job and give the execution memory of each of its stages that wrote rows."""
+    tracker, group = spark.sparkContext.statusTracker(), uuid.uuid4().hex
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        spark.range(1).collect()
+        job()
+        spark.range(1).collect()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    # A stream has a group of its own, so its jobs are found between the two markers.
+    ids, store = tracker.getJobIdsForGroup(group), spark._jsc.sc().statusStore()
+    jobs = (tracker.getJobInfo(no) for no in range(min(ids), max(ids)))
+    stages = (store.lastStageAttempt(no) for info in jobs for no in info.stageIds)
+    return [stage.peakExecutionMemory() for stage in stages if stage.outputRecords()]
+
+
 def assert_shuffled_before_grouping(plan: str) -> None:
     """No task that scans the cube holds its rows in an aggregation or a sort."""
     above_scan, found, _ = plan.partition("FileScan parquet [periode#")
@@ -92,3 +112,10 @@ def test_duplicates_are_found_in_one_shuffle_that_precedes_all_grouping(plans_ru
     [plan] = [plan for plan in plans_run("duplicate_cells") if "Aggregate" in plan]
     assert plan.count("Exchange") == 1
     assert_shuffled_before_grouping(plan)
+
+
+def test_facts_are_stored_by_version_without_a_sort(spark, unruly, tmp_path):
+    facts, export = VersionedFacts(spark, str(tmp_path)), Cube.open(spark, unruly).rows
+    settings_before = spark.conf.getAll
+    assert memory_of_writes(spark, lambda: facts.load(export)) == [0]
+    assert spark.conf.getAll == settings_before

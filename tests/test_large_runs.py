@@ -9,6 +9,7 @@ import pytest
 from cubeloom import Cube, measures
 from cubeloom.definitions import sql_definitions
 from cubeloom.jobs import all_jobs
+from cubeloom.operators import frames
 from cubeloom.plans.maintenance.refresh import VersionedFacts
 from cubeloom.session import RELEASE_SHUFFLES
 from cubeloom.sources.tables import StoredTable
@@ -119,3 +120,13 @@ def test_facts_are_stored_by_version_without_a_sort(spark, unruly, tmp_path):
     settings_before = spark.conf.getAll
     assert memory_of_writes(spark, lambda: facts.load(export)) == [0]
     assert spark.conf.getAll == settings_before
+
+
+def test_cells_are_labelled_in_more_tasks_as_the_cube_grows(spark, unruly, monkeypatch):
+    size = frames.scanned_bytes(Cube.open(spark, unruly).rows)
+    for n_shares in (80, 160):
+        monkeypatch.setattr(frames, "TASK_BYTES", size // n_shares)
+        plan = plan_of(JOBS["labelled_cells"](spark, unruly))
+        assert_shuffled_before_grouping(plan)
+        [n_tasks] = re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan)
+        assert int(n_tasks) > n_shares

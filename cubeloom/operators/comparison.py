@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cubeloom.axes import MEMBER_AXES
+from cubeloom.operators.frames import spread_by_size
 from cubeloom.operators.joins import lookup
 
 
@@ -34,8 +36,10 @@ def side_by_side(
         "stack(2, version_fpm, true, other_version, false) AS (side_version, is_this)",
     ).withColumnRenamed("side_version", "version_fpm")
     sides = {"this": "is_this", "other": "NOT is_this"}
+    sent = lookup(figures, roles, ["version_fpm", *scope], "inner")
+    series = [key for key in keys if key in MEMBER_AXES] or keys
     return (
-        lookup(figures, roles, ["version_fpm", *scope], "inner")
+        spread_by_size(sent, "compared", *series)
         .groupBy(F.expr("compared AS version_fpm"), "other_version", *carry, *keys)
         .agg(
             *(

@@ -130,3 +130,9 @@ def test_cells_are_labelled_in_more_tasks_as_the_cube_grows(spark, unruly, monke
         assert_shuffled_before_grouping(plan)
         [n_tasks] = re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan)
         assert int(n_tasks) > n_shares
+
+
+def test_versions_are_shuffled_once_and_before_they_are_compared(plans_run):
+    [plan] = [plan for plan in plans_run("restated_months") if "is_this" in plan]
+    assert plan.count("Exchange hashpartitioning(compared#") == 1
+    assert_shuffled_before_grouping(plan)

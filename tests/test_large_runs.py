@@ -136,3 +136,9 @@ def test_versions_are_shuffled_once_and_before_they_are_compared(plans_run):
     [plan] = [plan for plan in plans_run("restated_months") if "is_this" in plan]
     assert plan.count("Exchange hashpartitioning(compared#") == 1
     assert_shuffled_before_grouping(plan)
+
+
+def test_landing_rows_are_stored_by_outcome_without_a_sort(spark, unruly):
+    settings_before = spark.conf.getAll
+    assert memory_of_writes(spark, lambda: JOBS["stream_cube_ingest"](spark, unruly)) == [0]
+    assert spark.conf.getAll == settings_before

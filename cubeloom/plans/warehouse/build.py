@@ -1,5 +1,7 @@
 """Building and testing the whole warehouse."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cubeloom.cube import Cube, Source
@@ -43,9 +45,10 @@ def data_tests(spark: SparkSession, source: Source | Warehouse) -> DataFrame:
 
 def build_tables(cube: Cube, warehouse: Warehouse) -> None:
     """Replace all tables. Every extract is opened and checked before the first one is written."""
-    loaded = _compute_tables(cube, LOADED_TABLES)
-    in_parallel(cube.spark, lambda name: warehouse.publish(name, loaded[name]), loaded)
-    warehouse.publish(WIDE, compute_table(WIDE, cube, warehouse.table))
+    loaded = _compute_tables(cube, LOADED_TABLES, by_version=True)
+    publish = partial(warehouse.publish, regroup=False)
+    in_parallel(cube.spark, lambda name: publish(name, loaded[name]), loaded)
+    publish(WIDE, compute_table(WIDE, cube, warehouse.table, by_version=True))
 
 
 def as_warehouse(spark: SparkSession, source: Source | Warehouse) -> Warehouse:
@@ -64,8 +67,11 @@ def tables_of(spark: SparkSession, source: Source | Warehouse) -> dict[str, Data
     return _compute_tables(Cube.open(spark, source), TABLES)
 
 
-def _compute_tables(cube: Cube, names: tuple[str, ...]) -> dict[str, DataFrame]:
-    tables = in_parallel(cube.spark, lambda name: compute_table(name, cube), names)
+def _compute_tables(
+    cube: Cube, names: tuple[str, ...], by_version: bool = False
+) -> dict[str, DataFrame]:
+    compute = partial(compute_table, cube=cube, by_version=by_version)
+    tables = in_parallel(cube.spark, compute, names)
     return dict(zip(names, tables, strict=True))
 
 

@@ -142,3 +142,13 @@ def test_landing_rows_are_stored_by_outcome_without_a_sort(spark, unruly):
     settings_before = spark.conf.getAll
     assert memory_of_writes(spark, lambda: JOBS["stream_cube_ingest"](spark, unruly)) == [0]
     assert spark.conf.getAll == settings_before
+
+
+@pytest.mark.parametrize("name", ["warehouse_build"])
+def test_a_build_shuffles_rows_before_it_widens_them(plans_run, name):
+    plans = plans_run(name)
+    [wide] = [plan for plan in plans if "Window [" in plan]
+    last_stage = re.split(r"Exchange \w+partitioning", wide)[0]
+    assert "Window [" in last_stage and last_stage.count("BroadcastHashJoin") == 3
+    [facts] = [plan for plan in plans if "REBALANCE" in plan]
+    assert "AS value_num" in facts.partition("Exchange")[0]

@@ -144,7 +144,7 @@ def test_landing_rows_are_stored_by_outcome_without_a_sort(spark, unruly):
     assert spark.conf.getAll == settings_before
 
 
-@pytest.mark.parametrize("name", ["warehouse_build", "catalog_columns"])
+@pytest.mark.parametrize("name", ["warehouse_build", "catalog_columns", "table_previews"])
 def test_a_build_shuffles_rows_before_it_widens_them(plans_run, name):
     plans = plans_run(name)
     [wide] = [plan for plan in plans if "Window [" in plan]

@@ -21,10 +21,11 @@ _LABEL_COLUMNS = {
 def labelled_cells(spark: SparkSession, source: Source) -> DataFrame:
     """Every cell with the labels of its members. A member without a label shows its code."""
     cube = Cube.open(spark, source)
-    cells = cube.cells().where(HAS_REAL_PERIOD)
-    for axis, column in _LABEL_COLUMNS.items():
-        labels = cube.members(axis, LABELS[axis]).withColumnRenamed(LABELS[axis], column)
-        cells = cube.attach(cells, axis, labels)
+    labels = {
+        axis: cube.members(axis, LABELS[axis]).withColumnRenamed(LABELS[axis], column)
+        for axis, column in _LABEL_COLUMNS.items()
+    }
+    cells = cube.cells_with(**labels).where(HAS_REAL_PERIOD)
     return cells.withColumns(
         {
             column: F.expr(f"if({column} <> '', {column}, {axis})")

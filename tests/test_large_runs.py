@@ -13,7 +13,16 @@ from cubeloom.operators import frames
 from cubeloom.plans.maintenance.refresh import VersionedFacts
 from cubeloom.session import RELEASE_SHUFFLES
 from cubeloom.sources.tables import StoredTable
-from tests.support import assert_same_rows, cell, member, plan_of, rows_of, run_sql, version
+from tests.support import (
+    assert_same_rows,
+    cell,
+    member,
+    plan_of,
+    rows_of,
+    run_sql,
+    version,
+    write_extracts,
+)
 
 JOBS = all_jobs()
 
@@ -152,3 +161,34 @@ def test_a_build_shuffles_rows_before_it_widens_them(plans_run, name):
     assert "Window [" in last_stage and last_stage.count("BroadcastHashJoin") == 3
     [facts] = [plan for plan in plans if "REBALANCE" in plan]
     assert "AS value_num" in facts.partition("Exchange")[0]
+
+
+def shuffles_above_scan(plan: str, column: str) -> list[str]:
+    """The shuffles that the rows pass of the one scan that reads a column."""
+    found, path = [], []
+    for line in plan.splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        path = [(above, node) for above, node in path if above < depth] + [(depth, line)]
+        if re.search(rf"FileScan parquet \S*\b{column}#", line):
+            found.append([node for _, node in path if " Exchange " in node])
+    [shuffles] = found
+    return shuffles
+
+
+@pytest.fixture
+def many_members(tmp_path, unruly_rows, settings) -> str:
+    """The hostile cube with more projects and people than may be broadcast."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": "16k"})
+    names = [uuid.uuid5(uuid.NAMESPACE_OID, str(no)).hex for no in range(5000)]
+    labels = {"dim_imputation": "name", "dim_ressource": "nom_complet"}
+    grown = {
+        table: unruly_rows[table] + [member(name, **{label: name}) for name in names]
+        for table, label in labels.items()
+    }
+    return write_extracts(tmp_path, unruly_rows | grown)
+
+
+def test_cells_are_shuffled_once_if_labels_are_too_large_to_broadcast(spark, many_members):
+    labelled = JOBS["labelled_cells"](spark, many_members)
+    assert len(shuffles_above_scan(plan_of(labelled), "value_raw")) == 1
+    assert_same_rows(labelled.toArrow(), run_sql(many_members, sql_definitions()["labelled_cells"]))

@@ -4,10 +4,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from cubeloom.axes import STORAGE_ORDER
 from cubeloom.cube import Cube
 from cubeloom.operators.assertions import accepted_values, not_null
 from cubeloom.operators.cells import to_facts
+from cubeloom.operators.frames import fits_one_task
 from cubeloom.operators.members import with_member_type
+from cubeloom.operators.placement import TASK, Placement
 from cubeloom.plans.warehouse.wide_table import wide_table
 from cubeloom.sources.extracts import ExtractError
 from cubeloom.sources.schemas import DIMENSIONS
@@ -40,7 +43,7 @@ def compute_table(
     together early, before computed columns widen them.
     """
     if name == FACTS:
-        return to_facts(clustered(cube.rows) if by_version else cube.rows)
+        return to_facts(_by_version(cube.rows) if by_version else cube.rows)
     if name in DIMENSIONS:
         return with_member_type(cube.table(name))
     if read_built is None:
@@ -63,3 +66,13 @@ def built_cube(warehouse: Warehouse, facts: str = FACTS) -> Cube:
         raise ExtractError(f"{name} is not part of the warehouse; run this job on the extracts")
 
     return Cube(warehouse.spark, read)
+
+
+def _by_version(rows: DataFrame) -> DataFrame:
+    """Cluster an extract by version and measure, in tasks that can sort their rows in memory.
+
+    Spark's rebalancing never divides what one task has read of a version, which may be a split.
+    """
+    if fits_one_task(rows):
+        return clustered(rows)
+    return Placement(rows).rows().drop(TASK).sortWithinPartitions(*STORAGE_ORDER)

@@ -9,8 +9,9 @@ from cubeloom.functions import derived
 from cubeloom.functions.periods import is_month
 from cubeloom.measures import WIDE_MEASURES
 from cubeloom.operators.cells import measure_columns, to_facts
-from cubeloom.operators.frames import TASK_BYTES, same_year, scanned_bytes, task_count
+from cubeloom.operators.frames import fits_one_task, same_year, task_count
 from cubeloom.operators.joins import fits_broadcast, lookup
+from cubeloom.operators.placement import TASK, Placement
 
 # Attributes joined into the table: the column there, and the column in the dimension.
 _IMPUTATION_ATTRIBUTES = {
@@ -72,7 +73,7 @@ def wide_table(facts: DataFrame, cube: Cube, by_version: bool = False) -> DataFr
 
     With ``by_version`` each version's rows come out together, ready to be stored.
     """
-    lines = _with_attributes(pivot_measures(facts), cube, by_version).withColumns(
+    lines = _lines_with_attributes(facts, cube, by_version).withColumns(
         {
             "marge_ht": derived.gross_margin(),
             "tjm": derived.selling_rate(),
@@ -88,7 +89,7 @@ def wide_table(facts: DataFrame, cube: Cube, by_version: bool = False) -> DataFr
             "try_divide(jours_produits_redresses_ytd, jours_ouvres_ytd)"
         ),
     }
-    return _with_running_totals(lines).withColumns(ratios).drop("jours_ouvres_ytd")
+    return _with_running_totals(lines).withColumns(ratios).drop("jours_ouvres_ytd", TASK)
 
 
 def pivot_measures(facts: DataFrame) -> DataFrame:
@@ -97,35 +98,43 @@ def pivot_measures(facts: DataFrame) -> DataFrame:
     Those are the months, but also quarters such as ``2025-Q1``, which sort after the months and
     so never disturb their running totals. Totals and unlisted members stay.
     """
-    return facts.where("length(periode) = 7").groupBy(*LINE).agg(*measure_columns(WIDE_MEASURES))
+    lines = facts.where("length(periode) = 7").groupBy(*LINE, *_task_key(facts))
+    return lines.agg(*measure_columns(WIDE_MEASURES))
 
 
-def _with_attributes(lines: DataFrame, cube: Cube, by_version: bool) -> DataFrame:
-    """Join every distinct set of attributes of a member.
+def _task_key(rows: DataFrame) -> list[str]:
+    """The further key that lets placed rows be grouped where they lie. It divides no series."""
+    return [TASK] if TASK in rows.columns else []
+
+
+def _lines_with_attributes(facts: DataFrame, cube: Cube, by_version: bool) -> DataFrame:
+    """Pivot the facts and join every distinct set of attributes of a member.
 
     A member whose rows disagree thus repeats its lines, once per variant, instead of one variant
     being chosen silently. ``attribute_conflicts`` lists such members.
 
-    Attributes are most of a row, so the series meet before all joins that need no shuffle.
+    Attributes are most of a row, so the series meet before the joins. In a large cube they meet
+    even before the pivot, which would otherwise hold and spill all that a task has scanned.
     """
     imputations = _variants(cube, "imputation", _IMPUTATION_ATTRIBUTES)
     versions = _variants(cube, "version_fpm", _VERSION_ATTRIBUTES)
     working_days = _variants(cube, "periode", {"jours_ouvres": "jours_ouvres"})
-    if fits_broadcast(imputations):
-        lines = cube.attach(_in_series(lines, by_version), "imputation", imputations)
+    if fits_one_task(facts) and fits_broadcast(imputations):
+        lines = _in_series(pivot_measures(facts), by_version)
+        lines = cube.attach(lines, "imputation", imputations)
     else:
-        lines = _in_series(cube.attach(lines, "imputation", imputations), by_version)
+        placement = Placement(facts)
+        lines = placement.attach(pivot_measures(placement.rows()), "imputation", imputations)
     lines = lookup(lines, versions, ["version_fpm"])
     dated = lines.selectExpr("*", "left(periode, 4) AS annee", "right(periode, 2) AS mois")
     return lookup(dated, working_days.where("jours_ouvres > 0"), ["periode"])
 
 
 def _in_series(lines: DataFrame, by_version: bool) -> DataFrame:
-    """Bring each series into one task. Versions are split only if a task could not hold all."""
+    """Bring each series of a small cube into one task, or each whole version."""
     if not by_version:
         return lines.repartition(task_count(lines), *SERIES)
-    keys = SERIES if scanned_bytes(lines) > TASK_BYTES else ["version_fpm"]
-    return lines.repartitionByRange(task_count(lines), *keys)
+    return lines.repartitionByRange(task_count(lines), "version_fpm")
 
 
 def _with_one_row_per_member(cube: Cube) -> Cube:
@@ -149,7 +158,7 @@ def _variants(cube: Cube, axis: str, attributes: dict[str, str]) -> DataFrame:
 def _with_running_totals(lines: DataFrame) -> DataFrame:
     """Missing months add nothing, not even working days. Attributes order repeated lines."""
     so_far = (
-        same_year(*SERIES)
+        same_year(*SERIES, *_task_key(lines))
         .orderBy("periode", *_IMPUTATION_ATTRIBUTES, *_VERSION_ATTRIBUTES, "jours_ouvres")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )

@@ -2,8 +2,10 @@
 
 import re
 import uuid
+from collections import Counter
 from collections.abc import Callable
 
+import pyarrow.parquet as pq
 import pytest
 
 from cubeloom import Cube, measures
@@ -192,3 +194,40 @@ def test_cells_are_shuffled_once_if_labels_are_too_large_to_broadcast(spark, man
     labelled = JOBS["labelled_cells"](spark, many_members)
     assert len(shuffles_above_scan(plan_of(labelled), "value_raw")) == 1
     assert_same_rows(labelled.toArrow(), run_sql(many_members, sql_definitions()["labelled_cells"]))
+
+
+def test_lines_are_shuffled_once_if_projects_are_too_large_to_broadcast(spark, many_members):
+    name = "analyse_calc_build"
+    wide = JOBS[name](spark, many_members)
+    assert len(shuffles_above_scan(plan_of(wide), "value_raw")) == 1
+    assert_same_rows(wide.toArrow(), run_sql(many_members, sql_definitions()[name]))
+
+
+def test_a_large_version_in_one_file_is_stored_by_several_tasks(
+    spark, extracts, tmp_path, monkeypatch
+):
+    sizes = {"FPM_2025_04": 1000, "FPM_2025_05": 6000, "FPM_2025_06": 1000}
+    rows = [
+        cell(no, version_fpm=name, ressource=f"R{no}")
+        for name, size in sizes.items()
+        for no in range(size)
+    ]
+    monkeypatch.setattr(frames, "TASK_BYTES", 8000)
+    JOBS["warehouse_build"](spark, extracts(cube_analyse=rows), "large_version", str(tmp_path))
+    for table in ("analyse", "analyse_calc"):
+        paths = (tmp_path / table).rglob("*.parquet")
+        files = [pq.read_table(path)["version_fpm"].to_pylist() for path in paths]
+        assert Counter(name for file in files for name in file) == sizes
+        assert all(file == sorted(file) and len(file) < len(rows) / 4 for file in files)
+        assert sum(len(set(file)) > 1 for file in files) < len(sizes)
+
+
+@pytest.mark.parametrize("versions", [[], [None], [None, "", "A", "B", "B"]])
+def test_versions_without_tasks_of_their_own_keep_their_lines(
+    spark, extracts, settings, monkeypatch, versions
+):
+    rows = [cell(1, measures.REGIE_DAYS, version_fpm=name) for name in versions]
+    folder, name = extracts(cube_analyse=rows), "analyse_calc_build"
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("cubeloom.operators.placement._PLACED_VERSIONS", 1)
+    assert_same_rows(JOBS[name](spark, folder).toArrow(), run_sql(folder, sql_definitions()[name]))

@@ -231,3 +231,12 @@ def test_versions_without_tasks_of_their_own_keep_their_lines(
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr("cubeloom.operators.placement._PLACED_VERSIONS", 1)
     assert_same_rows(JOBS[name](spark, folder).toArrow(), run_sql(folder, sql_definitions()[name]))
+
+
+@pytest.mark.parametrize("name", ["catalog_columns", "table_previews"])
+def test_a_large_build_pivots_the_facts_after_their_only_shuffle(plans_run, monkeypatch, name):
+    monkeypatch.setattr(frames, "TASK_BYTES", 8000)
+    [wide] = [plan for plan in plans_run(name) if "Window [" in plan]
+    [shuffle] = shuffles_above_scan(wide, "value_num")
+    same_task_as_scan = wide.partition(shuffle)[2].partition("FileScan")[0]
+    assert not re.search(r"Aggregate|Sort ", same_task_as_scan)

gated_build: stop reading tables again during the restart

Symptom: A build with bad rows read the facts nine times and wrote the wide table twice.
Evidence: On 11.6 million facts it read 111,131,687 rows. Four scans only sized versions, counted rows or picked out bad ones, and copying the wide table took 25 task seconds.
Fix: The restart writes good and bad rows in one pass and reuses the counts from testing the facts. If many facts are bad, they are still filtered before the shuffle, so they cannot pile up in one task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2689 -> 2138 s, shuffle 4.80 -> 3.68 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 1.62 GB, longest task 31 -> 23 s, peak JVM execution memory of a task 394 -> 394 MB; at 6 GB of input CPU 13622 -> 11583 s, shuffle 30.87 -> 24.09 GB, spill 0.00 -> 0.00 GB, read 19.67 -> 11.00 GB, longest task 50 -> 46 s, peak JVM execution memory of a task 1409 -> 1409 MB; with hot keys, at 1 GB of input CPU 2698 -> 2182 s, shuffle 4.91 -> 3.82 GB, spill 0.00 -> 0.00 GB, read 3.70 -> 1.67 GB, longest task 32 -> 20 s, peak JVM execution memory of a task 394 -> 394 MB.

@@ -1,5 +1,6 @@
 """Giving every series of a large cube one task, in which it stays until it is written."""
 
+from collections.abc import Mapping
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,9 @@ TASK = "_task"
 _PLACED_VERSIONS = 1000
 _HASH_STEPS = 2**20
 
+# The number of facts in each of the largest versions. It steers partitioning, never a result.
+VersionSizes = Mapping[str, int]
+
 
 class Placement:
     """Facts dealt by series to tasks of equal size, each version to as few tasks as hold it.
@@ -22,11 +26,15 @@ class Placement:
     Unlike a partitioning by range, it names the task of a row in the column :data:`TASK`.
     Groupings and windows that have this column among their keys need no further shuffle, and a
     dimension can be sent to the facts instead of the facts to the dimension.
+
+    The facts are scanned for the ``sizes`` of their versions, unless those are given.
     """
 
-    def __init__(self, facts: DataFrame):
+    def __init__(self, facts: DataFrame, sizes: VersionSizes | None = None):
+        if sizes is None:
+            sizes = largest_versions(facts.groupBy("version_fpm").count())
         self._n_tasks = task_count(facts)
-        self._facts = facts.withColumn(TASK, (_position(facts) * self._n_tasks).cast("int"))
+        self._facts = facts.withColumn(TASK, (_position(sizes) * self._n_tasks).cast("int"))
 
     def rows(self) -> DataFrame:
         """The facts in their tasks."""
@@ -47,10 +55,14 @@ class Placement:
         return rows.repartitionById(self._n_tasks, F.col(TASK))
 
 
-def _position(facts: DataFrame) -> Column:
+def largest_versions(counts: DataFrame) -> VersionSizes:
+    """The versions that get tasks of their own, in order, from a ``count`` per version."""
+    named = counts.where("version_fpm IS NOT NULL").select("version_fpm", "count")
+    return dict(sorted(named.orderBy(F.desc("count"), "version_fpm").take(_PLACED_VERSIONS)))
+
+
+def _position(sizes: VersionSizes) -> Column:
     """Where a series lies from 0 to 1, if each version takes a stretch as long as its share."""
-    counts = facts.where("version_fpm IS NOT NULL").groupBy("version_fpm").count()
-    sizes = dict(sorted(counts.orderBy(F.desc("count"), "version_fpm").take(_PLACED_VERSIONS)))
     n_rows = sum(sizes.values())
     shares = [size / n_rows for size in sizes.values()]
     versions = F.lit(list(sizes)).cast("array<string>")

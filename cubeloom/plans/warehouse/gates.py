@@ -4,9 +4,12 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cubeloom.cube import Cube, Source
 from cubeloom.operators.assertions import offending_rows, offends_any
+from cubeloom.operators.frames import task_count
+from cubeloom.operators.placement import VersionSizes, largest_versions
 from cubeloom.plans.warehouse.tables import (
     FACTS,
     LOADED_TABLES,
@@ -23,6 +26,9 @@ from cubeloom.sources.warehouse import Warehouse
 
 _OUTCOME_SCHEMA = "table_name string, status string, n_rows bigint, n_bad_rows bigint"
 _SOUND = ("pass", "rebuilt", "kept")
+# Bad facts may all lack the same coordinates and so meet in one task. They are shuffled along
+# with the good ones only if that could add no more than this share to a task.
+_BAD_SHARE_OF_TASK = 0.1
 
 
 class Outcome(NamedTuple):
@@ -59,6 +65,9 @@ class GatedBuild:
         self._files = Files(cube.spark, self._builds)
         self._build_no = max(map(int, self._files.names_in(self._builds)), default=0)
         self.quarantine_folder = f"{warehouse.location}/_quarantine"
+        # What testing the facts showed. It stays true, as a cube keeps the files it first listed.
+        self._n_good_facts: int | None = None
+        self._version_sizes: VersionSizes | None = None
 
     def run(self) -> list[Outcome]:
         """Start a new build: write each table with its bad rows, and test it."""
@@ -84,22 +93,46 @@ class GatedBuild:
         will_stay = name != FACTS or compute_table(name, self._cube).where(is_bad).isEmpty()
         rows = self._compute(name, by_version=will_stay)
         stored = self._warehouse.publish(name, rows, regroup=False)
-        n_rows, n_bad = stored.selectExpr("count(*)", f"count_if{is_bad}").first()
+        if name == FACTS:
+            n_rows, n_bad = self._test_facts(stored, is_bad)
+        else:
+            n_rows, n_bad = stored.selectExpr("count(*)", f"count_if{is_bad}").first()
         return self._record(Outcome(name, "fail" if n_bad else "pass", n_rows, n_bad))
 
+    def _test_facts(self, facts: DataFrame, is_bad: str) -> tuple[int, int]:
+        """Count all facts and the bad ones. The same scan sizes the versions for later steps."""
+        groups = facts.groupBy("version_fpm", F.expr(f"{is_bad} AS is_bad"))
+        counts = materialize(groups.count())
+        totals = dict(counts.groupBy("is_bad").sum("count").collect())
+        self._n_good_facts = totals.get(False, 0)
+        self._version_sizes = largest_versions(counts.where("NOT is_bad"))
+        return sum(totals.values()), totals.get(True, 0)
+
     def _keep_or_rebuild(self, name: str) -> Outcome:
         earlier = self._status(name).read().first()
         if earlier and earlier.status in _SOUND:
             return Outcome(name, "kept", earlier.n_rows, 0)
         rows, tests = self._compute(name), TESTS[name]
-        if name == WIDE:
-            rows = materialize(rows)
-        bad = store(offending_rows(rows, tests), self.quarantine_folder, name)
-        good = self._warehouse.publish(name, rows.where(f"NOT {offends_any(tests)}"), regroup=False)
-        return self._record(Outcome(name, "rebuilt", good.count(), bad.count()))
+        is_bad = offends_any(tests)
+
+        def quarantine(suspects: DataFrame) -> int:
+            return store(offending_rows(suspects, tests), self.quarantine_folder, name).count()
+
+        if name != FACTS or (earlier and _few_were_bad(Outcome(*earlier), task_count(rows))):
+            n_bad = self._warehouse.publish_except(name, rows, is_bad, quarantine)
+        else:
+            n_bad = quarantine(rows)
+            self._warehouse.publish(name, rows.where(f"NOT {is_bad}"), regroup=False)
+        return self._record(Outcome(name, "rebuilt", self._rebuilt_size(name), n_bad))
+
+    def _rebuilt_size(self, name: str) -> int:
+        if name == FACTS and self._n_good_facts is not None:
+            return self._n_good_facts
+        return self._warehouse.table(name).count()
 
     def _compute(self, name: str, by_version: bool = True) -> DataFrame:
-        return compute_table(name, self._cube, self._warehouse.table, by_version)
+        read_built = self._warehouse.table
+        return compute_table(name, self._cube, read_built, by_version, self._version_sizes)
 
     def _record(self, outcome: Outcome) -> Outcome:
         row = local_rows(self._spark, [outcome], _OUTCOME_SCHEMA)
@@ -108,3 +141,7 @@ class GatedBuild:
 
     def _status(self, name: str) -> StoredTable:
         return StoredTable(self._spark, f"{self._builds}/{self._build_no}/{name}", _OUTCOME_SCHEMA)
+
+
+def _few_were_bad(tested: Outcome, n_tasks: int) -> bool:
+    return tested.n_bad_rows <= _BAD_SHARE_OF_TASK * tested.n_rows / n_tasks

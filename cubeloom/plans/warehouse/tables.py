@@ -10,7 +10,7 @@ from cubeloom.operators.assertions import accepted_values, not_null
 from cubeloom.operators.cells import to_facts
 from cubeloom.operators.frames import fits_one_task
 from cubeloom.operators.members import with_member_type
-from cubeloom.operators.placement import TASK, Placement
+from cubeloom.operators.placement import TASK, Placement, VersionSizes
 from cubeloom.plans.warehouse.wide_table import wide_table
 from cubeloom.sources.extracts import ExtractError
 from cubeloom.sources.schemas import DIMENSIONS
@@ -36,20 +36,22 @@ def compute_table(
     cube: Cube,
     read_built: Callable[[str], DataFrame] | None = None,
     by_version: bool = False,
+    sizes: VersionSizes | None = None,
 ) -> DataFrame:
     """The rows of one table. The wide table gets its inputs from ``read_built``, if given.
 
     With ``by_version`` the rows need no regrouping to be stored: each version's are brought
-    together early, before computed columns widen them.
+    together early, before computed columns widen them. Giving the ``sizes`` of the versions
+    saves a scan of the facts.
     """
     if name == FACTS:
-        return to_facts(_by_version(cube.rows) if by_version else cube.rows)
+        return to_facts(_by_version(cube.rows, sizes) if by_version else cube.rows)
     if name in DIMENSIONS:
         return with_member_type(cube.table(name))
     if read_built is None:
-        return wide_table(to_facts(cube.rows), cube, by_version)
+        return wide_table(to_facts(cube.rows), cube, by_version, sizes)
     inputs = {table: read_built(table) for table in WIDE_INPUTS}
-    return wide_table(inputs.pop(FACTS), cube.with_tables(**inputs), by_version)
+    return wide_table(inputs.pop(FACTS), cube.with_tables(**inputs), by_version, sizes)
 
 
 def built_cube(warehouse: Warehouse, facts: str = FACTS) -> Cube:
@@ -68,11 +70,11 @@ def built_cube(warehouse: Warehouse, facts: str = FACTS) -> Cube:
     return Cube(warehouse.spark, read)
 
 
-def _by_version(rows: DataFrame) -> DataFrame:
+def _by_version(rows: DataFrame, sizes: VersionSizes | None) -> DataFrame:
     """Cluster an extract by version and measure, in tasks that can sort their rows in memory.
 
     Spark's rebalancing never divides what one task has read of a version, which may be a split.
     """
     if fits_one_task(rows):
         return clustered(rows)
-    return Placement(rows).rows().drop(TASK).sortWithinPartitions(*STORAGE_ORDER)
+    return Placement(rows, sizes).rows().drop(TASK).sortWithinPartitions(*STORAGE_ORDER)

@@ -11,7 +11,7 @@ from cubeloom.measures import WIDE_MEASURES
 from cubeloom.operators.cells import measure_columns, to_facts
 from cubeloom.operators.frames import fits_one_task, same_year, task_count
 from cubeloom.operators.joins import fits_broadcast, lookup
-from cubeloom.operators.placement import TASK, Placement
+from cubeloom.operators.placement import TASK, Placement, VersionSizes
 
 # Attributes joined into the table: the column there, and the column in the dimension.
 _IMPUTATION_ATTRIBUTES = {
@@ -68,12 +68,15 @@ def monthly_pivot(spark: SparkSession, source: Source) -> DataFrame:
     return pivot_measures(to_facts(Cube.open(spark, source).rows))
 
 
-def wide_table(facts: DataFrame, cube: Cube, by_version: bool = False) -> DataFrame:
+def wide_table(
+    facts: DataFrame, cube: Cube, by_version: bool = False, sizes: VersionSizes | None = None
+) -> DataFrame:
     """Build the wide table from the tall fact table and the dimensions of ``cube``.
 
-    With ``by_version`` each version's rows come out together, ready to be stored.
+    With ``by_version`` each version's rows come out together, ready to be stored. Giving the
+    ``sizes`` of the versions saves a scan of the facts.
     """
-    lines = _lines_with_attributes(facts, cube, by_version).withColumns(
+    lines = _lines_with_attributes(facts, cube, by_version, sizes).withColumns(
         {
             "marge_ht": derived.gross_margin(),
             "tjm": derived.selling_rate(),
@@ -107,7 +110,9 @@ def _task_key(rows: DataFrame) -> list[str]:
     return [TASK] if TASK in rows.columns else []
 
 
-def _lines_with_attributes(facts: DataFrame, cube: Cube, by_version: bool) -> DataFrame:
+def _lines_with_attributes(
+    facts: DataFrame, cube: Cube, by_version: bool, sizes: VersionSizes | None
+) -> DataFrame:
     """Pivot the facts and join every distinct set of attributes of a member.
 
     A member whose rows disagree thus repeats its lines, once per variant, instead of one variant
@@ -123,7 +128,7 @@ def _lines_with_attributes(facts: DataFrame, cube: Cube, by_version: bool) -> Da
         lines = _in_series(pivot_measures(facts), by_version)
         lines = cube.attach(lines, "imputation", imputations)
     else:
-        placement = Placement(facts)
+        placement = Placement(facts, sizes)
         lines = placement.attach(pivot_measures(placement.rows()), "imputation", imputations)
     lines = lookup(lines, versions, ["version_fpm"])
     dated = lines.selectExpr("*", "left(periode, 4) AS annee", "right(periode, 2) AS mois")

@@ -6,8 +6,9 @@ that are under way keep their files. A table has one writer at a time.
 """
 
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,9 +20,12 @@ from cubeloom.session import OPEN_FILE_PER_FOLDER, session_defaults
 from cubeloom.sources.files import Files
 from cubeloom.sources.scratch import local_rows, scratch_folder
 
+T = TypeVar("T")
+
 _MARKER = "_COMMITTED"
 _FULL = "full"
 _PATCH = "patch"
+_SPLIT = "split"
 _FEW_PROBES = 500
 # Spark estimates keys by their files, but they take many times that much memory.
 _KEY_GROWTH = 16
@@ -57,6 +61,29 @@ class StoredTable:
             self._save(part.select(*rows.columns), folder, "append")
         self._commit(folder)
 
+    def replace_except(
+        self, rows: DataFrame, condition: str, set_aside: Callable[[DataFrame], T]
+    ) -> T:
+        """Like :meth:`replace`, without the rows that meet a SQL condition.
+
+        Both kinds are written in one pass, to folders of their own. ``set_aside`` gets the rows
+        that are left out before the others become the table, and its result is returned.
+        """
+        split = self._next_folder(_SPLIT)
+        writer = _writer(rows.withColumn("is_aside", F.expr(f"({condition}) IS TRUE")))
+        with session_defaults(self.spark, OPEN_FILE_PER_FOLDER):
+            writer.partitionBy("is_aside").parquet(split)
+        self.schema = rows.schema
+        aside, kept = f"{split}/is_aside=true", f"{split}/is_aside=false"
+        result = set_aside(self._scan([aside] if self._files.exists(aside) else []))
+        if self._files.exists(kept):
+            folder = self._next_folder(_FULL)
+            self._files.move(kept, folder)
+            self._commit(folder)
+        else:
+            self.replace(rows.limit(0))
+        return result
+
     def read(self) -> DataFrame:
         """The current rows."""
         return self._scan(self.live_folders())
@@ -80,9 +107,12 @@ class StoredTable:
     def _folder_names(self) -> list[str]:
         return [name for name in self._files.names_in(self.path) if name[:8].isdigit()]
 
-    def _write(self, rows: DataFrame, kind: str) -> str:
+    def _next_folder(self, kind: str) -> str:
         last = max((int(name[:8]) for name in self._folder_names()), default=0)
-        folder = f"{self.path}/{last + 1:08d}-{kind}"
+        return f"{self.path}/{last + 1:08d}-{kind}"
+
+    def _write(self, rows: DataFrame, kind: str) -> str:
+        folder = self._next_folder(kind)
         self._save(rows, folder)
         self.schema = rows.schema
         return folder

@@ -30,7 +30,7 @@ JOBS = all_jobs()
 
 
 @pytest.fixture
-def plans_run(spark, unruly, settings) -> Callable[[str], list[str]]:
+def plans_run(spark, unruly, settings) -> Callable[..., list[str]]:
     """Run a job and give the final physical plans of all its queries, writes included."""
     settings({"spark.sql.ui.explainMode": "simple", "spark.sql.debug.maxToStringFields": "200"})
     store = spark._jsparkSession.sharedState().statusStore()
@@ -41,10 +41,10 @@ def plans_run(spark, unruly, settings) -> Callable[[str], list[str]]:
         while queries.hasNext():
             yield queries.next()
 
-    def run(name: str) -> list[str]:
+    def run(name: str, folder: str = unruly) -> list[str]:
         spark.range(1).collect()
         start, plans = next(newest_first()).executionId(), []
-        JOBS[name](spark, unruly).collect()
+        JOBS[name](spark, folder).collect()
         for query in newest_first():
             if query.executionId() <= start:
                 break
@@ -120,6 +120,26 @@ def test_a_gated_build_regroups_the_facts_and_computes_the_wide_table_once(plans
     assert sorted("Exchange" in plan for plan in facts) == [False, True]
 
 
+def test_a_gated_build_scans_the_facts_only_to_write_and_test_them(
+    plans_run, extracts, monkeypatch
+):
+    rows = [cell(no, ressource=f"R{no}") for no in range(8000)] + [cell(1, version_fpm=None)]
+    monkeypatch.setattr(frames, "TASK_BYTES", 8000)
+    plans = plans_run("gated_build", extracts(cube_analyse=rows))
+    scans = re.findall(r"FileScan parquet (\S*?)\[(\S*)\]", "".join(plans))
+    assert sum(table.endswith(".analyse") for table, _ in scans) == 2
+    assert sum("TakeOrdered" in plan for plan in plans) == 1
+    [wide] = [plan for plan in plans if re.search(r"Command \S*warehouse-\w+/analyse_calc/", plan)]
+    assert "Window [" in wide and "Sort " not in wide.partition("Window [")[0]
+
+
+def test_many_bad_facts_stay_out_of_the_shuffle(plans_run, extracts):
+    rows = [cell(1)] + [{"periode": "2025-03"}] * 100
+    plans = plans_run("gated_build", extracts(cube_analyse=rows))
+    facts = [plan for plan in plans if re.search(r"Command \S*warehouse-\w+/analyse/", plan)]
+    assert "IsNotNull(version_fpm)" in facts[0].partition("Exchange")[2]
+
+
 def test_duplicates_are_found_in_one_shuffle_that_precedes_all_grouping(plans_run):
     [plan] = [plan for plan in plans_run("duplicate_cells") if "Aggregate" in plan]
     assert plan.count("Exchange") == 1

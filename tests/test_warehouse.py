@@ -9,18 +9,20 @@ import pyarrow.parquet as pq
 import pytest
 
 from cubeloom import Cube, Warehouse
+from cubeloom.definitions import sql_definitions
+from cubeloom.operators import frames
 from cubeloom.plans.reports.staffing import team_day_rate
 from cubeloom.plans.warehouse.adhoc import adhoc_sql
 from cubeloom.plans.warehouse.build import data_tests, warehouse_build
 from cubeloom.plans.warehouse.documentation import catalog_columns, table_previews
 from cubeloom.plans.warehouse.export import cube_export
-from cubeloom.plans.warehouse.gates import GatedBuild
+from cubeloom.plans.warehouse.gates import GatedBuild, gated_build
 from cubeloom.plans.warehouse.loading import load_cube, load_cube_csv, load_dim_ressource
 from cubeloom.plans.warehouse.tables import TABLES, built_cube
 from cubeloom.sources.extracts import ExtractError
 from cubeloom.sources.schemas import CUBE
 from cubeloom.sources.tables import MissingTableError, StoredTable
-from tests.support import assert_same_rows, cell, land, member, plan_of, rows_of
+from tests.support import assert_same_rows, cell, land, member, plan_of, rows_of, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -214,3 +216,35 @@ def test_a_restart_rebuilds_only_what_failed(spark, extracts, tmp_path):
     assert warehouse.table("analyse").inputFiles() == files
     quarantine = StoredTable(spark, f"{another_process.quarantine_folder}/analyse_calc").read()
     assert rows_of(quarantine, "failed_tests") == [(["not_null(imputation)"],)]
+
+
+@pytest.mark.parametrize(("n_good", "n_bad"), [(4000, 2), (10, 10), (10, 0), (0, 2), (0, 0)])
+def test_each_fact_ends_in_its_table_or_in_quarantine(
+    spark, extracts, tmp_path, monkeypatch, n_good, n_bad
+):
+    good = [cell(1, imputation=f"P{no % 7}" if no % 7 else None) for no in range(n_good)]
+    bad = [cell(1, version_fpm=None) if no % 2 else cell(None, None) for no in range(n_bad)]
+    folder = extracts(cube_analyse=[*good, *bad, cell(1, periode=None)])
+    monkeypatch.setattr(frames, "TASK_BYTES", 500)
+    report = gated_build(spark, folder, location=str(tmp_path))
+    assert_same_rows(report.toArrow(), run_sql(folder, sql_definitions()["gated_build"]))
+    facts = StoredTable(spark, f"{tmp_path}/analyse").read()
+    assert facts.columns == [*CUBE.columns, "value_num"]
+    assert Counter(rows_of(facts)) == Counter((*row.values(), 1.0) for row in good)
+    quarantine = StoredTable(spark, f"{tmp_path}/_quarantine/analyse", CUBE.schema()).read()
+    assert Counter(rows_of(quarantine)) == Counter(tuple(row.values()) for row in bad)
+
+
+def test_a_table_changes_only_once_its_bad_rows_are_set_aside(spark, tmp_path):
+    warehouse = Warehouse.open(spark, location=str(tmp_path))
+    warehouse.publish("numbers", spark.range(1))
+    rows = spark.createDataFrame([(None,), (1,), (2,), (2,)], "id long")
+
+    def stop(_) -> None:
+        raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        warehouse.publish_except("numbers", rows, "id > 1", stop)
+    assert rows_of(warehouse.table("numbers")) == [(0,)]
+    assert warehouse.publish_except("numbers", rows, "id > 1", rows_of) == [(2,), (2,)]
+    assert rows_of(warehouse.table("numbers")) == [(None,), (1,)]

cube_upsert: leave stored cells out of the merge's shuffles

Symptom: Merging a large batch of entries shuffled about eight times its input.
Evidence: On 0.07 GB it wrote 556 MB of shuffle. Reading the merged table sent every stored cell through a second shuffle of 241 MB, and a first merge shuffled the entries for a join that could match nothing.
Fix: The cube is stored in buckets by series, as its load already spreads it, so a reader shuffles only the changed cells. Entries are joined only to cells that an earlier entry has set. Tables stored without buckets are read as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1906 -> 1684 s, shuffle 6.06 -> 3.20 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.73 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 705 -> 671 MB; at 6 GB of input CPU 9358 -> 8029 s, shuffle 35.99 -> 19.66 GB, spill 0.00 -> 0.00 GB, read 11.58 -> 10.73 GB, longest task 34 -> 29 s, peak JVM execution memory of a task 2215 -> 2147 MB; with hot keys, at 1 GB of input CPU 2069 -> 1532 s, shuffle 6.32 -> 3.37 GB, spill 0.00 -> 0.00 GB, read 1.87 -> 1.78 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -54,7 +54,7 @@ class StoredCube:
             lambda: materialize(writes.latest_writes(updates.where(HAS_REAL_PERIOD))),
             lambda: self.quarantine.upsert(rejected.where("reason IS NOT NULL").distinct()),
         )
-        stored = self.table.read_matching(latest.selectExpr(*COORDINATES))
+        stored = self.table.read_matching(latest.selectExpr(*COORDINATES), "update_id IS NOT NULL")
         news = materialize(writes.not_yet_applied(latest, stored))
         if not news.isEmpty():
             self.table.upsert(news)

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cubeloom.operators.frames import spread_by_size, union_all
+from cubeloom.operators.frames import spread_by_size, task_count, union_all
 from cubeloom.operators.joins import fits_broadcast, lookup
 from cubeloom.session import OPEN_FILE_PER_FOLDER, session_defaults
+from cubeloom.sources.buckets import BucketedFolder
 from cubeloom.sources.files import Files
 from cubeloom.sources.scratch import local_rows, scratch_folder
 
@@ -29,6 +30,8 @@ _SPLIT = "split"
 _FEW_PROBES = 500
 # Spark estimates keys by their files, but they take many times that much memory.
 _KEY_GROWTH = 16
+# A bucket starts at half of what a task can hold, which leaves room for its share of the patches.
+_BUCKETS_PER_TASK = 2
 
 
 class MissingTableError(LookupError):
@@ -190,8 +193,9 @@ class KeyedTable(StoredTable):
     ``max_patches`` upserts the next one folds everything into a single folder again. Files are
     sorted by the keys, so a filter on the first of them skips most of each file.
 
-    ``series`` may name some of the keys that only few rows share. A shuffle then keeps those
-    rows together, so that they compress well.
+    ``series`` may name some of the keys that only few rows share, always the same for one table.
+    A shuffle then keeps those rows together, so that they compress well. The table is also stored
+    in buckets by them, so that a reader shuffles only the patches.
     """
 
     def __init__(
@@ -206,44 +210,69 @@ class KeyedTable(StoredTable):
         super().__init__(spark, path, schema)
         self.keys = keys
         self.max_patches = max_patches
-        self.series = series or keys
+        self.series = series
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or overwrite rows, which must have distinct keys. Repeating it changes nothing."""
         live = self.live_folders()
         if len(live) > self.max_patches:
-            self.replace(self._newest([rows, *self._layers()]))
+            self.replace(self._newest([rows, *self._layers(live)]))
         else:
             self._commit(self._write(rows, _PATCH))
 
     def read(self) -> DataFrame:
         """The newest row of each key."""
-        return self._newest(self._layers())
-
-    def read_matching(self, probes: DataFrame) -> DataFrame:
+        live = self.live_folders()
+        layers = self._layers(live)
+        if self.series and len(live) > 1:
+            oldest = BucketedFolder(self.spark, live[-1], self.series)
+            if oldest.n_buckets >= task_count(union_all(layers)):
+                layers[-1] = oldest.read(layers[-1].schema)
+                return self._newest(layers, oldest.n_buckets)
+        return self._newest(layers)
+
+    def read_matching(self, probes: DataFrame, condition: str | None = None) -> DataFrame:
         """The current rows that agree with any row of ``probes``, whose columns are some keys.
 
         The values of a few probes reach the scan as filters, and of many their ranges, so a small
         batch reads little. ``probes`` is read several times, and its nulls match nothing.
+
+        The rows must also meet the SQL ``condition``, if one is given. Rows of the oldest layer
+        that do not are never joined, nor are the probes if that leaves no row.
         """
+        *patches, oldest = self._layers(self.live_folders())
+        if condition:
+            oldest = oldest.where(condition)
+            if not patches and oldest.isEmpty():
+                return oldest.limit(0)
         names, few = probes.columns, probes.take(_FEW_PROBES + 1)
         if len(few) <= _FEW_PROBES:
             filters = [F.col(name).isin(list({row[name] for row in few})) for name in names]
         else:
             bounds = probes.agg(*(F.array(F.min(name), F.max(name)) for name in names)).first()
             filters = [F.col(name).between(*ends) for name, ends in zip(names, bounds, strict=True)]
-        layers = (layer.where(reduce(operator.and_, filters)) for layer in self._layers())
+        layers = (layer.where(reduce(operator.and_, filters)) for layer in (*patches, oldest))
         probes = probes.distinct()
-        return self._newest([lookup(layer, probes, names, "left_semi") for layer in layers])
+        matching = self._newest([lookup(layer, probes, names, "left_semi") for layer in layers])
+        return matching.where(condition) if condition else matching
 
     def _save(self, rows: DataFrame, folder: str, mode: str = "error") -> None:
-        _writer(rows.sortWithinPartitions(*self.keys)).parquet(folder, mode)
+        if self.series and folder.endswith(_FULL):
+            # Spark leaves out this shuffle for rows that are already spread in the same way.
+            ordered = spread_by_size(rows, *self.series).sortWithinPartitions(*self.keys)
+            buckets = BucketedFolder(self.spark, folder, self.series)
+            buckets.append(ordered, _BUCKETS_PER_TASK * task_count(rows), _codec(rows))
+        else:
+            _writer(rows.sortWithinPartitions(*self.keys)).parquet(folder, mode)
 
-    def _layers(self) -> list[DataFrame]:
-        return [self._scan([folder]) for folder in self.live_folders()] or [self._scan([])]
+    def _layers(self, folders: Sequence[str]) -> list[DataFrame]:
+        return [self._scan([folder]) for folder in folders] or [self._scan([])]
 
-    def _newest(self, layers: list[DataFrame]) -> DataFrame:
-        """The oldest layer, by far the largest, streams past the others' keys if those are few."""
+    def _newest(self, layers: list[DataFrame], n_buckets: int = 0) -> DataFrame:
+        """The oldest layer, by far the largest, streams past the others' keys if those are few.
+
+        Otherwise the others are sent to its ``n_buckets``. Only if it has none is it shuffled.
+        """
         *patches, oldest = layers
         if not patches:
             return oldest
@@ -259,12 +288,15 @@ class KeyedTable(StoredTable):
         if fits_broadcast(keys, _KEY_GROWTH):
             untouched = lookup(oldest, keys, self.keys, "left_anti", nulls_match=True)
             return untouched.unionByName(changed)
+        if n_buckets:
+            changed = changed.repartition(n_buckets, *self.series)
         both = union_all(
             layer.withColumn("_age", F.lit(age)) for age, layer in enumerate((changed, oldest))
         )
+        if not n_buckets:
+            both = spread_by_size(both, *(self.series or self.keys))
         return (
-            spread_by_size(both, *self.series)
-            .withColumn("_least_age", F.min("_age").over(Window.partitionBy(*self.keys)))
+            both.withColumn("_least_age", F.min("_age").over(Window.partitionBy(*self.keys)))
             .where("_age = _least_age")
             .select(*oldest.columns)
         )
@@ -279,6 +311,9 @@ def store(rows: DataFrame, target: str | None, name: str) -> DataFrame:
 
 
 def _writer(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.option("compression", _codec(rows))
+
+
+def _codec(rows: DataFrame) -> str:
     """Tables are compressed with Zstandard, unless the session has chosen a codec."""
-    codec = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", None)
-    return rows.write.option("compression", codec or "zstd")
+    return rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"

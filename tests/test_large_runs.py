@@ -113,6 +113,16 @@ def test_a_large_merge_is_read_back_in_one_shuffle_by_series(spark, unruly, sett
     assert_same_rows(merged.toArrow(), run_sql(unruly, sql_definitions()["cube_upsert"]))
 
 
+def test_a_first_merge_shuffles_the_exported_cells_once(plans_run, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plans = plans_run("cube_upsert")
+    [load] = [plan for plan in plans if re.search(r"RelationCommand \S*/cells/\d+-full", plan)]
+    assert load.count("Exchange") == 1 and load.count("Sort [version_fpm#") == 1
+    [read_back] = [plan for plan in plans if "Window [" in plan]
+    assert "Exchange" not in read_back.partition("Union")[0] and "Bucketed: true" in read_back
+    assert sum("Exchange hashpartitioning(periode#" in plan for plan in plans) == 1
+
+
 def test_a_gated_build_regroups_the_facts_and_computes_the_wide_table_once(plans_run):
     plans = plans_run("gated_build")
     assert sum("Window [" in plan for plan in plans) == 1

@@ -1,5 +1,6 @@
 """Reading extracts and storing tables."""
 
+from collections import Counter
 from pathlib import Path
 from unittest.mock import Mock
 from urllib.parse import urlparse
@@ -7,6 +8,7 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
+from cubeloom.operators.frames import scanned_bytes
 from cubeloom.sources.extracts import ExtractError, read_extract
 from cubeloom.sources.schemas import CUBE
 from cubeloom.sources.scratch import local_rows, materialize, scratch_folder, without_steps
@@ -14,6 +16,7 @@ from cubeloom.sources.tables import KeyedTable, MissingTableError, PartitionedTa
 from tests.support import cell, land, plan_of, rows_of, stored_rows, to_arrow, under_headers
 
 PAIRS = "key string, n int"
+MONTHLY = "key string, month int, n int"
 
 
 def test_source_headers_are_mapped_in_any_order(spark, tmp_path):
@@ -102,6 +105,52 @@ def test_upserts_keep_the_newest_row_through_compaction(spark, tmp_path):
     assert rows_of(table.read_matching(probes.limit(0))) == []
 
 
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+@pytest.mark.parametrize("loaded_keys", [[], [None, "", "a", "b"]])
+def test_a_table_in_buckets_keeps_the_newest_row(spark, tmp_path, settings, loaded_keys, adaptive):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": adaptive})
+    path, catalog = str(tmp_path / "with space"), spark.catalog.listTables()
+
+    def table() -> KeyedTable:
+        return KeyedTable(spark, path, MONTHLY, ["key", "month"], max_patches=2, series=["key"])
+
+    loaded = [(key, month, 0) for key in loaded_keys for month in (None, 1, 2)]
+    first, *more = (local_rows(spark, part, MONTHLY) for part in (loaded[:5], loaded[5:]))
+    table().replace(first, more)
+    newest = {row[:2]: row for row in loaded}
+    for batch in ([(None, None, 1), ("c", 1, 1)], [("c", 1, None)], [("", 2, 3)], []):
+        table().upsert(local_rows(spark, batch, MONTHLY))
+        newest |= {row[:2]: row for row in batch}
+        rows = table().read()
+        assert Counter(rows_of(rows)) == Counter(newest.values())
+        assert dict(rows.groupBy("key").count().collect()) == Counter(key for key, _ in newest)
+        assert rows.where("key = 'a'").count() == sum(key == "a" for key, _ in newest)
+    assert spark.catalog.listTables() == catalog
+
+
+@pytest.mark.parametrize("series_at_load", [[], ["key"]])
+def test_a_table_with_too_few_buckets_or_none_is_spread_anew(
+    spark, tmp_path, settings, monkeypatch, series_at_load
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    layout = (spark, str(tmp_path), MONTHLY, ["key", "month"])
+    KeyedTable(*layout, series=series_at_load).replace(local_rows(spark, [("a", 1, 0)], MONTHLY))
+    table = KeyedTable(*layout, series=["key"])
+    table.upsert(local_rows(spark, [("a", 1, 1), ("b", 1, 1)], MONTHLY))
+    monkeypatch.setattr("cubeloom.operators.frames.TASK_BYTES", scanned_bytes(table.read()) // 200)
+    assert "200), REPARTITION_BY_NUM" in plan_of(table.read()).partition("Union")[0]
+    assert rows_of(table.read()) == [("a", 1, 1), ("b", 1, 1)]
+
+
+def test_a_condition_never_brings_back_an_overwritten_row(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
+    table.replace(local_rows(spark, [("a", 1), ("b", 1), ("c", None)], PAIRS))
+    probes = local_rows(spark, [("a",), ("b",), ("c",)], "key string")
+    assert rows_of(table.read_matching(probes, "n > 1")) == []
+    table.upsert(local_rows(spark, [("a", None), ("c", 2)], PAIRS))
+    assert rows_of(table.read_matching(probes, "n > 0")) == [("b", 1), ("c", 2)]
+
+
 @pytest.mark.parametrize(("n_probes", "pushed"), [(2, "In(n, "), (600, "LessThanOrEqual(n,1198)")])
 def test_the_keys_of_a_batch_reach_the_scan(spark, tmp_path, settings, n_probes, pushed):
     settings({"spark.sql.maxMetadataStringLength": "5000"})

@@ -1,12 +1,12 @@
 """Giving every series of a large cube one task, in which it stays until it is written."""
 
-from collections.abc import Mapping
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cubeloom.axes import MEMBER_AXES
+from cubeloom.axes import MEASURE, MEMBER_AXES
 from cubeloom.operators.frames import task_count
 from cubeloom.operators.joins import fits_broadcast, lookup
 
@@ -14,10 +14,35 @@ TASK = "_task"
 
 # The largest versions get tasks of their own; the series of any others go to all tasks.
 _PLACED_VERSIONS = 1000
+# With this many measures listed, no other can hold more than half a percent of the facts.
+_LISTED_MEASURES = 200
 _HASH_STEPS = 2**20
 
-# The number of facts in each of the largest versions. It steers partitioning, never a result.
-VersionSizes = Mapping[str, int]
+
+class Sizes(NamedTuple):
+    """The number of facts of the largest versions and measures, largest first.
+
+    They steer a shuffle, never a result.
+    """
+
+    versions: dict[str, int]
+    measures: dict[str, int]
+
+    @classmethod
+    def of(cls, facts: DataFrame) -> "Sizes":
+        """Count some facts, in one scan."""
+        return cls.from_counts(facts.groupBy("version_fpm", MEASURE).count())
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame) -> "Sizes":
+        """Add up a table with a ``count`` per version and measure."""
+        members = counts.unpivot("count", ["version_fpm", MEASURE], "axis", "member").dropna()
+        totals = members.groupBy("axis", "member").agg(F.expr("sum(count) AS size"))
+        ranked = totals.orderBy(F.desc("size"), "axis", "member")
+        largest = ranked.take(_PLACED_VERSIONS + _LISTED_MEASURES)
+        versions = [(member, size) for axis, member, size in largest if axis != MEASURE]
+        measures = [(member, size) for axis, member, size in largest if axis == MEASURE]
+        return cls(dict(versions[:_PLACED_VERSIONS]), dict(measures[:_LISTED_MEASURES]))
 
 
 class Placement:
@@ -27,14 +52,13 @@ class Placement:
     Groupings and windows that have this column among their keys need no further shuffle, and a
     dimension can be sent to the facts instead of the facts to the dimension.
 
-    The facts are scanned for the ``sizes`` of their versions, unless those are given.
+    The facts are scanned for their ``sizes``, unless those are given.
     """
 
-    def __init__(self, facts: DataFrame, sizes: VersionSizes | None = None):
-        if sizes is None:
-            sizes = largest_versions(facts.groupBy("version_fpm").count())
+    def __init__(self, facts: DataFrame, sizes: Sizes | None = None):
+        position = _position(sizes or Sizes.of(facts))
         self._n_tasks = task_count(facts)
-        self._facts = facts.withColumn(TASK, (_position(sizes) * self._n_tasks).cast("int"))
+        self._facts = facts.select((position * self._n_tasks).cast("int").alias(TASK), "*")
 
     def rows(self) -> DataFrame:
         """The facts in their tasks."""
@@ -55,14 +79,9 @@ class Placement:
         return rows.repartitionById(self._n_tasks, F.col(TASK))
 
 
-def largest_versions(counts: DataFrame) -> VersionSizes:
-    """The versions that get tasks of their own, in order, from a ``count`` per version."""
-    named = counts.where("version_fpm IS NOT NULL").select("version_fpm", "count")
-    return dict(sorted(named.orderBy(F.desc("count"), "version_fpm").take(_PLACED_VERSIONS)))
-
-
-def _position(sizes: VersionSizes) -> Column:
+def _position(counted: Sizes) -> Column:
     """Where a series lies from 0 to 1, if each version takes a stretch as long as its share."""
+    sizes = dict(sorted(counted.versions.items()))
     n_rows = sum(sizes.values())
     shares = [size / n_rows for size in sizes.values()]
     versions = F.lit(list(sizes)).cast("array<string>")

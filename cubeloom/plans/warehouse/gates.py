@@ -6,10 +6,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cubeloom.axes import MEASURE
 from cubeloom.cube import Cube, Source
 from cubeloom.operators.assertions import offending_rows, offends_any
 from cubeloom.operators.frames import task_count
-from cubeloom.operators.placement import VersionSizes, largest_versions
+from cubeloom.operators.placement import Sizes
 from cubeloom.plans.warehouse.tables import (
     FACTS,
     LOADED_TABLES,
@@ -67,7 +68,7 @@ class GatedBuild:
         self.quarantine_folder = f"{warehouse.location}/_quarantine"
         # What testing the facts showed. It stays true, as a cube keeps the files it first listed.
         self._n_good_facts: int | None = None
-        self._version_sizes: VersionSizes | None = None
+        self._sizes: Sizes | None = None
 
     def run(self) -> list[Outcome]:
         """Start a new build: write each table with its bad rows, and test it."""
@@ -100,12 +101,12 @@ class GatedBuild:
         return self._record(Outcome(name, "fail" if n_bad else "pass", n_rows, n_bad))
 
     def _test_facts(self, facts: DataFrame, is_bad: str) -> tuple[int, int]:
-        """Count all facts and the bad ones. The same scan sizes the versions for later steps."""
-        groups = facts.groupBy("version_fpm", F.expr(f"{is_bad} AS is_bad"))
+        """Count all facts and the bad ones. The same scan gives later steps their sizes."""
+        groups = facts.groupBy("version_fpm", MEASURE, F.expr(f"{is_bad} AS is_bad"))
         counts = materialize(groups.count())
         totals = dict(counts.groupBy("is_bad").sum("count").collect())
         self._n_good_facts = totals.get(False, 0)
-        self._version_sizes = largest_versions(counts.where("NOT is_bad"))
+        self._sizes = Sizes.from_counts(counts.where("NOT is_bad"))
         return sum(totals.values()), totals.get(True, 0)
 
     def _keep_or_rebuild(self, name: str) -> Outcome:
@@ -131,8 +132,7 @@ class GatedBuild:
         return self._warehouse.table(name).count()
 
     def _compute(self, name: str, by_version: bool = True) -> DataFrame:
-        read_built = self._warehouse.table
-        return compute_table(name, self._cube, read_built, by_version, self._version_sizes)
+        return compute_table(name, self._cube, self._warehouse.table, by_version, self._sizes)
 
     def _record(self, outcome: Outcome) -> Outcome:
         row = local_rows(self._spark, [outcome], _OUTCOME_SCHEMA)

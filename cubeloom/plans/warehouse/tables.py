@@ -9,8 +9,9 @@ from cubeloom.cube import Cube
 from cubeloom.operators.assertions import accepted_values, not_null
 from cubeloom.operators.cells import to_facts
 from cubeloom.operators.frames import fits_one_task
+from cubeloom.operators.measure_numbers import MEASURE_NO, name_measures, number_measures
 from cubeloom.operators.members import with_member_type
-from cubeloom.operators.placement import TASK, Placement, VersionSizes
+from cubeloom.operators.placement import TASK, Placement, Sizes
 from cubeloom.plans.warehouse.wide_table import wide_table
 from cubeloom.sources.extracts import ExtractError
 from cubeloom.sources.schemas import DIMENSIONS
@@ -36,13 +37,13 @@ def compute_table(
     cube: Cube,
     read_built: Callable[[str], DataFrame] | None = None,
     by_version: bool = False,
-    sizes: VersionSizes | None = None,
+    sizes: Sizes | None = None,
 ) -> DataFrame:
     """The rows of one table. The wide table gets its inputs from ``read_built``, if given.
 
     With ``by_version`` the rows need no regrouping to be stored: each version's are brought
-    together early, before computed columns widen them. Giving the ``sizes`` of the versions
-    saves a scan of the facts.
+    together early, before computed columns widen them. Giving the ``sizes`` of the facts saves a
+    scan of them.
     """
     if name == FACTS:
         return to_facts(_by_version(cube.rows, sizes) if by_version else cube.rows)
@@ -70,11 +71,15 @@ def built_cube(warehouse: Warehouse, facts: str = FACTS) -> Cube:
     return Cube(warehouse.spark, read)
 
 
-def _by_version(rows: DataFrame, sizes: VersionSizes | None) -> DataFrame:
+def _by_version(rows: DataFrame, sizes: Sizes | None) -> DataFrame:
     """Cluster an extract by version and measure, in tasks that can sort their rows in memory.
 
     Spark's rebalancing never divides what one task has read of a version, which may be a split.
     """
     if fits_one_task(rows):
         return clustered(rows)
-    return Placement(rows, sizes).rows().drop(TASK).sortWithinPartitions(*STORAGE_ORDER)
+    sizes = sizes or Sizes.of(rows)
+    placed = Placement(number_measures(rows, sizes.measures), sizes).rows().drop(TASK)
+    version, *within_version = STORAGE_ORDER
+    ordered = placed.sortWithinPartitions(version, MEASURE_NO, *within_version)
+    return name_measures(ordered, sizes.measures)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cubeloom.axes import LINE, SERIES, dimension_name
+from cubeloom.axes import LINE, MEASURE, SERIES, STORAGE_ORDER, dimension_name
 from cubeloom.cube import Cube, Source
 from cubeloom.functions import derived
 from cubeloom.functions.periods import is_month
@@ -11,7 +11,8 @@ from cubeloom.measures import WIDE_MEASURES
 from cubeloom.operators.cells import measure_columns, to_facts
 from cubeloom.operators.frames import fits_one_task, same_year, task_count
 from cubeloom.operators.joins import fits_broadcast, lookup
-from cubeloom.operators.placement import TASK, Placement, VersionSizes
+from cubeloom.operators.measure_numbers import MEASURE_NO, name_measures, number_measures
+from cubeloom.operators.placement import TASK, Placement, Sizes
 
 # Attributes joined into the table: the column there, and the column in the dimension.
 _IMPUTATION_ATTRIBUTES = {
@@ -69,12 +70,12 @@ def monthly_pivot(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def wide_table(
-    facts: DataFrame, cube: Cube, by_version: bool = False, sizes: VersionSizes | None = None
+    facts: DataFrame, cube: Cube, by_version: bool = False, sizes: Sizes | None = None
 ) -> DataFrame:
     """Build the wide table from the tall fact table and the dimensions of ``cube``.
 
     With ``by_version`` each version's rows come out together, ready to be stored. Giving the
-    ``sizes`` of the versions saves a scan of the facts.
+    ``sizes`` of the facts saves a scan of them.
     """
     lines = _lines_with_attributes(facts, cube, by_version, sizes).withColumns(
         {
@@ -111,7 +112,7 @@ def _task_key(rows: DataFrame) -> list[str]:
 
 
 def _lines_with_attributes(
-    facts: DataFrame, cube: Cube, by_version: bool, sizes: VersionSizes | None
+    facts: DataFrame, cube: Cube, by_version: bool, sizes: Sizes | None
 ) -> DataFrame:
     """Pivot the facts and join every distinct set of attributes of a member.
 
@@ -128,13 +129,27 @@ def _lines_with_attributes(
         lines = _in_series(pivot_measures(facts), by_version)
         lines = cube.attach(lines, "imputation", imputations)
     else:
-        placement = Placement(facts, sizes)
-        lines = placement.attach(pivot_measures(placement.rows()), "imputation", imputations)
+        placement = Placement(_for_pivot(facts), sizes)
+        placed = name_measures(placement.rows(), WIDE_MEASURES.values())
+        lines = placement.attach(pivot_measures(placed), "imputation", imputations)
     lines = lookup(lines, versions, ["version_fpm"])
     dated = lines.selectExpr("*", "left(periode, 4) AS annee", "right(periode, 2) AS mois")
     return lookup(dated, working_days.where("jours_ouvres > 0"), ["periode"])
 
 
+def _for_pivot(facts: DataFrame) -> DataFrame:
+    """What the pivot needs of each fact. One of another measure only shows that its line exists.
+
+    The keys that change least between stored rows come last, where they compress as one repeat.
+    """
+    only_wide = {
+        MEASURE: F.lit(None).cast("string"),
+        "value_num": F.when(F.isnotnull(MEASURE_NO), F.col("value_num")),
+    }
+    numbered = number_measures(facts, WIDE_MEASURES.values()).withColumns(only_wide)
+    return numbered.select(MEASURE_NO, *reversed(STORAGE_ORDER), "value_num")
+
+
 def _in_series(lines: DataFrame, by_version: bool) -> DataFrame:
     """Bring each series of a small cube into one task, or each whole version."""
     if not by_version:

@@ -9,10 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from cubeloom import Cube, measures
+from cubeloom.axes import STORAGE_ORDER
 from cubeloom.definitions import sql_definitions
 from cubeloom.jobs import all_jobs
 from cubeloom.operators import frames
 from cubeloom.plans.maintenance.refresh import VersionedFacts
+from cubeloom.plans.warehouse.tables import FACTS, WIDE, compute_table
 from cubeloom.session import RELEASE_SHUFFLES
 from cubeloom.sources.tables import StoredTable
 from tests.support import (
@@ -270,3 +272,53 @@ def test_a_large_build_pivots_the_facts_after_their_only_shuffle(plans_run, monk
     [shuffle] = shuffles_above_scan(wide, "value_num")
     same_task_as_scan = wide.partition(shuffle)[2].partition("FileScan")[0]
     assert not re.search(r"Aggregate|Sort ", same_task_as_scan)
+
+
+def shuffled_bytes(rows) -> int:
+    """Compute rows, with adaptive execution off, and give their largest shuffle uncompressed."""
+    rows.collect()
+    nodes, sizes = [rows._jdf.queryExecution().executedPlan()], []
+    while nodes:
+        node = nodes.pop()
+        nodes += [node.children().apply(no) for no in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            sizes.append(node.metrics().apply("dataSize").value())
+    return max(sizes)
+
+
+@pytest.mark.parametrize("table", [FACTS, WIDE])
+def test_a_large_build_does_not_shuffle_the_names_of_measures(
+    spark, extracts, settings, monkeypatch, table
+):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(frames, "TASK_BYTES", 500)
+    sizes = set()
+    for measure in (measures.ANNUAL_RATE, measures.USED_DAYS, "x", "x" * 100):
+        cube = Cube.open(spark, extracts(cube_analyse=[cell(no, measure) for no in range(100)]))
+        sizes.add(shuffled_bytes(compute_table(table, cube, by_version=True)))
+    assert len(sizes) == 1
+
+
+@pytest.mark.parametrize("n_listed", [0, 3, 200])
+def test_facts_keep_their_measures_whether_numbered_or_not(spark, unruly, monkeypatch, n_listed):
+    monkeypatch.setattr(frames, "TASK_BYTES", 8000)
+    monkeypatch.setattr("cubeloom.operators.placement._LISTED_MEASURES", n_listed)
+    cube = Cube.open(spark, unruly)
+    placed = compute_table(FACTS, cube, by_version=True)
+    assert_same_rows(placed.toArrow(), compute_table(FACTS, cube).toArrow())
+
+
+def test_odd_measures_are_stored_in_order_and_keep_their_lines(
+    spark, extracts, tmp_path, monkeypatch
+):
+    # Made-up measures, of which none is a column of the wide table.
+    names = ["é", "é", "e\u0301", "it's", "", None, " ", "\U0001f600", "\uffee", "Z\n"]
+    rows = [cell(1, name, ressource=f"R{no}") for no in range(20) for name in names]
+    monkeypatch.setattr(frames, "TASK_BYTES", 500)
+    JOBS["warehouse_build"](spark, extracts(cube_analyse=rows), location=str(tmp_path))
+    files = [pq.read_table(path) for path in (tmp_path / FACTS).rglob("*.parquet")]
+    stored = [name for file in files for name in file["indicateurs_analyse"].to_pylist()]
+    assert Counter(stored) == Counter(names * 20)
+    order = [(axis, "ascending") for axis in STORAGE_ORDER]
+    assert all(file.drop_null() == file.drop_null().sort_by(order) for file in files)
+    assert StoredTable(spark, str(tmp_path / WIDE)).read().count() == 20
